@@ -10,9 +10,16 @@ from keyfan.operators.profile import estimate_key_counts, find_hot_keys, profile
 from keyfan.operators.records import conform, map_rows, parse_or_quarantine, redistribute
 from keyfan.operators.scan import count_check, extract, fetch_keys, keyed_scan, query_scan, sample_keys, sharded_scan
 from keyfan.operators.skew import balance_keys, split_hot_keys
-from keyfan.operators.sync import append_new_rows, purge_deleted_rows, refresh_keys, stored_mark, upsert_changed_rows
+from keyfan.operators.sync import (
+    append_new_rows,
+    purge_deleted_rows,
+    refresh_by_checksum,
+    refresh_keys,
+    stored_mark,
+    upsert_changed_rows,
+)
 from keyfan.operators.trend import fit_trends
-from keyfan.plans.lookup import Lookup
+from keyfan.plans.lookup import Lookup, SetLookup
 from keyfan.plans.scan import Scan
 from keyfan.sinks.stored_table import StoredTable
 from keyfan.sources.base import Source
@@ -32,6 +39,7 @@ __all__ = [
     "JdbcSource",
     "Lookup",
     "Scan",
+    "SetLookup",
     "Source",
     "StoredTable",
     "answer_requests",
@@ -69,6 +77,7 @@ __all__ = [
     "query_scan",
     "reconcile",
     "redistribute",
+    "refresh_by_checksum",
     "refresh_keys",
     "resume_export",
     "sample_keys",

@@ -11,8 +11,9 @@ from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 from typing import TypeVar
+from weakref import WeakSet
 
-from pyspark import inheritable_thread_target
+from pyspark import SparkContext, inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 from keyfan import files
@@ -21,9 +22,9 @@ Item = TypeVar("Item")
 Result = TypeVar("Result")
 
 _PACKAGE = Path(__file__).parent
-_ARCHIVE_PREFIX = f"{_PACKAGE.name}-code"
 _CONCURRENT_JOBS = 8
 _setup_lock = threading.RLock()
+_shipped_to: WeakSet[SparkContext] = WeakSet()
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -89,12 +90,13 @@ def ship_package(spark: SparkSession) -> None:
     context = spark.sparkContext
     with _setup_lock:
         submitted_as_archive = not _PACKAGE.is_dir()
-        if submitted_as_archive or any(_ARCHIVE_PREFIX in name for name in context.listFiles):
+        if submitted_as_archive or context in _shipped_to:
             return
         content = io.BytesIO()
         with zipfile.ZipFile(content, "w") as archive:
             for module in _PACKAGE.rglob("*.py"):
                 archive.writestr(module.relative_to(_PACKAGE.parent).as_posix(), module.read_bytes())
-        location = f"{new_folder(spark, _ARCHIVE_PREFIX)}.zip"
+        location = f"{new_folder(spark, _PACKAGE.name)}.zip"
         files.publish(spark, location, content.getvalue())
         context.addPyFile(location)
+        _shipped_to.add(context)

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-_FOLDER_LABEL_LENGTH = 40
+_FOLDER_LABEL = "[A-Za-z0-9_-]{1,40}"
 
 
 def quoted(name: str) -> str:
@@ -43,7 +43,7 @@ def folder_name(names: Sequence[str]) -> Column:
     as null and empty text, and those that a file system blind to case would merge.
     """
     text = F.concat_ws("_", *(member.cast("string") for member in columns(names)))
-    label = F.regexp_replace(F.substring(text, 1, _FOLDER_LABEL_LENGTH), "[^A-Za-z0-9-]", "_")
+    label = F.regexp_extract(text, _FOLDER_LABEL, 0)
     return F.concat(label, F.lit("~"), F.hex(tuple_hash(names)))
 
 

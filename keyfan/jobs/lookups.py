@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 import keyfan
-from keyfan import Lookup, Scan
+from keyfan import Lookup, Scan, SetLookup
 from keyfan.jobs.tables import BY_CHANNEL, BY_METER, BY_SITE, UNINDEXED, open_source, read_files
 
 batched_lookup = partial(Lookup, batch_size=2000, lateral=True)
@@ -38,14 +38,12 @@ SELECT id, meter_id, group_b, value, taken_at FROM readings SEMI JOIN lookup_req
 
 def readings_of_requested_channels(spark: SparkSession, data_dir: str) -> DataFrame:
     """The readings whose meter and channel some request names, each of them once."""
-    scan = Scan(
-        "readings",
+    lookup = batched_lookup(
+        "SELECT id, meter_id, group_b, value, taken_at FROM readings WHERE meter_id = ? AND group_b = ?",
         ["meter_id", "group_b"],
-        select="id, meter_id, group_b, value, taken_at",
-        batch_size=1000,
-        null_keys="drop",
     )
-    return keyfan.fetch_keys(open_source(spark, data_dir, readings=BY_METER), scan, _requests(spark, data_dir))
+    pairs = _requests(spark, data_dir).select(*lookup.bind).dropna().distinct()
+    return keyfan.look_up(open_source(spark, data_dir, readings=BY_METER), lookup, pairs)
 
 
 READINGS_IN_WINDOWS_SQL = """
@@ -94,18 +92,19 @@ QUALIFY row_number() OVER (PARTITION BY q.delivery ORDER BY r.taken_at DESC, r.i
 def latest_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each request, the last reading of its site and channel at or before the end of its window.
 
-    Ties go to the greatest id and then to the greatest value. The as-of join stands in for the backward index seek
-    of a row store, without which the embedded database would pair each request with its channel's whole history.
+    Ties go to the greatest id and then to the greatest value. An as-of join with the whole batch of requests keeps
+    the database from pairing each of them with its channel's entire history.
     """
-    lookup = batched_lookup(
+    lookup = SetLookup(
         """
-        SELECT r.id, r.value, r.taken_at
-        FROM (SELECT CAST(? AS VARCHAR) AS site, CAST(? AS INTEGER) AS channel, CAST(? AS TIMESTAMP) AS moment) q
-        ASOF JOIN readings l ON l.group_a = q.site AND l.group_b = q.channel AND l.taken_at <= q.moment
-        JOIN readings r ON r.group_a = l.group_a AND r.group_b = l.group_b AND r.taken_at = l.taken_at
-        ORDER BY r.id DESC, r.value DESC NULLS LAST
-        LIMIT 1""",
+        SELECT request.request_no, r.id, r.value, r.taken_at
+        FROM request ASOF JOIN (
+            SELECT DISTINCT ON (group_a, group_b, taken_at) group_a, group_b, taken_at, id, value
+            FROM readings SEMI JOIN request USING (group_a, group_b)
+            ORDER BY group_a, group_b, taken_at, id DESC, value DESC NULLS LAST
+        ) r ON r.group_a = request.group_a AND r.group_b = request.group_b AND r.taken_at <= request.to_at""",
         ["group_a", "group_b", "to_at"],
+        batch_size=5000,
     )
     source = open_source(spark, data_dir, readings=BY_CHANNEL)
     return keyfan.look_up(source, lookup, _requests(spark, data_dir), keep=["request_id"])

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -41,7 +41,7 @@ def measurement_records(spark: SparkSession, data_dir: str) -> DataFrame:
 
     scan = Scan("readings", ["group_a"], select="id, group_a, group_b, value")
     schema = "id bigint, group_a string, group_b int, value float"
-    return keyfan.extract(DbApiSource(spark, connect), scan, mapper=_measurement, schema=schema, spread=False)
+    return keyfan.extract(DbApiSource(spark, connect), scan, mapper=_measurement, schema=schema)
 
 
 def _measurement(row: tuple) -> tuple:
@@ -133,17 +133,17 @@ SELECT unnest({list(TYPED_KEY_COLUMNS)}) AS key_column, * EXCLUDE (bin), lower(h
 
 def edge_keys_by_each_type(spark: SparkSession, data_dir: str) -> DataFrame:
     """One table read once per key type, which shows that keys of every plain type reach the database unchanged."""
-    return read_by_each_type(open_source(spark, data_dir, edge_keys=UNINDEXED))
+    return read_by_each_key(open_source(spark, data_dir, edge_keys=UNINDEXED), TYPED_KEY_COLUMNS)
 
 
-def read_by_each_type(source: Source) -> DataFrame:
-    """The rows of one scan of ``edge_keys`` for each of its key columns, tagged with that column's name."""
+def read_by_each_key(source: Source, key_columns: Sequence[str]) -> DataFrame:
+    """The rows of one scan of ``edge_keys`` for each of ``key_columns``, tagged with that column's name."""
 
     def read(key: str) -> DataFrame:
         rows = keyfan.keyed_scan(source, Scan("edge_keys", [key], batch_size=8))
         return rows.select(F.lit(key).alias("key_column"), "*")
 
-    scans = reduce(DataFrame.union, in_parallel(source.spark, read, TYPED_KEY_COLUMNS))
+    scans = reduce(DataFrame.union, in_parallel(source.spark, read, key_columns))
     return scans.withColumn("bin_hex", F.lower(F.hex("bin"))).drop("bin")
 
 
@@ -175,33 +175,3 @@ def readings_of_sampled_meters(spark: SparkSession, data_dir: str, share: float
         discover_by=METER_SLICES,
     )
     return keyfan.sample_keys(open_source(spark, data_dir, readings=BY_METER), scan, share)
-
-
-def readings_from_shards(shards: Mapping[str, Source]) -> DataFrame:
-    """The readings of a setup with several databases, each read by channel, with the name of their database."""
-    return keyfan.sharded_scan(shards, Scan("readings", ["group_b"], select="id, group_a, group_b, value"))
-
-
-def text_key_sizes(source: Source) -> DataFrame:
-    """Each row of ``edge_keys`` with the number of rows whose text equals its own under the database's collation."""
-    scan = Scan(
-        "edge_keys",
-        ["s"],
-        select="id, s, COUNT(*) OVER () AS key_rows",
-        schema="id bigint, s string, key_rows bigint",
-        key_types={"s": "string"},
-    )
-    return keyfan.keyed_scan(source, scan)
-
-
-def meters_under_change(source: Source) -> DataFrame:
-    """Every meter once, although meters are added, deleted and moved between sites while they are read.
-
-    Not every change is stamped or reported, so the passes are compared by a digest that the database makes of each row.
-    """
-    digest = "MD5(CAST(meters AS VARCHAR)) AS row_digest"
-    scan = Scan("meters", ["site_code"], select=f"meters.*, {digest}", row_wise=True)
-    census = Scan(
-        "meters", ["meter_id"], select=f"meter_id, {digest}", batch_size=1000, discover_by=METER_SLICES, row_wise=True
-    )
-    return keyfan.scan_live_table(source, scan, census).drop("row_digest")

@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 import keyfan
 from keyfan import Scan, StoredTable
 from keyfan.jobs.scans import METERS_BY_SITE
-from keyfan.jobs.tables import BY_METER, BY_SITE, open_source, open_target, read_files
+from keyfan.jobs.tables import BY_METER, BY_SITE, METER_SLICES, open_source, open_target, read_files
 
 METERS_BY_ID = Scan("meters", ["meter_id"], batch_size=1000)
 
@@ -64,6 +66,31 @@ def refresh_changed_sites(spark: SparkSession, data_dir: str, output: str | None
     return target.read()
 
 
+SYNCHRONISED_METERS_SQL = """
+WITH unchanged AS (
+    FROM meters INTERSECT (FROM meters_copy QUALIFY count(*) OVER (PARTITION BY meter_id) = 1)
+)
+SELECT *, CASE WHEN meter_id IN (SELECT meter_id FROM unchanged) THEN 'copy' ELSE 'source' END AS origin FROM meters
+"""
+
+
+def synchronise_meters(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Make the extract equal to the database, fetching only the meters whose checksum changed.
+
+    Unlike the other refreshes, this finds the changes that have neither a new time stamp nor a notice. A new extract
+    takes its rows and first checksums from ``meters_copy``.
+    """
+    scan = replace(METERS_BY_ID, discover_by=METER_SLICES)
+    checksum = "SUM(HASH(CAST(meters AS VARCHAR)))"
+    source = open_source(spark, data_dir, meters=BY_METER, meters_copy=BY_METER)
+    target = open_target(spark, output)
+    if not target.exists:
+        earlier = replace(scan, table="meters_copy meters")
+        keyfan.refresh_by_checksum(source, earlier, target, checksum, audit={"origin": F.lit("copy")})
+    keyfan.refresh_by_checksum(source, scan, target, checksum, audit=from_source())
+    return target.read()
+
+
 SURVIVING_METERS_SQL = "SELECT * FROM meters_copy SEMI JOIN meters USING (meter_id)"
 
 

@@ -1,86 +1,15 @@
-"""Number rows and cut them into batches, without gathering a table or a hot key in one task.
-
-All numbering follows one scheme. Rows are numbered within their partitions and checkpointed, which fixes those
-numbers against retries. Then the size of each partition gives the offset to add.
-"""
+"""Cut rows or keys into batches of a fixed size."""
 
 from __future__ import annotations
 
-import json
-import math
 from collections.abc import Sequence
-from dataclasses import dataclass
-from itertools import accumulate
-
-from pyspark.sql import Column, DataFrame, Window
-from pyspark.sql import functions as F
-
-from keyfan.arguments import require_count, require_texts, require_unused
-from keyfan.cluster import checkpoint
-from keyfan.functions.keys import columns, join_on_keys, tuple_hash
-from keyfan.functions.numbers import quotient
-from keyfan.plans.batches import BATCH_ID, Batches
-
-POSITION = "_position"
-
-# monotonically_increasing_id() holds the row's place in its lower 33 bits and the partition above them.
-_PLACE_BITS = 33
-_ROW_ID = "_row_id"
-
-
-@dataclass(frozen=True)
-class Numbered:
-    """Rows with a ``_position`` column that counts from 0, and the position that would follow the last row."""
-
-    rows: DataFrame
-    total: int
-
-    def in_batches(self, size: int, keep_position: bool = False) -> Batches:
-        require_unused(self.rows.columns, BATCH_ID)
-        rows = self.rows.withColumn(BATCH_ID, quotient(F.col(POSITION), size))
-        return Batches(rows if keep_position else rows.drop(POSITION), self.total, math.ceil(self.total / size))
-
-
-def number_as_stored(frame: DataFrame) -> Numbered:
-    """Number the rows in the order they have, without a shuffle."""
-    fixed = _with_row_ids(frame)
-    offset, total = _partition_offsets(fixed, F.lit(1))
-    place = F.col(_ROW_ID).bitwiseAND((1 << _PLACE_BITS) - 1)
-    return Numbered(fixed.withColumn(POSITION, offset + place).drop(_ROW_ID), total)
 
+from pyspark.sql import DataFrame
 
-def number_in_order(frame: DataFrame, order_by: Sequence[str]) -> Numbered:
-    """Number the rows in ascending order of some columns. The result doesn't depend on the order of the input."""
-    order = [*columns(require_texts("order_by", order_by)), tuple_hash(frame.columns)]
-    # A serial number lets a range boundary fall among equal rows, however many there are. It is given after a
-    # local sort, so that a task that is run again sends the same rows to the same ranges.
-    told_apart = frame.sortWithinPartitions(*order).withColumn("_serial", F.monotonically_increasing_id())
-    return number_as_stored(told_apart.orderBy(*order, "_serial").drop("_serial"))
-
-
-def number_by_weight(frame: DataFrame, order: Sequence[Column], weight: Column) -> Numbered:
-    """Give each row the total weight of the rows before it as its position. ``order`` must tell all rows apart."""
-    fixed = _with_row_ids(frame.orderBy(*order))
-    offset, total = _partition_offsets(fixed, weight)
-    so_far = Window.partitionBy(_partition()).orderBy(_ROW_ID).rowsBetween(Window.unboundedPreceding, 0)
-    return Numbered(fixed.withColumn(POSITION, offset + F.sum(weight).over(so_far) - weight).drop(_ROW_ID), total)
-
-
-def number_within_keys(frame: DataFrame, keys: Sequence[str], first_positions: DataFrame | None = None) -> DataFrame:
-    """Number the rows of each key in any order, from 0 or from the key's ``_position`` in ``first_positions``.
-
-    The window here sees one row per key and partition, and the join is by key and partition, so a hot key stays
-    spread out.
-    """
-    fixed = _with_row_ids(frame.sortWithinPartitions(*columns(keys))).withColumn("_run", _partition())
-    runs = fixed.groupBy(*columns(keys), "_run").agg(F.count("*").alias("_size"), F.min(_ROW_ID).alias("_first"))
-    if first_positions is not None:
-        skipped = first_positions.select(*columns(keys), F.lit(-1).alias("_run"), F.col(POSITION).alias("_size"))
-        runs = runs.unionByName(skipped, allowMissingColumns=True)
-    before = F.sum("_size").over(Window.partitionBy(*columns(keys)).orderBy("_run")) - F.col("_size")
-    shifts = runs.select(*columns(keys), "_run", (before - F.col("_first")).alias("_shift"))
-    shifted = join_on_keys(fixed, shifts, [*keys, "_run"])
-    return shifted.select(*columns(frame.columns), (F.col(_ROW_ID) + F.col("_shift")).alias(POSITION))
+from keyfan.arguments import require_count
+from keyfan.functions.keys import columns
+from keyfan.numbering import number_as_stored, number_in_order
+from keyfan.plans.batches import Batches
 
 
 def batch_rows(frame: DataFrame, size: int, order_by: Sequence[str]) -> DataFrame:
@@ -93,19 +22,3 @@ def batch_keys(keys: DataFrame, size: int) -> Batches:
     """Put K key tuples into ceil(K / size) batches. Neighbours share a batch, which suits the database's index."""
     require_count("size", size)
     return number_as_stored(keys.sortWithinPartitions(*columns(keys.columns))).in_batches(size)
-
-
-def _with_row_ids(frame: DataFrame) -> DataFrame:
-    return checkpoint(frame.withColumn(_ROW_ID, F.monotonically_increasing_id()))
-
-
-def _partition() -> Column:
-    return F.shiftright(_ROW_ID, _PLACE_BITS).cast("int")
-
-
-def _partition_offsets(fixed: DataFrame, weight: Column) -> tuple[Column, int]:
-    """The weight that lies before a row's partition, and the total. One number per partition is collected."""
-    weights = dict(fixed.groupBy(_partition()).agg(F.sum(weight)).collect())
-    offsets = list(accumulate((weights.get(index, 0) for index in range(max(weights, default=0) + 1)), initial=0))
-    # As one text the list reaches the JVM in a single call, where an array literal takes one per element.
-    return F.get(F.from_json(F.lit(json.dumps(offsets)), "array<bigint>"), _partition()), offsets[-1]

@@ -3,13 +3,16 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
+from keyfan.arguments import require_text, require_unused
 from keyfan.cluster import checkpoint
 from keyfan.functions.keys import columns, has_null
-from keyfan.operators.batching import batch_keys, number_in_order
+from keyfan.numbering import number_in_order
+from keyfan.operators.batching import batch_keys
 from keyfan.plans.batches import Batches
 from keyfan.plans.scan import Scan
 from keyfan.plans.statement import Statement, matching
@@ -29,6 +32,15 @@ _KEY_TYPES = (
 )
 
 
+class _Total(NamedTuple):
+    name: str
+    sql: str
+    data_type: T.DataType
+
+
+_ROW_COUNT = _Total(N_ROWS, "COUNT(*)", T.LongType())
+
+
 def key_schema(source: Source, scan: Scan) -> T.StructType:
     """The names and types of the scan's keys. Arrays, maps and other nested types are rejected."""
     types = _types_of(source, scan, scan.keys, scan.key_query())
@@ -37,12 +49,17 @@ def key_schema(source: Source, scan: Scan) -> T.StructType:
 
 def distinct_keys(source: Source, scan: Scan) -> DataFrame:
     """The distinct key tuples among the rows that pass the scan's filter."""
-    return _discover(source, scan, counted=False)
+    return _discover(source, scan)
 
 
 def key_counts(source: Source, scan: Scan) -> DataFrame:
     """The distinct key tuples with ``n_rows``, the number of rows of each. The database does the counting."""
-    return _discover(source, scan, counted=True)
+    return _discover(source, scan, _ROW_COUNT)
+
+
+def key_checksums(source: Source, scan: Scan, checksum: str) -> DataFrame:
+    """Like :func:`key_counts`, with the value of an aggregate over each key's rows as the text ``checksum``."""
+    return _discover(source, scan, _ROW_COUNT, _Total("checksum", require_text("checksum", checksum), T.StringType()))
 
 
 def plan_batches(source: Source, scan: Scan, *, ordered: bool = False) -> Batches:
@@ -80,15 +97,17 @@ def _require_key_type(expression: str, data_type: T.DataType) -> T.DataType:
     return data_type
 
 
-def _discover(source: Source, scan: Scan, counted: bool) -> DataFrame:
+def _discover(source: Source, scan: Scan, *totals: _Total) -> DataFrame:
+    require_unused(scan.key_names, *(total.name for total in totals))
     schema = key_schema(source, scan)
-    if counted:
-        schema.add(N_ROWS, T.LongType())
+    for total in totals:
+        schema.add(total.name, total.data_type)
+    aggregates = [total.sql for total in totals]
     if scan.discover_by is None:
-        return _without_dropped_keys(source.query(scan.key_query(counted=counted), schema), scan)
+        return _without_dropped_keys(source.query(scan.key_query(totals=aggregates), schema), scan)
 
     def keys_of_slice(slices: list[tuple]) -> Statement:
-        return scan.key_query(matching([scan.discover_by], slices), counted=counted)
+        return scan.key_query(matching([scan.discover_by], slices), totals=aggregates)
 
     (slice_type,) = _types_of(source, scan, [scan.discover_by], scan.slice_query())
     slices = source.query(scan.slice_query(), T.StructType().add("key_slice", slice_type))

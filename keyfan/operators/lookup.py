@@ -14,7 +14,7 @@ from keyfan.cluster import checkpoint
 from keyfan.functions.keys import column, columns
 from keyfan.operators.batching import batch_keys
 from keyfan.operators.scan import fetch_keys
-from keyfan.plans.lookup import Lookup
+from keyfan.plans.lookup import AnyLookup
 from keyfan.plans.scan import Scan
 from keyfan.sources.base import Source
 
@@ -26,7 +26,7 @@ _LEVELS_PER_UNION = 16
 
 def look_up(
     source: Source,
-    lookup: Lookup,
+    lookup: AnyLookup,
     inputs: DataFrame,
     *,
     keep: Sequence[str] = (),

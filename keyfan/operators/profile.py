@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from keyfan.arguments import require_count, require_share, require_texts
@@ -34,19 +34,13 @@ def profile_keys(source: Source, candidates: Sequence[Scan]) -> DataFrame:
 
 
 def _profile(source: Source, scan: Scan) -> DataFrame:
-    # N rows allow at most sqrt(2N) different key sizes, so the window below stays small for any number of keys.
-    sizes = (
-        key_counts(source, scan)
-        .groupBy(F.lit(",".join(scan.keys)).alias("candidate"), N_ROWS)
-        .agg(F.count("*").alias("n_keys"), F.count_if(has_null(scan.key_names)).alias("n_null_keys"))
-    )
-    candidate = Window.partitionBy("candidate")
-    reaches_half = 2 * F.sum("n_keys").over(candidate.orderBy(N_ROWS)) >= F.sum("n_keys").over(candidate)
-    figures = sizes.withColumn("reaches_half", reaches_half).agg(
-        F.sum("n_keys").alias("n_keys"),
-        F.sum(F.col("n_null_keys") * F.col(N_ROWS)).alias("n_null_rows"),
+    # The exact median keeps a tally per key size, and N rows allow at most sqrt(2N) different sizes.
+    median = F.expr(f"percentile_disc(0.5) WITHIN GROUP (ORDER BY {N_ROWS})").cast("bigint")
+    figures = key_counts(source, scan).agg(
+        F.count("*").alias("n_keys"),
+        F.sum(F.when(has_null(scan.key_names), F.col(N_ROWS))).alias("n_null_rows"),
         F.max(N_ROWS).alias("max_key_rows"),
-        F.min(F.when(F.col("reaches_half"), F.col(N_ROWS))).alias("median_key_rows"),
+        median.alias("median_key_rows"),
     )
     return figures.fillna(0).select(
         F.lit(",".join(scan.keys)).alias("candidate"),

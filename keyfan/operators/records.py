@@ -12,12 +12,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from keyfan.arguments import SchemaLike, as_schema, require_count, require_unused
+from keyfan.arrow import arrow_schema, python_rows
 from keyfan.cluster import ship_package, stage
 from keyfan.functions.conversion import convert_fields
 from keyfan.functions.keys import column, columns
 from keyfan.functions.parsing import parse, trimmed_or_null
-from keyfan.sources.dbapi import arrow_schema
-from keyfan.sources.tasks import python_rows
 
 Mapper = Callable[[tuple], tuple | dict] | Mapping[str, Column]
 
@@ -75,12 +74,9 @@ def conform(frame: DataFrame, schema: SchemaLike) -> DataFrame:
 def redistribute(frame: DataFrame, slices: int | None = None) -> DataFrame:
     """Deal the rows evenly to ``slices`` partitions, so that a large key doesn't tie later work to one worker.
 
-    By default there is a slice for each core of the cluster, or for each shuffle partition if those are more.
+    By default adaptive execution chooses the number of slices from the size of the data.
     """
-    spark = frame.sparkSession
-    if slices is None:
-        slices = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
-    return frame.repartition(require_count("slices", slices))
+    return frame.hint("rebalance") if slices is None else frame.repartition(require_count("slices", slices))
 
 
 class TypedRows(NamedTuple):

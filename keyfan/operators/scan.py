@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from dataclasses import replace
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -29,6 +30,8 @@ def keyed_scan(source: Source, scan: Scan) -> DataFrame:
     """
     if not isinstance(source, Source):
         raise ValueError(f"source must be a JdbcSource or a DbApiSource, got {type(source)}")
+    # The schema comes first, so that a mistake in the select list doesn't wait for discovery.
+    scan = replace(scan, schema=source.row_schema(scan))
     return source.fetch(scan, plan_batches(source, scan))
 
 
@@ -96,7 +99,7 @@ def sharded_scan(shards: Mapping[str, Source], scan: Scan, origin: str = "shard"
     require_unused(next(iter(layouts.values())).names, origin)
 
     def read(name: str) -> DataFrame:
-        return keyed_scan(shards[name], scan).select(F.lit(name).alias(origin), "*")
+        return keyed_scan(shards[name], replace(scan, schema=layouts[name])).select(F.lit(name).alias(origin), "*")
 
     return reduce(DataFrame.union, in_parallel(next(iter(shards.values())).spark, read, shards))
 

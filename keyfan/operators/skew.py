@@ -13,7 +13,7 @@ from keyfan.arguments import require_count, require_share, require_text
 from keyfan.cluster import checkpoint
 from keyfan.functions.keys import columns
 from keyfan.functions.numbers import batches_needed, quotient
-from keyfan.operators.batching import POSITION, number_as_stored, number_by_weight
+from keyfan.numbering import POSITION, number_as_stored, number_by_weight
 from keyfan.operators.discovery import N_ROWS, key_counts, type_of
 from keyfan.plans.batches import BATCH_ID, Batches
 from keyfan.plans.scan import Scan

@@ -12,9 +12,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from keyfan.arguments import require_text, require_texts, require_unused
-from keyfan.cluster import checkpoint
+from keyfan.arrow import single_value
+from keyfan.cluster import checkpoint, stage
 from keyfan.functions.keys import column, columns, join_on_keys
-from keyfan.operators.discovery import batch_given_keys, type_of
+from keyfan.operators.compare import diff_rows
+from keyfan.operators.discovery import batch_given_keys, key_checksums, type_of
 from keyfan.operators.export import RUN_NO
 from keyfan.operators.scan import keyed_scan
 from keyfan.plans.batches import BATCH_ID
@@ -25,6 +27,8 @@ from keyfan.sources.base import Source
 
 Mark = datetime | date | Decimal | int
 
+_CHECKSUMS = "checksums"
+
 # How a mark of each type is read back from its text in the table's notes.
 _MARK_READERS = {"datetime": datetime.fromisoformat, "date": date.fromisoformat, "Decimal": Decimal, "int": int}
 
@@ -43,7 +47,7 @@ def append_new_rows(source: Source, scan: Scan, target: StoredTable, mark_by: st
     mark_column = operand(require_text("mark_by", mark_by))
     if until is None:
         schema = StructType().add("mark", type_of(source, scan, mark_by))
-        until = source.query(scan.query(f"MAX({mark_column}) AS mark"), schema).first()[0]
+        until = single_value(source.query(scan.query(f"MAX({mark_column}) AS mark"), schema))
     note = _mark_as_note(until)
     n_runs, since = target.notes.get("n_runs", 0), stored_mark(target)
     if n_runs and (until is None or (since is not None and until <= since)):
@@ -96,9 +100,9 @@ def upsert_changed_rows(
     if (stored_name := column_name(require_text("changed_at", changed_at))) is None:
         raise ValueError(f"changed_at must be a column, got {changed_at!r}")
     if since is None and target.exists:
-        since = target.read().agg(F.max(column(stored_name))).first()[0]
+        since = single_value(target.read().agg(F.max(column(stored_name))))
     recent = scan if since is None else scan.narrowed(f"{changed_at} >= ? OR {changed_at} IS NULL", since)
-    target.upsert(keyed_scan(source, recent).withColumns(dict(audit or {})), primary_key)
+    target.upsert(_with_audit(keyed_scan(source, recent), audit), primary_key)
 
 
 def refresh_keys(
@@ -113,7 +117,29 @@ def refresh_keys(
     """
     batches = batch_given_keys(scan, changed)
     if batches.n_rows:
-        target.replace_keys(batches.rows.drop(BATCH_ID), source.fetch(scan, batches).withColumns(dict(audit or {})))
+        target.replace_keys(batches.rows.drop(BATCH_ID), _with_audit(source.fetch(scan, batches), audit))
+
+
+def refresh_by_checksum(
+    source: Source, scan: Scan, target: StoredTable, checksum: str, *, audit: Mapping[str, Column] | None = None
+) -> None:
+    """Make the target equal to the table, fetching only the keys whose checksum differs from the last run's.
+
+    This needs neither change times nor notices, and it sees deletions. The database reads the whole table, but only
+    a count and a checksum per key leave it. The checksums are committed with the rows. The first run fetches all.
+
+    :param checksum: an aggregate that changes when a key's rows do, such as the sum of a hash of each row.
+    :param audit: further columns of the target, with their values for fetched rows.
+    """
+    # Taking the checksums before the rows means that a change in between is fetched again next time.
+    current = stage(key_checksums(source, scan, checksum))
+    previous = target.attachment(_CHECKSUMS)
+    batches = batch_given_keys(scan, current if previous is None else diff_rows(current, previous, scan.key_names))
+    rows = _with_audit(source.fetch(scan, batches), audit)
+    if previous is None:
+        target.replace(rows, attachments={_CHECKSUMS: current})
+    elif batches.n_rows:
+        target.replace_keys(batches.rows.drop(BATCH_ID), rows, attachments={_CHECKSUMS: current})
 
 
 def purge_deleted_rows(source: Source, scan: Scan, target: StoredTable) -> None:
@@ -129,3 +155,7 @@ def purge_deleted_rows(source: Source, scan: Scan, target: StoredTable) -> None:
     gone = checkpoint(join_on_keys(asked.rows.drop(BATCH_ID), source.fetch(keys_only, asked), keys, "left_anti"))
     if not gone.isEmpty():
         target.retain(join_on_keys(stored, gone, keys, "left_anti"))
+
+
+def _with_audit(rows: DataFrame, audit: Mapping[str, Column] | None) -> DataFrame:
+    return rows.withColumns(dict(audit or {}))

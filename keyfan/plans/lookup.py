@@ -1,4 +1,4 @@
-"""A parameterised query to run for each row of an input."""
+"""Parameterised queries to answer for each row of an input."""
 
 from __future__ import annotations
 
@@ -6,7 +6,7 @@ from collections.abc import Sequence
 from dataclasses import KW_ONLY, dataclass
 
 from keyfan.arguments import SchemaLike, require_count, require_text, require_texts
-from keyfan.plans.statement import Statement, count_markers, fill_markers
+from keyfan.plans.statement import Statement, column_name, count_markers, fill_markers
 
 Request = tuple[int, tuple]
 """A number that tells a request's answers apart, and its parameter values."""
@@ -34,37 +34,71 @@ class Lookup:
     schema: SchemaLike | None = None
 
     def __post_init__(self) -> None:
-        require_text("sql", self.sql)
-        require_texts("bind", self.bind)
         require_count("batch_size", self.batch_size)
-        if count_markers(self.sql) != len(self.bind):
+        if count_markers(require_text("sql", self.sql)) != len(require_texts("bind", self.bind)):
             raise ValueError(f"sql needs one ? for each of the {len(self.bind)} bound columns")
         if self.prefix is not None and count_markers(require_text("prefix", self.prefix)):
             raise ValueError("only sql may hold ? markers")
 
-    def single_query(self, values: Sequence) -> Statement:
-        return Statement(self.sql, tuple(values), self.prefix)
-
-    def batch_query(self, requests: Sequence[Request]) -> Statement:
-        """One query for several requests. Each answer row starts with the number of its request."""
+    def query(self, requests: Sequence[Request]) -> Statement:
+        """One query for some requests. Each answer row starts with the number of its request."""
         return self._lateral_query(requests) if self.lateral else self._union_query(requests)
 
     def _union_query(self, requests: Sequence[Request]) -> Statement:
         branches = (f"SELECT {number} AS request_no, answer.* FROM ({self.sql}) answer" for number, _ in requests)
-        params = tuple(value for _, values in requests for value in values)
-        return Statement(" UNION ALL ".join(branches), params, self.prefix)
+        return Statement(" UNION ALL ".join(branches), _all_values(requests), self.prefix)
 
     def _lateral_query(self, requests: Sequence[Request]) -> Statement:
         # A column of nothing but nulls has no type in a VALUES list, so its marker stays in the query.
         places = range(len(self.bind))
         listed = [place for place in places if any(values[place] is not None for _, values in requests)]
-        rows = ", ".join(f"({number}{', ?' * len(listed)})" for number, _ in requests)
-        columns = "".join(f", bound_{place}" for place in listed)
+        rows = [(number, tuple(values[place] for place in listed)) for number, values in requests]
+        names = "".join(f", bound_{place}" for place in listed)
         query = fill_markers(self.sql, (f"request.bound_{place}" if place in listed else "?" for place in places))
-        params = [values[place] for _, values in requests for place in listed]
         return Statement(
-            f"SELECT request.request_no, answer.* FROM (VALUES {rows}) request (request_no{columns}), "
+            f"SELECT request.request_no, answer.* FROM ({_values_list(rows)}) request (request_no{names}), "
             f"LATERAL ({query}) answer",
-            (*params, *[None] * (len(places) - len(listed))),
+            _all_values(rows) + (None,) * (len(places) - len(listed)),
             self.prefix,
         )
+
+
+@dataclass(frozen=True)
+class SetLookup:
+    """A lookup written as a join with a whole batch of requests, which suits databases that scan rather than seek.
+
+    :param sql: a query that can read the table ``request``, whose columns are ``request_no`` and those in ``bind``.
+        Its first column must be ``request_no``; the others are the answer.
+    :param bind: the input columns to send.
+    :param batch_size: the number of requests sent in one statement.
+    :param schema: names and types of the answer's columns, by position. By default the source reports them.
+    """
+
+    sql: str
+    bind: Sequence[str]
+    _: KW_ONLY
+    batch_size: int = 1000
+    schema: SchemaLike | None = None
+
+    def __post_init__(self) -> None:
+        require_count("batch_size", self.batch_size)
+        if count_markers(require_text("sql", self.sql)):
+            raise ValueError("sql must read the table request instead of holding ? markers")
+        if not all(column_name(name) == name for name in require_texts("bind", self.bind)):
+            raise ValueError(f"the bound columns need plain names, got {list(self.bind)}")
+
+    def query(self, requests: Sequence[Request]) -> Statement:
+        """One query for some requests. Each answer row starts with the number of its request."""
+        table = f"WITH request (request_no, {', '.join(self.bind)}) AS ({_values_list(requests)})"
+        return Statement(self.sql, _all_values(requests), table)
+
+
+AnyLookup = Lookup | SetLookup
+
+
+def _values_list(requests: Sequence[Request]) -> str:
+    return "VALUES " + ", ".join(f"({number}{', ?' * len(values)})" for number, values in requests)
+
+
+def _all_values(requests: Sequence[Request]) -> tuple:
+    return tuple(value for _, values in requests for value in values)

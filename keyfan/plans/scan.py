@@ -99,14 +99,14 @@ class Scan:
         """The query for the rows of one batch of key tuples."""
         return self.query(self.select, matching(self.keys, tuples))
 
-    def key_query(self, *conditions: Statement, counted: bool = False) -> Statement:
-        """The query for the distinct key tuples, with the number of rows of each if ``counted``."""
-        aliases = [f"key_{place}" for place in range(len(self.keys))]
-        aliased = ", ".join(f"{key} AS {alias}" for key, alias in zip(self.keys, aliases))
-        if not counted:
+    def key_query(self, *conditions: Statement, totals: Sequence[str] = ()) -> Statement:
+        """The query for the distinct key tuples, each followed by the aggregates in ``totals``."""
+        aliased = ", ".join(f"{key} AS key_{place}" for place, key in enumerate(self.keys))
+        if not totals:
             return self.query(f"DISTINCT {aliased}", *conditions)
-        listed = ", ".join(aliases)
-        return self.query(aliased, *conditions).wrapped(f"{listed}, COUNT(*) AS n_rows", f"GROUP BY {listed}")
+        aggregates = ", ".join(f"{total} AS total_{place}" for place, total in enumerate(totals))
+        ungrouped = self.query(f"{aliased}, {aggregates}", *conditions)
+        return replace(ungrouped, sql=f"{ungrouped.sql} GROUP BY {', '.join(self.keys)}")
 
     def slice_query(self) -> Statement:
         """The query for the values of ``discover_by``.

@@ -77,16 +77,17 @@ def any_of(conditions: Sequence[Statement]) -> Statement:
 def matching(keys: Sequence[str], tuples: Sequence[tuple]) -> Statement:
     """The condition that ``keys`` equal one of ``tuples``, where null matches null.
 
-    Tuples that differ only in their last member share an ``IN`` list, which keeps large batches short.
+    Tuples that differ only in the most varied key share an ``IN`` list, since databases plan long ``OR`` chains badly.
     """
-    *leading, last = keys
-    endings: dict[tuple, list] = {}
+    varied = max(range(len(keys)), key=lambda place: len({values[place] for values in tuples}))
+    other_keys = [*keys[:varied], *keys[varied + 1 :]]
+    groups: dict[tuple, list] = {}
     for values in tuples:
-        endings.setdefault(values[:-1], []).append(values[-1])
+        groups.setdefault((*values[:varied], *values[varied + 1 :]), []).append(values[varied])
     return any_of(
         [
-            all_of([*(_one_of(key, [value]) for key, value in zip(leading, start)), _one_of(last, values)])
-            for start, values in endings.items()
+            all_of([*(_one_of(key, [value]) for key, value in zip(other_keys, shared)), _one_of(keys[varied], listed)])
+            for shared, listed in groups.items()
         ]
     )
 

@@ -23,6 +23,7 @@ from keyfan.arguments import require_text, require_texts
 from keyfan.functions.keys import columns, folder_name, join_on_keys
 
 Notes = Mapping[str, Any]
+Attachments = Mapping[str, DataFrame]
 
 _KEY_FOLDER = "key_folder"
 _MAX_ROWS_PER_FILE = 5_000_000
@@ -78,11 +79,12 @@ class StoredTable:
     def read(self) -> DataFrame:
         return self._resolve(self._version.steps)
 
-    def attachment(self, name: str) -> DataFrame:
-        return self.spark.read.parquet(self._location(self._version.attachments[name]))
+    def attachment(self, name: str) -> DataFrame | None:
+        folder = self._version.attachments.get(name)
+        return None if folder is None else self.spark.read.parquet(self._location(folder))
 
     def create_if_missing(
-        self, schema: StructType, *, notes: Notes | None = None, attachments: Mapping[str, DataFrame] | None = None
+        self, schema: StructType, *, notes: Notes | None = None, attachments: Attachments | None = None
     ) -> None:
         """Begin a table without rows, unless there is one."""
         if not self.exists:
@@ -94,14 +96,14 @@ class StoredTable:
         *,
         folder_keys: Sequence[str] = (),
         notes: Notes | None = None,
-        attachments: Mapping[str, DataFrame] | None = None,
+        attachments: Attachments | None = None,
     ) -> None:
         """Make ``rows`` the whole content. With ``folder_keys``, this and later writes make one folder per key."""
         fresh = Version(self._version.number, rows.schema.toNullable().jsonValue(), folder_keys)
         self._commit(fresh, [Step(self._write(rows, folder_keys))], notes, attachments)
 
     def append(
-        self, rows: DataFrame, *, notes: Notes | None = None, attachments: Mapping[str, DataFrame] | None = None
+        self, rows: DataFrame, *, notes: Notes | None = None, attachments: Attachments | None = None
     ) -> None:
         """Add rows, creating the table if need be."""
         if self.exists:
@@ -119,9 +121,10 @@ class StoredTable:
         else:
             self.replace(rows)
 
-    def replace_keys(self, keys: DataFrame, rows: DataFrame) -> None:
+    def replace_keys(self, keys: DataFrame, rows: DataFrame, *, attachments: Attachments | None = None) -> None:
         """Remove the stored rows that match a row of ``keys``, null matching null, and add ``rows``."""
-        self._change(Step(self._write(self._check_types(keys)), keys.columns), Step(self._write_rows(rows)))
+        removal = Step(self._write(self._check_types(keys)), keys.columns)
+        self._change(removal, Step(self._write_rows(rows)), attachments)
 
     def retain(self, rows: DataFrame) -> None:
         """Make ``rows`` the whole content, keeping the table's layout, notes and attachments."""
@@ -143,13 +146,13 @@ class StoredTable:
         names = files.list_names(self.spark, f"{self.path}/data")
         return [self._location(name) for name in names if name not in in_use]
 
-    def _change(self, removal: Step, addition: Step) -> None:
+    def _change(self, removal: Step, addition: Step, attachments: Attachments | None = None) -> None:
         """A change costs what it holds, not what the table holds: the stored files stay, and reads skip rows."""
         steps = [*self._version.steps, removal, addition]
         removals = [place for place, step in enumerate(steps) if step.removes_by]
         if len(removals) > _MAX_REMOVALS:
             steps = [*steps[: removals[0]], *self._fold(steps[removals[0] :])]
-        self._commit(self._version, steps)
+        self._commit(self._version, steps, attachments=attachments)
 
     def _fold(self, steps: Sequence[Step]) -> list[Step]:
         """Fewer steps with the same effect."""
@@ -211,7 +214,7 @@ class StoredTable:
         base: Version,
         steps: Sequence[Step],
         notes: Notes | None = None,
-        attachments: Mapping[str, DataFrame] | None = None,
+        attachments: Attachments | None = None,
     ) -> None:
         written = {name: self._write(frame) for name, frame in (attachments or {}).items()}
         version = replace(

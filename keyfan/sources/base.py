@@ -13,7 +13,7 @@ from pyspark.sql.types import StructType
 from keyfan.arguments import SchemaLike, as_schema, require_count
 from keyfan.cluster import stage
 from keyfan.plans.batches import Batches
-from keyfan.plans.lookup import Lookup
+from keyfan.plans.lookup import AnyLookup
 from keyfan.plans.scan import Scan
 from keyfan.plans.statement import Statement
 
@@ -59,7 +59,7 @@ class Source(ABC):
         """
 
     @abstractmethod
-    def look_up(self, inputs: DataFrame, lookup: Lookup, keep: Sequence[str], outer: bool) -> DataFrame:
+    def look_up(self, inputs: DataFrame, lookup: AnyLookup, keep: Sequence[str], outer: bool) -> DataFrame:
         """Pair the ``keep`` columns of each input row with each row of its answer.
 
         If ``outer``, inputs without an answer stay as well, and a last column ``found`` tells the two apart.
@@ -71,6 +71,12 @@ class Source(ABC):
     def row_schema(self, scan: Scan) -> StructType:
         return self.schema_of(scan.query(scan.select), scan.schema)
 
+    def answer_schema(self, lookup: AnyLookup, nulls: tuple) -> StructType:
+        """The columns of a lookup's answer. The database is shown a request whose values are ``nulls``."""
+        if lookup.schema is not None:
+            return as_schema(lookup.schema)
+        return self.infer_schema(lookup.query([(0, nulls)]))[1:]
+
     def fetch(self, scan: Scan, batches: Batches, tag: str | None = None) -> DataFrame:
         """Read the rows of each batch of key tuples."""
         return self.query_batches(batches, scan.fetch_query, self.row_schema(scan), tag)

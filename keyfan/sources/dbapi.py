@@ -5,17 +5,16 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 from functools import partial
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_schema, to_arrow_schema
 from pyspark.sql.types import BooleanType, LongType, StructField, StructType
 
 from keyfan.arguments import require_count, require_unused
+from keyfan.arrow import arrow_schema, spark_schema
 from keyfan.cluster import ship_package, without_size_estimate
 from keyfan.functions.keys import columns
 from keyfan.plans.batches import BATCH_ID, Batches
-from keyfan.plans.lookup import Lookup
+from keyfan.plans.lookup import AnyLookup
 from keyfan.plans.statement import Statement
 from keyfan.sources.base import FOUND, Render, Source
 from keyfan.sources.cursors import MARKERS, ConnectionFactory, Session
@@ -61,7 +60,7 @@ class DbApiSource(Source):
             described = session.describe(statement)
         if described is None:
             raise TypeError("this DB-API module doesn't report Arrow types; declare schema and key_types")
-        return from_arrow_schema(described, prefer_timestamp_ntz=True).toNullable()
+        return spark_schema(described)
 
     def query(self, statement: Statement, schema: StructType) -> DataFrame:
         single_batch = self.spark.range(1, numPartitions=1).select("id", F.col("id").alias("tag"))
@@ -81,8 +80,8 @@ class DbApiSource(Source):
             schema = StructType([*schema.fields, StructField(tag, LongType())])
         return self._run(work, task, schema)
 
-    def look_up(self, inputs: DataFrame, lookup: Lookup, keep: Sequence[str], outer: bool) -> DataFrame:
-        answer = self.schema_of(lookup.single_query([None] * len(lookup.bind)), lookup.schema)
+    def look_up(self, inputs: DataFrame, lookup: AnyLookup, keep: Sequence[str], outer: bool) -> DataFrame:
+        answer = self.answer_schema(lookup, (None,) * len(lookup.bind))
         added = [*answer.toNullable().fields, StructField(FOUND, BooleanType())] if outer else answer.fields
         require_unused(keep, *(field.name for field in added))
         output = StructType([*inputs.select(*columns(keep)).schema.fields, *added])
@@ -99,9 +98,3 @@ class DbApiSource(Source):
     def _run(self, work: DataFrame, task: Callable, schema: StructType) -> DataFrame:
         ship_package(self.spark)
         return self._within_limit(without_size_estimate(work).mapInArrow(task, schema))
-
-
-def arrow_schema(spark: SparkSession, schema: StructType) -> pa.Schema:
-    """The Arrow schema that this session expects from a Python worker for rows of ``schema``."""
-    large = spark.conf.get("spark.sql.execution.arrow.useLargeVarTypes").lower() == "true"
-    return to_arrow_schema(schema, prefers_large_types=large)

@@ -12,7 +12,7 @@ from dataclasses import dataclass
 from datetime import date, datetime
 from decimal import Decimal
 
-from keyfan.plans.statement import Statement, fill_markers
+from keyfan.plans.statement import Statement, count_markers, fill_markers
 
 
 @dataclass(frozen=True)
@@ -27,20 +27,23 @@ class Dialect:
     """How one database writes each kind of literal. The defaults are standard SQL.
 
     ``backslash_text`` is for text that holds a backslash, which some databases read as an escape, depending on
-    their settings. It may use ``{plain}``, ``{doubled}`` or ``{hex}``. If it is ``None``, such text is refused.
+    their settings. It may use ``{plain}``, ``{doubled}`` or ``{hex}``. A format of ``None`` refuses such values.
     """
 
     text: str = "'{}'"
     backslash_text: str | None = None
-    binary: str = "X'{}'"
+    binary: str | None = "X'{}'"
     date: str = "DATE '{}'"
     timestamp: str = "TIMESTAMP '{}'"
     double: str = "{}"
     booleans: tuple[str, str] = ("FALSE", "TRUE")
 
-    def inline(self, statement: Statement) -> str:
-        """The statement's SQL, without its prefix, with a literal for each marker."""
-        return fill_markers(statement.sql, map(self.literal, statement.params))
+    def inline(self, statement: Statement) -> Statement:
+        """The statement with a literal in place of each marker."""
+        literals = [self.literal(value) for value in statement.params]
+        prefix = statement.prefix or ""
+        in_prefix = count_markers(prefix)
+        return Statement(fill_markers(statement.sql, literals[in_prefix:]), (), fill_markers(prefix, literals[:in_prefix]))
 
     def literal(self, value: object) -> str:
         match value:
@@ -60,7 +63,7 @@ class Dialect:
                 plain = value.replace("'", "''")
                 doubled = plain.replace("\\", "\\\\")
                 return self.backslash_text.format(plain=plain, doubled=doubled, hex=value.encode().hex())
-            case bytes() | bytearray():
+            case bytes() | bytearray() if self.binary:
                 return self.binary.format(value.hex())
             case datetime(tzinfo=None):
                 return self.timestamp.format(value.isoformat(sep=" ", timespec="microseconds"))
@@ -78,7 +81,8 @@ def _signed(number: str) -> str:
 _MYSQL = Dialect(backslash_text="_utf8mb4 X'{hex}'")
 DIALECTS = {
     "db2": Dialect(backslash_text="'{plain}'", binary="BX'{}'"),
-    "derby": Dialect(backslash_text="'{plain}'", date="DATE('{}')", timestamp="TIMESTAMP('{}')"),
+    # Derby pads binary values under = but not always under IN, so a binary key would lose rows.
+    "derby": Dialect(backslash_text="'{plain}'", binary=None, date="DATE('{}')", timestamp="TIMESTAMP('{}')"),
     "h2": Dialect(backslash_text="'{plain}'"),
     "mariadb": _MYSQL,
     "mysql": _MYSQL,

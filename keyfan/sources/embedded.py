@@ -19,8 +19,9 @@ from keyfan.sources.cursors import ConnectionSettings
 MIN_INDEXED_BYTES = 4 << 20
 _INDEX_ROW_GROUP_ROWS = 8192
 
-# Spark supplies the parallelism, so a connection gets one thread.
-_ENGINE_CONFIG = {"threads": 1}
+# Spark supplies the parallelism, so a connection gets one thread. The optimizer rule that is switched off would
+# turn a lateral join into a null-safe one, which can't skip row groups.
+_ENGINE_CONFIG = {"threads": 1, "disabled_optimizers": "deliminator"}
 
 _sorted_copies: dict[tuple, Path] = {}
 

@@ -9,7 +9,7 @@ from functools import reduce
 from itertools import chain, groupby, islice
 from operator import itemgetter
 
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -17,9 +17,9 @@ from keyfan.arguments import require_count, require_text, require_unused
 from keyfan.cluster import checkpoint, new_folder
 from keyfan.functions.conversion import convert
 from keyfan.functions.keys import columns, join_on_keys
-from keyfan.operators.batching import POSITION, number_as_stored
+from keyfan.numbering import POSITION, number_as_stored
 from keyfan.plans.batches import BATCH_ID, Batches
-from keyfan.plans.lookup import Lookup
+from keyfan.plans.lookup import AnyLookup
 from keyfan.plans.scan import Scan
 from keyfan.plans.statement import Statement, matching
 from keyfan.sources.base import FOUND, Render, Source
@@ -101,31 +101,30 @@ class JdbcSource(Source):
         # through it as extra columns, which are pruned again before anything is transferred.
         hidden = [] if scan.select.strip() == "*" else [f"split_key_{place}" for place in range(len(scan.keys))]
         select = ", ".join([scan.select, *(f"{key} AS {name}" for key, name in zip(scan.keys, hidden))])
-        table = f"({self._dialect.inline(scan.query(select))}) keyed" if hidden else scan.table
+        table = f"({self._dialect.inline(scan.query(select)).sql}) keyed" if hidden else scan.table
 
         def predicate(tuples: list[tuple]) -> str:
             condition = matching(hidden, tuples) if hidden else scan.filter_and(matching(scan.keys, tuples))
-            return self._dialect.inline(condition)
+            return self._dialect.inline(condition).sql
 
         def read_wave(wave: list[Batch]) -> DataFrame:
-            with self._turn:
-                rows = self._reader(scan.prefix).jdbc(self._url, table, predicates=[predicate(t) for _, t in wave])
+            rows = self._load(table, scan.prefix, [predicate(tuples) for _, tuples in wave])
             rows = rows.drop(*rows.columns[len(rows.columns) - len(hidden) :])
             return rows if scan.schema is None else _by_position(rows, self.row_schema(scan))
 
         return self._read_in_waves(batches, None, read_wave, self._keys_per_wave)
 
-    def look_up(self, inputs: DataFrame, lookup: Lookup, keep: Sequence[str], outer: bool) -> DataFrame:
+    def look_up(self, inputs: DataFrame, lookup: AnyLookup, keep: Sequence[str], outer: bool) -> DataFrame:
         """Ask for each distinct request once, and join the answers back to the input."""
         bound = [f"_bound_{place}" for place in range(len(lookup.bind))]
         work = inputs.select(*(value.alias(name) for value, name in zip(columns(lookup.bind), bound)), *columns(keep))
-        nulls = [TypedNull(_EXAMPLES.get(type(work.schema[name].dataType), 0)) for name in bound]
-        answer = self.schema_of(lookup.single_query(nulls), lookup.schema)
+        nulls = tuple(TypedNull(_EXAMPLES.get(type(work.schema[name].dataType), 0)) for name in bound)
+        answer = self.answer_schema(lookup, nulls)
         added = [*answer.names, FOUND] if outer else answer.names
         require_unused(keep, *added)
 
         def render(rows: list[tuple]) -> Statement:
-            return lookup.batch_query(
+            return lookup.query(
                 [(row[-1], tuple(null if value is None else value for value, null in zip(row, nulls))) for row in rows]
             )
 
@@ -137,13 +136,19 @@ class JdbcSource(Source):
         found = [F.col("_request").isNotNull().alias(FOUND)] if outer else []
         return joined.select(*columns([*keep, *answer.names]), *found)
 
-    def _reader(self, prefix: str | None) -> DataFrameReader:
-        reader = self.spark.read.options(**self._properties)
-        return reader.option("prepareQuery", f"{prefix}\n") if prefix else reader
-
     def _read(self, statement: Statement) -> DataFrame:
+        inlined = self._dialect.inline(statement)
+        return self._load(f"({inlined.sql}) fetched", inlined.prefix)
+
+    def _load(self, table: str, prefix: str | None, predicates: list[str] | None = None) -> DataFrame:
+        reader = self.spark.read.options(**self._properties)
+        if prefix:
+            reader = reader.option("prepareQuery", f"{prefix}\n")
         with self._turn:
-            return self._reader(statement.prefix).jdbc(self._url, f"({self._dialect.inline(statement)}) fetched")
+            rows = reader.jdbc(self._url, table, predicates=predicates)
+        if any(isinstance(field.dataType, T.TimestampNTZType) for field in rows.schema):
+            _require_utc(self.spark)
+        return rows
 
     def _read_in_waves(
         self, batches: Batches, tag: str | None, read_wave: Callable[[list[Batch]], DataFrame], max_batches: int
@@ -187,3 +192,13 @@ def _by_position(rows: DataFrame, schema: T.StructType) -> DataFrame:
             for value, found, wanted in zip(columns(rows.columns), rows.schema, schema)
         )
     )
+
+
+def _require_utc(spark: SparkSession) -> None:
+    """JDBC hands over a wall-clock time as an instant in the JVM's zone. Elsewhere than in UTC that shifts it."""
+    zones = spark._jvm.java.util.TimeZone
+    if not zones.getDefault().hasSameRules(zones.getTimeZone("UTC")):
+        raise RuntimeError(
+            "timestamps without a zone need -Duser.timezone=UTC in the Java options of all Spark processes; "
+            "or set the property preferTimestampNTZ to false to read them as instants"
+        )

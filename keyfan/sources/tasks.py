@@ -14,7 +14,8 @@ from operator import itemgetter
 import numpy as np
 import pyarrow as pa
 
-from keyfan.plans.lookup import Lookup
+from keyfan.arrow import python_rows
+from keyfan.plans.lookup import AnyLookup
 from keyfan.sources.base import Render
 from keyfan.sources.cursors import Session
 
@@ -51,7 +52,7 @@ class LookupTask:
     """
 
     open_session: Callable[[], Session]
-    lookup: Lookup
+    lookup: AnyLookup
     answer_schema: pa.Schema
     output_schema: pa.Schema
     outer: bool
@@ -78,13 +79,10 @@ class LookupTask:
         size = self.lookup.batch_size
         numbered_schema = self.answer_schema.insert(0, pa.field("request_no", pa.int64()))
         for start in range(0, len(requests), size):
-            if size == 1:
-                for answer in session.read(self.lookup.single_query(requests[start]), self.answer_schema):
-                    yield np.full(answer.num_rows, start), answer.columns
-            else:
-                query = self.lookup.batch_query(list(enumerate(requests[start : start + size])))
-                for answer in session.read(query, numbered_schema):
-                    yield start + answer.column(0).to_numpy(), answer.columns[1:]
+            # Numbering every batch from 0 keeps the statement's text the same, so the database can reuse its plan.
+            query = self.lookup.query(list(enumerate(requests[start : start + size])))
+            for answer in session.read(query, numbered_schema):
+                yield start + answer.column(0).to_numpy(), answer.columns[1:]
 
     def _output(self, kept: list[pa.Array], rows: np.ndarray, answer: list[pa.Array], found: bool) -> pa.RecordBatch:
         flag = [pa.repeat(found, len(rows))] if self.outer else []
@@ -113,10 +111,6 @@ class _Requests:
             yield self._rows_by_number[self._starts[numbers[answer_rows]] + repeat], answer_rows
 
 
-def python_rows(columns: Iterable[pa.Array]) -> Iterator[tuple]:
-    return zip(*(values.to_pylist() for values in columns))
-
-
 def _merge_small(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Join the results of small statements, since every batch that goes to the JVM has a fixed cost."""
     waiting, n_rows, n_bytes = [], 0, 0

@@ -16,7 +16,7 @@ from keyfan.arguments import require_count, require_texts
 from keyfan.cluster import checkpoint
 from keyfan.functions.keys import column, columns
 from keyfan.functions.numbers import quotient
-from keyfan.operators.batching import POSITION, number_within_keys
+from keyfan.numbering import POSITION, number_within_keys
 from keyfan.sinks.stored_table import StoredTable
 from keyfan.streaming.runner import Trigger, start
 
@@ -42,8 +42,7 @@ def collect_batches(
 
     def collect(arrived: DataFrame, micro_batch: int) -> None:
         if micro_batch > target.notes["micro_batch"]:
-            waiting = target.attachment(_OPEN) if target.notes["micro_batch"] >= 0 else target.read().limit(0)
-            full, still_open = _fill(waiting, arrived, keys, size)
+            full, still_open = _fill(_open_batches(target), arrived, keys, size)
             target.append(full, notes={"micro_batch": micro_batch}, attachments={_OPEN: still_open})
 
     return start(rows.sparkSession, items.writeStream.foreachBatch(collect), target.path, trigger)
@@ -51,14 +50,17 @@ def collect_batches(
 
 def flush_batches(target: StoredTable) -> None:
     """Append each key's short batch, once the stream has stopped. If it is started again, new batches follow these."""
-    if target.notes["micro_batch"] < 0:
-        return
-    waiting = target.attachment(_OPEN)
+    waiting = _open_batches(target)
     has_items = F.size(ITEMS) > 0
     emptied = waiting.withColumns({BATCH_NO: F.col(BATCH_NO) + has_items.cast("int"), ITEMS: F.slice(ITEMS, 1, 0)})
     target.append(waiting.where(has_items), attachments={_OPEN: emptied})
 
 
+def _open_batches(target: StoredTable) -> DataFrame:
+    stored = target.attachment(_OPEN)
+    return target.read().limit(0) if stored is None else stored
+
+
 def _fill(waiting: DataFrame, arrived: DataFrame, keys: Sequence[str], size: int) -> tuple[DataFrame, DataFrame]:
     """Add the arrived items to the open batches. Returns the full batches, and each key's open one, perhaps empty."""
     next_positions = waiting.withColumn(POSITION, F.col(BATCH_NO) * size + F.size(ITEMS))

@@ -11,7 +11,7 @@ from keyfan.arguments import require_texts
 from keyfan.functions.keys import columns
 from keyfan.operators.lookup import look_up
 from keyfan.operators.sync import refresh_keys
-from keyfan.plans.lookup import Lookup
+from keyfan.plans.lookup import AnyLookup
 from keyfan.plans.scan import Scan
 from keyfan.sinks.stored_table import StoredTable
 from keyfan.sources.base import Source
@@ -20,7 +20,7 @@ from keyfan.streaming.runner import Trigger, start
 
 def answer_requests(
     source: Source,
-    lookup: Lookup,
+    lookup: AnyLookup,
     requests: DataFrame,
     identity: Sequence[str],
     target: StoredTable,
