@@ -198,6 +198,8 @@ class StoredTable:
         return frame
 
     def _write_rows(self, rows: DataFrame) -> str:
+        if len(rows.columns) != len(self.schema):
+            raise ValueError(f"the columns {rows.columns} don't match the table's {self.schema.names}")
         return self._write(self._check_types(rows).select(*columns(self.schema.names)), self._version.folder_keys)
 
     def _write(self, frame: DataFrame, folder_keys: Sequence[str] = ()) -> str:
