@@ -14,6 +14,9 @@ from decimal import Decimal
 
 from keyfan.plans.statement import Statement, count_markers, fill_markers
 
+# JDBC counts earlier days by the Julian calendar and Spark doesn't, so an earlier timestamp key arrives shifted.
+_GREGORIAN_START = datetime(1582, 10, 15)
+
 
 @dataclass(frozen=True)
 class TypedNull:
@@ -65,7 +68,7 @@ class Dialect:
                 return self.backslash_text.format(plain=plain, doubled=doubled, hex=value.encode().hex())
             case bytes() | bytearray() if self.binary:
                 return self.binary.format(value.hex())
-            case datetime(tzinfo=None):
+            case datetime(tzinfo=None) if value >= _GREGORIAN_START:
                 return self.timestamp.format(value.isoformat(sep=" ", timespec="microseconds"))
             case date() if not isinstance(value, datetime):
                 return self.date.format(value.isoformat())

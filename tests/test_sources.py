@@ -190,6 +190,12 @@ def test_binary_keys_are_refused_where_the_database_would_lose_rows(derby):
         keyfan.keyed_scan(source, Scan("typed", ["k"], batch_size=3))
 
 
+def test_timestamp_keys_that_jdbc_delivers_shifted_are_refused(derby):
+    source = derby.load("typed", "k timestamp_ntz", [(datetime(1582, 10, 4),)]).source()
+    with pytest.raises(ValueError, match="no safe literal"):
+        keyfan.keyed_scan(source, Scan("typed", ["k"]))
+
+
 def test_jdbc_refuses_to_shift_wall_clock_times(spark, derby):
     source = derby.load("typed", "k timestamp_ntz", [(datetime(2024, 1, 1),)]).source()
     zones = spark._jvm.java.util.TimeZone
