@@ -2,10 +2,11 @@
 
 from keyfan.operators.batching import batch_keys, batch_rows
 from keyfan.operators.compare import diff_rows, reconcile
-from keyfan.operators.discovery import distinct_keys, key_counts, plan_batches
+from keyfan.operators.discovery import distinct_keys, key_counts
 from keyfan.operators.export import describe_tables, export_snapshot, export_tables, plan_export, resume_export
 from keyfan.operators.live import scan_live_table
 from keyfan.operators.lookup import look_up, look_up_ancestors
+from keyfan.operators.planning import plan_batches
 from keyfan.operators.profile import estimate_key_counts, find_hot_keys, profile_keys
 from keyfan.operators.records import conform, map_rows, parse_or_quarantine, redistribute
 from keyfan.operators.scan import count_check, extract, fetch_keys, keyed_scan, query_scan, sample_keys, sharded_scan

@@ -12,10 +12,10 @@ from keyfan import Scan
 from keyfan.jobs.tables import BY_CHANNEL, BY_SITE, UNINDEXED, open_source, open_target, output_folder
 
 NIGHTLY_EXPORTS = {
-    "readings": Scan("readings", ["group_a"], batch_size=4),
-    "meters": Scan("meters", ["site_code"], batch_size=4),
-    "inspections": Scan("inspections", ["site_code"], batch_size=4),
-    "edge_keys": Scan("edge_keys", ["dt"], batch_size=4),
+    "readings": Scan("readings", ["group_a"], batch_size=4, cut_by="id"),
+    "meters": Scan("meters", ["site_code"], batch_size=4, cut_by="meter_id"),
+    "inspections": Scan("inspections", ["site_code"], batch_size=4, cut_by="inspection_id"),
+    "edge_keys": Scan("edge_keys", ["dt"], batch_size=4, cut_by="id"),
     "sites": Scan("sites", ["district"], batch_size=4),
 }
 
@@ -23,7 +23,8 @@ NIGHTLY_EXPORTS = {
 def snapshot_readings(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Replace the snapshot at ``output`` with the current readings, one folder per site code, and read it back."""
     target = open_target(spark, output)
-    keyfan.export_snapshot(open_source(spark, data_dir, readings=BY_CHANNEL), Scan("readings", ["group_a"]), target)
+    source = open_source(spark, data_dir, readings=BY_CHANNEL)
+    keyfan.export_snapshot(source, Scan("readings", ["group_a"], cut_by="id"), target)
     return target.read()
 
 
@@ -80,7 +81,7 @@ FROM readings
 def backfill_readings(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Fill an extract in three runs by time of insertion: up to 2024, the first half of 2024, and all that follows."""
     source = open_source(spark, data_dir, readings=BY_CHANNEL)
-    scan = Scan("readings", ["group_a"], select="id, group_a, value, taken_at, stored_at", batch_size=4)
+    scan = Scan("readings", ["group_a"], select="id, group_a, value, taken_at, stored_at", batch_size=4, cut_by="id")
     folder = output_folder(spark, output)
     for mark in (datetime(2024, 1, 1), datetime(2024, 7, 1), None):
         keyfan.append_new_rows(source, scan, open_target(spark, folder), "stored_at", until=mark)

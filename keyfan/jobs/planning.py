@@ -100,7 +100,8 @@ def hot_channels(spark: SparkSession, data_dir: str) -> DataFrame:
 def site_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each fetch returned when sites with more than 2% of the readings were read in ranges of ids."""
     source = open_source(spark, data_dir, readings=BY_CHANNEL)
-    rows = keyfan.split_hot_keys(source, Scan("readings", ["group_a"], select="group_a, id"), "id", max_share=0.02)
+    scan = Scan("readings", ["group_a"], select="group_a, id", cut_by="id")
+    rows = keyfan.split_hot_keys(source, scan, max_share=0.02)
     return rows.groupBy("group_a", F.col("range_no").cast("int").alias("range_no")).agg(
         F.min("id").alias("first_id"), F.max("id").alias("last_id"), F.count("*").alias("n_rows")
     )

@@ -4,13 +4,14 @@ from __future__ import annotations
 
 import json
 import re
+from dataclasses import replace
 from typing import NoReturn
 
 from pyspark.sql import DataFrame, SparkSession
 
 import keyfan
-from keyfan import Scan, StoredTable
-from keyfan.jobs.tables import BY_SITE, open_source, output_folder
+from keyfan import StoredTable
+from keyfan.jobs.tables import BY_SITE, INSPECTIONS_BY_SITE, METERS_BY_SITE, open_source, output_folder
 from keyfan.operators.records import parsed_columns
 
 INSPECTION_RECORD = """
@@ -31,9 +32,9 @@ _LONE_SURROGATE = re.compile(r"[\ud800-\udfff]")
 
 def inspection_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """The inspections as nested records, with their tags as a list and their JSON detail as typed fields."""
-    scan = Scan("inspections", ["site_code"], select="inspection_id, tags, detail", batch_size=4)
+    scan = replace(INSPECTIONS_BY_SITE, select="inspection_id, tags, detail")
     source = open_source(spark, data_dir, inspections=BY_SITE)
-    return keyfan.extract(source, scan, mapper=inspection_record, schema=INSPECTION_RECORD)
+    return keyfan.extract(source, scan, mapper=inspection_record, schema=INSPECTION_RECORD, spread=False)
 
 
 def inspection_record(row: tuple) -> tuple:
@@ -85,7 +86,7 @@ FROM meters
 
 def billing_meters(spark: SparkSession, data_dir: str) -> DataFrame:
     """The meters in the layout that billing declares, with columns reordered, widened, narrowed, dropped and added."""
-    rows = keyfan.keyed_scan(open_source(spark, data_dir, meters=BY_SITE), Scan("meters", ["site_code"], batch_size=4))
+    rows = keyfan.keyed_scan(open_source(spark, data_dir, meters=BY_SITE), METERS_BY_SITE)
     return keyfan.conform(rows, BILLING_METER)
 
 
@@ -118,7 +119,7 @@ def load_typed_inspections(spark: SparkSession, data_dir: str, output: str | Non
 
     Returns both tables as written, with the values that did convert and the names of those that didn't.
     """
-    scan = Scan("inspections", ["site_code"], select="inspection_id, visited, dial, fee, passed", batch_size=4)
+    scan = replace(INSPECTIONS_BY_SITE, select="inspection_id, visited, dial, fee, passed")
     rows = keyfan.keyed_scan(open_source(spark, data_dir, inspections=BY_SITE), scan)
     valid, quarantined = keyfan.parse_or_quarantine(rows, INSPECTION_TYPES)
     folder = output_folder(spark, output)

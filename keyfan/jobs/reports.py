@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 import keyfan
 from keyfan import Scan
 from keyfan.functions.numbers import cents, exact_sum
-from keyfan.jobs.tables import BY_CHANNEL, BY_SITE, UNINDEXED, open_source, read_files
+from keyfan.jobs.tables import BY_CHANNEL, BY_SITE, METERS_BY_SITE, UNINDEXED, open_source, read_files
 
 _SECONDS_PER_DAY = 86_400
 
@@ -43,7 +45,7 @@ def monthly_site_charges(spark: SparkSession, data_dir: str) -> DataFrame:
     The readings are totalled per meter and month before the join. That shrinks the shuffle, leaves a busy meter no
     more rows than any other, and turns the count of distinct meters into a plain count.
     """
-    scan = Scan("meters", ["site_code"], select="meter_id, site_code, tariff", batch_size=4)
+    scan = replace(METERS_BY_SITE, select="meter_id, site_code, tariff")
     meters = keyfan.keyed_scan(open_source(spark, data_dir, meters=BY_SITE), scan)
     usage = (
         read_files(spark, data_dir, "readings")
@@ -89,6 +91,7 @@ def channel_trends(spark: SparkSession, data_dir: str) -> DataFrame:
         select="group_a, group_b, value, taken_at",
         where="value IS NOT NULL AND taken_at IS NOT NULL",
         batch_size=10,
+        cut_by="id",
     )
     rows = keyfan.keyed_scan(open_source(spark, data_dir, readings=BY_CHANNEL), scan)
     seconds = (F.col("taken_at") - F.expr("TIMESTAMP_NTZ '2023-01-01 00:00:00'")).cast("decimal(20,6)")

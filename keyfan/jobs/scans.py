@@ -13,7 +13,7 @@ from keyfan import DbApiSource, Scan, Source
 from keyfan.cluster import in_parallel
 from keyfan.jobs.tables import BY_CHANNEL, BY_METER, BY_SITE, BY_TIME, METER_SLICES, UNINDEXED, database, open_source
 
-METERS_BY_SITE = Scan("meters", ["site_code"], batch_size=4)
+METERS_OF_FOUR_SITES = Scan("meters", ["site_code"], batch_size=4)
 TYPED_KEY_COLUMNS = ("s", "n", "d", "f", "dt", "ts", "flag", "big", "dbl", "bin")
 
 ALL_READINGS_SQL = "SELECT * FROM readings"
@@ -86,7 +86,7 @@ ALL_METERS_SQL = "SELECT * FROM meters"
 
 def meters_by_site(spark: SparkSession, data_dir: str) -> DataFrame:
     """All meters, four sites per fetch, so that small sites don't each cost a query."""
-    return keyfan.keyed_scan(open_source(spark, data_dir, meters=BY_SITE), METERS_BY_SITE)
+    return keyfan.keyed_scan(open_source(spark, data_dir, meters=BY_SITE), METERS_OF_FOUR_SITES)
 
 
 METER_READINGS_SQL = "SELECT id, meter_id, group_b, value, taken_at FROM readings"

@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
+from dataclasses import replace
 
 from pyspark.sql import DataFrame
 
 import keyfan
 from keyfan import Scan, Source
-from keyfan.jobs.tables import METER_SLICES
+from keyfan.jobs.tables import METERS_BY_ID
 
 
 def readings_from_shards(shards: Mapping[str, Source]) -> DataFrame:
@@ -34,8 +35,6 @@ def meters_under_change(source: Source) -> DataFrame:
     Not every change is stamped or reported, so the passes are compared by a digest that the database makes of each row.
     """
     digest = "MD5(CAST(meters AS VARCHAR)) AS row_digest"
-    scan = Scan("meters", ["site_code"], select=f"meters.*, {digest}", row_wise=True)
-    census = Scan(
-        "meters", ["meter_id"], select=f"meter_id, {digest}", batch_size=1000, discover_by=METER_SLICES, row_wise=True
-    )
+    scan = Scan("meters", ["site_code"], select=f"meters.*, {digest}", cut_by="meter_id", row_wise=True)
+    census = replace(METERS_BY_ID, select=f"meter_id, {digest}", row_wise=True)
     return keyfan.scan_live_table(source, scan, census).drop("row_digest")

@@ -8,11 +8,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 import keyfan
-from keyfan import Scan, StoredTable
-from keyfan.jobs.scans import METERS_BY_SITE
-from keyfan.jobs.tables import BY_METER, BY_SITE, METER_SLICES, open_source, open_target, read_files
-
-METERS_BY_ID = Scan("meters", ["meter_id"], batch_size=1000)
+from keyfan import StoredTable
+from keyfan.jobs.tables import BY_METER, BY_SITE, METERS_BY_ID, METERS_BY_SITE, open_source, open_target, read_files
 
 
 def open_meter_extract(spark: SparkSession, data_dir: str, output: str | None, by_site: bool = False) -> StoredTable:
@@ -80,14 +77,13 @@ def synchronise_meters(spark: SparkSession, data_dir: str, output: str | None =
     Unlike the other refreshes, this finds the changes that have neither a new time stamp nor a notice. A new extract
     takes its rows and first checksums from ``meters_copy``.
     """
-    scan = replace(METERS_BY_ID, discover_by=METER_SLICES)
     checksum = "SUM(HASH(CAST(meters AS VARCHAR)))"
     source = open_source(spark, data_dir, meters=BY_METER, meters_copy=BY_METER)
     target = open_target(spark, output)
     if not target.exists:
-        earlier = replace(scan, table="meters_copy meters")
+        earlier = replace(METERS_BY_ID, table="meters_copy meters")
         keyfan.refresh_by_checksum(source, earlier, target, checksum, audit={"origin": F.lit("copy")})
-    keyfan.refresh_by_checksum(source, scan, target, checksum, audit=from_source())
+    keyfan.refresh_by_checksum(source, METERS_BY_ID, target, checksum, audit=from_source())
     return target.read()
 
 

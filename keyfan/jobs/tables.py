@@ -6,7 +6,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from keyfan import ConnectionSettings, DbApiSource, StoredTable, embedded_database
+from keyfan import ConnectionSettings, DbApiSource, Scan, StoredTable, embedded_database
 from keyfan.cluster import new_folder
 
 # The database's indexes. A job names the one that it searches each table by.
@@ -19,6 +19,11 @@ UNINDEXED = ()
 # There are more meters as the data grows, so their ids are discovered in parallel slices.
 METER_SLICES = "meter_id % 31"
 
+# Splits that several jobs share. A site that is too large for one task is fetched in ranges of ids.
+INSPECTIONS_BY_SITE = Scan("inspections", ["site_code"], batch_size=4, cut_by="inspection_id")
+METERS_BY_SITE = Scan("meters", ["site_code"], batch_size=4, cut_by="meter_id")
+METERS_BY_ID = Scan("meters", ["meter_id"], batch_size=1000, discover_by=METER_SLICES)
+
 _MAX_FILES_PER_MICRO_BATCH = 1000
 
 

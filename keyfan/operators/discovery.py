@@ -9,9 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
 from keyfan.arguments import require_text, require_unused
-from keyfan.cluster import checkpoint
-from keyfan.functions.keys import columns, has_null
-from keyfan.numbering import number_in_order
+from keyfan.functions.keys import has_null
 from keyfan.operators.batching import batch_keys
 from keyfan.plans.batches import Batches
 from keyfan.plans.scan import Scan
@@ -57,29 +55,18 @@ def key_counts(source: Source, scan: Scan) -> DataFrame:
     return _discover(source, scan, _ROW_COUNT)
 
 
-def key_checksums(source: Source, scan: Scan, checksum: str) -> DataFrame:
-    """Like :func:`key_counts`, with the value of an aggregate over each key's rows as the text ``checksum``."""
-    return _discover(source, scan, _ROW_COUNT, _Total("checksum", require_text("checksum", checksum), T.StringType()))
-
+def count_batched_keys(source: Source, scan: Scan, batches: Batches) -> DataFrame:
+    """Like :func:`key_counts`, for the keys in ``batches`` alone."""
 
-def plan_batches(source: Source, scan: Scan, *, ordered: bool = False) -> Batches:
-    """Find the keys now and put them into batches of ``scan.batch_size``, one for each later fetch.
+    def counts_of_batch(tuples: list[tuple]) -> Statement:
+        return scan.key_query(matching(scan.keys, tuples), totals=[_ROW_COUNT.sql])
 
-    If ``ordered``, the batches follow Spark's ascending order of the keys, nulls first, so that the same keys
-    always give the same batches.
-    """
-    keys = distinct_keys(source, scan)
-    if ordered and scan.discover_by:
-        return number_in_order(checkpoint(keys), keys.columns).in_batches(scan.batch_size)
-    return batch_keys(keys.coalesce(1) if ordered else keys, scan.batch_size)
+    return source.query_batches(batches, counts_of_batch, key_schema(source, scan).add(N_ROWS, _ROW_COUNT.data_type))
 
 
-def batch_given_keys(scan: Scan, keys: DataFrame) -> Batches:
-    """Put the distinct key tuples of a DataFrame into batches, in place of those that discovery would find."""
-    wanted = keys.select(*columns(scan.key_names))
-    for field in wanted.schema:
-        _require_key_type(field.name, field.dataType)
-    return batch_keys(_without_dropped_keys(wanted, scan).distinct(), scan.batch_size)
+def key_checksums(source: Source, scan: Scan, checksum: str) -> DataFrame:
+    """Like :func:`key_counts`, with the value of an aggregate over each key's rows as the text ``checksum``."""
+    return _discover(source, scan, _ROW_COUNT, _Total("checksum", require_text("checksum", checksum), T.StringType()))
 
 
 def type_of(source: Source, scan: Scan, expression: str) -> T.DataType:
@@ -87,11 +74,11 @@ def type_of(source: Source, scan: Scan, expression: str) -> T.DataType:
     return _types_of(source, scan, [expression], scan.query(f"{expression} AS probed"))[0]
 
 
-def _without_dropped_keys(keys: DataFrame, scan: Scan) -> DataFrame:
+def without_dropped_keys(keys: DataFrame, scan: Scan) -> DataFrame:
     return keys.where(~has_null(scan.key_names)) if scan.null_keys == "drop" else keys
 
 
-def _require_key_type(expression: str, data_type: T.DataType) -> T.DataType:
+def require_key_type(expression: str, data_type: T.DataType) -> T.DataType:
     if not isinstance(data_type, _KEY_TYPES):
         raise TypeError(f"can't split on {expression}, which is of type {data_type.simpleString()}")
     return data_type
@@ -104,14 +91,14 @@ def _discover(source: Source, scan: Scan, *totals: _Total) -> DataFrame:
         schema.add(total.name, total.data_type)
     aggregates = [total.sql for total in totals]
     if scan.discover_by is None:
-        return _without_dropped_keys(source.query(scan.key_query(totals=aggregates), schema), scan)
+        return without_dropped_keys(source.query(scan.key_query(totals=aggregates), schema), scan)
 
     def keys_of_slice(slices: list[tuple]) -> Statement:
         return scan.key_query(matching([scan.discover_by], slices), totals=aggregates)
 
     (slice_type,) = _types_of(source, scan, [scan.discover_by], scan.slice_query())
     slices = source.query(scan.slice_query(), T.StructType().add("key_slice", slice_type))
-    return _without_dropped_keys(source.query_batches(batch_keys(slices, 1), keys_of_slice, schema), scan)
+    return without_dropped_keys(source.query_batches(batch_keys(slices, 1), keys_of_slice, schema), scan)
 
 
 def _types_of(source: Source, scan: Scan, expressions: Sequence[str], query: Statement) -> list[T.DataType]:
@@ -121,4 +108,4 @@ def _types_of(source: Source, scan: Scan, expressions: Sequence[str], query: Sta
         types = [field.dataType for field in source.infer_schema(query)]
     if len(types) != len(expressions):
         raise ValueError(f"each key must be a single expression, got {list(expressions)}")
-    return [_require_key_type(expression, data_type) for expression, data_type in zip(expressions, types)]
+    return [require_key_type(expression, data_type) for expression, data_type in zip(expressions, types)]

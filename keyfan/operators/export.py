@@ -15,7 +15,8 @@ from pyspark.sql.types import IntegerType, StructField, StructType
 from keyfan.arguments import require_count, require_unused
 from keyfan.cluster import in_parallel
 from keyfan.functions.keys import column
-from keyfan.operators.discovery import key_schema, plan_batches
+from keyfan.operators.discovery import key_schema
+from keyfan.operators.planning import plan_batches
 from keyfan.operators.scan import keyed_scan
 from keyfan.plans.batches import BATCH_ID, Batches
 from keyfan.plans.scan import Scan
@@ -31,7 +32,7 @@ _BATCHES_PER_TASK_AND_COMMIT = 4
 def export_snapshot(source: Source, scan: Scan, target: StoredTable, *, folder_per_key: bool = True) -> None:
     """Replace the content of ``target`` with a keyed scan. Readers see the earlier export until this one is whole.
 
-    With ``folder_per_key`` the keys must be selected columns. Each fetch already holds whole keys, so their folders
+    With ``folder_per_key`` the keys must be selected columns. The rows arrive grouped by key, so the folders
     are written without a shuffle.
     """
     target.replace(keyed_scan(source, scan), folder_keys=scan.key_names if folder_per_key else ())
@@ -92,7 +93,9 @@ class ExportProgress:
 
 def plan_export(source: Source, scan: Scan, target: StoredTable) -> ExportProgress:
     """Return the progress of the export at ``target``. If there is none yet, find its keys and store its batches."""
-    digest = hashlib.sha256(repr((scan.query(scan.select), list(scan.keys), scan.null_keys)).encode()).hexdigest()
+    query = scan.query(scan.select)
+    identity = (query.text, query.params, list(scan.keys), scan.null_keys, scan.cut_by)
+    digest = hashlib.sha256(repr(identity).encode()).hexdigest()
     if not target.exists:
         schema = source.row_schema(scan)
         require_unused(schema.names, RUN_NO)

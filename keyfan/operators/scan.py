@@ -13,8 +13,10 @@ from keyfan.arguments import SchemaLike, as_schema, require_share, require_text,
 from keyfan.cluster import in_parallel
 from keyfan.functions.keys import tuple_hash
 from keyfan.operators.batching import batch_keys
-from keyfan.operators.discovery import batch_given_keys, distinct_keys, plan_batches
+from keyfan.operators.discovery import distinct_keys
+from keyfan.operators.planning import batch_given_keys, fetch_given_batches, plan_batches
 from keyfan.operators.records import Mapper, conform, map_rows, redistribute, require_mapper
+from keyfan.operators.skew import RANGE_NO
 from keyfan.plans.scan import Scan
 from keyfan.plans.statement import Statement, count_markers, operand
 from keyfan.sources.base import Source
@@ -61,7 +63,7 @@ def fetch_keys(source: Source, scan: Scan, keys: DataFrame) -> DataFrame:
     ``keys`` needs a column for each of ``scan.key_names``. Spark removes its repeats, so for a key that the database
     compares without regard to case or padding, give each value in one spelling.
     """
-    return source.fetch(scan, batch_given_keys(scan, keys))
+    return fetch_given_batches(source, scan, batch_given_keys(scan, keys))
 
 
 def sample_keys(source: Source, scan: Scan, share: float, seed: int = 0) -> DataFrame:
@@ -72,7 +74,8 @@ def sample_keys(source: Source, scan: Scan, share: float, seed: int = 0) -> Data
     """
     threshold = int(require_share("share", share) * _SAMPLE_RESOLUTION)
     draw = F.pmod(tuple_hash(scan.key_names, seed), F.lit(_SAMPLE_RESOLUTION))
-    return source.fetch(scan, batch_keys(distinct_keys(source, scan).where(draw < threshold), scan.batch_size))
+    chosen = distinct_keys(source, scan).where(draw < threshold)
+    return fetch_given_batches(source, scan, batch_keys(chosen, scan.batch_size))
 
 
 def query_scan(
@@ -114,11 +117,12 @@ def count_check(source: Source, scan: Scan) -> DataFrame:
     arrived = source.fetch(scan, batches).agg(F.count("*").alias("n_rows"))
     kept = [Statement(f"{operand(key)} IS NOT NULL") for key in scan.keys if scan.null_keys == "drop"]
     expected = source.query(scan.query("COUNT(*) AS expected_rows", *kept), as_schema("expected_rows bigint"))
+    n_keys = batches.rows.where(F.col(RANGE_NO) == 1).count() if scan.cut_by else batches.n_rows
     return (
         arrived.unionByName(expected, allowMissingColumns=True)
         .agg(F.sum("n_rows").alias("n_rows"), F.sum("expected_rows").alias("expected_rows"))
         .select(
-            F.lit(batches.n_rows).cast("bigint").alias("n_keys"),
+            F.lit(n_keys).cast("bigint").alias("n_keys"),
             "n_rows",
             "expected_rows",
             (F.col("n_rows") == F.col("expected_rows")).alias("complete"),

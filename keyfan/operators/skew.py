@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+from dataclasses import replace
 from fractions import Fraction
 
 from pyspark.sql import DataFrame, Window
@@ -14,67 +15,69 @@ from keyfan.cluster import checkpoint
 from keyfan.functions.keys import columns
 from keyfan.functions.numbers import batches_needed, quotient
 from keyfan.numbering import POSITION, number_as_stored, number_by_weight
+from keyfan.operators.batching import batch_keys
 from keyfan.operators.discovery import N_ROWS, key_counts, type_of
 from keyfan.plans.batches import BATCH_ID, Batches
 from keyfan.plans.scan import Scan
-from keyfan.plans.statement import Statement, matching, operand
 from keyfan.sources.base import Source
 
 RANGE_NO = "range_no"
 
+# A key with fewer rows is fetched faster than it is cut.
+_MIN_ROWS_TO_CUT = 10_000
 
-def split_hot_keys(source: Source, scan: Scan, cut_by: str, max_share: float = 0.02) -> DataFrame:
-    """A keyed scan in which no fetch returns much more than ``max_share`` of the rows.
 
-    A larger key is fetched in ranges of the column or expression ``cut_by``, cut at the database's own quantiles
-    (it needs ``NTILE``). Only keys, counts and cut points leave the database before the rows do. The select list
-    must be row-wise. The result has a last column ``range_no``, which counts a key's ranges from 1.
+def split_hot_keys(source: Source, scan: Scan, max_share: float = 0.02) -> DataFrame:
+    """A keyed scan in which no key's fetch returns much more than ``max_share`` of the rows.
+
+    Larger keys are fetched in ranges of ``scan.cut_by``. A last column ``range_no`` counts a key's ranges from 1.
     """
-    cut = operand(require_text("cut_by", cut_by))
+    require_text("the scan's cut_by", scan.cut_by)
     share = Fraction(str(require_share("max_share", max_share)))
-    keys = number_as_stored(key_counts(source, scan)).in_batches(1)
-    total = keys.rows.agg(F.sum(N_ROWS)).first()[0] or 1
-    sized = keys.rows.withColumn("_ranges", batches_needed(F.col(N_ROWS), math.ceil(total * share))).drop(N_ROWS)
-
-    most_hot_keys = min(keys.n_rows, math.floor(1 / share))
-    hot = Batches(sized.where(F.col("_ranges") > 1), most_hot_keys, most_hot_keys)
-    ranges = sized.join(_ranges_of(source, scan, cut_by, hot), BATCH_ID, "left").select(
-        *columns(scan.key_names), "_lower", "_upper", F.coalesce(RANGE_NO, F.lit(1)).alias(RANGE_NO)
+    return source.fetch(scan, _cut(source, scan, key_counts(source, scan), share, min_rows=1), RANGE_NO)
+
+
+def batch_counted_keys(source: Source, scan: Scan, counts: DataFrame) -> Batches:
+    """Batch the result of :func:`key_counts`, with each key that would overload a task cut into ranges."""
+    return _cut(source, scan, counts, Fraction(1, source.parallelism), _MIN_ROWS_TO_CUT)
+
+
+def _cut(source: Source, scan: Scan, counts: DataFrame, share: Fraction, min_rows: int) -> Batches:
+    """Ordinary batches of the small keys, followed by one batch for each range of a large one."""
+    keys = columns(scan.key_names)
+    counted = number_as_stored(counts.sortWithinPartitions(*keys))
+    total, largest = counted.rows.agg(F.sum(N_ROWS), F.max(N_ROWS)).fillna(0).first()
+    limit = max(math.ceil(total * share), min_rows)
+    if largest <= limit:
+        return _uncut(scan, counted.in_batches(scan.batch_size))
+
+    small = _uncut(scan, batch_keys(counted.rows.where(F.col(N_ROWS) <= limit).select(*keys), scan.batch_size))
+    large = counted.rows.where(F.col(N_ROWS) > limit).select(
+        *keys, batches_needed(F.col(N_ROWS), limit).alias("_n_ranges"), F.col(POSITION).alias(BATCH_ID)
     )
+    most_large_keys = total // limit
+    ranges = number_as_stored(_ranges_of(source, scan, Batches(large, most_large_keys, most_large_keys)))
+    following = ranges.rows.withColumn(BATCH_ID, F.col(POSITION) + small.n_batches).drop(POSITION)
+    return Batches(small.rows.unionByName(following), small.n_rows + ranges.total, small.n_batches + ranges.total)
 
-    def fetch_range(rows: list[tuple]) -> Statement:
-        ((*key, lower, upper, _),) = rows
-        conditions = [matching(scan.keys, [tuple(key)])]
-        if lower is not None:
-            conditions.append(Statement(f"{cut} >= ?", (lower,)))
-        if upper is not None:
-            also_nulls = f" OR {cut} IS NULL" if lower is None else ""
-            conditions.append(Statement(f"{cut} < ?{also_nulls}", (upper,)))
-        return scan.query(scan.select, *conditions)
-
-    return source.query_batches(number_as_stored(ranges).in_batches(1), fetch_range, source.row_schema(scan), RANGE_NO)
-
-
-def _ranges_of(source: Source, scan: Scan, cut_by: str, hot: Batches) -> DataFrame:
-    """The bounds of each hot key's ranges. The first is open below and the last above, so no row can fall outside."""
-
-    def cut_points(rows: list[tuple]) -> Statement:
-        ((*key, n_ranges),) = rows
-        tiled = scan.query(
-            f"{cut_by} AS cut, NTILE({int(n_ranges)}) OVER (ORDER BY {cut_by}) AS tile",
-            matching(scan.keys, [tuple(key)]),
-            Statement(f"{operand(cut_by)} IS NOT NULL"),
-        )
-        starts = tiled.wrapped("MIN(cut) AS cut, tile", "GROUP BY tile")
-        return starts.wrapped("cut, MIN(tile) AS tile", "GROUP BY cut")
-
-    schema = StructType().add("_cut", type_of(source, scan, cut_by)).add("_tile", "long")
-    cuts = source.query_batches(hot, cut_points, schema, BATCH_ID)
-    # Tile numbers carry the database's order, which for text need not be Spark's.
-    in_order = Window.partitionBy(BATCH_ID).orderBy("_tile")
+
+def _uncut(scan: Scan, batches: Batches) -> Batches:
+    whole_range = [F.lit(None).alias("_lower"), F.lit(None).alias("_upper"), F.lit(1).alias(RANGE_NO)]
+    return replace(batches, rows=batches.rows.select(*columns(scan.key_names), *whole_range, BATCH_ID))
+
+
+def _ranges_of(source: Source, scan: Scan, large: Batches) -> DataFrame:
+    """Cut each key at the database's own quantiles. Only the cut points are transferred.
+
+    The first range is open below and the last above, so no row can fall outside.
+    """
+    schema = StructType().add("_cut", type_of(source, scan, scan.cut_by)).add("_rank", "long")
+    cuts = source.query_batches(large, lambda rows: scan.cut_query(rows[0][:-1], rows[0][-1]), schema, BATCH_ID)
+    # The ranks carry the database's order, which for text need not be Spark's.
+    in_order = Window.partitionBy(BATCH_ID).orderBy("_rank")
     range_no = F.row_number().over(in_order)
-    return cuts.select(
-        BATCH_ID,
+    return large.rows.join(cuts, BATCH_ID, "left").select(
+        *columns(scan.key_names),
         F.when(range_no > 1, F.col("_cut")).alias("_lower"),
         F.lead("_cut").over(in_order).alias("_upper"),
         range_no.alias(RANGE_NO),

@@ -16,8 +16,9 @@ from keyfan.arrow import single_value
 from keyfan.cluster import checkpoint, stage
 from keyfan.functions.keys import column, columns, join_on_keys
 from keyfan.operators.compare import diff_rows
-from keyfan.operators.discovery import batch_given_keys, key_checksums, type_of
+from keyfan.operators.discovery import key_checksums, type_of
 from keyfan.operators.export import RUN_NO
+from keyfan.operators.planning import batch_given_keys, fetch_given_batches
 from keyfan.operators.scan import keyed_scan
 from keyfan.plans.batches import BATCH_ID
 from keyfan.plans.scan import Scan
@@ -117,7 +118,8 @@ def refresh_keys(
     """
     batches = batch_given_keys(scan, changed)
     if batches.n_rows:
-        target.replace_keys(batches.rows.drop(BATCH_ID), _with_audit(source.fetch(scan, batches), audit))
+        rows = _with_audit(fetch_given_batches(source, scan, batches), audit)
+        target.replace_keys(batches.rows.drop(BATCH_ID), rows)
 
 
 def refresh_by_checksum(
@@ -135,7 +137,7 @@ def refresh_by_checksum(
     current = stage(key_checksums(source, scan, checksum))
     previous = target.attachment(_CHECKSUMS)
     batches = batch_given_keys(scan, current if previous is None else diff_rows(current, previous, scan.key_names))
-    rows = _with_audit(source.fetch(scan, batches), audit)
+    rows = _with_audit(fetch_given_batches(source, scan, batches), audit)
     if previous is None:
         target.replace(rows, attachments={_CHECKSUMS: current})
     elif batches.n_rows:

@@ -7,7 +7,7 @@ from dataclasses import KW_ONLY, dataclass, field, replace
 from typing import Literal
 
 from keyfan.arguments import SchemaLike, require_count, require_text, require_texts
-from keyfan.plans.statement import Statement, all_of, column_name, count_markers, matching
+from keyfan.plans.statement import Statement, all_of, column_name, count_markers, matching, operand
 
 
 @dataclass(frozen=True)
@@ -28,6 +28,8 @@ class Scan:
     :param null_keys: whether rows with a null in a key are kept or dropped.
     :param discover_by: a coarse expression of the key columns, such as ``"customer_id % 31"``. The keys are then
         found by one query for each of its values, in parallel. Use it where keys run into the millions.
+    :param cut_by: a column or expression with many values, such as an id. A key that holds more than one task's
+        share of the rows is then fetched in ranges of it, in parallel. The select list must be row-wise.
     :param row_wise: a promise that ``select`` maps each row to one row. It lets a JDBC source plan all fetches as
         one relation. A list of plain columns needs no promise.
     :param schema: names and types of the result's columns, by position. By default the source reports them.
@@ -44,6 +46,7 @@ class Scan:
     batch_size: int = 1
     null_keys: Literal["keep", "drop"] = "keep"
     discover_by: str | None = None
+    cut_by: str | None = None
     row_wise: bool = False
     schema: SchemaLike | None = None
     key_types: Mapping[str, str] = field(default_factory=dict)
@@ -53,16 +56,18 @@ class Scan:
         require_texts("keys", self.keys)
         require_text("select", self.select)
         require_count("batch_size", self.batch_size)
-        for name in ("where", "prefix", "discover_by"):
+        for name in ("where", "prefix", "discover_by", "cut_by"):
             if getattr(self, name) is not None:
                 require_text(name, getattr(self, name))
         if self.null_keys not in ("keep", "drop"):
             raise ValueError(f"null_keys must be 'keep' or 'drop', got {self.null_keys!r}")
         if count_markers(self.where or "") != len(self.params):
             raise ValueError(f"where needs one ? for each of the {len(self.params)} params")
-        unbound = [self.table, self.select, self.prefix or "", self.discover_by or "", *self.keys]
-        if any(count_markers(fragment) for fragment in unbound):
+        unbound = [self.table, self.select, self.prefix, self.discover_by, self.cut_by, *self.keys]
+        if any(count_markers(fragment or "") for fragment in unbound):
             raise ValueError("only where may hold ? markers")
+        if self.cut_by and not self.is_row_wise:
+            raise ValueError("cut_by divides a key's rows between fetches, so the select list must be row-wise")
 
     @property
     def key_names(self) -> list[str]:
@@ -81,7 +86,7 @@ class Scan:
 
     def split_on(self, keys: Sequence[str], batch_size: int = 1) -> Scan:
         """The same rows, split on other keys."""
-        return replace(self, keys=keys, batch_size=batch_size, null_keys="keep", discover_by=None)
+        return replace(self, keys=keys, batch_size=batch_size, null_keys="keep", discover_by=None, cut_by=None)
 
     def filter_and(self, *conditions: Statement) -> Statement | None:
         """The scan's filter together with ``conditions``, or ``None`` if there is nothing to test."""
@@ -95,9 +100,34 @@ class Scan:
             return Statement(f"{sql} WHERE {condition.sql}", condition.params, self.prefix)
         return Statement(sql, prefix=self.prefix)
 
-    def fetch_query(self, tuples: Sequence[tuple]) -> Statement:
-        """The query for the rows of one batch of key tuples."""
-        return self.query(self.select, matching(self.keys, tuples))
+    def fetch_query(self, batch: Sequence[tuple]) -> Statement:
+        """The query for the rows of one batch."""
+        return self.query(self.select, self.batch_condition(batch))
+
+    def batch_condition(self, batch: Sequence[tuple]) -> Statement:
+        """What the rows of a batch of key tuples satisfy.
+
+        The one tuple of a cut key is followed by a lower and an upper bound of ``cut_by``. A null bound is open, and
+        the range that is open below also holds the rows in which ``cut_by`` is null.
+        """
+        width = len(self.keys)
+        conditions = [matching(self.keys, [row[:width] for row in batch])]
+        lower, upper = batch[0][width : width + 2] or (None, None)
+        if lower is not None:
+            conditions.append(Statement(f"{operand(self.cut_by)} >= ?", (lower,)))
+        if upper is not None:
+            also_nulls = f" OR {operand(self.cut_by)} IS NULL" if lower is None else ""
+            conditions.append(Statement(f"{operand(self.cut_by)} < ?{also_nulls}", (upper,)))
+        return all_of(conditions)
+
+    def cut_query(self, key: tuple, n_ranges: int) -> Statement:
+        """The query for the distinct values of ``cut_by`` at which equal parts of a key start, each with its rank."""
+        tiled = self.query(
+            f"{self.cut_by} AS cut, NTILE({n_ranges:d}) OVER (ORDER BY {self.cut_by}) AS tile",
+            matching(self.keys, [key]),
+            Statement(f"{operand(self.cut_by)} IS NOT NULL"),
+        )
+        return tiled.wrapped("MIN(cut) AS cut, tile", "GROUP BY tile").wrapped("cut, MIN(tile) AS tile", "GROUP BY cut")
 
     def key_query(self, *conditions: Statement, totals: Sequence[str] = ()) -> Statement:
         """The query for the distinct key tuples, each followed by the aggregates in ``totals``."""

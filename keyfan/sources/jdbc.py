@@ -21,7 +21,7 @@ from keyfan.numbering import POSITION, number_as_stored
 from keyfan.plans.batches import BATCH_ID, Batches
 from keyfan.plans.lookup import AnyLookup
 from keyfan.plans.scan import Scan
-from keyfan.plans.statement import Statement, matching
+from keyfan.plans.statement import Statement
 from keyfan.sources.base import FOUND, Render, Source
 from keyfan.sources.dialects import Dialect, TypedNull, dialect_of
 
@@ -97,18 +97,13 @@ class JdbcSource(Source):
         """Plan all fetches as the partitions of one relation, wherever the select list allows that."""
         if tag or not scan.is_row_wise:
             return super().fetch(scan, batches, tag)
-        # Spark puts its predicates outside the select list, which may omit or shadow a key. So the keys travel
-        # through it as extra columns, which are pruned again before anything is transferred.
-        hidden = [] if scan.select.strip() == "*" else [f"split_key_{place}" for place in range(len(scan.keys))]
-        select = ", ".join([scan.select, *(f"{key} AS {name}" for key, name in zip(scan.keys, hidden))])
-        table = f"({self._dialect.inline(scan.query(select)).sql}) keyed" if hidden else scan.table
+        outer, hidden = (scan, []) if scan.select.strip() == "*" else self._as_derived_table(scan)
 
-        def predicate(tuples: list[tuple]) -> str:
-            condition = matching(hidden, tuples) if hidden else scan.filter_and(matching(scan.keys, tuples))
-            return self._dialect.inline(condition).sql
+        def predicate(batch: list[tuple]) -> str:
+            return self._dialect.inline(outer.filter_and(outer.batch_condition(batch))).sql
 
         def read_wave(wave: list[Batch]) -> DataFrame:
-            rows = self._load(table, scan.prefix, [predicate(tuples) for _, tuples in wave])
+            rows = self._load(outer.table, scan.prefix, [predicate(batch) for _, batch in wave])
             rows = rows.drop(*rows.columns[len(rows.columns) - len(hidden) :])
             return rows if scan.schema is None else _by_position(rows, self.row_schema(scan))
 
@@ -136,6 +131,18 @@ class JdbcSource(Source):
         found = [F.col("_request").isNotNull().alias(FOUND)] if outer else []
         return joined.select(*columns([*keep, *answer.names]), *found)
 
+    def _as_derived_table(self, scan: Scan) -> tuple[Scan, list[str]]:
+        """A scan of all columns of a subquery that holds the select list, and the columns that this adds at the end.
+
+        Spark puts its predicates outside the select list, which may omit or shadow a key. So the keys travel through
+        it as extra columns, which are pruned again before anything is transferred.
+        """
+        expressions = [*scan.keys, *filter(None, [scan.cut_by])]
+        hidden = [f"split_key_{place}" for place in range(len(expressions))]
+        select = ", ".join([scan.select, *(f"{value} AS {name}" for value, name in zip(expressions, hidden))])
+        table = f"({self._dialect.inline(scan.query(select)).sql}) keyed"
+        return Scan(table, hidden[: len(scan.keys)], cut_by=hidden[-1] if scan.cut_by else None), hidden
+
     def _read(self, statement: Statement) -> DataFrame:
         inlined = self._dialect.inline(statement)
         return self._load(f"({inlined.sql}) fetched", inlined.prefix)

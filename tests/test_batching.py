@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 import keyfan
 from keyfan import Scan
 from keyfan.numbering import POSITION, number_in_order, number_within_keys
+from keyfan.plans.batches import Batches
+from tests.databases import ITEMS
 from tests.results import bag
 
 
@@ -91,8 +93,8 @@ def test_a_hot_key_is_fetched_in_even_ranges(request, database):
         *[(7, "one id", 0, 0.0)] * 199,
         *[(number, "exactly a tenth", 0, 0.0) for number in range(100)],
     ]
-    scan = database.declare(Scan("items", ["label"]))
-    fetched = keyfan.split_hot_keys(database.with_items(rows).source(), scan, "id", max_share=0.1).collect()
+    scan = database.declare(Scan("items", ["label"], cut_by="id"))
+    fetched = keyfan.split_hot_keys(database.with_items(rows).source(), scan, max_share=0.1).collect()
     assert bag(row[:4] for row in fetched) == bag(rows)
     assert bag((row.label, row.range_no) for row in fetched) == {
         **{("hot", number): 100 for number in range(1, 6)},
@@ -107,5 +109,31 @@ def test_a_hot_key_is_fetched_in_even_ranges(request, database):
 
 def test_rows_without_a_value_to_cut_by_are_fetched_once(duck):
     rows = [(number, "hot" if number < 80 else "blank", 0, number if number < 60 else None) for number in range(120)]
-    fetched = keyfan.split_hot_keys(duck.with_items(rows).source(), Scan("items", ["label"]), "-amount", 0.25)
+    fetched = keyfan.split_hot_keys(duck.with_items(rows).source(), Scan("items", ["label"], cut_by="-amount"), 0.25)
     assert bag(fetched.drop("range_no")) == bag(rows)
+
+
+@pytest.mark.parametrize("given_keys", [True, False])
+def test_a_scan_that_cuts_gives_no_task_a_whole_hot_key(spark, duck, given_keys):
+    rows = [(number, None if number % 5 else f"key {number % 100}", 0, 0.0) for number in range(50_000)]
+    source, scan = duck.with_items(rows).source(), Scan("items", ["label"], batch_size=3, cut_by="id")
+    if given_keys:
+        keys = spark.createDataFrame([*{row[1:2] for row in rows}, ("absent",)], "label string")
+        fetched = keyfan.fetch_keys(source, scan, keys)
+    else:
+        fetched = keyfan.keyed_scan(source, scan)
+    assert bag(fetched) == bag(rows)
+    assert max(bag(fetched.select(F.spark_partition_id())).values()) < 15_000
+    assert bag(keyfan.count_check(source, scan)) == bag([(21, 50_000, 50_000, True)])
+
+
+def test_keys_are_left_whole_when_none_is_hot(any_database):
+    scan = any_database.declare(Scan("items", ["label"], batch_size=4, cut_by="id"))
+    assert bag(keyfan.keyed_scan(any_database.with_items().source(), scan)) == bag(ITEMS)
+
+
+def test_ranges_apply_to_a_column_that_is_not_selected(spark, any_database):
+    ranges = [(0, None, 4.0, 0), (0, 4.0, 9.0, 1), (0, 9.0, None, 2)]
+    batches = Batches(spark.createDataFrame(ranges, "channel int, lower double, upper double, batch_id bigint"), 3, 3)
+    scan = any_database.declare(Scan("items", ["channel"], select="id", cut_by="amount"), "id bigint")
+    assert bag(any_database.with_items().source().fetch(scan, batches)) == bag(row[:1] for row in ITEMS if row[2] == 0)

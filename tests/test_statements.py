@@ -93,6 +93,7 @@ def test_only_plain_columns_are_taken_to_be_row_wise(select_list, row_wise):
         {"params": [1]},
         {"select": "? AS x"},
         {"prefix": ""},
+        {"select": "COUNT(*)", "cut_by": "b"},
     ],
     ids=str,
 )
