@@ -1,5 +1,6 @@
 """Read relational databases into Spark in parallel, split by the values of any keys."""
 
+from keyfan.cluster import checkpoint
 from keyfan.operators.batching import batch_keys, batch_rows
 from keyfan.operators.compare import diff_rows, reconcile
 from keyfan.operators.discovery import distinct_keys, key_counts
@@ -9,7 +10,16 @@ from keyfan.operators.lookup import look_up, look_up_ancestors
 from keyfan.operators.planning import plan_batches
 from keyfan.operators.profile import estimate_key_counts, find_hot_keys, profile_keys
 from keyfan.operators.records import conform, map_rows, parse_or_quarantine, redistribute
-from keyfan.operators.scan import count_check, extract, fetch_keys, keyed_scan, query_scan, sample_keys, sharded_scan
+from keyfan.operators.scan import (
+    count_check,
+    extract,
+    fetch_keys,
+    keyed_scan,
+    query_scan,
+    range_scan,
+    sample_keys,
+    sharded_scan,
+)
 from keyfan.operators.skew import balance_keys, split_hot_keys
 from keyfan.operators.sync import (
     append_new_rows,
@@ -48,6 +58,7 @@ __all__ = [
     "balance_keys",
     "batch_keys",
     "batch_rows",
+    "checkpoint",
     "collect_batches",
     "conform",
     "count_check",
@@ -76,6 +87,7 @@ __all__ = [
     "profile_keys",
     "purge_deleted_rows",
     "query_scan",
+    "range_scan",
     "reconcile",
     "redistribute",
     "refresh_by_checksum",

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -29,9 +29,21 @@ def python_rows(columns: Iterable[pa.Array]) -> Iterator[tuple]:
     return zip(*map(_python_values, columns))
 
 
+def table_rows(table: pa.Table) -> list[tuple]:
+    """The rows of a collected result. Unlike in a ``Row``, an instant comes with its time zone."""
+    return [row for batch in table.to_batches() for row in python_rows(batch.columns)]
+
+
 def single_value(frame: DataFrame) -> object:
-    """The value of a one-row, one-column result. Unlike in a ``Row``, an instant comes with its time zone."""
-    return frame.toArrow().column(0)[0].as_py()
+    """The value of a one-row, one-column result."""
+    ((value,),) = table_rows(frame.toArrow())
+    return value
+
+
+def local_frame(spark: SparkSession, rows: Sequence[tuple], schema: StructType) -> DataFrame:
+    """A few rows as a DataFrame. By way of Arrow they go straight to the JVM and need no Python worker."""
+    records = pa.array(rows, pa.struct(arrow_schema(spark, schema)))
+    return spark.createDataFrame(pa.Table.from_struct_array(records), schema)
 
 
 def _python_values(column: pa.Array) -> list:

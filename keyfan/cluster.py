@@ -9,12 +9,14 @@ import uuid
 import zipfile
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
+from functools import lru_cache
 from pathlib import Path
 from typing import TypeVar
 from weakref import WeakSet
 
 from pyspark import SparkContext, inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from keyfan import files
 
@@ -72,10 +74,12 @@ def without_size_estimate(frame: DataFrame) -> DataFrame:
     of keys would look small enough to broadcast. A union with an empty relation that has no statistics adds no
     task and withdraws the estimate. Adaptive execution can still broadcast rows that it has measured.
     """
-    if frame.isStreaming:
-        return frame
-    spark = frame.sparkSession
-    return frame.union(spark.createDataFrame(spark.sparkContext.emptyRDD(), frame.schema))
+    return frame if frame.isStreaming else frame.unionByName(_unmeasured(frame.sparkSession), allowMissingColumns=True)
+
+
+@lru_cache(maxsize=4)
+def _unmeasured(spark: SparkSession) -> DataFrame:
+    return spark.createDataFrame(spark.sparkContext.emptyRDD(), StructType())
 
 
 def in_parallel(spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:

@@ -6,6 +6,10 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+# Types whose values go back to a database exactly as they came.
+KEY_TYPES = (T.StringType, T.NumericType, T.BooleanType, T.DateType, T.TimestampNTZType, T.TimestampType, T.BinaryType)
 
 _FOLDER_LABEL = "[A-Za-z0-9_-]{1,40}"
 

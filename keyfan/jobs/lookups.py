@@ -11,7 +11,7 @@ import keyfan
 from keyfan import Lookup, Scan, SetLookup
 from keyfan.jobs.tables import BY_CHANNEL, BY_METER, BY_SITE, UNINDEXED, open_source, read_files
 
-batched_lookup = partial(Lookup, batch_size=2000, lateral=True)
+batched_lookup = partial(Lookup, batch_size=10_000, lateral=True, arrays=True)
 
 IN_WINDOW = "meter_id = ? AND taken_at >= ? AND taken_at < ?"
 WINDOW_COLUMNS = ("meter_id", "from_at", "to_at")
@@ -93,18 +93,29 @@ def latest_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each request, the last reading of its site and channel at or before the end of its window.
 
     Ties go to the greatest id and then to the greatest value. An as-of join with the whole batch of requests keeps
-    the database from pairing each of them with its channel's entire history.
+    the database from pairing each of them with its channel's entire history. It sorts only the stretch of that
+    history which the batch can reach: from the answer to a channel's earliest request up to its latest request.
     """
     lookup = SetLookup(
         """
         SELECT request.request_no, r.id, r.value, r.taken_at
         FROM request ASOF JOIN (
+            WITH asked AS (
+                SELECT group_a, group_b, MIN(to_at) AS first_at, MAX(to_at) AS last_at FROM request GROUP BY ALL
+            ), stretch AS (
+                SELECT group_a, group_b, last_at,
+                       COALESCE(MAX(taken_at) FILTER (taken_at <= first_at), first_at) AS start_at
+                FROM readings JOIN asked USING (group_a, group_b)
+                GROUP BY group_a, group_b, first_at, last_at
+            )
             SELECT DISTINCT ON (group_a, group_b, taken_at) group_a, group_b, taken_at, id, value
-            FROM readings SEMI JOIN request USING (group_a, group_b)
+            FROM readings JOIN stretch USING (group_a, group_b)
+            WHERE taken_at BETWEEN start_at AND last_at
             ORDER BY group_a, group_b, taken_at, id DESC, value DESC NULLS LAST
         ) r ON r.group_a = request.group_a AND r.group_b = request.group_b AND r.taken_at <= request.to_at""",
         ["group_a", "group_b", "to_at"],
-        batch_size=5000,
+        batch_size=10_000,
+        arrays=True,
     )
     source = open_source(spark, data_dir, readings=BY_CHANNEL)
     return keyfan.look_up(source, lookup, _requests(spark, data_dir), keep=["request_id"])
@@ -137,8 +148,8 @@ def readings_of_active_sites(spark: SparkSession, data_dir: str) -> DataFrame:
     source = open_source(spark, data_dir, sites=UNINDEXED, meters=BY_SITE, readings=BY_METER)
     meters_of_site = batched_lookup("SELECT meter_id FROM meters WHERE site_code = ?", ["site_code"])
     readings_of_meter = batched_lookup("SELECT id, value, taken_at FROM readings WHERE meter_id = ?", ["meter_id"])
-    sites = keyfan.query_scan(source, "SELECT site_code, district FROM sites WHERE active")
-    meters = keyfan.look_up(source, meters_of_site, sites, keep=sites.columns)
+    sites = keyfan.checkpoint(keyfan.query_scan(source, "SELECT site_code, district FROM sites WHERE active"))
+    meters = keyfan.checkpoint(keyfan.look_up(source, meters_of_site, sites, keep=sites.columns))
     return keyfan.look_up(source, readings_of_meter, meters, keep=meters.columns)
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 import keyfan
 from keyfan import Scan
-from keyfan.jobs.tables import BY_CHANNEL, BY_METER, METER_SLICES, open_source, read_files
+from keyfan.jobs.tables import BY_CHANNEL, BY_METER, open_source, read_files
 
 CHANNELS_IN_USE_SQL = "SELECT DISTINCT group_a, group_b FROM readings WHERE year(stored_at) >= 2024"
 
@@ -20,7 +20,7 @@ def channels_in_use(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def meter_channel_batches(spark: SparkSession, data_dir: str, batch_size: int = 100) -> DataFrame:
     """The batch in which a later read would fetch each pair of meter and channel, and the size of that batch."""
-    scan = Scan("readings", ["meter_id", "group_b"], batch_size=batch_size, discover_by=METER_SLICES)
+    scan = Scan("readings", ["meter_id", "group_b"], batch_size=batch_size, many_keys=True)
     batches = keyfan.plan_batches(open_source(spark, data_dir, readings=BY_METER), scan)
     from_here_on = batches.n_rows - F.col("batch_id") * batch_size
     return batches.rows.withColumns(
@@ -72,7 +72,7 @@ def split_key_profile(spark: SparkSession, data_dir: str) -> DataFrame:
         Scan("readings", ["group_a"], batch_size=100),
         Scan("readings", ["group_b"], batch_size=100),
         Scan("readings", ["group_a", "group_b"], batch_size=100),
-        Scan("readings", ["meter_id"], batch_size=100, discover_by=METER_SLICES),
+        Scan("readings", ["meter_id"], batch_size=100, many_keys=True),
     ]
     return keyfan.profile_keys(open_source(spark, data_dir, readings=BY_METER), candidates)
 
@@ -109,7 +109,7 @@ def site_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def balanced_meter_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     """The meters assigned to 32 readers so that all get about the same number of readings."""
-    scan = Scan("readings", ["meter_id"], discover_by=METER_SLICES)
+    scan = Scan("readings", ["meter_id"], many_keys=True)
     counts = keyfan.key_counts(open_source(spark, data_dir, readings=BY_METER), scan)
     assigned = keyfan.balance_keys(counts, n_batches=32)
     one_row_per_reader = assigned.groupBy("batch_id").agg(F.sum("n_rows").alias("batch_rows"))

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 import keyfan
 from keyfan import Scan
-from keyfan.jobs.tables import BY_CHANNEL, BY_METER, METER_SLICES, UNINDEXED, open_source
+from keyfan.jobs.tables import BY_CHANNEL, BY_METER, UNINDEXED, open_source
 
 PLACED_READINGS = Scan(
     "placed",
@@ -198,7 +198,7 @@ def control_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     select = """
         MIN(meter_id) AS first_meter, MAX(meter_id) AS last_meter, COUNT(DISTINCT meter_id) AS n_meters,
         COUNT(*) AS n_rows"""
-    scan = Scan("readings", ["meter_id"], select=select, batch_size=100, discover_by=METER_SLICES)
+    scan = Scan("readings", ["meter_id"], select=select, batch_size=100, many_keys=True)
     source = open_source(spark, data_dir, readings=BY_METER)
     totals = source.fetch(scan, keyfan.plan_batches(source, scan, ordered=True), tag="batch_id")
     return totals.select("batch_id", "first_meter", "last_meter", "n_meters", "n_rows")

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 import keyfan
 from keyfan import DbApiSource, Scan, Source
 from keyfan.cluster import in_parallel
-from keyfan.jobs.tables import BY_CHANNEL, BY_METER, BY_SITE, BY_TIME, METER_SLICES, UNINDEXED, database, open_source
+from keyfan.jobs.tables import BY_CHANNEL, BY_METER, BY_SITE, BY_TIME, UNINDEXED, database, open_source
 
 METERS_OF_FOUR_SITES = Scan("meters", ["site_code"], batch_size=4)
 TYPED_KEY_COLUMNS = ("s", "n", "d", "f", "dt", "ts", "flag", "big", "dbl", "bin")
@@ -32,10 +32,10 @@ SELECT id, group_a, coalesce(group_b, 0) AS group_b, coalesce(value, 0::FLOAT) A
 
 def measurement_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Readings as records without null numbers, through the job's own connection factory and row mapper."""
-    settings = database(spark, data_dir, readings=BY_CHANNEL)
+    open_connection = database(spark, data_dir, readings=BY_CHANNEL)
 
     def connect():
-        connection = settings()
+        connection = open_connection()
         connection.execute("SET lock_configuration = true")
         return connection
 
@@ -99,7 +99,7 @@ def readings_by_meter(spark: SparkSession, data_dir: str) -> DataFrame:
         ["meter_id"],
         select="id, meter_id, group_b, value, taken_at",
         batch_size=1000,
-        discover_by=METER_SLICES,
+        many_keys=True,
     )
     return keyfan.keyed_scan(open_source(spark, data_dir, readings=BY_METER), scan)
 
@@ -172,6 +172,6 @@ def readings_of_sampled_meters(spark: SparkSession, data_dir: str, share: float
         select="id, meter_id, group_a, value, taken_at",
         batch_size=500,
         null_keys="drop",
-        discover_by=METER_SLICES,
+        many_keys=True,
     )
     return keyfan.sample_keys(open_source(spark, data_dir, readings=BY_METER), scan, share)

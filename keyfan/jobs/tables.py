@@ -6,8 +6,9 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from keyfan import ConnectionSettings, DbApiSource, Scan, StoredTable, embedded_database
+from keyfan import DbApiSource, Scan, StoredTable, embedded_database
 from keyfan.cluster import new_folder
+from keyfan.sources.cursors import ConnectionFactory
 
 # The database's indexes. A job names the one that it searches each table by.
 BY_CHANNEL = ("group_a", "group_b")
@@ -16,19 +17,16 @@ BY_SITE = ("site_code",)
 BY_TIME = ("taken_at",)
 UNINDEXED = ()
 
-# There are more meters as the data grows, so their ids are discovered in parallel slices.
-METER_SLICES = "meter_id % 31"
-
 # Splits that several jobs share. A site that is too large for one task is fetched in ranges of ids.
 INSPECTIONS_BY_SITE = Scan("inspections", ["site_code"], batch_size=4, cut_by="inspection_id")
 METERS_BY_SITE = Scan("meters", ["site_code"], batch_size=4, cut_by="meter_id")
-METERS_BY_ID = Scan("meters", ["meter_id"], batch_size=1000, discover_by=METER_SLICES)
+METERS_BY_ID = Scan("meters", ["meter_id"], batch_size=1000, many_keys=True)
 
 _MAX_FILES_PER_MICRO_BATCH = 1000
 
 
-def database(spark: SparkSession, data_dir: str, **indexes: Sequence[str]) -> ConnectionSettings:
-    """Connection settings of a database that holds the named tables, each with the given index."""
+def database(spark: SparkSession, data_dir: str, **indexes: Sequence[str]) -> ConnectionFactory:
+    """A connection factory for a database that holds the named tables, each with the given index."""
     return embedded_database(spark, {name: f"{data_dir}/{name}.parquet" for name in indexes}, indexes)
 
 

@@ -43,6 +43,10 @@ class Numbered:
 def number_as_stored(frame: DataFrame) -> Numbered:
     """Number the rows in the order they have, without a shuffle."""
     fixed = _with_row_ids(frame)
+    last_id = max((row[0] for row in fixed.select(_ROW_ID).tail(1)), default=-1)
+    if last_id < 1 << _PLACE_BITS:
+        # All rows are in the first partition, as those of a single query are, so their ids are their positions.
+        return Numbered(fixed.withColumnRenamed(_ROW_ID, POSITION), last_id + 1)
     offset, total = _partition_offsets(fixed, F.lit(1))
     place = F.col(_ROW_ID).bitwiseAND((1 << _PLACE_BITS) - 1)
     return Numbered(fixed.withColumn(POSITION, offset + place).drop(_ROW_ID), total)

@@ -9,26 +9,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
 from keyfan.arguments import require_text, require_unused
-from keyfan.functions.keys import has_null
-from keyfan.operators.batching import batch_keys
+from keyfan.functions.keys import KEY_TYPES, has_null
+from keyfan.operators.ranges import batch_ranges, even_ranges
 from keyfan.plans.batches import Batches
 from keyfan.plans.scan import Scan
-from keyfan.plans.statement import Statement, matching
+from keyfan.plans.statement import Statement, matching, within
 from keyfan.sources.base import Source
 
 N_ROWS = "n_rows"
 
-# Types whose values go back to a database exactly as they came.
-_KEY_TYPES = (
-    T.StringType,
-    T.NumericType,
-    T.BooleanType,
-    T.DateType,
-    T.TimestampNTZType,
-    T.TimestampType,
-    T.BinaryType,
-)
-
 
 class _Total(NamedTuple):
     name: str
@@ -79,7 +68,7 @@ def without_dropped_keys(keys: DataFrame, scan: Scan) -> DataFrame:
 
 
 def require_key_type(expression: str, data_type: T.DataType) -> T.DataType:
-    if not isinstance(data_type, _KEY_TYPES):
+    if not isinstance(data_type, KEY_TYPES):
         raise TypeError(f"can't split on {expression}, which is of type {data_type.simpleString()}")
     return data_type
 
@@ -90,15 +79,22 @@ def _discover(source: Source, scan: Scan, *totals: _Total) -> DataFrame:
     for total in totals:
         schema.add(total.name, total.data_type)
     aggregates = [total.sql for total in totals]
-    if scan.discover_by is None:
-        return without_dropped_keys(source.query(scan.key_query(totals=aggregates), schema), scan)
 
-    def keys_of_slice(slices: list[tuple]) -> Statement:
-        return scan.key_query(matching([scan.discover_by], slices), totals=aggregates)
+    def keys_in_range(rows: list[tuple]) -> Statement:
+        return scan.key_query(*within(scan.keys[0], *rows[0]), totals=aggregates)
+
+    if ranges := _key_ranges(source, scan, schema[0].dataType):
+        return without_dropped_keys(source.query_batches(ranges, keys_in_range, schema), scan)
+    return without_dropped_keys(source.query(scan.key_query(totals=aggregates), schema), scan)
+
 
-    (slice_type,) = _types_of(source, scan, [scan.discover_by], scan.slice_query())
-    slices = source.query(scan.slice_query(), T.StructType().add("key_slice", slice_type))
-    return without_dropped_keys(source.query_batches(batch_keys(slices, 1), keys_of_slice, schema), scan)
+def _key_ranges(source: Source, scan: Scan, data_type: T.DataType) -> Batches | None:
+    """Ranges with equally many values of the first key, or ``None`` if a single query should find all keys."""
+    if not scan.many_keys:
+        return None
+    values = scan.values_query(scan.keys[0]).wrapped("DISTINCT cut")
+    (ranges,) = even_ranges(source, [(values, source.parallelism)], data_type, scan.cut_above)
+    return batch_ranges(source, ranges, data_type) if len(ranges) > 1 else None
 
 
 def _types_of(source: Source, scan: Scan, expressions: Sequence[str], query: Statement) -> list[T.DataType]:

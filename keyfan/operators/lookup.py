@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import replace
+from itertools import count
 from typing import Literal
 
 from pyspark.sql import DataFrame
@@ -20,6 +21,8 @@ from keyfan.sources.base import Source
 
 START, HOPS = "start_key", "hops"
 
+_REQUESTED = "_requested"
+
 # The rows found so far are a union with one branch per level, which is folded when it has this many.
 _LEVELS_PER_UNION = 16
 
@@ -35,6 +38,7 @@ def look_up(
     """Answer ``lookup`` for every row of ``inputs`` and emit all the rows that come back.
 
     A repeated input row repeats its output. To fetch each match once by equal keys, see :func:`fetch_keys`.
+    ``inputs`` is sampled before it is used, so :func:`checkpoint` one that is itself read from a database.
 
     :param keep: input columns to put in front of the answer's.
     :param how: with ``"left"``, an input without an answer gives one row of nulls, and a last column ``found`` tells
@@ -62,39 +66,41 @@ def look_up_ancestors(source: Source, scan: Scan, parent: str, starts: DataFrame
     require_unused(requested.columns, START, HOPS)
     requested = checkpoint(requested)
     reachable = _fetch_reachable(source, scan, parent, requested)
-    links = reachable.select(column(key).alias("_node"), column(parent).alias("_above"))
-    chains = _unfold_chains(requested.select(column(key).alias(START)), links)
-    ancestors = chains.where(F.col(HOPS) > 0).join(reachable, F.col("_node") == column(key))
-    return ancestors.select(START, HOPS, *columns(reachable.columns))
+    links = reachable.select(column(key).alias(START), _REQUESTED, column(parent).alias("_node"), F.lit(1).alias(HOPS))
+    ancestors = _unfold_chains(links).join(reachable, F.col("_node") == column(key))
+    return ancestors.select(START, HOPS, *columns(requested.columns))
 
 
 def _fetch_reachable(source: Source, scan: Scan, parent: str, requested: DataFrame) -> DataFrame:
-    """Fetch parents level by level until none is new."""
+    """Fetch parents level by level until none is new. A last column tells the requested rows from the others."""
     (key,) = scan.key_names
-    known, newest, level = requested, requested, 0
-    while True:
-        parents = newest.select(column(parent).alias(key)).where(column(key).isNotNull()).distinct()
-        wanted = batch_keys(parents.join(known, key, "left_anti"), scan.batch_size)
+    known, newest = requested.withColumn(_REQUESTED, F.lit(True)), requested
+    for level in count(1):
+        parents = newest.select(column(parent).alias(key), F.lit(True).alias("_new")).dropna()
+        # Unlike an anti join, this removes repeated and known parents in a single shuffle.
+        mentions = parents.union(known.select(column(key), F.lit(False))).groupBy(column(key))
+        wanted = batch_keys(mentions.agg(F.every("_new").alias("_new")).where("_new").drop("_new"), scan.batch_size)
         if wanted.n_rows == 0:
-            return known
+            break
         newest = checkpoint(source.fetch(scan, wanted))
-        known, level = known.union(newest), level + 1
+        known = known.union(newest.withColumn(_REQUESTED, F.lit(False)))
         if level % _LEVELS_PER_UNION == 0:
             known = checkpoint(known.hint("rebalance"))
+    return known
 
 
-def _unfold_chains(starts: DataFrame, links: DataFrame) -> DataFrame:
-    """Pair each start with every node above it, by pointer doubling.
+def _unfold_chains(links: DataFrame) -> DataFrame:
+    """Pair each requested row with every node above it, by pointer doubling.
 
-    ``chains`` holds the nodes fewer than ``stride`` hops above a start, and ``jumps`` the node exactly ``stride``
-    hops above each node. Keeping the fewest hops for each pair is what ends a chain that runs into a ring.
+    ``pairs`` holds the nodes up to ``stride`` hops above a requested row, and for any other row just the node at
+    ``stride`` hops. Keeping the fewest hops for each pair is what ends a chain that runs into a ring.
     """
-    chains = starts.select(START, F.col(START).alias("_node"), F.lit(0).alias(HOPS))
-    jumps, stride = links.where(F.col("_above").isNotNull()), 1
-    while True:
-        further = chains.join(jumps, "_node").select(START, "_above", F.col(HOPS) + stride)
-        chains = checkpoint(chains.union(further).groupBy(START, "_node").agg(F.min(HOPS).alias(HOPS)))
+    requested, hops, leads_away = F.col(_REQUESTED), F.col(HOPS), F.col(START) != F.col("_node")
+    pairs, stride = links.where(leads_away), 1
+    while not pairs.where(requested & (hops == stride)).isEmpty():
+        jumps = pairs.where(hops == stride).select(START, "_node").toDF("_node", "_above")
+        further = pairs.join(jumps, "_node").select(START, _REQUESTED, "_above", hops + stride)
+        nearest = pairs.union(further).groupBy(START, _REQUESTED, "_node").agg(F.min(HOPS).alias(HOPS))
         stride *= 2
-        if chains.where(F.col(HOPS) == stride - 1).isEmpty():
-            return chains
-        jumps = checkpoint(jumps.toDF("_node", "_middle").join(jumps.toDF("_middle", "_above"), "_middle").drop("_middle"))
+        pairs = checkpoint(nearest.where(leads_away & (requested | (hops == stride))))
+    return pairs.where(requested).drop(_REQUESTED)

@@ -9,16 +9,17 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from keyfan.arguments import SchemaLike, as_schema, require_share, require_text, require_unused
+from keyfan.arguments import SchemaLike, as_schema, require_count, require_share, require_text, require_unused
 from keyfan.cluster import in_parallel
 from keyfan.functions.keys import tuple_hash
 from keyfan.operators.batching import batch_keys
-from keyfan.operators.discovery import distinct_keys
+from keyfan.operators.discovery import distinct_keys, type_of
 from keyfan.operators.planning import batch_given_keys, fetch_given_batches, plan_batches
+from keyfan.operators.ranges import batch_ranges, even_ranges
 from keyfan.operators.records import Mapper, conform, map_rows, redistribute, require_mapper
 from keyfan.operators.skew import RANGE_NO
-from keyfan.plans.scan import Scan
-from keyfan.plans.statement import Statement, count_markers, operand
+from keyfan.plans.scan import RangeScan, Scan
+from keyfan.plans.statement import Statement, count_markers
 from keyfan.sources.base import Source
 
 _SAMPLE_RESOLUTION = 1 << 48
@@ -78,6 +79,22 @@ def sample_keys(source: Source, scan: Scan, share: float, seed: int = 0) -> Data
     return fetch_given_batches(source, scan, batch_keys(chosen, scan.batch_size))
 
 
+def range_scan(source: Source, scan: Scan, n_ranges: int | None = None) -> DataFrame:
+    """Read ``scan`` in ranges of its one key that hold about equally many rows, by default one range per task.
+
+    This suits a key with nearly as many values as rows, such as a serial number, since no list of keys is ever
+    transferred. Unlike Spark's ``partitionColumn`` it takes text, needs no bounds and isn't misled by gaps.
+    """
+    if len(scan.keys) != 1:
+        raise ValueError(f"a read in ranges takes a single key, got {list(scan.keys)}")
+    n_ranges = source.parallelism if n_ranges is None else require_count("n_ranges", n_ranges)
+    scan = RangeScan(**{**vars(scan.without_null_keys()), "schema": source.row_schema(scan)})
+    (key,) = scan.keys
+    key_type = type_of(source, scan, key)
+    (ranges,) = even_ranges(source, [(scan.values_query(key), n_ranges)], key_type)
+    return source.fetch(scan, batch_ranges(source, ranges, key_type))
+
+
 def query_scan(
     source: Source, sql: str, params: Sequence = (), *, prefix: str | None = None, schema: SchemaLike | None = None
 ) -> DataFrame:
@@ -115,8 +132,8 @@ def count_check(source: Source, scan: Scan) -> DataFrame:
     """
     batches = plan_batches(source, scan)
     arrived = source.fetch(scan, batches).agg(F.count("*").alias("n_rows"))
-    kept = [Statement(f"{operand(key)} IS NOT NULL") for key in scan.keys if scan.null_keys == "drop"]
-    expected = source.query(scan.query("COUNT(*) AS expected_rows", *kept), as_schema("expected_rows bigint"))
+    unsplit_count = scan.without_null_keys().query("COUNT(*) AS expected_rows")
+    expected = source.query(unsplit_count, as_schema("expected_rows bigint"))
     n_keys = batches.rows.where(F.col(RANGE_NO) == 1).count() if scan.cut_by else batches.n_rows
     return (
         arrived.unionByName(expected, allowMissingColumns=True)

@@ -6,82 +6,72 @@ import math
 from dataclasses import replace
 from fractions import Fraction
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from keyfan.arguments import require_count, require_share, require_text
+from keyfan.arrow import single_value, table_rows
 from keyfan.cluster import checkpoint
 from keyfan.functions.keys import columns
 from keyfan.functions.numbers import batches_needed, quotient
-from keyfan.numbering import POSITION, number_as_stored, number_by_weight
+from keyfan.numbering import POSITION, number_by_weight
 from keyfan.operators.batching import batch_keys
 from keyfan.operators.discovery import N_ROWS, key_counts, type_of
+from keyfan.operators.ranges import even_ranges, one_batch_each
 from keyfan.plans.batches import BATCH_ID, Batches
 from keyfan.plans.scan import Scan
+from keyfan.plans.statement import matching
 from keyfan.sources.base import Source
 
 RANGE_NO = "range_no"
 
-# A key with fewer rows is fetched faster than it is cut.
-_MIN_ROWS_TO_CUT = 10_000
-
 
 def split_hot_keys(source: Source, scan: Scan, max_share: float = 0.02) -> DataFrame:
-    """A keyed scan in which no key's fetch returns much more than ``max_share`` of the rows.
+    """A keyed scan in which no key's fetch returns much more than ``max_share`` of the rows, however few they are.
 
     Larger keys are fetched in ranges of ``scan.cut_by``. A last column ``range_no`` counts a key's ranges from 1.
     """
     require_text("the scan's cut_by", scan.cut_by)
     share = Fraction(str(require_share("max_share", max_share)))
-    return source.fetch(scan, _cut(source, scan, key_counts(source, scan), share, min_rows=1), RANGE_NO)
+    return source.fetch(scan, _cut(source, replace(scan, cut_above=1), key_counts(source, scan), share), RANGE_NO)
 
 
 def batch_counted_keys(source: Source, scan: Scan, counts: DataFrame) -> Batches:
-    """Batch the result of :func:`key_counts`, with each key that would overload a task cut into ranges."""
-    return _cut(source, scan, counts, Fraction(1, source.parallelism), _MIN_ROWS_TO_CUT)
-
-
-def _cut(source: Source, scan: Scan, counts: DataFrame, share: Fraction, min_rows: int) -> Batches:
-    """Ordinary batches of the small keys, followed by one batch for each range of a large one."""
-    keys = columns(scan.key_names)
-    counted = number_as_stored(counts.sortWithinPartitions(*keys))
-    total, largest = counted.rows.agg(F.sum(N_ROWS), F.max(N_ROWS)).fillna(0).first()
-    limit = max(math.ceil(total * share), min_rows)
-    if largest <= limit:
-        return _uncut(scan, counted.in_batches(scan.batch_size))
-
-    small = _uncut(scan, batch_keys(counted.rows.where(F.col(N_ROWS) <= limit).select(*keys), scan.batch_size))
-    large = counted.rows.where(F.col(N_ROWS) > limit).select(
-        *keys, batches_needed(F.col(N_ROWS), limit).alias("_n_ranges"), F.col(POSITION).alias(BATCH_ID)
-    )
-    most_large_keys = total // limit
-    ranges = number_as_stored(_ranges_of(source, scan, Batches(large, most_large_keys, most_large_keys)))
-    following = ranges.rows.withColumn(BATCH_ID, F.col(POSITION) + small.n_batches).drop(POSITION)
-    return Batches(small.rows.unionByName(following), small.n_rows + ranges.total, small.n_batches + ranges.total)
-
-
-def _uncut(scan: Scan, batches: Batches) -> Batches:
-    whole_range = [F.lit(None).alias("_lower"), F.lit(None).alias("_upper"), F.lit(1).alias(RANGE_NO)]
-    return replace(batches, rows=batches.rows.select(*columns(scan.key_names), *whole_range, BATCH_ID))
-
-
-def _ranges_of(source: Source, scan: Scan, large: Batches) -> DataFrame:
-    """Cut each key at the database's own quantiles. Only the cut points are transferred.
-
-    The first range is open below and the last above, so no row can fall outside.
-    """
-    schema = StructType().add("_cut", type_of(source, scan, scan.cut_by)).add("_rank", "long")
-    cuts = source.query_batches(large, lambda rows: scan.cut_query(rows[0][:-1], rows[0][-1]), schema, BATCH_ID)
-    # The ranks carry the database's order, which for text need not be Spark's.
-    in_order = Window.partitionBy(BATCH_ID).orderBy("_rank")
-    range_no = F.row_number().over(in_order)
-    return large.rows.join(cuts, BATCH_ID, "left").select(
-        *columns(scan.key_names),
-        F.when(range_no > 1, F.col("_cut")).alias("_lower"),
-        F.lead("_cut").over(in_order).alias("_upper"),
-        range_no.alias(RANGE_NO),
-    )
+    """Batch the result of :func:`key_counts`, cutting each key that holds over half of a task's share into ranges."""
+    return _cut(source, scan, counts, Fraction(1, 2 * source.parallelism))
+
+
+def _cut(source: Source, scan: Scan, counts: DataFrame, share: Fraction) -> Batches:
+    """Ordinary batches from which the hot keys are taken out, followed by one batch for each range of those."""
+    counted = batch_keys(counts, scan.batch_size)
+    keys, size = columns(scan.key_names), F.col(N_ROWS)
+    uncut = [*keys, F.lit(None).alias("_lower"), F.lit(None).alias("_upper"), F.lit(1).alias(RANGE_NO), BATCH_ID]
+    if counted.rows.where(size > scan.cut_above).isEmpty():
+        return replace(counted, rows=counted.rows.select(*uncut))
+
+    limit = max(math.ceil(single_value(counted.rows.agg(F.sum(size))) * share), scan.cut_above)
+    hot = counted.rows.where(size > limit).select(*keys, batches_needed(size, limit))
+    # Fewer than 1 / share keys can each hold more than that share.
+    n_parts = {row[:-1]: row[-1] for row in table_rows(hot.toArrow())}
+    small = counted.rows.where(size <= limit).select(*uncut)
+    if not n_parts:
+        return replace(counted, rows=small)
+    ranges = _ranges_of(source, scan, n_parts, hot.schema[:-1], first_id=counted.n_batches)
+    n_rows = counted.n_rows - len(n_parts) + ranges.n_rows
+    return Batches(small.union(ranges.rows), n_rows, counted.n_batches + ranges.n_batches)
+
+
+def _ranges_of(source: Source, scan: Scan, n_parts: dict[tuple, int], keys: StructType, first_id: int) -> Batches:
+    cut_type = type_of(source, scan, scan.cut_by)
+    wanted = [(scan.values_query(scan.cut_by, matching(scan.keys, [key])), count) for key, count in n_parts.items()]
+    rows = [
+        (*key, *bounds, range_no)
+        for key, ranges in zip(n_parts, even_ranges(source, wanted, cut_type))
+        for range_no, bounds in enumerate(ranges, start=1)
+    ]
+    schema = StructType([*keys]).add("_lower", cut_type).add("_upper", cut_type).add(RANGE_NO, "integer")
+    return one_batch_each(source, rows, schema, first_id)
 
 
 def balance_keys(counts: DataFrame, n_batches: int) -> DataFrame:

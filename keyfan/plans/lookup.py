@@ -20,8 +20,10 @@ class Lookup:
     :param bind: the input column for each marker, in order. A column may occur more than once.
     :param prefix: text to put before every statement, usually a ``WITH`` clause.
     :param batch_size: the number of requests sent in one statement. Each is still answered by itself.
-    :param lateral: send a batch as a ``VALUES`` list joined ``LATERAL`` to the query, which the database plans
-        once and can run as a join. The default, a ``UNION ALL`` of copies of the query, works everywhere.
+    :param lateral: send a batch as a table joined ``LATERAL`` to the query, which the database plans once and can
+        run as a join. The default, a ``UNION ALL`` of copies of the query, works everywhere.
+    :param arrays: bind that table as one array per column rather than as a ``VALUES`` list. The statement then stays
+        short at any batch size. It needs ``UNNEST`` and a DB-API module that binds lists, such as DuckDB's.
     :param schema: names and types of the answer's columns, by position. By default the source reports them.
     """
 
@@ -31,6 +33,7 @@ class Lookup:
     prefix: str | None = None
     batch_size: int = 1
     lateral: bool = False
+    arrays: bool = False
     schema: SchemaLike | None = None
 
     def __post_init__(self) -> None:
@@ -39,6 +42,8 @@ class Lookup:
             raise ValueError(f"sql needs one ? for each of the {len(self.bind)} bound columns")
         if self.prefix is not None and count_markers(require_text("prefix", self.prefix)):
             raise ValueError("only sql may hold ? markers")
+        if self.arrays and not self.lateral:
+            raise ValueError("only a lateral lookup can bind arrays")
 
     def query(self, requests: Sequence[Request]) -> Statement:
         """One query for some requests. Each answer row starts with the number of its request."""
@@ -49,16 +54,17 @@ class Lookup:
         return Statement(" UNION ALL ".join(branches), _all_values(requests), self.prefix)
 
     def _lateral_query(self, requests: Sequence[Request]) -> Statement:
-        # A column of nothing but nulls has no type in a VALUES list, so its marker stays in the query.
+        # A column of nothing but nulls would have no type in the table, so its marker stays in the query.
         places = range(len(self.bind))
         listed = [place for place in places if any(values[place] is not None for _, values in requests)]
         rows = [(number, tuple(values[place] for place in listed)) for number, values in requests]
+        table = _as_arrays(rows) if self.arrays else _as_values(rows)
         names = "".join(f", bound_{place}" for place in listed)
         query = fill_markers(self.sql, (f"request.bound_{place}" if place in listed else "?" for place in places))
         return Statement(
-            f"SELECT request.request_no, answer.* FROM ({_values_list(rows)}) request (request_no{names}), "
+            f"SELECT request.request_no, answer.* FROM ({table.sql}) request (request_no{names}), "
             f"LATERAL ({query}) answer",
-            _all_values(rows) + (None,) * (len(places) - len(listed)),
+            table.params + (None,) * (len(places) - len(listed)),
             self.prefix,
         )
 
@@ -71,6 +77,7 @@ class SetLookup:
         Its first column must be ``request_no``; the others are the answer.
     :param bind: the input columns to send.
     :param batch_size: the number of requests sent in one statement.
+    :param arrays: see :class:`Lookup`.
     :param schema: names and types of the answer's columns, by position. By default the source reports them.
     """
 
@@ -78,6 +85,7 @@ class SetLookup:
     bind: Sequence[str]
     _: KW_ONLY
     batch_size: int = 1000
+    arrays: bool = False
     schema: SchemaLike | None = None
 
     def __post_init__(self) -> None:
@@ -89,15 +97,21 @@ class SetLookup:
 
     def query(self, requests: Sequence[Request]) -> Statement:
         """One query for some requests. Each answer row starts with the number of its request."""
-        table = f"WITH request (request_no, {', '.join(self.bind)}) AS ({_values_list(requests)})"
-        return Statement(self.sql, _all_values(requests), table)
+        table = _as_arrays(requests) if self.arrays else _as_values(requests)
+        return Statement(self.sql, table.params, f"WITH request (request_no, {', '.join(self.bind)}) AS ({table.sql})")
 
 
 AnyLookup = Lookup | SetLookup
 
 
-def _values_list(requests: Sequence[Request]) -> str:
-    return "VALUES " + ", ".join(f"({number}{', ?' * len(values)})" for number, values in requests)
+def _as_values(requests: Sequence[Request]) -> Statement:
+    rows = ", ".join(f"({number}{', ?' * len(values)})" for number, values in requests)
+    return Statement(f"VALUES {rows}", _all_values(requests))
+
+
+def _as_arrays(requests: Sequence[Request]) -> Statement:
+    arrays = tuple(map(list, zip(*((number, *values) for number, values in requests))))
+    return Statement(f"SELECT {', '.join(['UNNEST(?)'] * len(arrays))}", arrays)
 
 
 def _all_values(requests: Sequence[Request]) -> tuple:

@@ -7,7 +7,7 @@ from dataclasses import KW_ONLY, dataclass, field, replace
 from typing import Literal
 
 from keyfan.arguments import SchemaLike, require_count, require_text, require_texts
-from keyfan.plans.statement import Statement, all_of, column_name, count_markers, matching, operand
+from keyfan.plans.statement import Statement, all_of, column_name, count_markers, matching, operand, within
 
 
 @dataclass(frozen=True)
@@ -26,10 +26,11 @@ class Scan:
     :param prefix: text to put before every statement, usually a ``WITH`` clause.
     :param batch_size: the number of key tuples in one fetch.
     :param null_keys: whether rows with a null in a key are kept or dropped.
-    :param discover_by: a coarse expression of the key columns, such as ``"customer_id % 31"``. The keys are then
-        found by one query for each of its values, in parallel. Use it where keys run into the millions.
-    :param cut_by: a column or expression with many values, such as an id. A key that holds more than one task's
-        share of the rows is then fetched in ranges of it, in parallel. The select list must be row-wise.
+    :param many_keys: find the keys in ranges of the first one, in parallel, rather than by a single query. Use it
+        where keys run into the millions, with the most varied key first.
+    :param cut_by: a column or expression with many values, such as an id. A key that would overload its task is
+        then fetched in ranges of it, in parallel. The select list must be row-wise.
+    :param cut_above: the number of rows up to which a key, or the list of keys, is read faster than it is cut.
     :param row_wise: a promise that ``select`` maps each row to one row. It lets a JDBC source plan all fetches as
         one relation. A list of plain columns needs no promise.
     :param schema: names and types of the result's columns, by position. By default the source reports them.
@@ -45,8 +46,9 @@ class Scan:
     prefix: str | None = None
     batch_size: int = 1
     null_keys: Literal["keep", "drop"] = "keep"
-    discover_by: str | None = None
+    many_keys: bool = False
     cut_by: str | None = None
+    cut_above: int = 100_000
     row_wise: bool = False
     schema: SchemaLike | None = None
     key_types: Mapping[str, str] = field(default_factory=dict)
@@ -56,14 +58,15 @@ class Scan:
         require_texts("keys", self.keys)
         require_text("select", self.select)
         require_count("batch_size", self.batch_size)
-        for name in ("where", "prefix", "discover_by", "cut_by"):
+        require_count("cut_above", self.cut_above)
+        for name in ("where", "prefix", "cut_by"):
             if getattr(self, name) is not None:
                 require_text(name, getattr(self, name))
         if self.null_keys not in ("keep", "drop"):
             raise ValueError(f"null_keys must be 'keep' or 'drop', got {self.null_keys!r}")
         if count_markers(self.where or "") != len(self.params):
             raise ValueError(f"where needs one ? for each of the {len(self.params)} params")
-        unbound = [self.table, self.select, self.prefix, self.discover_by, self.cut_by, *self.keys]
+        unbound = [self.table, self.select, self.prefix, self.cut_by, *self.keys]
         if any(count_markers(fragment or "") for fragment in unbound):
             raise ValueError("only where may hold ? markers")
         if self.cut_by and not self.is_row_wise:
@@ -84,9 +87,15 @@ class Scan:
         combined = self.filter_and(Statement(condition, params))
         return replace(self, where=combined.sql, params=combined.params)
 
+    def without_null_keys(self) -> Scan:
+        """The same scan with the option ``null_keys`` spelled out as a filter."""
+        if self.null_keys == "keep":
+            return self
+        return self.narrowed(" AND ".join(f"{operand(key)} IS NOT NULL" for key in self.keys))
+
     def split_on(self, keys: Sequence[str], batch_size: int = 1) -> Scan:
         """The same rows, split on other keys."""
-        return replace(self, keys=keys, batch_size=batch_size, null_keys="keep", discover_by=None, cut_by=None)
+        return replace(self, keys=keys, batch_size=batch_size, null_keys="keep", many_keys=False, cut_by=None)
 
     def filter_and(self, *conditions: Statement) -> Statement | None:
         """The scan's filter together with ``conditions``, or ``None`` if there is nothing to test."""
@@ -107,27 +116,17 @@ class Scan:
     def batch_condition(self, batch: Sequence[tuple]) -> Statement:
         """What the rows of a batch of key tuples satisfy.
 
-        The one tuple of a cut key is followed by a lower and an upper bound of ``cut_by``. A null bound is open, and
-        the range that is open below also holds the rows in which ``cut_by`` is null.
+        The one tuple of a cut key is followed by a lower and an upper bound of ``cut_by``.
         """
         width = len(self.keys)
         conditions = [matching(self.keys, [row[:width] for row in batch])]
-        lower, upper = batch[0][width : width + 2] or (None, None)
-        if lower is not None:
-            conditions.append(Statement(f"{operand(self.cut_by)} >= ?", (lower,)))
-        if upper is not None:
-            also_nulls = f" OR {operand(self.cut_by)} IS NULL" if lower is None else ""
-            conditions.append(Statement(f"{operand(self.cut_by)} < ?{also_nulls}", (upper,)))
+        if bounds := batch[0][width : width + 2]:
+            conditions += within(self.cut_by, *bounds)
         return all_of(conditions)
 
-    def cut_query(self, key: tuple, n_ranges: int) -> Statement:
-        """The query for the distinct values of ``cut_by`` at which equal parts of a key start, each with its rank."""
-        tiled = self.query(
-            f"{self.cut_by} AS cut, NTILE({n_ranges:d}) OVER (ORDER BY {self.cut_by}) AS tile",
-            matching(self.keys, [key]),
-            Statement(f"{operand(self.cut_by)} IS NOT NULL"),
-        )
-        return tiled.wrapped("MIN(cut) AS cut, tile", "GROUP BY tile").wrapped("cut, MIN(tile) AS tile", "GROUP BY cut")
+    def values_query(self, expression: str, *conditions: Statement) -> Statement:
+        """The query for the values of an expression that are not null, in a column ``cut``."""
+        return self.query(f"{expression} AS cut", *conditions, Statement(f"{operand(expression)} IS NOT NULL"))
 
     def key_query(self, *conditions: Statement, totals: Sequence[str] = ()) -> Statement:
         """The query for the distinct key tuples, each followed by the aggregates in ``totals``."""
@@ -138,10 +137,10 @@ class Scan:
         ungrouped = self.query(f"{aliased}, {aggregates}", *conditions)
         return replace(ungrouped, sql=f"{ungrouped.sql} GROUP BY {', '.join(self.keys)}")
 
-    def slice_query(self) -> Statement:
-        """The query for the values of ``discover_by``.
 
-        The expression is shown the key columns alone. Were it to read another, one key could turn up in two
-        slices and its rows would be fetched twice.
-        """
-        return self.query(", ".join(self.keys)).wrapped(f"DISTINCT {self.discover_by} AS key_slice")
+class RangeScan(Scan):
+    """A scan whose batches each hold a lower and an upper bound of the first key, in place of key tuples."""
+
+    def batch_condition(self, batch: Sequence[tuple]) -> Statement:
+        (bounds,) = batch
+        return all_of(within(self.keys[0], *bounds))

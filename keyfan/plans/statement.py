@@ -14,6 +14,9 @@ _COLUMN = re.compile(rf"\s*(?:{_NAME}\.)*({_NAME})\s*")
 # The longest IN list that every common database accepts.
 _MAX_IN_LIST = 1000
 
+# Puts the column ``cut`` of a query into equal parts in ascending order, and numbers the parts.
+TILES = "SELECT cut, NTILE({n_tiles:d}) OVER (ORDER BY cut) AS tile FROM ({values}) listed"
+
 
 @dataclass(frozen=True)
 class Statement:
@@ -67,7 +70,7 @@ def operand(expression: str) -> str:
 
 
 def all_of(conditions: Sequence[Statement]) -> Statement:
-    return _combine("AND", conditions)
+    return _combine("AND", conditions or [Statement("1 = 1")])
 
 
 def any_of(conditions: Sequence[Statement]) -> Statement:
@@ -92,6 +95,19 @@ def matching(keys: Sequence[str], tuples: Sequence[tuple]) -> Statement:
     )
 
 
+def within(expression: str, lower: object, upper: object) -> list[Statement]:
+    """The conditions that ``lower <= expression < upper``.
+
+    A bound of ``None`` is open, and the range that is open below also holds the nulls.
+    """
+    value, conditions = operand(expression), []
+    if lower is not None:
+        conditions.append(Statement(f"{value} >= ?", (lower,)))
+    if upper is not None:
+        conditions.append(Statement(f"{value} < ? OR {value} IS NULL" if lower is None else f"{value} < ?", (upper,)))
+    return conditions
+
+
 def _one_of(key: str, values: Sequence) -> Statement:
     present = tuple(value for value in values if value is not None)
     choices = []

@@ -6,6 +6,7 @@ import threading
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Sequence
 from contextlib import nullcontext
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -15,7 +16,7 @@ from keyfan.cluster import stage
 from keyfan.plans.batches import Batches
 from keyfan.plans.lookup import AnyLookup
 from keyfan.plans.scan import Scan
-from keyfan.plans.statement import Statement
+from keyfan.plans.statement import TILES, Statement
 
 Render = Callable[[list[tuple]], Statement]
 """Makes the statement for one batch from the values of its rows. It must be picklable."""
@@ -77,6 +78,10 @@ class Source(ABC):
             return as_schema(lookup.schema)
         return self.infer_schema(lookup.query([(0, nulls)]))[1:]
 
+    def in_tiles(self, values: Statement, n_tiles: int) -> Statement:
+        """A query that sorts the column ``cut`` of another into equal parts, with the part's number in ``tile``."""
+        return replace(values, sql=TILES.format(values=values.sql, n_tiles=n_tiles))
+
     def fetch(self, scan: Scan, batches: Batches, tag: str | None = None) -> DataFrame:
         """Read the rows of each batch of key tuples."""
         return self.query_batches(batches, scan.fetch_query, self.row_schema(scan), tag)

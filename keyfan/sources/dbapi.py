@@ -12,7 +12,7 @@ from pyspark.sql.types import BooleanType, LongType, StructField, StructType
 from keyfan.arguments import require_count, require_unused
 from keyfan.arrow import arrow_schema, spark_schema
 from keyfan.cluster import ship_package, without_size_estimate
-from keyfan.functions.keys import columns
+from keyfan.functions.keys import KEY_TYPES, columns
 from keyfan.plans.batches import BATCH_ID, Batches
 from keyfan.plans.lookup import AnyLookup
 from keyfan.plans.statement import Statement
@@ -20,6 +20,9 @@ from keyfan.sources.base import FOUND, Render, Source
 from keyfan.sources.cursors import MARKERS, ConnectionFactory, Session
 from keyfan.sources.tasks import BatchTask, LookupTask
 
+# Beyond this a read gets more tasks instead of longer ones, which limits what a lost executor takes with it.
+_MAX_BATCHES_PER_TASK = 256
+
 
 class DbApiSource(Source):
     """Reads through ``mapInArrow``. Keys stay in DataFrames, however many there are, and values are bound.
@@ -29,8 +32,8 @@ class DbApiSource(Source):
         cursors should stream from the server; otherwise a fetch has to fit in a worker's memory.
     :param paramstyle: the module's DB-API parameter style. By default that of the settings, or else ``"qmark"``.
         Statements are always written with ``?``.
-    :param tasks: the number of tasks that share a read. The default is the cluster's default parallelism; more
-        tasks make each one cheaper to repeat.
+    :param tasks: the number of tasks that share a read. The default is the cluster's default parallelism, or more
+        for a read with very many fetches.
 
     Types are inferred where cursors deliver Arrow, as those of DuckDB and ADBC do. With other modules, declare
     ``schema`` and ``key_types``.
@@ -68,9 +71,9 @@ class DbApiSource(Source):
         return self._run(single_batch, task, schema)
 
     def query_batches(self, batches: Batches, render: Render, schema: StructType, tag: str | None = None) -> DataFrame:
-        n_tasks = max(1, min(self._tasks or self.parallelism, batches.n_batches))
+        wanted = self._tasks or max(self.parallelism, batches.n_batches // _MAX_BATCHES_PER_TASK)
         work = (
-            batches.rows.repartitionById(n_tasks, (F.col(BATCH_ID) % n_tasks).cast("int"))
+            _deal(batches.rows, min(wanted, batches.n_batches))
             .sortWithinPartitions(BATCH_ID)
             .select(BATCH_ID, F.col(tag or BATCH_ID).alias("_tag"), *columns(batches.value_columns))
         )
@@ -88,13 +91,31 @@ class DbApiSource(Source):
 
         bound = {f"_bound_{place}": value for place, value in enumerate(columns(lookup.bind))}
         work = inputs.select(*(value.alias(name) for name, value in bound.items()), *columns(keep))
-        # Dealing the rows out spreads a hot key over all tasks. Sorting then brings equal requests together.
-        work = work.repartition(self._tasks or self.parallelism)
-        if not work.isStreaming:
-            work = work.sortWithinPartitions(*bound)
+        work = _group_requests(work, list(bound), self._tasks or self.parallelism)
         schemas = arrow_schema(self.spark, answer), arrow_schema(self.spark, output)
         return self._run(work, LookupTask(self._open_session, lookup, *schemas, outer), output)
 
     def _run(self, work: DataFrame, task: Callable, schema: StructType) -> DataFrame:
         ship_package(self.spark)
         return self._within_limit(without_size_estimate(work).mapInArrow(task, schema))
+
+
+def _deal(rows: DataFrame, n_tasks: int) -> DataFrame:
+    """Give the batches to the tasks in turn. A hash would leave some tasks idle and give others several."""
+    if n_tasks <= 1:
+        return rows.coalesce(1)
+    return rows.repartitionById(n_tasks, F.expr(f"CAST({BATCH_ID} % {n_tasks} AS INT)"))
+
+
+def _group_requests(rows: DataFrame, bound: Sequence[str], n_tasks: int) -> DataFrame:
+    """Give each task a sorted range of the requests, so that equal ones meet and neighbours share a statement.
+
+    The salt lets a hot request span as many tasks as its share of the rows calls for. It doesn't depend on the
+    order of the rows, so a task that is run again sends each row to the same place.
+    """
+    if rows.isStreaming:
+        return rows.repartition(n_tasks)
+    plain = [field.name for field in rows.schema if isinstance(field.dataType, KEY_TYPES)]
+    salt = F.xxhash64(F.spark_partition_id(), *columns(plain))
+    ranged = rows.withColumn("_salt", salt).repartitionByRange(n_tasks, *bound, "_salt")
+    return ranged.drop("_salt").sortWithinPartitions(*bound)

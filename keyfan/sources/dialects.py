@@ -12,7 +12,7 @@ from dataclasses import dataclass
 from datetime import date, datetime
 from decimal import Decimal
 
-from keyfan.plans.statement import Statement, count_markers, fill_markers
+from keyfan.plans.statement import TILES, Statement, count_markers, fill_markers
 
 # JDBC counts earlier days by the Julian calendar and Spark doesn't, so an earlier timestamp key arrives shifted.
 _GREGORIAN_START = datetime(1582, 10, 15)
@@ -31,6 +31,7 @@ class Dialect:
 
     ``backslash_text`` is for text that holds a backslash, which some databases read as an escape, depending on
     their settings. It may use ``{plain}``, ``{doubled}`` or ``{hex}``. A format of ``None`` refuses such values.
+    ``tiles`` is for a database that has no ``NTILE``.
     """
 
     text: str = "'{}'"
@@ -40,13 +41,15 @@ class Dialect:
     timestamp: str = "TIMESTAMP '{}'"
     double: str = "{}"
     booleans: tuple[str, str] = ("FALSE", "TRUE")
+    tiles: str = TILES
 
     def inline(self, statement: Statement) -> Statement:
         """The statement with a literal in place of each marker."""
         literals = [self.literal(value) for value in statement.params]
         prefix = statement.prefix or ""
         in_prefix = count_markers(prefix)
-        return Statement(fill_markers(statement.sql, literals[in_prefix:]), (), fill_markers(prefix, literals[:in_prefix]))
+        sql = fill_markers(statement.sql, literals[in_prefix:])
+        return Statement(sql, prefix=fill_markers(prefix, literals[:in_prefix]))
 
     def literal(self, value: object) -> str:
         match value:
@@ -80,12 +83,18 @@ def _signed(number: str) -> str:
     return f"({number})" if number.startswith("-") else number
 
 
+_DERBY_TILES = """
+    SELECT cut, (place - 1) * {n_tiles:d} / (SELECT COUNT(*) FROM ({values}) counted) AS tile
+    FROM (SELECT cut, ROW_NUMBER() OVER () AS place FROM ({values} ORDER BY cut) sorted) placed"""
+
 # Literal formats by the subprotocol of the JDBC URL.
 _MYSQL = Dialect(backslash_text="_utf8mb4 X'{hex}'")
 DIALECTS = {
     "db2": Dialect(backslash_text="'{plain}'", binary="BX'{}'"),
     # Derby pads binary values under = but not always under IN, so a binary key would lose rows.
-    "derby": Dialect(backslash_text="'{plain}'", binary=None, date="DATE('{}')", timestamp="TIMESTAMP('{}')"),
+    "derby": Dialect(
+        backslash_text="'{plain}'", binary=None, date="DATE('{}')", timestamp="TIMESTAMP('{}')", tiles=_DERBY_TILES
+    ),
     "h2": Dialect(backslash_text="'{plain}'"),
     "mariadb": _MYSQL,
     "mysql": _MYSQL,

@@ -1,29 +1,53 @@
 """A read-only SQL database over Parquet tables, for developing and testing jobs without a server.
 
-Every connection is a private in-memory DuckDB with a view of each table, so any executor that can see the files
+Every connection is a private in-memory DuckDB with a view of each table, so any executor that can reach the files
 can connect, and there is nothing to start or stop.
 """
 
 from __future__ import annotations
 
+import math
+import uuid
 from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
 from pathlib import Path
+from typing import Any
 
+from pyarrow import fs
+from pyarrow.dataset import dataset
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
 from keyfan.cluster import new_folder, shared_folder
+from keyfan.functions.keys import tuple_hash
 from keyfan.sources.cursors import ConnectionSettings
 
 # A table below this size is searched faster than it is sorted.
 MIN_INDEXED_BYTES = 4 << 20
-_INDEX_ROW_GROUP_ROWS = 8192
+# A table with up to this many files is sorted file by file, which needs no shuffle. A fetch then looks into each.
+_MAX_OVERLAPPING_FILES = 16
 
 # Spark supplies the parallelism, so a connection gets one thread. The optimizer rule that is switched off would
 # turn a lateral join into a null-safe one, which can't skip row groups.
 _ENGINE_CONFIG = {"threads": 1, "disabled_optimizers": "deliminator"}
+_SESSION_SQL = ["SET GLOBAL parquet_metadata_cache = true"]
 
-_sorted_copies: dict[tuple, Path] = {}
+_sorted_copies: dict[tuple, str] = {}
+
+
+@dataclass(frozen=True)
+class EmbeddedDatabase:
+    """A connection factory for the tables at the given locations."""
+
+    tables: Mapping[str, str]
+
+    def __call__(self) -> Any:
+        # Connections that spill at the same time must not share a folder. The engine makes and removes it.
+        config = {**_ENGINE_CONFIG, "temp_directory": f".spill-{uuid.uuid4().hex}"}
+        connection = ConnectionSettings("duckdb", {"config": config}, _SESSION_SQL)()
+        for name, location in self.tables.items():
+            _open_table(connection, location).create_view(name)
+        return connection
 
 
 def embedded_database(
@@ -31,24 +55,19 @@ def embedded_database(
     tables: Mapping[str, str],
     indexes: Mapping[str, Sequence[str]] | None = None,
     min_indexed_bytes: int = MIN_INDEXED_BYTES,
-) -> ConnectionSettings:
-    """Connection settings of a database with the given tables.
+) -> EmbeddedDatabase:
+    """A connection factory for a database with the given tables.
 
-    :param tables: for each table name, a Parquet file or folder on a file system that the executors have mounted.
+    :param tables: for each table name, a Parquet file or folder on a mounted file system, on HDFS or in a bucket.
     :param indexes: for some table names, the columns or Spark SQL expressions that queries will search by. Without
         an index every fetch reads the whole table. With one, Spark writes a sorted copy in small row groups to the
         shared folder, once per application, and a fetch reads only the groups that can hold its keys.
     """
-    session_sql = ["SET GLOBAL parquet_metadata_cache = true"]
-    for name, location in tables.items():
-        path = mounted_path(location)
-        if path is None:
-            raise ValueError(f"the embedded database needs a mounted file system, got {location}")
-        if order := (indexes or {}).get(name):
-            path = _sorted_copy(spark, path, tuple(order), min_indexed_bytes)
-        pattern = str(path / "**" / "*.parquet" if path.is_dir() else path).replace("'", "''")
-        session_sql.append(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{pattern}')")
-    return ConnectionSettings("duckdb", {"config": _ENGINE_CONFIG}, session_sql)
+    locations = dict(tables)
+    for name, order in (indexes or {}).items():
+        if order:
+            locations[name] = _sorted_copy(spark, tables[name], tuple(order), min_indexed_bytes)
+    return EmbeddedDatabase({name: str(mounted_path(location) or location) for name, location in locations.items()})
 
 
 def mounted_path(location: str) -> Path | None:
@@ -58,15 +77,48 @@ def mounted_path(location: str) -> Path | None:
     return Path(location.removeprefix("file:")).resolve()
 
 
-def _sorted_copy(spark: SparkSession, path: Path, order: tuple[str, ...], min_bytes: int) -> Path:
-    parts = {part: part.stat() for part in (sorted(path.rglob("*.parquet")) if path.is_dir() else [path])}
-    if sum(status.st_size for status in parts.values()) < min_bytes or mounted_path(shared_folder(spark)) is None:
-        return path
-    content = tuple((part, status.st_size, status.st_ctime_ns) for part, status in parts.items())
-    identity = (shared_folder(spark), content, order)
-    if identity not in _sorted_copies or not _sorted_copies[identity].exists():
-        folder = new_folder(spark, "index")
-        rows = spark.read.parquet(f"file:{path}").sortWithinPartitions(*map(F.expr, order))
-        rows.write.option("parquet.block.row.count.limit", _INDEX_ROW_GROUP_ROWS).parquet(folder)
-        _sorted_copies[identity] = mounted_path(folder)
+def storage_of(location: str) -> tuple[fs.FileSystem, str]:
+    """A location as Arrow addresses it, which unlike Hadoop's file systems also works in a Python worker."""
+    if path := mounted_path(location):
+        return fs.LocalFileSystem(), str(path)
+    return fs.FileSystem.from_uri(location.replace("s3a://", "s3://", 1))
+
+
+def _open_table(connection: Any, location: str) -> Any:
+    storage, path = storage_of(location)
+    # Only the folders inside a table may stand for columns, not those on the way to it.
+    partitioned = "=" not in path
+    if mounted_path(location):
+        pattern = f"{path}/**/*.parquet" if Path(path).is_dir() else path
+        return connection.read_parquet(pattern, hive_partitioning=partitioned)
+    return connection.from_arrow(dataset(path, filesystem=storage, partitioning="hive" if partitioned else None))
+
+
+def _sorted_copy(spark: SparkSession, location: str, order: tuple[str, ...], min_bytes: int) -> str:
+    parts = _parts(location)
+    if sum(part.size for part in parts) < min_bytes:
+        return location
+    identity = (shared_folder(spark), frozenset((part.path, part.size, part.mtime_ns) for part in parts), order)
+    if identity not in _sorted_copies or not _parts(_sorted_copies[identity]):
+        path = mounted_path(location)
+        _sorted_copies[identity] = _write_sorted(spark, f"file:{path}" if path else location, order)
     return _sorted_copies[identity]
+
+
+def _write_sorted(spark: SparkSession, location: str, order: Sequence[str]) -> str:
+    rows, keys = spark.read.parquet(location), [*map(F.expr, order)]
+    # A fetch checks the statistics of every row group and reads at least one, so the two are kept in balance.
+    rows_per_group = max(4096, 4 * math.isqrt(rows.count()))
+    if (n_files := rows.rdd.getNumPartitions()) > _MAX_OVERLAPPING_FILES:
+        rows = rows.repartitionByRange(n_files, *keys, tuple_hash(rows.columns))
+    folder = new_folder(spark, "index")
+    rows.sortWithinPartitions(*keys).write.option("parquet.block.row.count.limit", rows_per_group).parquet(folder)
+    return folder
+
+
+def _parts(location: str) -> list[fs.FileInfo]:
+    storage, path = storage_of(location)
+    found = [storage.get_file_info(path)]
+    if found[0].type == fs.FileType.Directory:
+        found = storage.get_file_info(fs.FileSelector(path, recursive=True))
+    return [part for part in found if part.is_file]

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Callable, Iterator, Mapping, Sequence
+from dataclasses import replace
 from datetime import date, datetime
 from functools import reduce
 from itertools import chain, groupby, islice
@@ -46,7 +47,7 @@ class JdbcSource(Source):
 
     Spark wants the text of every JDBC fetch when the read is planned, so the keys have to be known to the planning
     process. It holds about ``keys_per_wave`` of them at a time. A read with more runs in waves into the shared
-    folder. Where keys run into the many millions, a :class:`DbApiSource` is the better choice.
+    folder. Where keys run into the many millions, use :func:`range_scan`, which needs none, or a :class:`DbApiSource`.
 
     :param url: the JDBC URL.
     :param properties: connection properties such as ``user`` and ``password``, and options of Spark's JDBC reader
@@ -93,6 +94,10 @@ class JdbcSource(Source):
 
         return self._read_in_waves(batches, tag, read_wave, _STATEMENTS_PER_WAVE)
 
+    def in_tiles(self, values: Statement, n_tiles: int) -> Statement:
+        inlined = self._dialect.inline(values)
+        return replace(inlined, sql=self._dialect.tiles.format(values=inlined.sql, n_tiles=n_tiles))
+
     def fetch(self, scan: Scan, batches: Batches, tag: str | None = None) -> DataFrame:
         """Plan all fetches as the partitions of one relation, wherever the select list allows that."""
         if tag or not scan.is_row_wise:
@@ -141,7 +146,8 @@ class JdbcSource(Source):
         hidden = [f"split_key_{place}" for place in range(len(expressions))]
         select = ", ".join([scan.select, *(f"{value} AS {name}" for value, name in zip(expressions, hidden))])
         table = f"({self._dialect.inline(scan.query(select)).sql}) keyed"
-        return Scan(table, hidden[: len(scan.keys)], cut_by=hidden[-1] if scan.cut_by else None), hidden
+        keys, cut_by = hidden[: len(scan.keys)], hidden[-1] if scan.cut_by else None
+        return replace(scan, table=table, keys=keys, select="*", where=None, params=(), cut_by=cut_by), hidden
 
     def _read(self, statement: Statement) -> DataFrame:
         inlined = self._dialect.inline(statement)

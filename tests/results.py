@@ -7,6 +7,7 @@ from contextlib import redirect_stdout
 from pathlib import Path
 
 import duckdb
+from pyspark.sql import functions as F
 
 from keyfan.arrow import spark_schema
 
@@ -16,6 +17,11 @@ def bag(rows):
     return Counter(map(tuple, rows.collect() if hasattr(rows, "collect") else rows))
 
 
+def task_sizes(frame):
+    """The number of rows in each partition that has any, in ascending order."""
+    return sorted(bag(frame.select(F.spark_partition_id())).values())
+
+
 def plan_of(frame, mode="simple"):
     with redirect_stdout(io.StringIO()) as text:
         frame.explain(mode)

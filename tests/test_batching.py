@@ -7,11 +7,8 @@ import pytest
 from pyspark.sql import functions as F
 
 import keyfan
-from keyfan import Scan
 from keyfan.numbering import POSITION, number_in_order, number_within_keys
-from keyfan.plans.batches import Batches
-from tests.databases import ITEMS
-from tests.results import bag
+from tests.results import bag, task_sizes
 
 
 @pytest.fixture(autouse=True)
@@ -39,8 +36,7 @@ def test_ties_are_broken_the_same_way_in_any_input_order(spark):
 
 def test_identical_rows_are_numbered_by_many_tasks(spark):
     numbered = number_in_order(spark.range(8000).select((F.col("id") < 0).alias("same")), ["same"])
-    sizes = [row["count"] for row in numbered.rows.groupBy(F.spark_partition_id()).count().collect()]
-    assert max(sizes) < 2000
+    assert max(task_sizes(numbered.rows)) < 2000
     assert bag(numbered.rows.select(POSITION)) == bag((place,) for place in range(8000))
 
 
@@ -57,8 +53,15 @@ def test_a_batch_size_below_one_is_rejected(spark):
 
 
 def test_key_batches_are_full_across_uneven_and_empty_partitions(spark):
-    batches = keyfan.batch_keys(spark.range(1000, numPartitions=20).where("id % 7 = 0 AND id NOT BETWEEN 200 AND 600"), 10)
-    assert bag(batches.rows.groupBy("batch_id").count()) == bag(enumerate([10] * 8 + [6]))
+    keys = spark.range(1000, numPartitions=20).where("id % 7 = 0 AND id NOT BETWEEN 200 AND 600")
+    assert bag(keyfan.batch_keys(keys, 10).rows.groupBy("batch_id").count()) == bag(enumerate([10] * 8 + [6]))
+
+
+@pytest.mark.parametrize("kept", ["id < 7", "id >= 93"])
+def test_keys_in_just_one_of_many_partitions_are_numbered_from_zero(spark, kept):
+    batches = keyfan.batch_keys(spark.range(100, numPartitions=5).where(kept), 3)
+    assert (batches.n_rows, batches.n_batches) == (7, 3)
+    assert bag(batches.rows.groupBy("batch_id").count()) == bag(enumerate([3, 3, 1]))
 
 
 def test_rows_are_numbered_within_their_keys_from_given_positions(spark):
@@ -82,58 +85,3 @@ def test_balanced_batches_are_even_and_repeatable(spark, counts):
         sizes = [count for _, count, batch_id in first if batch_id == batch]
         assert batch in range(8)
         assert (sum(sizes) - min(sizes)) * 8 <= sum(counts)
-
-
-@pytest.mark.parametrize("database", ["duck", "sqlite"])
-def test_a_hot_key_is_fetched_in_even_ranges(request, database):
-    database = request.getfixturevalue(database)
-    rows = [
-        *[(number**3, "hot", 0, 0.0) for number in range(-200, 300)],
-        *[(number, None, 0, 0.0) for number in range(201)],
-        *[(7, "one id", 0, 0.0)] * 199,
-        *[(number, "exactly a tenth", 0, 0.0) for number in range(100)],
-    ]
-    scan = database.declare(Scan("items", ["label"], cut_by="id"))
-    fetched = keyfan.split_hot_keys(database.with_items(rows).source(), scan, max_share=0.1).collect()
-    assert bag(row[:4] for row in fetched) == bag(rows)
-    assert bag((row.label, row.range_no) for row in fetched) == {
-        **{("hot", number): 100 for number in range(1, 6)},
-        **{(None, number): 67 for number in range(1, 4)},
-        ("one id", 1): 199,
-        ("exactly a tenth", 1): 100,
-    }
-    in_id_order = [row.range_no for row in sorted(row for row in fetched if row.label == "hot")]
-    assert in_id_order == sorted(in_id_order)
-    assert sum("NTILE" not in sql for sql, _ in database.log.fetches()) == 10
-
-
-def test_rows_without_a_value_to_cut_by_are_fetched_once(duck):
-    rows = [(number, "hot" if number < 80 else "blank", 0, number if number < 60 else None) for number in range(120)]
-    fetched = keyfan.split_hot_keys(duck.with_items(rows).source(), Scan("items", ["label"], cut_by="-amount"), 0.25)
-    assert bag(fetched.drop("range_no")) == bag(rows)
-
-
-@pytest.mark.parametrize("given_keys", [True, False])
-def test_a_scan_that_cuts_gives_no_task_a_whole_hot_key(spark, duck, given_keys):
-    rows = [(number, None if number % 5 else f"key {number % 100}", 0, 0.0) for number in range(50_000)]
-    source, scan = duck.with_items(rows).source(), Scan("items", ["label"], batch_size=3, cut_by="id")
-    if given_keys:
-        keys = spark.createDataFrame([*{row[1:2] for row in rows}, ("absent",)], "label string")
-        fetched = keyfan.fetch_keys(source, scan, keys)
-    else:
-        fetched = keyfan.keyed_scan(source, scan)
-    assert bag(fetched) == bag(rows)
-    assert max(bag(fetched.select(F.spark_partition_id())).values()) < 15_000
-    assert bag(keyfan.count_check(source, scan)) == bag([(21, 50_000, 50_000, True)])
-
-
-def test_keys_are_left_whole_when_none_is_hot(any_database):
-    scan = any_database.declare(Scan("items", ["label"], batch_size=4, cut_by="id"))
-    assert bag(keyfan.keyed_scan(any_database.with_items().source(), scan)) == bag(ITEMS)
-
-
-def test_ranges_apply_to_a_column_that_is_not_selected(spark, any_database):
-    ranges = [(0, None, 4.0, 0), (0, 4.0, 9.0, 1), (0, 9.0, None, 2)]
-    batches = Batches(spark.createDataFrame(ranges, "channel int, lower double, upper double, batch_id bigint"), 3, 3)
-    scan = any_database.declare(Scan("items", ["channel"], select="id", cut_by="amount"), "id bigint")
-    assert bag(any_database.with_items().source().fetch(scan, batches)) == bag(row[:1] for row in ITEMS if row[2] == 0)

@@ -7,11 +7,12 @@ import pytest
 import keyfan
 from keyfan import Lookup, Scan, SetLookup
 from tests.databases import ITEMS
-from tests.results import bag, plan_of
+from tests.results import bag, plan_of, task_sizes
 
 REQUEST_SCHEMA = "request int, wanted int, below bigint"
 REQUESTS = [(1, 1, 30), (1, 1, 30), (2, 1, 30), (3, 0, 9), (4, None, 30), (5, 1, None), (6, 7, 30), (7, -1, 2)]
 BY_CHANNEL = "SELECT id, label FROM items WHERE channel = ? AND id < ?"
+JOINED_BY_CHANNEL = "SELECT request_no, id, label FROM request JOIN items ON channel = wanted AND id < below"
 ANSWER_SCHEMA = "id bigint, label string"
 
 
@@ -47,11 +48,11 @@ def test_a_left_lookup_keeps_inputs_without_an_answer(any_database, requests):
         Lookup(BY_CHANNEL, ["wanted", "below"], batch_size=1, lateral=True),
         Lookup(BY_CHANNEL, ["wanted", "below"], batch_size=100, lateral=True),
         Lookup(BY_CHANNEL.replace("items", "named"), ["wanted", "below"], prefix="WITH named AS (FROM items)"),
-        SetLookup(
-            "SELECT request_no, id, label FROM request JOIN items ON channel = wanted AND id < below",
-            ["wanted", "below"],
-            batch_size=4,
-        ),
+        Lookup(BY_CHANNEL, ["wanted", "below"], batch_size=1, lateral=True, arrays=True),
+        Lookup(BY_CHANNEL, ["wanted", "below"], batch_size=100, lateral=True, arrays=True),
+        SetLookup(JOINED_BY_CHANNEL, ["wanted", "below"], batch_size=4),
+        SetLookup(JOINED_BY_CHANNEL, ["wanted", "below"], batch_size=1, arrays=True),
+        SetLookup(JOINED_BY_CHANNEL, ["wanted", "below"], batch_size=4, arrays=True),
     ],
 )
 def test_all_ways_to_batch_give_the_same_answers(duck, requests, lookup):
@@ -83,6 +84,20 @@ def test_a_hot_request_is_asked_once_per_task_and_its_answers_are_not_shuffled(s
     assert len(duck.log.statements()) == 3
 
 
+def test_equal_requests_meet_in_one_task_while_a_hot_one_is_spread(spark, duck):
+    inputs = spark.range(9000).selectExpr("id AS request", "IF(id % 3 = 0, 50, id % 40 + 21) AS wanted")
+    lookup = Lookup("SELECT label FROM items WHERE id = ?", ["wanted"])
+    sizes = task_sizes(keyfan.look_up(duck.with_items().source(tasks=9), lookup, inputs, keep=["request"]))
+    assert sum(sizes) == 9000 and max(sizes) < 1500
+    assert len(duck.log.statements()) < 40 + 9
+
+
+def test_a_kept_column_can_be_of_any_type(spark, duck):
+    inputs = spark.sql("SELECT 2 AS wanted, map('a', array(1)) AS extra")
+    lookup = Lookup("SELECT label FROM items WHERE id = ?", ["wanted"])
+    assert keyfan.look_up(duck.with_items().source(), lookup, inputs, keep=["extra"]).collect() == [({"a": [1]}, "A")]
+
+
 def test_a_kept_column_must_not_clash_with_the_answer(spark, duck):
     lookup = Lookup("SELECT id FROM items WHERE id = ?", ["id"])
     with pytest.raises(ValueError, match="twice"):

@@ -2,8 +2,6 @@
 
 import math
 from collections import Counter
-from datetime import date, datetime
-from decimal import Decimal
 
 import pytest
 from hypothesis import HealthCheck, given, settings
@@ -12,21 +10,9 @@ from pyspark.sql import functions as F
 
 import keyfan
 from keyfan import Scan
-from tests.databases import AWKWARD_LABELS, ITEMS, DuckDb
+from tests.databases import AWKWARD_LABELS, ITEMS, TYPED_KEYS, DuckDb
 from tests.results import bag, plan_of
 
-# Values of each key type that are easily lost on the way to Spark and back.
-TYPED_KEYS = {
-    "int": [-(2**31), 2**31 - 1, 0],
-    "bigint": [-(2**63), 2**63 - 1, 2**53, 2**53 + 1],
-    "decimal(12,2)": [Decimal("-9999999999.99"), Decimal("0.10"), Decimal("0.00")],
-    "float": [0.10000000149011612, 1.0, 1.0000001192092896, -3.0000000054977558e38],
-    "double": [0.1, 0.3, 0.30000000000000004, 1e-300, -1e300],
-    "date": [date(1900, 1, 2), date(2024, 2, 29), date(2199, 12, 31)],
-    "timestamp_ntz": [datetime(2024, 3, 10, 2, 30), datetime(2024, 3, 10, 2, 30, 0, 1), datetime(1969, 12, 31, 23, 59)],
-    "boolean": [True, False],
-}
-
 
 @pytest.mark.parametrize(
     "keys, batch_size, where, n_keys, n_fetches, ids",
@@ -161,21 +147,6 @@ def test_the_database_decides_which_keys_are_equal(sqlite):
     assert len(sqlite.log.fetches()) == 6
 
 
-@pytest.mark.parametrize("ordered", [True, False])
-def test_discovery_in_slices_finds_each_key_once(any_database, ordered):
-    source = any_database.with_items().source()
-    scan = Scan("items", ["channel", "id"], batch_size=8, discover_by="ABS(channel)")
-    scan = any_database.declare(scan, **{"ABS(channel)": "int"})
-    batches = keyfan.plan_batches(source, scan, ordered=ordered)
-    assert bag(batches.rows.groupBy("batch_id").count()) == bag(enumerate([8] * 8 + [6]))
-    assert bag(source.fetch(scan, batches)) == bag(ITEMS)
-
-
-def test_slices_must_depend_on_the_keys_alone(duck):
-    with pytest.raises(Exception, match='"id" not found'):
-        keyfan.keyed_scan(duck.with_items().source(), Scan("items", ["label"], discover_by="id % 4"))
-
-
 def test_key_counts(any_database):
     counts = keyfan.key_counts(any_database.with_items().source(), any_database.declare(Scan("items", ["channel"])))
     assert bag(counts) == bag(Counter(row[2] for row in ITEMS).items())

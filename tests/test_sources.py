@@ -10,23 +10,18 @@ from types import SimpleNamespace
 
 import pyarrow as pa
 import pytest
-from pyspark.sql import functions as F
 
 import keyfan
 from keyfan import ConnectionSettings, DbApiSource, JdbcSource, Lookup, Scan
 from keyfan.cluster import shared_folder
 from keyfan.plans.statement import Statement
 from keyfan.sources.cursors import Session
-from tests.databases import ITEM_SCHEMA, ITEMS, fail_on, write_parquet
-from tests.results import bag, plan_of
+from tests.databases import ITEMS, fail_on
+from tests.results import bag, plan_of, task_sizes
 
 BY_LABEL = Scan("items", ["label"])
 
 
-def partitions_of(rows):
-    return rows.select(F.spark_partition_id()).distinct().count()
-
-
 @pytest.mark.parametrize(
     "build",
     [
@@ -48,7 +43,12 @@ def test_connection_settings_do_not_print_their_arguments():
 
 
 def test_fetches_are_spread_over_the_tasks(duck):
-    assert partitions_of(keyfan.keyed_scan(duck.with_items().source(tasks=5), BY_LABEL)) == 5
+    assert len(task_sizes(keyfan.keyed_scan(duck.with_items().source(tasks=5), BY_LABEL))) == 5
+
+
+def test_more_fetches_make_more_tasks_rather_than_longer_ones(sqlite):
+    source = sqlite.with_items([(number, "a", 0, 0.0) for number in range(2560)]).source()
+    assert task_sizes(keyfan.keyed_scan(source, sqlite.declare(Scan("items", ["id"])))) == [256] * 10
 
 
 @pytest.mark.parametrize("limit", [1, 2])
@@ -147,24 +147,9 @@ def test_markers_are_written_in_the_style_of_the_module(paramstyle, expected):
     assert sent == [(expected, (1, 2))]
 
 
-def test_an_index_is_built_once_for_each_content_of_a_table(spark, tmp_path):
-    path = tmp_path / "it's here" / "items.parquet"
-
-    def indexed():
-        return keyfan.embedded_database(spark, {"items": str(path)}, {"items": ["label"]}, min_indexed_bytes=0)
-
-    write_parquet(path, ITEM_SCHEMA, ITEMS)
-    first = indexed()
-    assert first == indexed()
-    assert "index-" in first.session_sql[-1]
-    assert bag(keyfan.keyed_scan(DbApiSource(spark, first), BY_LABEL)) == bag(ITEMS)
-    write_parquet(path, ITEM_SCHEMA, ITEMS[:5])
-    assert bag(keyfan.keyed_scan(DbApiSource(spark, indexed()), BY_LABEL)) == bag(ITEMS[:5])
-
-
 def test_a_jdbc_scan_has_a_partition_per_fetch_and_pushes_later_filters_down(derby):
     rows = keyfan.keyed_scan(derby.with_items().source(), Scan("items", ["channel"], batch_size=2))
-    assert partitions_of(rows) == 2
+    assert len(task_sizes(rows)) == 2
     later = rows.where("amount > 16").select("id")
     assert "GreaterThan(AMOUNT,16.0)" in plan_of(later, "formatted")
     assert "ReadSchema: struct<ID:bigint>" in plan_of(later, "formatted")

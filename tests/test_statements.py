@@ -88,6 +88,7 @@ def test_only_plain_columns_are_taken_to_be_row_wise(select_list, row_wise):
         {"select": None},
         {"batch_size": 0},
         {"batch_size": 1.5},
+        {"cut_above": 0},
         {"null_keys": "skip"},
         {"where": "a = ?"},
         {"params": [1]},
@@ -110,6 +111,7 @@ def test_a_scan_rejects_bad_settings(mistake):
         lambda: Lookup("SELECT ?, ?", ["a"]),
         lambda: Lookup("SELECT ?", ["a"], batch_size=0),
         lambda: Lookup("SELECT ?", ["a"], prefix="WITH x AS (SELECT ?)"),
+        lambda: Lookup("SELECT ?", ["a"], arrays=True),
         lambda: SetLookup("SELECT ?", ["a"]),
         lambda: SetLookup("SELECT * FROM request", ["a b"]),
     ],
