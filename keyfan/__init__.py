@@ -2,7 +2,7 @@
 
 from keyfan.cluster import checkpoint
 from keyfan.operators.batching import batch_keys, batch_rows
-from keyfan.operators.compare import diff_rows, reconcile
+from keyfan.operators.compare import diff_rows, diff_totals, reconcile
 from keyfan.operators.discovery import distinct_keys, key_counts
 from keyfan.operators.export import describe_tables, export_snapshot, export_tables, plan_export, resume_export
 from keyfan.operators.live import scan_live_table
@@ -15,6 +15,7 @@ from keyfan.operators.scan import (
     extract,
     fetch_keys,
     keyed_scan,
+    missing_keys,
     query_scan,
     range_scan,
     sample_keys,
@@ -64,6 +65,7 @@ __all__ = [
     "count_check",
     "describe_tables",
     "diff_rows",
+    "diff_totals",
     "distinct_keys",
     "embedded_database",
     "estimate_key_counts",
@@ -81,6 +83,7 @@ __all__ = [
     "look_up_ancestors",
     "maintain_key_catalog",
     "map_rows",
+    "missing_keys",
     "parse_or_quarantine",
     "plan_batches",
     "plan_export",

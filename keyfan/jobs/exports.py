@@ -31,7 +31,7 @@ def snapshot_readings(spark: SparkSession, data_dir: str, output: str | None = N
 def export_readings_in_two_runs(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Export half of the readings' batches, then start afresh from storage and finish. Returns a summary per site."""
     source = open_source(spark, data_dir, readings=BY_CHANNEL)
-    scan = Scan("readings", ["group_a"], batch_size=4)
+    scan = NIGHTLY_EXPORTS["readings"]
 
     first_run = open_target(spark, output)
     half = max(1, keyfan.plan_export(source, scan, first_run).n_batches // 2)

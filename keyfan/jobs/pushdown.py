@@ -18,6 +18,7 @@ PLACED_READINGS = Scan(
     select="id, site_code, district, group_b AS channel, value",
     where="active OR value < 0",
     batch_size=5,
+    cut_by="id",
     row_wise=True,
 )
 
@@ -149,7 +150,7 @@ def note_lengths(spark: SparkSession, data_dir: str) -> DataFrame:
     select = """
         id AS reading_id, CAST(group_b AS BIGINT) + 1 AS group_b, CAST(taken_at AS DATE) AS taken_on,
         CAST(CHAR_LENGTH(note) AS INTEGER) AS note_length"""
-    scan = Scan("readings", ["group_a", "group_b"], select=select, batch_size=25, row_wise=True)
+    scan = Scan("readings", ["group_a", "group_b"], select=select, batch_size=25, cut_by="id", row_wise=True)
     return keyfan.keyed_scan(open_source(spark, data_dir, readings=BY_CHANNEL), scan)
 
 
@@ -159,7 +160,12 @@ UNUSUAL_READINGS_SQL = "SELECT id, group_a, group_b, value FROM readings WHERE g
 def unusual_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Readings on a high channel or with a negative value. Sites that have none are not fetched at all."""
     scan = Scan(
-        "readings", ["group_a"], select="id, group_a, group_b, value", where="group_b > 5 OR value < 0", batch_size=2
+        "readings",
+        ["group_a"],
+        select="id, group_a, group_b, value",
+        where="group_b > 5 OR value < 0",
+        batch_size=2,
+        cut_by="id",
     )
     return keyfan.keyed_scan(open_source(spark, data_dir, readings=BY_CHANNEL), scan)
 
@@ -223,8 +229,7 @@ DISTINCT_READINGS_SQL = "SELECT DISTINCT id, group_a, group_b, value, meter_id,
 
 
 def distinct_readings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The readings without repeats and without a shuffle: equal rows share a key, and so they share a fetch."""
-    scan = Scan(
-        "readings", ["group_a"], select="DISTINCT id, group_a, group_b, value, meter_id, taken_at", batch_size=4
-    )
+    """The readings without repeats and without a shuffle: equal rows share a key and an id, and so a fetch."""
+    select = "DISTINCT id, group_a, group_b, value, meter_id, taken_at"
+    scan = Scan("readings", ["group_a"], select=select, batch_size=4, cut_by="id", row_wise=True)
     return keyfan.keyed_scan(open_source(spark, data_dir, readings=BY_CHANNEL), scan)

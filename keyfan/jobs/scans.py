@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 import keyfan
 from keyfan import DbApiSource, Scan, Source
 from keyfan.cluster import in_parallel
-from keyfan.jobs.tables import BY_CHANNEL, BY_METER, BY_SITE, BY_TIME, UNINDEXED, database, open_source
+from keyfan.jobs.tables import BY_CHANNEL, BY_METER, BY_SERIAL, BY_SITE, BY_TIME, UNINDEXED, database, open_source
 
 METERS_OF_FOUR_SITES = Scan("meters", ["site_code"], batch_size=4)
 TYPED_KEY_COLUMNS = ("s", "n", "d", "f", "dt", "ts", "flag", "big", "dbl", "bin")
@@ -58,7 +58,7 @@ FROM readings
 def check_reading_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether a read by site code delivers as many readings as the database says it has."""
     source = open_source(spark, data_dir, readings=BY_CHANNEL)
-    return keyfan.count_check(source, Scan("readings", ["group_a"], select="id"))
+    return keyfan.count_check(source, Scan("readings", ["group_a"], select="id", cut_by="id"))
 
 
 READING_VALUES_SQL = "SELECT id, group_a, group_b, value FROM readings"
@@ -89,6 +89,11 @@ def meters_by_site(spark: SparkSession, data_dir: str) -> DataFrame:
     return keyfan.keyed_scan(open_source(spark, data_dir, meters=BY_SITE), METERS_OF_FOUR_SITES)
 
 
+def meters_by_serial_range(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All meters, in even ranges of their serial number: a text with nearly as many values as there are rows."""
+    return keyfan.range_scan(open_source(spark, data_dir, meters=BY_SERIAL), Scan("meters", ["serial"]))
+
+
 METER_READINGS_SQL = "SELECT id, meter_id, group_b, value, taken_at FROM readings"
 
 
@@ -100,6 +105,7 @@ def readings_by_meter(spark: SparkSession, data_dir: str) -> DataFrame:
         select="id, meter_id, group_b, value, taken_at",
         batch_size=1000,
         many_keys=True,
+        cut_by="id",
     )
     return keyfan.keyed_scan(open_source(spark, data_dir, readings=BY_METER), scan)
 
@@ -153,7 +159,7 @@ ALL_INSPECTIONS_SQL = "SELECT * FROM inspections"
 def inspections_within_connection_limit(spark: SparkSession, data_dir: str, max_connections: int = 8) -> DataFrame:
     """All inspections, over no more connections than the database allows, however large the cluster is."""
     source = DbApiSource(spark, database(spark, data_dir, inspections=BY_SITE), max_connections=max_connections)
-    return keyfan.keyed_scan(source, Scan("inspections", ["site_code"]))
+    return keyfan.keyed_scan(source, Scan("inspections", ["site_code"], cut_by="inspection_id"))
 
 
 def readings_in_even_slices(spark: SparkSession, data_dir: str, slices: int | None = 32) -> DataFrame:
@@ -173,5 +179,6 @@ def readings_of_sampled_meters(spark: SparkSession, data_dir: str, share: float
         batch_size=500,
         null_keys="drop",
         many_keys=True,
+        cut_by="id",
     )
     return keyfan.sample_keys(open_source(spark, data_dir, readings=BY_METER), scan, share)

@@ -14,7 +14,8 @@ from keyfan.jobs.tables import METERS_BY_ID
 
 def readings_from_shards(shards: Mapping[str, Source]) -> DataFrame:
     """The readings of a setup with several databases, each read by channel, with the name of their database."""
-    return keyfan.sharded_scan(shards, Scan("readings", ["group_b"], select="id, group_a, group_b, value"))
+    scan = Scan("readings", ["group_b"], select="id, group_a, group_b, value", cut_by="id")
+    return keyfan.sharded_scan(shards, scan)
 
 
 def text_key_sizes(source: Source) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Jobs that compare an earlier extract of the meters with the database, or bring it up to date."""
+"""Jobs that bring an earlier extract of the meters up to date."""
 
 from __future__ import annotations
 
@@ -97,52 +97,3 @@ def purge_deleted_meters(spark: SparkSession, data_dir: str, output: str | None
         target.replace(read_files(spark, data_dir, "meters_copy"))
     keyfan.purge_deleted_rows(open_source(spark, data_dir, meters=BY_METER), METERS_BY_ID, target)
     return target.read()
-
-
-SITE_RECONCILIATION_SQL = """
-SELECT site_code, count(*) FILTER (side = 'source') AS n_source, count(*) FILTER (side = 'copy') AS n_copy,
-       count(*) FILTER (side = 'missing') AS n_missing, count(*) FILTER (side = 'surplus') AS n_surplus,
-       n_missing + n_surplus = 0 AS in_sync
-FROM (
-    SELECT site_code, 'source' AS side FROM meters
-    UNION ALL SELECT site_code, 'copy' FROM meters_copy
-    UNION ALL SELECT site_code, 'missing' FROM (FROM meters EXCEPT ALL FROM meters_copy)
-    UNION ALL SELECT site_code, 'surplus' FROM (FROM meters_copy EXCEPT ALL FROM meters)
-)
-GROUP BY site_code
-"""
-
-
-def reconcile_sites(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For each site, whether the extract still holds the same meters as the database or must be read again."""
-    current = keyfan.keyed_scan(open_source(spark, data_dir, meters=BY_SITE), METERS_BY_SITE)
-    return keyfan.reconcile(current, read_files(spark, data_dir, "meters_copy"), ["site_code"])
-
-
-METER_CHANGES_SQL = """
-WITH compared AS (
-    SELECT coalesce(m.meter_id, c.meter_id) AS meter_id, count(m.meter_id) > 0 AS in_source,
-           count(c.meter_id) AS n_copies, concat_ws(',',
-               CASE WHEN bool_or(m.serial IS DISTINCT FROM c.serial) THEN 'serial' END,
-               CASE WHEN bool_or(m.site_code IS DISTINCT FROM c.site_code) THEN 'site_code' END,
-               CASE WHEN bool_or(m.parent_id IS DISTINCT FROM c.parent_id) THEN 'parent_id' END,
-               CASE WHEN bool_or(m.model IS DISTINCT FROM c.model) THEN 'model' END,
-               CASE WHEN bool_or(m.tariff IS DISTINCT FROM c.tariff) THEN 'tariff' END,
-               CASE WHEN bool_or(m.installed_on IS DISTINCT FROM c.installed_on) THEN 'installed_on' END,
-               CASE WHEN bool_or(m.updated_at IS DISTINCT FROM c.updated_at) THEN 'updated_at' END) AS changed
-    FROM meters m FULL JOIN meters_copy c ON c.meter_id = m.meter_id
-    GROUP BY 1
-)
-SELECT meter_id,
-       CASE WHEN n_copies = 0 THEN 'insert' WHEN NOT in_source THEN 'delete' WHEN changed <> '' THEN 'update'
-            WHEN n_copies > 1 THEN 'repeat' END AS kind,
-       n_copies, CASE WHEN kind = 'update' THEN changed END AS changed_columns
-FROM compared
-WHERE kind IS NOT NULL
-"""
-
-
-def meter_changes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The inserts, updates and deletes since the extract was taken, and the meters it holds more than once."""
-    current = keyfan.keyed_scan(open_source(spark, data_dir, meters=BY_SITE), METERS_BY_SITE)
-    return keyfan.diff_rows(current, read_files(spark, data_dir, "meters_copy"), ["meter_id"])

@@ -13,6 +13,7 @@ from keyfan.sources.cursors import ConnectionFactory
 # The database's indexes. A job names the one that it searches each table by.
 BY_CHANNEL = ("group_a", "group_b")
 BY_METER = ("meter_id",)
+BY_SERIAL = ("serial",)
 BY_SITE = ("site_code",)
 BY_TIME = ("taken_at",)
 UNINDEXED = ()

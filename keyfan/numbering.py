@@ -44,12 +44,10 @@ def number_as_stored(frame: DataFrame) -> Numbered:
     """Number the rows in the order they have, without a shuffle."""
     fixed = _with_row_ids(frame)
     last_id = max((row[0] for row in fixed.select(_ROW_ID).tail(1)), default=-1)
-    if last_id < 1 << _PLACE_BITS:
-        # All rows are in the first partition, as those of a single query are, so their ids are their positions.
-        return Numbered(fixed.withColumnRenamed(_ROW_ID, POSITION), last_id + 1)
-    offset, total = _partition_offsets(fixed, F.lit(1))
-    place = F.col(_ROW_ID).bitwiseAND((1 << _PLACE_BITS) - 1)
-    return Numbered(fixed.withColumn(POSITION, offset + place).drop(_ROW_ID), total)
+    if last_id >= 1 << _PLACE_BITS:
+        return _add_offsets(fixed)
+    # All rows are in the first partition, as those of a single query are, so their ids are their positions.
+    return Numbered(fixed.withColumnRenamed(_ROW_ID, POSITION), last_id + 1)
 
 
 def number_in_order(frame: DataFrame, order_by: Sequence[str]) -> Numbered:
@@ -58,7 +56,7 @@ def number_in_order(frame: DataFrame, order_by: Sequence[str]) -> Numbered:
     # A serial number lets a range boundary fall among equal rows, however many there are. It is given after a
     # local sort, so that a task that is run again sends the same rows to the same ranges.
     told_apart = frame.sortWithinPartitions(*order).withColumn("_serial", F.monotonically_increasing_id())
-    return number_as_stored(told_apart.orderBy(*order, "_serial").drop("_serial"))
+    return _add_offsets(_with_row_ids(told_apart.orderBy(*order, "_serial").drop("_serial")))
 
 
 def number_by_weight(frame: DataFrame, order: Sequence[Column], weight: Column) -> Numbered:
@@ -90,6 +88,12 @@ def _with_row_ids(frame: DataFrame) -> DataFrame:
     return checkpoint(frame.withColumn(_ROW_ID, F.monotonically_increasing_id()))
 
 
+def _add_offsets(fixed: DataFrame) -> Numbered:
+    offset, total = _partition_offsets(fixed, F.lit(1))
+    place = F.col(_ROW_ID).bitwiseAND((1 << _PLACE_BITS) - 1)
+    return Numbered(fixed.withColumn(POSITION, offset + place).drop(_ROW_ID), total)
+
+
 def _partition() -> Column:
     return F.shiftright(_ROW_ID, _PLACE_BITS).cast("int")
 

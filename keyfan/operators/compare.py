@@ -1,18 +1,21 @@
-"""Compare a fresh read with an earlier copy.
+"""Compare a table with an earlier copy of it.
 
-Both comparisons are aggregations over a union rather than joins, so rows are combined before they are shuffled and
+The comparisons are aggregations over a union rather than joins, so rows are combined before they are shuffled and
 no key or group of repeats can pile up in one task.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from keyfan.arguments import require_texts
 from keyfan.functions.keys import column, columns
+from keyfan.operators.discovery import N_ROWS, Total, key_counts, without_dropped_keys
+from keyfan.plans.scan import Scan
+from keyfan.sources.base import Source
 
 
 def reconcile(source_rows: DataFrame, copy_rows: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -62,6 +65,23 @@ def diff_rows(source_rows: DataFrame, copy_rows: DataFrame, primary_key: Sequenc
     )
 
 
+def diff_totals(source: Source, scan: Scan, copy_rows: DataFrame, totals: Mapping[str, str]) -> DataFrame:
+    """The keys whose row count or control totals differ between the database and a copy. No row is transferred.
+
+    The columns are the keys, and ``kind`` and ``changed_totals`` as in :func:`diff_rows`. A change that leaves all
+    totals as they were goes unnoticed; :func:`reconcile` finds those too, at the price of a full read.
+
+    :param totals: aggregates by name, in SQL that means the same to the database and to Spark. Sums of floating-point
+        numbers don't qualify, since they depend on the order of the rows.
+    """
+    aggregates = [F.expr(sql).alias(name) for name, sql in totals.items()]
+    per_key = without_dropped_keys(copy_rows, scan).groupBy(*columns(scan.key_names))
+    copied = per_key.agg(F.count("*").alias(N_ROWS), *aggregates)
+    wanted = [Total(name, sql, copied.schema[name].dataType) for name, sql in totals.items()]
+    differences = diff_rows(key_counts(source, scan, *wanted), copied, scan.key_names)
+    return differences.drop("n_copies").withColumnRenamed("changed_columns", "changed_totals")
+
+
 def _both_sides(source_rows: DataFrame, copy_rows: DataFrame) -> DataFrame:
     """The copy may have further columns of its own, which are left out."""
     copied = copy_rows.select(*columns(source_rows.columns), F.lit(False))

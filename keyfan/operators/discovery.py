@@ -8,7 +8,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
-from keyfan.arguments import require_text, require_unused
+from keyfan.arguments import require_unused
 from keyfan.functions.keys import KEY_TYPES, has_null
 from keyfan.operators.ranges import batch_ranges, even_ranges
 from keyfan.plans.batches import Batches
@@ -19,13 +19,15 @@ from keyfan.sources.base import Source
 N_ROWS = "n_rows"
 
 
-class _Total(NamedTuple):
+class Total(NamedTuple):
+    """An aggregate for the database to compute over each key's rows, and the column in which it arrives."""
+
     name: str
     sql: str
     data_type: T.DataType
 
 
-_ROW_COUNT = _Total(N_ROWS, "COUNT(*)", T.LongType())
+_ROW_COUNT = Total(N_ROWS, "COUNT(*)", T.LongType())
 
 
 def key_schema(source: Source, scan: Scan) -> T.StructType:
@@ -39,9 +41,9 @@ def distinct_keys(source: Source, scan: Scan) -> DataFrame:
     return _discover(source, scan)
 
 
-def key_counts(source: Source, scan: Scan) -> DataFrame:
-    """The distinct key tuples with ``n_rows``, the number of rows of each. The database does the counting."""
-    return _discover(source, scan, _ROW_COUNT)
+def key_counts(source: Source, scan: Scan, *totals: Total) -> DataFrame:
+    """The distinct key tuples with ``n_rows``, the number of rows of each, and any further totals."""
+    return _discover(source, scan, _ROW_COUNT, *totals)
 
 
 def count_batched_keys(source: Source, scan: Scan, batches: Batches) -> DataFrame:
@@ -53,11 +55,6 @@ def count_batched_keys(source: Source, scan: Scan, batches: Batches) -> DataFram
     return source.query_batches(batches, counts_of_batch, key_schema(source, scan).add(N_ROWS, _ROW_COUNT.data_type))
 
 
-def key_checksums(source: Source, scan: Scan, checksum: str) -> DataFrame:
-    """Like :func:`key_counts`, with the value of an aggregate over each key's rows as the text ``checksum``."""
-    return _discover(source, scan, _ROW_COUNT, _Total("checksum", require_text("checksum", checksum), T.StringType()))
-
-
 def type_of(source: Source, scan: Scan, expression: str) -> T.DataType:
     """The type of an expression over the scan's relation, from ``scan.key_types`` or else from the database."""
     return _types_of(source, scan, [expression], scan.query(f"{expression} AS probed"))[0]
@@ -73,7 +70,7 @@ def require_key_type(expression: str, data_type: T.DataType) -> T.DataType:
     return data_type
 
 
-def _discover(source: Source, scan: Scan, *totals: _Total) -> DataFrame:
+def _discover(source: Source, scan: Scan, *totals: Total) -> DataFrame:
     require_unused(scan.key_names, *(total.name for total in totals))
     schema = key_schema(source, scan)
     for total in totals:

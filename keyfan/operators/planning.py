@@ -2,11 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 
 from keyfan.cluster import checkpoint
 from keyfan.functions.keys import columns
-from keyfan.numbering import number_in_order
 from keyfan.operators.batching import batch_keys
 from keyfan.operators.discovery import (
     count_batched_keys,
@@ -21,19 +20,23 @@ from keyfan.plans.scan import Scan
 from keyfan.sources.base import Source
 
 
-def plan_batches(source: Source, scan: Scan, *, ordered: bool = False) -> Batches:
+def plan_batches(source: Source, scan: Scan, *, ordered: bool = False, only: Column | None = None) -> Batches:
     """Find the keys now and put them into batches of ``scan.batch_size``, one for each later fetch.
 
-    If ``ordered``, the batches follow Spark's ascending order of the keys, nulls first, so that the same keys
-    always give the same batches.
+    :param ordered: follow Spark's ascending order of the keys, nulls first, so that the same keys always give the
+        same batches.
+    :param only: a condition on the keys for Spark to evaluate. Keys that don't meet it are left out.
     """
+    if ordered and scan.cut_by:
+        raise ValueError("ordered batches hold whole keys, so the scan can't have a cut_by")
+    keys = key_counts(source, scan) if scan.cut_by else distinct_keys(source, scan)
+    if only is not None:
+        keys = keys.where(only)
     if scan.cut_by:
-        if ordered:
-            raise ValueError("ordered batches hold whole keys, so the scan can't have a cut_by")
-        return batch_counted_keys(source, scan, key_counts(source, scan))
-    keys = distinct_keys(source, scan)
+        return batch_counted_keys(source, scan, keys)
     if ordered:
-        return number_in_order(checkpoint(keys), keys.columns).in_batches(scan.batch_size)
+        # A sort samples its input first, which without the checkpoint would ask the database twice.
+        keys = checkpoint(keys).orderBy(*columns(scan.key_names))
     return batch_keys(keys, scan.batch_size)
 
 

@@ -11,15 +11,14 @@ from pyspark.sql import functions as F
 
 from keyfan.arguments import SchemaLike, as_schema, require_count, require_share, require_text, require_unused
 from keyfan.cluster import in_parallel
-from keyfan.functions.keys import tuple_hash
-from keyfan.operators.batching import batch_keys
-from keyfan.operators.discovery import distinct_keys, type_of
+from keyfan.functions.keys import columns, join_on_keys, tuple_hash
+from keyfan.operators.discovery import type_of
 from keyfan.operators.planning import batch_given_keys, fetch_given_batches, plan_batches
 from keyfan.operators.ranges import batch_ranges, even_ranges
 from keyfan.operators.records import Mapper, conform, map_rows, redistribute, require_mapper
 from keyfan.operators.skew import RANGE_NO
 from keyfan.plans.scan import RangeScan, Scan
-from keyfan.plans.statement import Statement, count_markers
+from keyfan.plans.statement import Statement, count_markers, matching
 from keyfan.sources.base import Source
 
 _SAMPLE_RESOLUTION = 1 << 48
@@ -67,6 +66,17 @@ def fetch_keys(source: Source, scan: Scan, keys: DataFrame) -> DataFrame:
     return fetch_given_batches(source, scan, batch_given_keys(scan, keys))
 
 
+def missing_keys(source: Source, scan: Scan, keys: DataFrame) -> DataFrame:
+    """The distinct key tuples of ``keys`` for which the scan has no row. Only keys are transferred, either way.
+
+    Spark compares what comes back with what was asked, so text must be spelled as the database stores it.
+    """
+    batches = batch_given_keys(scan, keys)
+    asked = batches.rows.select(*columns(scan.key_names))
+    found = source.query_batches(batches, lambda tuples: scan.key_query(matching(scan.keys, tuples)), asked.schema)
+    return join_on_keys(asked, found, scan.key_names, "left_anti")
+
+
 def sample_keys(source: Source, scan: Scan, share: float, seed: int = 0) -> DataFrame:
     """Read all rows of a random ``share`` of the keys.
 
@@ -75,8 +85,7 @@ def sample_keys(source: Source, scan: Scan, share: float, seed: int = 0) -> Data
     """
     threshold = int(require_share("share", share) * _SAMPLE_RESOLUTION)
     draw = F.pmod(tuple_hash(scan.key_names, seed), F.lit(_SAMPLE_RESOLUTION))
-    chosen = distinct_keys(source, scan).where(draw < threshold)
-    return fetch_given_batches(source, scan, batch_keys(chosen, scan.batch_size))
+    return source.fetch(scan, plan_batches(source, scan, only=draw < threshold))
 
 
 def range_scan(source: Source, scan: Scan, n_ranges: int | None = None) -> DataFrame:

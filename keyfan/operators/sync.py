@@ -9,17 +9,17 @@ from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructType
 
 from keyfan.arguments import require_text, require_texts, require_unused
 from keyfan.arrow import single_value
 from keyfan.cluster import checkpoint, stage
-from keyfan.functions.keys import column, columns, join_on_keys
+from keyfan.functions.keys import column, join_on_keys
 from keyfan.operators.compare import diff_rows
-from keyfan.operators.discovery import key_checksums, type_of
+from keyfan.operators.discovery import Total, key_counts, type_of
 from keyfan.operators.export import RUN_NO
 from keyfan.operators.planning import batch_given_keys, fetch_given_batches
-from keyfan.operators.scan import keyed_scan
+from keyfan.operators.scan import keyed_scan, missing_keys
 from keyfan.plans.batches import BATCH_ID
 from keyfan.plans.scan import Scan
 from keyfan.plans.statement import column_name, operand
@@ -134,7 +134,7 @@ def refresh_by_checksum(
     :param audit: further columns of the target, with their values for fetched rows.
     """
     # Taking the checksums before the rows means that a change in between is fetched again next time.
-    current = stage(key_checksums(source, scan, checksum))
+    current = stage(key_counts(source, scan, Total("checksum", require_text("checksum", checksum), StringType())))
     previous = target.attachment(_CHECKSUMS)
     batches = batch_given_keys(scan, current if previous is None else diff_rows(current, previous, scan.key_names))
     rows = _with_audit(fetch_given_batches(source, scan, batches), audit)
@@ -150,13 +150,10 @@ def purge_deleted_rows(source: Source, scan: Scan, target: StoredTable) -> None:
     The scan's keys are the primary key. Nothing is written before the database has answered for every key, and
     nothing at all if none is gone.
     """
-    keys = scan.key_names
     stored = target.read()
-    asked = batch_given_keys(scan, stored)
-    keys_only = replace(scan, select=", ".join(scan.keys), schema=stored.select(*columns(keys)).schema)
-    gone = checkpoint(join_on_keys(asked.rows.drop(BATCH_ID), source.fetch(keys_only, asked), keys, "left_anti"))
+    gone = checkpoint(missing_keys(source, scan, stored))
     if not gone.isEmpty():
-        target.retain(join_on_keys(stored, gone, keys, "left_anti"))
+        target.retain(join_on_keys(stored, gone, scan.key_names, "left_anti"))
 
 
 def _with_audit(rows: DataFrame, audit: Mapping[str, Column] | None) -> DataFrame:

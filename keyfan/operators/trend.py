@@ -9,11 +9,6 @@ from pyspark.sql import functions as F
 
 from keyfan.functions.keys import columns
 
-# A line through two points fits them perfectly and says nothing about its error.
-_MIN_DISTINCT_X = 3
-# A theta sketch of 2^4 entries counts exactly up to 16, and unlike COUNT(DISTINCT) needs no shuffle of the values.
-_SKETCH_LOG_SIZE = 4
-
 
 def fit_trends(rows: DataFrame, keys: Sequence[str], x: Column, y: Column) -> DataFrame:
     """The least-squares line of ``y`` against ``x`` for each key, over the rows in which neither is null.
@@ -23,7 +18,8 @@ def fit_trends(rows: DataFrame, keys: Sequence[str], x: Column, y: Column) -> Da
     so a key of any size is fitted in one pass.
     """
     points = rows.select(*columns(keys), x.cast("double").alias("_x"), y.cast("double").alias("_y"))
-    distinct_x = F.theta_sketch_estimate(F.theta_sketch_agg("_x", _SKETCH_LOG_SIZE))
+    # A line through two points fits them perfectly and says nothing about its error.
+    determined = _has_three_values(F.col("_x"))
     slope = F.regr_slope("_y", "_x")
     mean_squared_residual = F.var_pop("_y") - slope * F.covar_pop("_y", "_x")
     fit = {
@@ -34,8 +30,17 @@ def fit_trends(rows: DataFrame, keys: Sequence[str], x: Column, y: Column) -> Da
     return (
         points.where(F.col("_x").isNotNull() & F.col("_y").isNotNull())
         .groupBy(*columns(keys))
-        .agg(
-            F.count("*").alias("n_rows"),
-            *(F.when(distinct_x >= _MIN_DISTINCT_X, value).alias(name) for name, value in fit.items()),
-        )
+        .agg(F.count("*").alias("n_rows"), *(F.when(determined, value).alias(name) for name, value in fit.items()))
     )
+
+
+def _has_three_values(value: Column) -> Column:
+    """An aggregate that tells whether a group has at least three distinct values.
+
+    A distinct count would shuffle the values, and a sketch would take the whole aggregation out of generated code.
+    Instead, two hashes give each value one of four pairs of bits at each of 64 places. Three different pairs at one
+    place prove three values, and the chance that three values show this at no place is below 1e-13.
+    """
+    first, second = ((bits, F.bitwise_not(bits)) for bits in (F.xxhash64(F.lit(seed), value) for seed in (1, 2)))
+    a, b, c, d = (F.bit_or(left.bitwiseAND(right)) for left in first for right in second)
+    return a.bitwiseAND(b).bitwiseAND(c.bitwiseOR(d)).bitwiseOR(c.bitwiseAND(d).bitwiseAND(a.bitwiseOR(b))) != 0

@@ -31,8 +31,8 @@ class Scan:
     :param cut_by: a column or expression with many values, such as an id. A key that would overload its task is
         then fetched in ranges of it, in parallel. The select list must be row-wise.
     :param cut_above: the number of rows up to which a key, or the list of keys, is read faster than it is cut.
-    :param row_wise: a promise that ``select`` maps each row to one row. It lets a JDBC source plan all fetches as
-        one relation. A list of plain columns needs no promise.
+    :param row_wise: a promise that the result doesn't depend on which rows share a fetch, as when ``select`` maps
+        each row to one row. It lets a JDBC source plan all fetches as one relation. Plain columns need no promise.
     :param schema: names and types of the result's columns, by position. By default the source reports them.
     :param key_types: Spark types by key expression, for a source that can't report types.
     """

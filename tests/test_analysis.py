@@ -53,6 +53,14 @@ def test_trends_equal_a_direct_least_squares_fit(spark):
     }
 
 
+def test_a_line_needs_three_distinct_places_however_close_they_are(spark):
+    points = spark.range(40_000).selectExpr("id DIV 8 AS k", "id DIV 8 + 1e-9 * (id % (id DIV 8 % 4 + 1)) AS x")
+    trends = keyfan.fit_trends(points, ["k"], F.col("x"), F.lit(1.0))
+    by_places = trends.select(F.col("k") % 4 + 1, F.col("slope").isNotNull())
+    assert bag(by_places) == {(1, False): 1250, (2, False): 1250, (3, True): 1250, (4, True): 1250}
+    assert "ObjectHashAggregate" not in plan_of(trends)
+
+
 @pytest.fixture
 def source_and_copy(spark):
     source = [(1, "a", 1), (2, "a", None), (3, "b", 3), (4, None, 4), (5, "c", 5), (7, "d", None)]
@@ -79,3 +87,15 @@ def test_a_diff_names_each_kind_of_change(source_and_copy):
         (5, "insert", 0, None),
         (6, "delete", 1, None),
     ]
+
+
+def test_totals_are_compared_without_fetching_a_row(any_database, source_and_copy):
+    current, copy = source_and_copy
+    schema = "id int, site string, size int"
+    source = any_database.load("parts", schema, current.collect()).source()
+    scan = any_database.declare(Scan("parts", ["site"]), schema)
+    assert bag(keyfan.diff_totals(source, scan, copy, {"last_id": "MAX(id)", "load": "SUM(size)"})) == bag(
+        [("a", "update", "n_rows,load"), ("b", "insert", None), ("B", "delete", None), ("c", "update", "last_id,load")]
+    )
+    if any_database.log:
+        assert any_database.log.fetches() == []

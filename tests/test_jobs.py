@@ -6,11 +6,15 @@ from datetime import datetime
 
 import pytest
 
-from keyfan.jobs import exports, lookups, planning, pushdown, records, reports, scans, streams, sync
+from keyfan.jobs import audits, exports, lookups, planning, pushdown, records, reports, scans, streams, sync
 from tests.odd_tables import odd_rows, write_tables
 from tests.results import assert_matches_sql, bag, sql_rows
 
 JOBS_WITH_SQL = {
+    audits.meter_changes: audits.METER_CHANGES_SQL,
+    audits.orphaned_readings: audits.ORPHANED_READINGS_SQL,
+    audits.reconcile_sites: audits.SITE_RECONCILIATION_SQL,
+    audits.stale_sites: audits.STALE_SITES_SQL,
     exports.backfill_readings: exports.READINGS_WITH_RUN_SQL,
     exports.export_all_tables: exports.COLUMN_REPORT_SQL,
     exports.snapshot_readings: scans.ALL_READINGS_SQL,
@@ -49,6 +53,7 @@ JOBS_WITH_SQL = {
     scans.edge_keys_by_each_type: scans.EDGE_KEYS_PER_TYPE_SQL,
     scans.inspections_within_connection_limit: scans.ALL_INSPECTIONS_SQL,
     scans.measurement_records: scans.MEASUREMENTS_SQL,
+    scans.meters_by_serial_range: scans.ALL_METERS_SQL,
     scans.meters_by_site: scans.ALL_METERS_SQL,
     scans.readings_by_channel: scans.READING_VALUES_SQL,
     scans.readings_by_meter: scans.METER_READINGS_SQL,
@@ -58,9 +63,7 @@ JOBS_WITH_SQL = {
     streams.catalog_channels: streams.CHANNEL_CATALOG_SQL,
     streams.follow_meter_changes: streams.FOLLOWED_METERS_SQL,
     streams.readings_of_cataloged_channels: scans.READING_VALUES_SQL,
-    sync.meter_changes: sync.METER_CHANGES_SQL,
     sync.purge_deleted_meters: sync.SURVIVING_METERS_SQL,
-    sync.reconcile_sites: sync.SITE_RECONCILIATION_SQL,
     sync.refresh_changed_sites: sync.REFRESHED_SITES_SQL,
     sync.synchronise_meters: sync.SYNCHRONISED_METERS_SQL,
     sync.upsert_recent_meters: sync.UPSERTED_METERS_SQL,

@@ -159,6 +159,12 @@ def test_given_keys_are_fetched_once_without_discovery(spark, any_database):
     assert bag(rows) == bag(row for row in ITEMS if row[2] in (1, None))
 
 
+def test_missing_keys_are_those_without_a_row_that_passes_the_filter(spark, any_database):
+    keys = spark.createDataFrame([(1,), (0,), (0,), (None,), (99,)], "channel int")
+    scan = any_database.declare(Scan("items", ["channel"], where="id IN (1, 3)"))
+    assert bag(keyfan.missing_keys(any_database.with_items().source(), scan, keys)) == bag([(0,), (99,)])
+
+
 def test_an_unsplit_query(any_database):
     source = any_database.with_items().source()
     rows = keyfan.query_scan(source, "SELECT MAX(id) AS top FROM items WHERE label = ?", ["?"], schema="top bigint")
