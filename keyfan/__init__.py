@@ -35,6 +35,7 @@ from keyfan.plans.lookup import Lookup, SetLookup
 from keyfan.plans.scan import Scan
 from keyfan.sinks.stored_table import StoredTable
 from keyfan.sources.base import Source
+from keyfan.sources.config import source_from
 from keyfan.sources.cursors import ConnectionSettings
 from keyfan.sources.dbapi import DbApiSource
 from keyfan.sources.dialects import Dialect
@@ -99,6 +100,7 @@ __all__ = [
     "sample_keys",
     "scan_live_table",
     "sharded_scan",
+    "source_from",
     "split_hot_keys",
     "stored_mark",
     "upsert_changed_rows",

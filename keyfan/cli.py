@@ -4,19 +4,13 @@ from __future__ import annotations
 
 import argparse
 import json
-import os
-import re
 from collections.abc import Mapping, Sequence
 from pathlib import Path
-from typing import Any
 
 from pyspark.sql import SparkSession
 
 import keyfan
-from keyfan import ConnectionSettings, DbApiSource, JdbcSource, Scan, Source
-
-_VARIABLE = re.compile(r"\$\{(\w+)\}")
-_CONNECTION_FIELDS = ("module", "arguments", "session_sql")
+from keyfan import Scan, Source, source_from
 
 
 def main(arguments: Sequence[str] | None = None) -> int:
@@ -24,22 +18,10 @@ def main(arguments: Sequence[str] | None = None) -> int:
     options = _parser().parse_args(arguments)
     config = json.loads(options.config.read_text())
     scans = {name: Scan(**{"table": name, **settings}) for name, settings in config["tables"].items()}
-    source = source_from(SparkSession.builder.getOrCreate(), config["source"])
+    source = source_from(SparkSession.builder.appName("keyfan").getOrCreate(), config["source"])
     return options.run(source, scans, options)
 
 
-def source_from(spark: SparkSession, settings: Mapping[str, Any]) -> Source:
-    """A JDBC source if the settings have a ``url``, and otherwise a DB-API one.
-
-    ``${NAME}`` stands for an environment variable, which keeps passwords out of the file.
-    """
-    settings = _with_variables(settings)
-    if "url" in settings:
-        return JdbcSource(spark, **settings)
-    connection = ConnectionSettings(**{name: settings.pop(name) for name in _CONNECTION_FIELDS if name in settings})
-    return DbApiSource(spark, connection, **settings)
-
-
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="keyfan", description=keyfan.__doc__)
     commands = parser.add_subparsers(required=True)
@@ -74,13 +56,3 @@ def _export(source: Source, scans: Mapping[str, Scan], options: argparse.Namespa
     for line in keyfan.describe_tables(keyfan.export_tables(source, scans, options.output)).collect():
         print(json.dumps(line.asDict()))
     return 0
-
-
-def _with_variables(value: Any) -> Any:
-    if isinstance(value, str):
-        return _VARIABLE.sub(lambda match: os.environ[match.group(1)], value)
-    if isinstance(value, Mapping):
-        return {name: _with_variables(member) for name, member in value.items()}
-    if isinstance(value, list):
-        return [_with_variables(member) for member in value]
-    return value

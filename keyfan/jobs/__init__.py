@@ -1,8 +1,8 @@
 """The jobs of a team that extracts data from a metering database.
 
 Every job takes a Spark session and a folder with one ``<table>.parquet`` per table, and returns a DataFrame. Jobs
-that store something also take an ``output`` location. The database is an embedded one over those files; to run the
-jobs against a server, change :mod:`keyfan.jobs.tables`.
+that store something also take an ``output`` location. The database is an embedded one over those files, unless the
+Spark setting ``spark.keyfan.config`` names a JSON file with a ``source``, as the command line takes it.
 
 The ``*_SQL`` constant next to a job states its result as one plain DuckDB query. The tests compare the two.
 """

@@ -99,7 +99,7 @@ SELECT meter_id, count(*) AS n_rows FROM readings ANTI JOIN meters USING (meter_
 
 def orphaned_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The meter ids that readings name but no meter has, and how many readings a join would lose for each."""
-    source = open_source(spark, data_dir, readings=BY_METER, meters=BY_METER)
+    source = open_source(spark, data_dir, readings=UNINDEXED, meters=BY_METER)
     by_meter = Scan("readings", ["meter_id"], null_keys="drop", many_keys=True)
     named = keyfan.checkpoint(keyfan.key_counts(source, by_meter))
     return named.join(keyfan.missing_keys(source, METERS_BY_ID, named), "meter_id")

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 import keyfan
 from keyfan import Scan
-from keyfan.jobs.tables import BY_CHANNEL, BY_SITE, UNINDEXED, open_source, open_target, output_folder
+from keyfan.jobs.tables import BY_GROUP, BY_SITE, UNINDEXED, open_source, open_target, output_folder
 
 NIGHTLY_EXPORTS = {
     "readings": Scan("readings", ["group_a"], batch_size=4, cut_by="id"),
@@ -23,14 +23,14 @@ NIGHTLY_EXPORTS = {
 def snapshot_readings(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Replace the snapshot at ``output`` with the current readings, one folder per site code, and read it back."""
     target = open_target(spark, output)
-    source = open_source(spark, data_dir, readings=BY_CHANNEL)
+    source = open_source(spark, data_dir, readings=BY_GROUP)
     keyfan.export_snapshot(source, Scan("readings", ["group_a"], cut_by="id"), target)
     return target.read()
 
 
 def export_readings_in_two_runs(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Export half of the readings' batches, then start afresh from storage and finish. Returns a summary per site."""
-    source = open_source(spark, data_dir, readings=BY_CHANNEL)
+    source = open_source(spark, data_dir, readings=BY_GROUP)
     scan = NIGHTLY_EXPORTS["readings"]
 
     first_run = open_target(spark, output)
@@ -65,7 +65,7 @@ COLUMN_REPORT_SQL = " UNION ALL ".join(
 def export_all_tables(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Copy the five tables to folders under ``output``, each split on its own key, and report rows and nulls."""
     source = open_source(
-        spark, data_dir, readings=BY_CHANNEL, meters=BY_SITE, inspections=BY_SITE, edge_keys=UNINDEXED, sites=UNINDEXED
+        spark, data_dir, readings=BY_GROUP, meters=BY_SITE, inspections=BY_SITE, edge_keys=UNINDEXED, sites=UNINDEXED
     )
     return keyfan.describe_tables(keyfan.export_tables(source, NIGHTLY_EXPORTS, output_folder(spark, output)))
 
@@ -80,7 +80,7 @@ FROM readings
 
 def backfill_readings(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Fill an extract in three runs by time of insertion: up to 2024, the first half of 2024, and all that follows."""
-    source = open_source(spark, data_dir, readings=BY_CHANNEL)
+    source = open_source(spark, data_dir, readings=BY_GROUP)
     scan = Scan("readings", ["group_a"], select="id, group_a, value, taken_at, stored_at", batch_size=4, cut_by="id")
     folder = output_folder(spark, output)
     for mark in (datetime(2024, 1, 1), datetime(2024, 7, 1), None):

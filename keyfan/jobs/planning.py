@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 import keyfan
 from keyfan import Scan
-from keyfan.jobs.tables import BY_CHANNEL, BY_METER, open_source, read_files
+from keyfan.jobs.tables import BY_GROUP, UNINDEXED, open_source, read_files
 
 CHANNELS_IN_USE_SQL = "SELECT DISTINCT group_a, group_b FROM readings WHERE year(stored_at) >= 2024"
 
@@ -15,13 +15,13 @@ CHANNELS_IN_USE_SQL = "SELECT DISTINCT group_a, group_b FROM readings WHERE year
 def channels_in_use(spark: SparkSession, data_dir: str) -> DataFrame:
     """The pairs of site code and channel for which a reading was stored in 2024 or later."""
     scan = Scan("readings", ["group_a", "group_b"], where="stored_at >= TIMESTAMP '2024-01-01 00:00:00'")
-    return keyfan.distinct_keys(open_source(spark, data_dir, readings=BY_CHANNEL), scan)
+    return keyfan.distinct_keys(open_source(spark, data_dir, readings=UNINDEXED), scan)
 
 
 def meter_channel_batches(spark: SparkSession, data_dir: str, batch_size: int = 100) -> DataFrame:
     """The batch in which a later read would fetch each pair of meter and channel, and the size of that batch."""
     scan = Scan("readings", ["meter_id", "group_b"], batch_size=batch_size, many_keys=True)
-    batches = keyfan.plan_batches(open_source(spark, data_dir, readings=BY_METER), scan)
+    batches = keyfan.plan_batches(open_source(spark, data_dir, readings=UNINDEXED), scan)
     from_here_on = batches.n_rows - F.col("batch_id") * batch_size
     return batches.rows.withColumns(
         {
@@ -74,7 +74,7 @@ def split_key_profile(spark: SparkSession, data_dir: str) -> DataFrame:
         Scan("readings", ["group_a", "group_b"], batch_size=100),
         Scan("readings", ["meter_id"], batch_size=100, many_keys=True),
     ]
-    return keyfan.profile_keys(open_source(spark, data_dir, readings=BY_METER), candidates)
+    return keyfan.profile_keys(open_source(spark, data_dir, readings=UNINDEXED), candidates)
 
 
 def estimated_key_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -99,7 +99,7 @@ def hot_channels(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def site_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each fetch returned when sites with more than 2% of the readings were read in ranges of ids."""
-    source = open_source(spark, data_dir, readings=BY_CHANNEL)
+    source = open_source(spark, data_dir, readings=BY_GROUP)
     scan = Scan("readings", ["group_a"], select="group_a, id", cut_by="id")
     rows = keyfan.split_hot_keys(source, scan, max_share=0.02)
     return rows.groupBy("group_a", F.col("range_no").cast("int").alias("range_no")).agg(
@@ -110,7 +110,7 @@ def site_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
 def balanced_meter_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     """The meters assigned to 32 readers so that all get about the same number of readings."""
     scan = Scan("readings", ["meter_id"], many_keys=True)
-    counts = keyfan.key_counts(open_source(spark, data_dir, readings=BY_METER), scan)
+    counts = keyfan.key_counts(open_source(spark, data_dir, readings=UNINDEXED), scan)
     assigned = keyfan.balance_keys(counts, n_batches=32)
     one_row_per_reader = assigned.groupBy("batch_id").agg(F.sum("n_rows").alias("batch_rows"))
     loads = assigned.join(F.broadcast(one_row_per_reader), "batch_id")

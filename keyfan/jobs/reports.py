@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 import keyfan
 from keyfan import Scan
 from keyfan.functions.numbers import cents, exact_sum
-from keyfan.jobs.tables import BY_CHANNEL, BY_SITE, METERS_BY_SITE, UNINDEXED, open_source, read_files
+from keyfan.jobs.tables import BY_GROUP, BY_SITE, METERS_BY_SITE, UNINDEXED, open_source, read_files
 
 _SECONDS_PER_DAY = 86_400
 
@@ -93,6 +93,6 @@ def channel_trends(spark: SparkSession, data_dir: str) -> DataFrame:
         batch_size=10,
         cut_by="id",
     )
-    rows = keyfan.keyed_scan(open_source(spark, data_dir, readings=BY_CHANNEL), scan)
+    rows = keyfan.keyed_scan(open_source(spark, data_dir, readings=BY_GROUP), scan)
     seconds = (F.col("taken_at") - F.expr("TIMESTAMP_NTZ '2023-01-01 00:00:00'")).cast("decimal(20,6)")
     return keyfan.fit_trends(rows, scan.key_names, x=seconds.cast("double") / _SECONDS_PER_DAY, y=F.col("value"))

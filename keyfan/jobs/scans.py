@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 import keyfan
 from keyfan import DbApiSource, Scan, Source
 from keyfan.cluster import in_parallel
-from keyfan.jobs.tables import BY_CHANNEL, BY_METER, BY_SERIAL, BY_SITE, BY_TIME, UNINDEXED, database, open_source
+from keyfan.jobs.tables import BY_GROUP, BY_METER, BY_SERIAL, BY_SITE, BY_TIME, UNINDEXED, database, open_source
 
 METERS_OF_FOUR_SITES = Scan("meters", ["site_code"], batch_size=4)
 TYPED_KEY_COLUMNS = ("s", "n", "d", "f", "dt", "ts", "flag", "big", "dbl", "bin")
@@ -21,7 +21,7 @@ ALL_READINGS_SQL = "SELECT * FROM readings"
 
 def readings_by_site(spark: SparkSession, data_dir: str) -> DataFrame:
     """All readings, with one fetch per site code: a text key, which a split by numeric range can't use."""
-    source = open_source(spark, data_dir, readings=BY_CHANNEL)
+    source = open_source(spark, data_dir, readings=BY_GROUP)
     return keyfan.keyed_scan(source, Scan("readings", ["group_a"]))
 
 
@@ -32,7 +32,7 @@ SELECT id, group_a, coalesce(group_b, 0) AS group_b, coalesce(value, 0::FLOAT) A
 
 def measurement_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Readings as records without null numbers, through the job's own connection factory and row mapper."""
-    open_connection = database(spark, data_dir, readings=BY_CHANNEL)
+    open_connection = database(spark, data_dir, readings=BY_GROUP)
 
     def connect():
         connection = open_connection()
@@ -57,7 +57,7 @@ FROM readings
 
 def check_reading_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether a read by site code delivers as many readings as the database says it has."""
-    source = open_source(spark, data_dir, readings=BY_CHANNEL)
+    source = open_source(spark, data_dir, readings=BY_GROUP)
     return keyfan.count_check(source, Scan("readings", ["group_a"], select="id", cut_by="id"))
 
 
@@ -66,7 +66,7 @@ READING_VALUES_SQL = "SELECT id, group_a, group_b, value FROM readings"
 
 def readings_by_channel(spark: SparkSession, data_dir: str) -> DataFrame:
     """The readings' values, with one fetch for each pair of site code and channel that occurs."""
-    source = open_source(spark, data_dir, readings=BY_CHANNEL)
+    source = open_source(spark, data_dir, readings=BY_GROUP)
     return keyfan.keyed_scan(source, Scan("readings", ["group_a", "group_b"], select="id, group_a, group_b, value"))
 
 
@@ -78,7 +78,7 @@ def assigned_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     scan = Scan(
         "readings", ["group_a", "group_b"], select="id, group_a, group_b, value", batch_size=5, null_keys="drop"
     )
-    return keyfan.keyed_scan(open_source(spark, data_dir, readings=BY_CHANNEL), scan)
+    return keyfan.keyed_scan(open_source(spark, data_dir, readings=BY_GROUP), scan)
 
 
 ALL_METERS_SQL = "SELECT * FROM meters"
@@ -164,7 +164,7 @@ def inspections_within_connection_limit(spark: SparkSession, data_dir: str, max_
 
 def readings_in_even_slices(spark: SparkSession, data_dir: str, slices: int | None = 32) -> DataFrame:
     """The readings dealt evenly to ``slices`` partitions, each with its slice. ``None`` leaves them as fetched."""
-    source = open_source(spark, data_dir, readings=BY_CHANNEL)
+    source = open_source(spark, data_dir, readings=BY_GROUP)
     rows = keyfan.keyed_scan(source, Scan("readings", ["group_a"], select="id, group_a, value"))
     spread = rows if slices is None else keyfan.redistribute(rows, slices)
     return spread.withColumn("slice", F.spark_partition_id())

@@ -12,7 +12,7 @@ import keyfan
 from keyfan import Scan
 from keyfan.jobs.lookups import IN_WINDOW, WINDOW_COLUMNS, batched_lookup
 from keyfan.jobs.sync import from_source, open_meter_extract
-from keyfan.jobs.tables import BY_CHANNEL, BY_METER, METERS_BY_ID, open_source, open_target, read_stream
+from keyfan.jobs.tables import BY_GROUP, BY_METER, METERS_BY_ID, open_source, open_target, read_stream
 
 REQUEST_SCHEMA = "request_id bigint, meter_id bigint, from_at timestamp_ntz, to_at timestamp_ntz"
 NOTICE_SCHEMA = "notice_id bigint, meter_id bigint, site_code string"
@@ -80,5 +80,5 @@ def catalog_channels(spark: SparkSession, data_dir: str, output: str | None = No
 def readings_of_cataloged_channels(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The readings' values, split on the keys in the catalog, which spares the database the search for them."""
     scan = Scan("readings", ["group_a", "group_b"], select="id, group_a, group_b, value", batch_size=10, cut_by="id")
-    source = open_source(spark, data_dir, readings=BY_CHANNEL)
+    source = open_source(spark, data_dir, readings=BY_GROUP)
     return keyfan.fetch_keys(source, scan, catalog_channels(spark, data_dir, output))

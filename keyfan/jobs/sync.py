@@ -18,8 +18,9 @@ def open_meter_extract(spark: SparkSession, data_dir: str, output: str | None, b
     if not target.exists:
         rows = read_files(spark, data_dir, "meters_copy").withColumn("origin", F.lit("copy"))
         if by_site:
-            # Rebalancing gives each site few files, and splits a site that is too large for one task.
-            target.replace(rows.hint("rebalance", "site_code"), folder_keys=["site_code"])
+            # Ranges give each site few files, and split a site that is too large for one task.
+            ranged = rows.repartitionByRange(spark.sparkContext.defaultParallelism, "site_code", "meter_id")
+            target.replace(ranged, folder_keys=["site_code"])
         else:
             target.replace(rows)
     return target

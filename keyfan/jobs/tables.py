@@ -2,16 +2,22 @@
 
 from __future__ import annotations
 
+import json
 from collections.abc import Sequence
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
-from keyfan import DbApiSource, Scan, StoredTable, embedded_database
+from keyfan import DbApiSource, Scan, Source, StoredTable, embedded_database, source_from
 from keyfan.cluster import new_folder
+from keyfan.sources.config import connection_from
 from keyfan.sources.cursors import ConnectionFactory
 
-# The database's indexes. A job names the one that it searches each table by.
+CONFIG_SETTING = "spark.keyfan.config"
+
+# The embedded database's indexes. A job names the one that it searches each table by.
 BY_CHANNEL = ("group_a", "group_b")
+BY_GROUP = ("group_a",)
 BY_METER = ("meter_id",)
 BY_SERIAL = ("serial",)
 BY_SITE = ("site_code",)
@@ -26,13 +32,18 @@ METERS_BY_ID = Scan("meters", ["meter_id"], batch_size=1000, many_keys=True)
 _MAX_FILES_PER_MICRO_BATCH = 1000
 
 
-def database(spark: SparkSession, data_dir: str, **indexes: Sequence[str]) -> ConnectionFactory:
-    """A connection factory for a database that holds the named tables, each with the given index."""
-    return embedded_database(spark, {name: f"{data_dir}/{name}.parquet" for name in indexes}, indexes)
+def open_source(spark: SparkSession, data_dir: str, **indexes: Sequence[str]) -> Source:
+    """The configured database, or else an embedded one with the named tables, each with the given index."""
+    if settings := _configured_source(spark):
+        return source_from(spark, settings)
+    return DbApiSource(spark, database(spark, data_dir, **indexes))
 
 
-def open_source(spark: SparkSession, data_dir: str, **indexes: Sequence[str]) -> DbApiSource:
-    return DbApiSource(spark, database(spark, data_dir, **indexes))
+def database(spark: SparkSession, data_dir: str, **indexes: Sequence[str]) -> ConnectionFactory:
+    """A connection factory for the database of :func:`open_source`."""
+    if settings := _configured_source(spark):
+        return connection_from(settings)
+    return embedded_database(spark, {name: f"{data_dir}/{name}.parquet" for name in indexes}, indexes)
 
 
 def read_files(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
@@ -52,3 +63,8 @@ def output_folder(spark: SparkSession, output: str | None) -> str:
 
 def open_target(spark: SparkSession, output: str | None) -> StoredTable:
     return StoredTable(spark, output_folder(spark, output))
+
+
+def _configured_source(spark: SparkSession) -> dict | None:
+    path = spark.conf.get(CONFIG_SETTING, None)
+    return json.loads(Path(path).read_text())["source"] if path else None

@@ -47,7 +47,8 @@ def number_as_stored(frame: DataFrame) -> Numbered:
     if last_id >= 1 << _PLACE_BITS:
         return _add_offsets(fixed)
     # All rows are in the first partition, as those of a single query are, so their ids are their positions.
-    return Numbered(fixed.withColumnRenamed(_ROW_ID, POSITION), last_id + 1)
+    # Telling Catalyst of that partition moves no row, and spares later aggregations their shuffle.
+    return Numbered(fixed.coalesce(1).withColumnRenamed(_ROW_ID, POSITION), last_id + 1)
 
 
 def number_in_order(frame: DataFrame, order_by: Sequence[str]) -> Numbered:

@@ -10,7 +10,7 @@ from pyspark.sql import types as T
 
 from keyfan.arguments import require_unused
 from keyfan.functions.keys import KEY_TYPES, has_null
-from keyfan.operators.ranges import batch_ranges, even_ranges
+from keyfan.operators.ranges import plan_ranges
 from keyfan.plans.batches import Batches
 from keyfan.plans.scan import Scan
 from keyfan.plans.statement import Statement, matching, within
@@ -80,20 +80,14 @@ def _discover(source: Source, scan: Scan, *totals: Total) -> DataFrame:
     def keys_in_range(rows: list[tuple]) -> Statement:
         return scan.key_query(*within(scan.keys[0], *rows[0]), totals=aggregates)
 
-    if ranges := _key_ranges(source, scan, schema[0].dataType):
-        return without_dropped_keys(source.query_batches(ranges, keys_in_range, schema), scan)
+    if scan.many_keys:
+        first_keys = scan.values_query(scan.keys[0]).wrapped("DISTINCT cut")
+        ranges = plan_ranges(source, first_keys, schema[0].dataType, source.parallelism, scan.cut_above)
+        if ranges.n_batches > 1:
+            return without_dropped_keys(source.query_batches(ranges, keys_in_range, schema), scan)
     return without_dropped_keys(source.query(scan.key_query(totals=aggregates), schema), scan)
 
 
-def _key_ranges(source: Source, scan: Scan, data_type: T.DataType) -> Batches | None:
-    """Ranges with equally many values of the first key, or ``None`` if a single query should find all keys."""
-    if not scan.many_keys:
-        return None
-    values = scan.values_query(scan.keys[0]).wrapped("DISTINCT cut")
-    (ranges,) = even_ranges(source, [(values, source.parallelism)], data_type, scan.cut_above)
-    return batch_ranges(source, ranges, data_type) if len(ranges) > 1 else None
-
-
 def _types_of(source: Source, scan: Scan, expressions: Sequence[str], query: Statement) -> list[T.DataType]:
     if all(expression in scan.key_types for expression in expressions):
         types = [T.DataType.fromDDL(scan.key_types[expression]) for expression in expressions]

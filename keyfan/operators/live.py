@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from keyfan.cluster import checkpoint, stage
 from keyfan.functions.keys import columns
 from keyfan.operators.compare import diff_rows
-from keyfan.operators.scan import fetch_keys, keyed_scan
+from keyfan.operators.scan import fetch_keys, keyed_scan, range_scan
 from keyfan.plans.scan import Scan
 from keyfan.sources.base import Source
 
@@ -18,8 +18,8 @@ def scan_live_table(source: Source, scan: Scan, census: Scan) -> DataFrame:
     """A keyed scan that neither loses nor doubles rows when they move between keys while it runs.
 
     No transaction spans the fetches of a scan, so a row that moves can be seen under both keys or under neither.
-    After the first pass, ``census`` therefore lists the table again by its primary key, which never changes. Rows
-    on which the two passes disagree are fetched once more by primary key. The others are not read again.
+    After the first pass, ``census`` therefore lists the table again in ranges of its primary key, which never changes.
+    Rows on which the two passes disagree are fetched once more by primary key. The others are not read again.
 
     Each row that exists from start to end comes back exactly once, and no primary key comes back twice. A row is at
     least as new as the census, as far as its changes show in the census's columns.
@@ -30,7 +30,8 @@ def scan_live_table(source: Source, scan: Scan, census: Scan) -> DataFrame:
     """
     primary_key = census.key_names
     first_pass = stage(keyed_scan(source, scan))
-    doubtful = checkpoint(diff_rows(keyed_scan(source, census), first_pass, primary_key).select(*columns(primary_key)))
+    second_pass = range_scan(source, census.split_on(census.keys[:1]))
+    doubtful = checkpoint(diff_rows(second_pass, first_pass, primary_key).select(*columns(primary_key)))
     by_primary_key = replace(scan.split_on(census.keys, census.batch_size), key_types=census.key_types)
     settled = first_pass.join(doubtful, primary_key, "left_anti").select(*columns(first_pass.columns))
     return settled.union(stage(fetch_keys(source, by_primary_key, doubtful)))

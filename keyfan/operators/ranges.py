@@ -1,14 +1,15 @@
 """Cut a column into even ranges at the database's own quantiles, so that any type it can sort will do.
 
-Only the cut points leave the database. There is at most one for each task that is to read a range, so they are
-collected, like the bounds of any range partitioning.
+Only the cut points leave the database. Their number follows the number of tasks and not the size of the data, so they
+are collected, like the bounds of any range partitioning.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable
+from dataclasses import replace
 from itertools import pairwise
-from typing import NamedTuple
+from operator import itemgetter
 
 from pyspark.sql.types import DataType, StructType
 
@@ -17,48 +18,46 @@ from keyfan.plans.batches import BATCH_ID, Batches
 from keyfan.plans.statement import Statement
 from keyfan.sources.base import Source
 
+Range = tuple[object, object]
+"""A lower bound and an upper bound that is not included. ``None`` is open."""
 
-class Range(NamedTuple):
-    """From ``lower`` up to but not including ``upper``. A bound of ``None`` is open."""
 
-    lower: object
-    upper: object
+def plan_ranges(source: Source, values: Statement, data_type: DataType, n_ranges: int, min_values: int = 1) -> Batches:
+    """One batch for each of up to ``n_ranges`` ranges that hold about equally many values of the column ``cut``."""
+    tiles = source.query(tile_query(source.tiles_sql, values, n_ranges), tile_schema(data_type))
+    ranges = ranges_between(table_rows(tiles.toArrow()), min_values)
+    rows = [(*bounds, batch_id) for batch_id, bounds in enumerate(ranges)]
+    return Batches(local_frame(source.spark, rows, range_schema(data_type).add(BATCH_ID, "long")), len(rows), len(rows))
 
 
-def even_ranges(
-    source: Source, wanted: Sequence[tuple[Statement, int]], data_type: DataType, min_values: int = 1
-) -> list[list[Range]]:
-    """For each query of a column ``cut`` and number of parts, ranges that hold about equally many of its values.
+def tile_query(tiles_sql: str, values: Statement, n_tiles: int) -> Statement:
+    """The query for the distinct values at which equal parts of ``values`` start, each with its rank and size.
 
-    The first range is open below and the last above, so no value can fall outside, not even one that is added later.
-    There are fewer ranges than parts where one value fills several, or where a part has fewer than ``min_values``.
+    The database does the ranking and the grouping, because for text its order and equality need not be Spark's.
     """
-    statements = [_tile_starts(source.in_tiles(values, n_parts)) for values, n_parts in wanted]
-    places = one_batch_each(source, [(place,) for place in range(len(wanted))], StructType().add("place", "long"))
-    schema = StructType().add("tile", "long").add("cut", data_type).add("n_values", "long")
-    tiles = source.query_batches(places, lambda rows: statements[rows[0][0]], schema, tag="place").toArrow()
+    sql, params = tiles_sql.format(values=values.sql, n_tiles=n_tiles), values.params * tiles_sql.count("{values}")
+    tiled = replace(values, sql=sql, params=params)
+    starts = tiled.wrapped("tile, MIN(cut) AS cut, COUNT(*) AS n_values", "GROUP BY tile")
+    return starts.wrapped("MIN(tile) AS tile, cut, SUM(n_values) AS n_values", "GROUP BY cut")
 
-    cuts, held = [[] for _ in wanted], [0] * len(wanted)
-    # The tiles carry the database's order, which for text need not be Spark's.
-    for _, start, n_values, place in table_rows(tiles.sort_by("tile")):
-        if held[place] >= min_values:
-            cuts[place].append(start)
-            held[place] = 0
-        held[place] += n_values
-    return [[Range(*bounds) for bounds in pairwise([None, *points, None])] for points in cuts]
 
+def tile_schema(data_type: DataType) -> StructType:
+    return StructType().add("tile", "long").add("cut", data_type).add("n_values", "long")
 
-def batch_ranges(source: Source, ranges: Sequence[Range], data_type: DataType) -> Batches:
-    return one_batch_each(source, ranges, StructType().add("lower", data_type).add("upper", data_type))
 
+def range_schema(data_type: DataType) -> StructType:
+    return StructType().add("_lower", data_type).add("_upper", data_type)
 
-def one_batch_each(source: Source, rows: Sequence[tuple], schema: StructType, first_id: int = 0) -> Batches:
-    numbered = [(*row, batch_id) for batch_id, row in enumerate(rows, start=first_id)]
-    frame = local_frame(source.spark, numbered, StructType([*schema]).add(BATCH_ID, "long"))
-    return Batches(frame, len(rows), len(rows))
 
+def ranges_between(tiles: Iterable[tuple], min_values: int = 1) -> list[Range]:
+    """Turn the rows of a :func:`tile_query` into ranges, joining neighbours until they hold ``min_values``.
 
-def _tile_starts(tiled: Statement) -> Statement:
-    """The distinct values at which tiles start. Grouping them in the database respects its collation."""
-    starts = tiled.wrapped("tile, MIN(cut) AS cut, COUNT(*) AS n_values", "GROUP BY tile")
-    return starts.wrapped("MIN(tile) AS tile, cut, SUM(n_values) AS n_values", "GROUP BY cut")
+    The first range is open below and the last above, so no value can fall outside, not even one that is added later.
+    """
+    cuts, held = [], 0
+    for _, start, n_values in sorted(tiles, key=itemgetter(0)):
+        if held >= min_values:
+            cuts.append(start)
+            held = 0
+        held += n_values
+    return list(pairwise([None, *cuts, None]))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Mapping, Sequence
 from dataclasses import replace
 from functools import reduce
@@ -14,7 +15,7 @@ from keyfan.cluster import in_parallel
 from keyfan.functions.keys import columns, join_on_keys, tuple_hash
 from keyfan.operators.discovery import type_of
 from keyfan.operators.planning import batch_given_keys, fetch_given_batches, plan_batches
-from keyfan.operators.ranges import batch_ranges, even_ranges
+from keyfan.operators.ranges import plan_ranges
 from keyfan.operators.records import Mapper, conform, map_rows, redistribute, require_mapper
 from keyfan.operators.skew import RANGE_NO
 from keyfan.plans.scan import RangeScan, Scan
@@ -23,6 +24,8 @@ from keyfan.sources.base import Source
 
 _SAMPLE_RESOLUTION = 1 << 48
 
+_log = logging.getLogger(__name__)
+
 
 def keyed_scan(source: Source, scan: Scan) -> DataFrame:
     """Read ``scan`` with one query for each batch of its distinct keys.
@@ -34,7 +37,9 @@ def keyed_scan(source: Source, scan: Scan) -> DataFrame:
         raise ValueError(f"source must be a JdbcSource or a DbApiSource, got {type(source)}")
     # The schema comes first, so that a mistake in the select list doesn't wait for discovery.
     scan = replace(scan, schema=source.row_schema(scan))
-    return source.fetch(scan, plan_batches(source, scan))
+    batches = plan_batches(source, scan)
+    _log.info("split %s on %s into %d batches", scan.table, ", ".join(scan.keys), batches.n_batches)
+    return source.fetch(scan, batches)
 
 
 def extract(
@@ -99,9 +104,7 @@ def range_scan(source: Source, scan: Scan, n_ranges: int | None = None) -> DataF
     n_ranges = source.parallelism if n_ranges is None else require_count("n_ranges", n_ranges)
     scan = RangeScan(**{**vars(scan.without_null_keys()), "schema": source.row_schema(scan)})
     (key,) = scan.keys
-    key_type = type_of(source, scan, key)
-    (ranges,) = even_ranges(source, [(scan.values_query(key), n_ranges)], key_type)
-    return source.fetch(scan, batch_ranges(source, ranges, key_type))
+    return source.fetch(scan, plan_ranges(source, scan.values_query(key), type_of(source, scan, key), n_ranges))
 
 
 def query_scan(

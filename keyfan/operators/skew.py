@@ -3,75 +3,123 @@
 from __future__ import annotations
 
 import math
+from collections.abc import Sequence
 from dataclasses import replace
 from fractions import Fraction
+from itertools import count
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import DataType
 
-from keyfan.arguments import require_count, require_share, require_text
-from keyfan.arrow import single_value, table_rows
+from keyfan.arguments import as_schema, require_count, require_share, require_text
+from keyfan.arrow import local_frame, table_rows
 from keyfan.cluster import checkpoint
 from keyfan.functions.keys import columns
 from keyfan.functions.numbers import batches_needed, quotient
 from keyfan.numbering import POSITION, number_by_weight
 from keyfan.operators.batching import batch_keys
 from keyfan.operators.discovery import N_ROWS, key_counts, type_of
-from keyfan.operators.ranges import even_ranges, one_batch_each
+from keyfan.operators.ranges import Range, range_schema, ranges_between, tile_query, tile_schema
 from keyfan.plans.batches import BATCH_ID, Batches
 from keyfan.plans.scan import Scan
-from keyfan.plans.statement import matching
+from keyfan.plans.statement import Statement, matching
 from keyfan.sources.base import Source
 
 RANGE_NO = "range_no"
 
 
+class _HotBatch(NamedTuple):
+    batch_id: int
+    n_keys: int
+    n_parts: int
+
+
 def split_hot_keys(source: Source, scan: Scan, max_share: float = 0.02) -> DataFrame:
-    """A keyed scan in which no key's fetch returns much more than ``max_share`` of the rows, however few they are.
+    """A keyed scan in which no fetch returns much more than ``max_share`` of the rows, however few they are.
 
-    Larger keys are fetched in ranges of ``scan.cut_by``. A last column ``range_no`` counts a key's ranges from 1.
+    A larger batch is fetched in ranges of ``scan.cut_by``. A last column ``range_no`` counts its ranges from 1.
     """
     require_text("the scan's cut_by", scan.cut_by)
     share = Fraction(str(require_share("max_share", max_share)))
-    return source.fetch(scan, _cut(source, replace(scan, cut_above=1), key_counts(source, scan), share), RANGE_NO)
+    batches = batch_keys(key_counts(source, scan), scan.batch_size)
+    return source.fetch(scan, _cut(source, scan, batches, _hot_batches(batches, share, min_rows=1)), RANGE_NO)
 
 
 def batch_counted_keys(source: Source, scan: Scan, counts: DataFrame) -> Batches:
-    """Batch the result of :func:`key_counts`, cutting each key that holds over half of a task's share into ranges."""
-    return _cut(source, scan, counts, Fraction(1, 2 * source.parallelism))
-
-
-def _cut(source: Source, scan: Scan, counts: DataFrame, share: Fraction) -> Batches:
-    """Ordinary batches from which the hot keys are taken out, followed by one batch for each range of those."""
-    counted = batch_keys(counts, scan.batch_size)
-    keys, size = columns(scan.key_names), F.col(N_ROWS)
-    uncut = [*keys, F.lit(None).alias("_lower"), F.lit(None).alias("_upper"), F.lit(1).alias(RANGE_NO), BATCH_ID]
-    if counted.rows.where(size > scan.cut_above).isEmpty():
-        return replace(counted, rows=counted.rows.select(*uncut))
-
-    limit = max(math.ceil(single_value(counted.rows.agg(F.sum(size))) * share), scan.cut_above)
-    hot = counted.rows.where(size > limit).select(*keys, batches_needed(size, limit))
-    # Fewer than 1 / share keys can each hold more than that share.
-    n_parts = {row[:-1]: row[-1] for row in table_rows(hot.toArrow())}
-    small = counted.rows.where(size <= limit).select(*uncut)
-    if not n_parts:
-        return replace(counted, rows=small)
-    ranges = _ranges_of(source, scan, n_parts, hot.schema[:-1], first_id=counted.n_batches)
-    n_rows = counted.n_rows - len(n_parts) + ranges.n_rows
-    return Batches(small.union(ranges.rows), n_rows, counted.n_batches + ranges.n_batches)
-
-
-def _ranges_of(source: Source, scan: Scan, n_parts: dict[tuple, int], keys: StructType, first_id: int) -> Batches:
+    """Batch the result of :func:`key_counts`, cutting each batch that holds over half of a task's share into ranges."""
+    batches, n_tasks = batch_keys(counts, scan.batch_size), source.parallelism
+    hot = _hot_batches(batches, Fraction(1, 2 * n_tasks), scan.cut_above)
+    # More ranges than tasks would only give some tasks two.
+    return _cut(source, scan, batches, [batch._replace(n_parts=min(batch.n_parts, n_tasks)) for batch in hot])
+
+
+def _cut(source: Source, scan: Scan, batches: Batches, hot: Sequence[_HotBatch]) -> Batches:
+    """Add bounds and a range number to the keys. Those of a hot batch occur once for each of its ranges.
+
+    The ranges get consecutive new batch ids, which deals them to different tasks. The hot batch's own id stays empty.
+    """
+    keys = columns(scan.key_names)
+    if not hot:
+        whole = [F.lit(None).alias("_lower"), F.lit(None).alias("_upper"), F.lit(1).alias(RANGE_NO)]
+        return replace(batches, rows=batches.rows.select(*keys, *whole, BATCH_ID))
+
     cut_type = type_of(source, scan, scan.cut_by)
-    wanted = [(scan.values_query(scan.cut_by, matching(scan.keys, [key])), count) for key, count in n_parts.items()]
-    rows = [
-        (*key, *bounds, range_no)
-        for key, ranges in zip(n_parts, even_ranges(source, wanted, cut_type))
-        for range_no, bounds in enumerate(ranges, start=1)
+    ranges = _ranges_of(source, scan, batches, hot, cut_type)
+    new_ids = count(batches.n_batches)
+    pieces = [
+        (*bounds, range_no, batch.batch_id, next(new_ids))
+        for batch in hot
+        for range_no, bounds in enumerate(ranges[batch], start=1)
     ]
-    schema = StructType([*keys]).add("_lower", cut_type).add("_upper", cut_type).add(RANGE_NO, "integer")
-    return one_batch_each(source, rows, schema, first_id)
+    layout = range_schema(cut_type).add(RANGE_NO, "integer").add(BATCH_ID, "long").add("_piece_id", "long")
+    rows = batches.rows.join(F.broadcast(local_frame(source.spark, pieces, layout)), BATCH_ID, "left").select(
+        *keys,
+        "_lower",
+        "_upper",
+        F.coalesce(RANGE_NO, F.lit(1)).alias(RANGE_NO),
+        F.coalesce("_piece_id", BATCH_ID).alias(BATCH_ID),
+    )
+    n_repeats = sum(batch.n_keys * (len(ranges[batch]) - 1) for batch in hot)
+    return Batches(rows, batches.n_rows + n_repeats, next(new_ids))
+
+
+def _hot_batches(batches: Batches, share: Fraction, min_rows: int) -> list[_HotBatch]:
+    """The batches with more than ``share`` of the rows.
+
+    There are fewer than 1 / share of them, with fewer than 2 / share parts, so both can be collected and broadcast.
+    """
+    sizes = batches.rows.groupBy(BATCH_ID).agg(F.count("*").alias("n_keys"), F.sum(N_ROWS).alias(N_ROWS))
+    total, largest = sizes.agg(F.sum(N_ROWS), F.max(N_ROWS)).fillna(0).first()
+    limit, size = max(math.ceil(total * share), min_rows), F.col(N_ROWS)
+    if largest <= limit:
+        return []
+    hot = sizes.where(size > limit).select(BATCH_ID, "n_keys", batches_needed(size, limit))
+    return sorted(_HotBatch(*row) for row in hot.collect())
+
+
+def _ranges_of(
+    source: Source, scan: Scan, batches: Batches, hot: Sequence[_HotBatch], cut_type: DataType
+) -> dict[_HotBatch, list[Range]]:
+    """Have the database find the quantiles of all hot batches, in parallel."""
+    tiles_sql = source.tiles_sql
+
+    def tiles_of_batch(rows: list[tuple]) -> Statement:
+        values = scan.values_query(scan.cut_by, matching(scan.keys, [row[:-1] for row in rows]))
+        return tile_query(tiles_sql, values, n_tiles=rows[0][-1])
+
+    places = [(batch.batch_id, batch.n_parts, place) for place, batch in enumerate(hot)]
+    wanted = local_frame(source.spark, places, as_schema(f"{BATCH_ID} long, _n_parts long, _place long"))
+    work = batches.rows.join(F.broadcast(wanted), BATCH_ID)
+    work = work.select(*columns(scan.key_names), "_n_parts", F.col("_place").alias(BATCH_ID))
+    queries = Batches(work, sum(batch.n_keys for batch in hot), len(hot))
+    answers = source.query_batches(queries, tiles_of_batch, tile_schema(cut_type), tag=BATCH_ID)
+
+    tiles = {batch: [] for batch in hot}
+    for *tile, place in table_rows(answers.toArrow()):
+        tiles[hot[place]].append(tile)
+    return {batch: ranges_between(found) for batch, found in tiles.items()}
 
 
 def balance_keys(counts: DataFrame, n_batches: int) -> DataFrame:

@@ -6,17 +6,21 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
+from keyfan.functions.keys import column, columns
+
 BATCH_ID = "batch_id"
 
 
 @dataclass(frozen=True)
 class Batches:
-    """``rows`` has a ``batch_id`` column, and is fixed on storage: a retried task sees the same batches."""
+    """``rows`` is fixed, so a retried task sees the same batches. Its ``batch_id`` spans ``n_batches`` numbers."""
 
     rows: DataFrame
     n_rows: int
     n_batches: int
 
-    @property
-    def value_columns(self) -> list[str]:
-        return [name for name in self.rows.columns if name != BATCH_ID]
+
+def in_batch_order(rows: DataFrame, tag: str | None) -> DataFrame:
+    """Sort each partition by batch, and lay its rows out as the batch id, the tag and the other columns."""
+    values = columns([name for name in rows.columns if name != BATCH_ID])
+    return rows.sortWithinPartitions(BATCH_ID).select(BATCH_ID, column(tag or BATCH_ID).alias("_tag"), *values)

@@ -23,7 +23,7 @@ class Lookup:
     :param lateral: send a batch as a table joined ``LATERAL`` to the query, which the database plans once and can
         run as a join. The default, a ``UNION ALL`` of copies of the query, works everywhere.
     :param arrays: bind that table as one array per column rather than as a ``VALUES`` list. The statement then stays
-        short at any batch size. It needs ``UNNEST`` and a DB-API module that binds lists, such as DuckDB's.
+        short at any batch size. It needs ``UNNEST`` and a DB-API module that binds lists; JDBC ignores it.
     :param schema: names and types of the answer's columns, by position. By default the source reports them.
     """
 

@@ -28,9 +28,9 @@ class Scan:
     :param null_keys: whether rows with a null in a key are kept or dropped.
     :param many_keys: find the keys in ranges of the first one, in parallel, rather than by a single query. Use it
         where keys run into the millions, with the most varied key first.
-    :param cut_by: a column or expression with many values, such as an id. A key that would overload its task is
+    :param cut_by: a column or expression with many values, such as an id. A batch that would overload its task is
         then fetched in ranges of it, in parallel. The select list must be row-wise.
-    :param cut_above: the number of rows up to which a key, or the list of keys, is read faster than it is cut.
+    :param cut_above: the number of rows up to which a batch, or the list of keys, is read faster than it is cut.
     :param row_wise: a promise that the result doesn't depend on which rows share a fetch, as when ``select`` maps
         each row to one row. It lets a JDBC source plan all fetches as one relation. Plain columns need no promise.
     :param schema: names and types of the result's columns, by position. By default the source reports them.
@@ -116,7 +116,7 @@ class Scan:
     def batch_condition(self, batch: Sequence[tuple]) -> Statement:
         """What the rows of a batch of key tuples satisfy.
 
-        The one tuple of a cut key is followed by a lower and an upper bound of ``cut_by``.
+        In a batch that was cut, every tuple is followed by the same lower and upper bound of ``cut_by``.
         """
         width = len(self.keys)
         conditions = [matching(self.keys, [row[:width] for row in batch])]

@@ -8,6 +8,7 @@ rows or not at all. Nothing is ever overwritten or deleted.
 from __future__ import annotations
 
 import json
+import logging
 import uuid
 from collections.abc import Mapping, Sequence
 from dataclasses import asdict, dataclass, field, replace
@@ -29,6 +30,8 @@ _KEY_FOLDER = "key_folder"
 _MAX_ROWS_PER_FILE = 5_000_000
 _MAX_REMOVALS = 16
 
+_log = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class Step:
@@ -170,7 +173,7 @@ class StoredTable:
                 last_removal = place
             else:
                 added_after.setdefault(last_removal, []).append(step.folder)
-        layers = [self._scan(folders).withColumn("_added_after", F.lit(place)) for place, folders in added_after.items()]
+        layers = [self._scan(names).withColumn("_added_after", F.lit(place)) for place, names in added_after.items()]
         rows = reduce(DataFrame.union, layers)
         for keys, removed in self._removed_keys(steps).items():
             rows = join_on_keys(rows, removed, keys, "left_anti", F.col("_removed_in") > F.col("_added_after"))
@@ -229,6 +232,7 @@ class StoredTable:
         record = json.dumps(asdict(version))
         files.publish(self.spark, f"{self.path}/versions/{version.number:012d}.json", record.encode())
         self._version = _parse_version(record)
+        _log.info("committed version %d of %s with notes %s", version.number, self.path, version.notes)
 
     def _newest_version(self) -> Version:
         names = files.list_names(self.spark, f"{self.path}/versions")

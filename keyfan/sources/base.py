@@ -6,7 +6,6 @@ import threading
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Sequence
 from contextlib import nullcontext
-from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -33,6 +32,8 @@ class Source(ABC):
     :param fetch_size: the number of rows asked for in one exchange with the database.
     """
 
+    tiles_sql = TILES
+
     def __init__(self, spark: SparkSession, *, max_connections: int | None = None, fetch_size: int = 10_000):
         self.spark = spark
         self.fetch_size = require_count("fetch_size", fetch_size)
@@ -78,10 +79,6 @@ class Source(ABC):
             return as_schema(lookup.schema)
         return self.infer_schema(lookup.query([(0, nulls)]))[1:]
 
-    def in_tiles(self, values: Statement, n_tiles: int) -> Statement:
-        """A query that sorts the column ``cut`` of another into equal parts, with the part's number in ``tile``."""
-        return replace(values, sql=TILES.format(values=values.sql, n_tiles=n_tiles))
-
     def fetch(self, scan: Scan, batches: Batches, tag: str | None = None) -> DataFrame:
         """Read the rows of each batch of key tuples."""
         return self.query_batches(batches, scan.fetch_query, self.row_schema(scan), tag)

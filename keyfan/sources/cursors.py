@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import importlib
+import random
+import time
 import warnings
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import ExitStack, closing
@@ -10,6 +12,7 @@ from dataclasses import dataclass, field
 from typing import Any
 
 import pyarrow as pa
+from pyspark import TaskContext
 
 from keyfan.arguments import require_text
 from keyfan.plans.statement import Statement, fill_markers
@@ -51,6 +54,18 @@ class ConnectionSettings:
         return connection
 
 
+def connect_after_pause(connect: ConnectionFactory, retry_wait: float) -> Any:
+    """Connect, but in a task that has failed before, first wait ``retry_wait`` seconds, doubled with each attempt.
+
+    Spark repeats a task at once, so a short outage would use up all attempts. The random part keeps the tasks that
+    failed together from coming back together.
+    """
+    task = TaskContext.get()
+    if task and task.attemptNumber():
+        time.sleep(retry_wait * 2 ** (task.attemptNumber() - 1) * random.uniform(1, 1.5))
+    return connect()
+
+
 class Session:
     """One connection for the length of a ``with`` block. It is opened by the first statement, if there is one."""
 

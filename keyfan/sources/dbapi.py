@@ -13,11 +13,11 @@ from keyfan.arguments import require_count, require_unused
 from keyfan.arrow import arrow_schema, spark_schema
 from keyfan.cluster import ship_package, without_size_estimate
 from keyfan.functions.keys import KEY_TYPES, columns
-from keyfan.plans.batches import BATCH_ID, Batches
+from keyfan.plans.batches import BATCH_ID, Batches, in_batch_order
 from keyfan.plans.lookup import AnyLookup
 from keyfan.plans.statement import Statement
 from keyfan.sources.base import FOUND, Render, Source
-from keyfan.sources.cursors import MARKERS, ConnectionFactory, Session
+from keyfan.sources.cursors import MARKERS, ConnectionFactory, Session, connect_after_pause
 from keyfan.sources.tasks import BatchTask, LookupTask
 
 # Beyond this a read gets more tasks instead of longer ones, which limits what a lost executor takes with it.
@@ -34,6 +34,7 @@ class DbApiSource(Source):
         Statements are always written with ``?``.
     :param tasks: the number of tasks that share a read. The default is the cluster's default parallelism, or more
         for a read with very many fetches.
+    :param retry_wait: the seconds for which a task that Spark repeats waits before it connects, doubled each time.
 
     Types are inferred where cursors deliver Arrow, as those of DuckDB and ADBC do. With other modules, declare
     ``schema`` and ``key_types``.
@@ -46,6 +47,7 @@ class DbApiSource(Source):
         *,
         paramstyle: str | None = None,
         tasks: int | None = None,
+        retry_wait: float = 2.0,
         max_connections: int | None = None,
         fetch_size: int = 10_000,
     ):
@@ -55,7 +57,9 @@ class DbApiSource(Source):
         paramstyle = paramstyle or getattr(connect, "paramstyle", "qmark")
         if paramstyle not in MARKERS:
             raise ValueError(f"paramstyle must be one of {list(MARKERS)}, got {paramstyle!r}")
-        self._open_session = partial(Session, connect, paramstyle, fetch_size)
+        if retry_wait < 0:
+            raise ValueError(f"retry_wait must not be negative, got {retry_wait!r}")
+        self._open_session = partial(Session, partial(connect_after_pause, connect, retry_wait), paramstyle, fetch_size)
         self._tasks = None if tasks is None else require_count("tasks", tasks)
 
     def infer_schema(self, statement: Statement) -> StructType:
@@ -72,11 +76,7 @@ class DbApiSource(Source):
 
     def query_batches(self, batches: Batches, render: Render, schema: StructType, tag: str | None = None) -> DataFrame:
         wanted = self._tasks or max(self.parallelism, batches.n_batches // _MAX_BATCHES_PER_TASK)
-        work = (
-            _deal(batches.rows, min(wanted, batches.n_batches))
-            .sortWithinPartitions(BATCH_ID)
-            .select(BATCH_ID, F.col(tag or BATCH_ID).alias("_tag"), *columns(batches.value_columns))
-        )
+        work = in_batch_order(_deal(batches.rows, min(wanted, batches.n_batches)), tag)
         task = BatchTask(self._open_session, render, arrow_schema(self.spark, schema), tag)
         if tag:
             require_unused(schema.names, tag)

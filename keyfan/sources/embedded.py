@@ -28,9 +28,10 @@ MIN_INDEXED_BYTES = 4 << 20
 _MAX_OVERLAPPING_FILES = 16
 
 # Spark supplies the parallelism, so a connection gets one thread. The optimizer rule that is switched off would
-# turn a lateral join into a null-safe one, which can't skip row groups.
+# turn a lateral join into a null-safe one, which can't skip row groups. And a bound array is estimated at one row,
+# for which an as-of join would choose nested loops.
 _ENGINE_CONFIG = {"threads": 1, "disabled_optimizers": "deliminator"}
-_SESSION_SQL = ["SET GLOBAL parquet_metadata_cache = true"]
+_SESSION_SQL = ["SET GLOBAL parquet_metadata_cache = true", "SET GLOBAL asof_loop_join_threshold = 0"]
 
 _sorted_copies: dict[tuple, str] = {}
 
@@ -111,8 +112,14 @@ def _write_sorted(spark: SparkSession, location: str, order: Sequence[str]) -> s
     rows_per_group = max(4096, 4 * math.isqrt(rows.count()))
     if (n_files := rows.rdd.getNumPartitions()) > _MAX_OVERLAPPING_FILES:
         rows = rows.repartitionByRange(n_files, *keys, tuple_hash(rows.columns))
+    # In such small row groups a dictionary pays off only for the sorted columns.
+    layout = {
+        "parquet.block.row.count.limit": rows_per_group,
+        "parquet.enable.dictionary": False,
+        **{f"parquet.enable.dictionary#{name}": True for name in order},
+    }
     folder = new_folder(spark, "index")
-    rows.sortWithinPartitions(*keys).write.option("parquet.block.row.count.limit", rows_per_group).parquet(folder)
+    rows.sortWithinPartitions(*keys).write.options(**layout).parquet(folder)
     return folder
 
 

@@ -19,7 +19,7 @@ from keyfan.cluster import checkpoint, new_folder
 from keyfan.functions.conversion import convert
 from keyfan.functions.keys import columns, join_on_keys
 from keyfan.numbering import POSITION, number_as_stored
-from keyfan.plans.batches import BATCH_ID, Batches
+from keyfan.plans.batches import BATCH_ID, Batches, in_batch_order
 from keyfan.plans.lookup import AnyLookup
 from keyfan.plans.scan import Scan
 from keyfan.plans.statement import Statement
@@ -73,6 +73,7 @@ class JdbcSource(Source):
         self._properties = {"fetchsize": str(fetch_size), "preferTimestampNTZ": "true", **(properties or {})}
         self._dialect = dialect or dialect_of(url)
         self._keys_per_wave = require_count("keys_per_wave", keys_per_wave)
+        self.tiles_sql = self._dialect.tiles
 
     def infer_schema(self, statement: Statement) -> T.StructType:
         return T.StructType([T.StructField(field.name, field.dataType) for field in self._read(statement).schema])
@@ -94,10 +95,6 @@ class JdbcSource(Source):
 
         return self._read_in_waves(batches, tag, read_wave, _STATEMENTS_PER_WAVE)
 
-    def in_tiles(self, values: Statement, n_tiles: int) -> Statement:
-        inlined = self._dialect.inline(values)
-        return replace(inlined, sql=self._dialect.tiles.format(values=inlined.sql, n_tiles=n_tiles))
-
     def fetch(self, scan: Scan, batches: Batches, tag: str | None = None) -> DataFrame:
         """Plan all fetches as the partitions of one relation, wherever the select list allows that."""
         if tag or not scan.is_row_wise:
@@ -116,6 +113,7 @@ class JdbcSource(Source):
 
     def look_up(self, inputs: DataFrame, lookup: AnyLookup, keep: Sequence[str], outer: bool) -> DataFrame:
         """Ask for each distinct request once, and join the answers back to the input."""
+        lookup = replace(lookup, arrays=False)
         bound = [f"_bound_{place}" for place in range(len(lookup.bind))]
         work = inputs.select(*(value.alias(name) for value, name in zip(columns(lookup.bind), bound)), *columns(keep))
         nulls = tuple(TypedNull(_EXAMPLES.get(type(work.schema[name].dataType), 0)) for name in bound)
@@ -184,12 +182,9 @@ class JdbcSource(Source):
         """The batches one after another, of which about one wave's worth is in memory."""
         if any(isinstance(field.dataType, T.TimestampType) for field in batches.rows.schema):
             raise TypeError("a timestamp with a zone has no portable literal; split on its date or use a DbApiSource")
-        rows = (
-            batches.rows.repartition(max(1, math.ceil(batches.n_rows / self._keys_per_wave)), BATCH_ID)
-            .sortWithinPartitions(BATCH_ID)
-            .select(BATCH_ID, F.col(tag or BATCH_ID).alias("_tag"), *columns(batches.value_columns))
-            .toLocalIterator()
-        )
+        n_parts = math.ceil(batches.n_rows / self._keys_per_wave)
+        parts = batches.rows.repartition(n_parts, BATCH_ID) if n_parts > 1 else batches.rows.coalesce(1)
+        rows = in_batch_order(parts, tag).toLocalIterator()
         for (_, value), members in groupby(rows, itemgetter(0, 1)):
             yield value, [tuple(row[2:]) for row in members]
 

@@ -21,7 +21,8 @@ def start(spark: SparkSession, writer: DataStreamWriter, target_path: str, trigg
     These jobs let no state expire. Unless the session has chosen a state store, it goes to RocksDB and so is not
     bounded by the heap. A query copies the session's settings when it starts, which lets this leave them unchanged.
     """
-    writer = writer.option("checkpointLocation", f"{target_path}/_stream").trigger(**(trigger or {"availableNow": True}))
+    trigger = trigger or {"availableNow": True}
+    writer = writer.option("checkpointLocation", f"{target_path}/_stream").trigger(**trigger)
     if spark.conf.get(_STATE_STORE, None) is not None:
         return writer.start()
     spark.conf.set(_STATE_STORE, _ROCKS_DB)

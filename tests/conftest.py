@@ -7,6 +7,11 @@ from pyspark.sql import SparkSession
 from keyfan import StoredTable
 from tests.databases import Derby, DuckDb, Sqlite
 
+# The tests run thousands of tiny jobs, for which the JVM's quick compiler is the faster one.
+JAVA_OPTIONS = (
+    f"-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=256m -Duser.timezone=UTC -Dderby.stream.error.file={os.devnull}"
+)
+
 
 @pytest.fixture(scope="session")
 def spark():
@@ -15,7 +20,8 @@ def spark():
         SparkSession.builder.master("local[*, 2]")
         .config("spark.default.parallelism", "4")
         .config("spark.driver.memory", "4g")
-        .config("spark.driver.extraJavaOptions", f"-Duser.timezone=UTC -Dderby.stream.error.file={os.devnull}")
+        .config("spark.driver.extraJavaOptions", JAVA_OPTIONS)
+        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.sql.session.timeZone", "America/New_York")
         .config("spark.ui.enabled", "false")

@@ -108,10 +108,11 @@ class Database:
     def with_items(self, rows=ITEMS):
         return self.load("items", ITEM_SCHEMA, rows)
 
-    def source(self, before_statement=None, **options):
+    def source(self, before_statement=None, retry_wait=0, **options):
         """A source whose activity is recorded in a fresh ``log``."""
         self.log = Recorder(self.folder / f"log-{uuid.uuid4().hex}")
-        return DbApiSource(self.spark, self.log.wrap(self.settings(), before_statement), **options)
+        connect = self.log.wrap(self.settings(), before_statement)
+        return DbApiSource(self.spark, connect, retry_wait=retry_wait, **options)
 
     def declare(self, description, schema=ITEM_SCHEMA, **key_types):
         """Add the types that this database can't report to a scan or a lookup."""

@@ -83,9 +83,10 @@ def odd_rows():
         [None, " a,,b "],
         [None, "{", '{"crew": {"size": 2}}'],
     )
+    notes = [None, "", "🔧é" * 9000]
     prices = [None, float("nan"), float("-inf"), 1e17, 9e16, 0.125, -0.625, 19.99]
     return {
-        "readings": with_repeats(draw(IDS * 12, SITES, CHANNELS, VALUES, METERS, TIMES, TIMES, [None, "", "🔧é" * 9000])),
+        "readings": with_repeats(draw(IDS * 12, SITES, CHANNELS, VALUES, METERS, TIMES, TIMES, notes)),
         "sites": draw([text for text in TEXTS[:-3] if text is not None], TEXTS, [None, "", "east"], TEXTS[2:7], FLAGS),
         "meters": meters,
         "meters_copy": with_repeats(meters[::2] + draw([*IDS[::3], 404], *meter_columns)),

@@ -43,7 +43,8 @@ def test_trends_equal_a_direct_least_squares_fit(spark):
     rows = [(None, *point) for point in zip(x.tolist(), y.tolist())]
     rows += [("two places", float(number % 2), float(number)) for number in range(9)]
     rows += [("flat", float(number), 7.0) for number in range(3)] + [("flat", None, 1.0), ("blank", 1.0, None)]
-    trends = keyfan.fit_trends(spark.createDataFrame(rows, "k string, x double, y double"), ["k"], F.col("x"), F.col("y"))
+    points = spark.createDataFrame(rows, "k string, x double, y double")
+    trends = keyfan.fit_trends(points, ["k"], F.col("x"), F.col("y"))
     assert plan_of(trends).count("Exchange") == 1
     slope, intercept = np.polyfit(x, y, 1)
     assert {row.k: row[1:] for row in trends.collect()} == {
@@ -64,7 +65,8 @@ def test_a_line_needs_three_distinct_places_however_close_they_are(spark):
 @pytest.fixture
 def source_and_copy(spark):
     source = [(1, "a", 1), (2, "a", None), (3, "b", 3), (4, None, 4), (5, "c", 5), (7, "d", None)]
-    copy = [(1, "a", 1), (1, "a", 1), (2, "a", None), (2, "a", 2), (3, "B", 9), (4, None, 4), (6, "c", 6), (7, "d", None)]
+    copy = [(1, "a", 1), (1, "a", 1), (2, "a", None), (2, "a", 2), (3, "B", 9)]
+    copy += [(4, None, 4), (6, "c", 6), (7, "d", None)]
     return [spark.createDataFrame(rows, "id int, site string, size int") for rows in (source, copy)]
 
 

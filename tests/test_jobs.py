@@ -1,5 +1,6 @@
 """Every metering job, on the sample tables, on odd rows and on empty tables."""
 
+import json
 import math
 from collections import Counter
 from datetime import datetime
@@ -7,7 +8,8 @@ from datetime import datetime
 import pytest
 
 from keyfan.jobs import audits, exports, lookups, planning, pushdown, records, reports, scans, streams, sync
-from tests.odd_tables import odd_rows, write_tables
+from keyfan.jobs.tables import CONFIG_SETTING
+from tests.odd_tables import SCHEMAS, odd_rows, write_tables
 from tests.results import assert_matches_sql, bag, sql_rows
 
 JOBS_WITH_SQL = {
@@ -101,6 +103,27 @@ def test_launch_settings_change_the_split_but_not_the_rows(spark, odd_dir):
     assert_matches_sql(rows, odd_dir, pushdown.LABELLED_READINGS_SQL)
 
 
+@pytest.fixture
+def use_source(configure, tmp_path):
+    def use(**settings):
+        (tmp_path / "config.json").write_text(json.dumps({"source": settings}))
+        configure(CONFIG_SETTING, str(tmp_path / "config.json"))
+
+    return use
+
+
+def test_a_job_reads_the_configured_jdbc_database_instead_of_files(spark, derby, use_source):
+    use_source(url=derby.load("orders", SCHEMAS["orders"], [(1, 0.125, "a"), (2, 1.0, "a"), (3, None, None)]).url)
+    assert bag(reports.revenue_by_priority(spark, "nowhere")) == bag([("a", 2, 113), (None, 1, None)])
+    with pytest.raises(ValueError, match="DB-API module"):
+        scans.inspections_within_connection_limit(spark, "nowhere")
+
+
+def test_a_job_gets_its_connections_from_the_configured_module(spark, odd_dir, use_source):
+    use_source(module="duckdb", session_sql=[f"CREATE VIEW inspections AS FROM '{odd_dir}/inspections.parquet'"])
+    assert_matches_sql(scans.inspections_within_connection_limit(spark, "nowhere"), odd_dir, scans.ALL_INSPECTIONS_SQL)
+
+
 def test_slices_are_even_overall_and_for_each_site(spark, data_dir):
     rows = scans.readings_in_even_slices(spark, data_dir).collect()
     assert bag(row[:3] for row in rows) == bag(sql_rows(data_dir, "SELECT id, group_a, value FROM readings"))
@@ -188,9 +211,20 @@ def test_the_latest_reading_breaks_ties_by_id_and_then_by_value(spark, tmp_path)
     assert bag(lookups.latest_readings(spark, folder)) == bag([(7, 2, -1.0, noon)])
 
 
+@pytest.mark.parametrize("blank", range(1, 6))
+def test_a_column_in_which_all_requests_are_null_matches_nothing(spark, tmp_path, blank):
+    noon = datetime(2024, 5, 1, 12)
+    request = [7, 1, "a", 0, datetime(2024, 1, 1), datetime(2025, 1, 1), noon]
+    request[blank] = None
+    folder = write_tables(tmp_path, {"readings": [(1, "a", 0, 1.0, 1, noon, noon, None)], "lookup_requests": [request]})
+    for job in (lookups.latest_readings, lookups.window_totals):
+        assert_matches_sql(job(spark, folder), folder, JOBS_WITH_SQL[job])
+
+
 def test_every_inspection_becomes_a_record(spark, data_dir):
     inspections = sql_rows(data_dir, "SELECT inspection_id, tags, detail FROM inspections ORDER BY inspection_id")
-    assert sorted(records.inspection_records(spark, data_dir).collect()) == [*map(records.inspection_record, inspections)]
+    mapped = records.inspection_records(spark, data_dir).collect()
+    assert sorted(mapped) == [*map(records.inspection_record, inspections)]
 
 
 @pytest.mark.parametrize("tags, expected", [(None, None), (" , ", []), (" a ,,A,a,\tb c", ["a", "A", "a", "\tb c"])])

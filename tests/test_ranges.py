@@ -110,6 +110,17 @@ def test_a_scan_that_cuts_gives_no_task_a_whole_hot_key(spark, duck, given_keys)
     assert bag(keyfan.count_check(source, scan)) == bag([(21, 50_000, 50_000, True)])
 
 
+def test_keys_that_overload_a_task_only_together_are_cut_together(any_database):
+    rows = [(number, f"{number % 10 if number < 400 else number:03d}", 0, 0.0) for number in range(500)]
+    source = any_database.with_items(rows).source()
+    scan = any_database.declare(Scan("items", ["label"], batch_size=10, cut_by="id", cut_above=1))
+    batches = keyfan.plan_batches(source, scan)
+    fetched = source.fetch(scan, batches)
+    assert bag(fetched) == bag(rows)
+    assert max(task_sizes(fetched)) <= 130
+    assert batches.rows.count() == batches.n_rows
+
+
 @pytest.mark.parametrize("cut_above", [1, 1000])
 def test_keys_are_left_whole_when_none_is_hot(any_database, cut_above):
     source = any_database.with_items().source()

@@ -28,6 +28,7 @@ BY_LABEL = Scan("items", ["label"])
         lambda spark: DbApiSource(spark, None),
         lambda spark: DbApiSource(spark, dict, paramstyle="dollar"),
         lambda spark: DbApiSource(spark, dict, max_connections=0),
+        lambda spark: DbApiSource(spark, dict, retry_wait=-1),
         lambda spark: JdbcSource(spark, None),
         lambda spark: JdbcSource(spark, "postgresql://host/name"),
     ],
@@ -92,6 +93,20 @@ def test_a_retried_task_neither_loses_nor_doubles_rows(duck, tmp_path):
     assert failed.exists()
 
 
+def test_a_retry_waits_out_a_short_outage(duck, tmp_path):
+    outage = tmp_path / "outage"
+
+    def down_for_two_seconds(_, params):
+        if params and not outage.exists():
+            outage.touch()
+        if params and time.time() < outage.stat().st_mtime + 2:
+            raise ConnectionError("the database went away")
+
+    source = duck.with_items().source(down_for_two_seconds, retry_wait=2)
+    assert bag(keyfan.keyed_scan(source, BY_LABEL)) == bag(ITEMS)
+    assert outage.exists()
+
+
 def test_keys_are_discovered_once_however_often_the_rows_are_used(duck):
     rows = keyfan.keyed_scan(duck.with_items().source(), BY_LABEL)
     assert rows.count() == rows.count()

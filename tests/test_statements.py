@@ -149,7 +149,9 @@ def test_literals_by_dialect(product, value, literal):
     assert dialect_of(f"jdbc:{product}://host/name").literal(value) == literal
 
 
-@pytest.mark.parametrize("value", ["a\\b", float("nan"), Decimal("NaN"), [1], datetime(2024, 1, 1, tzinfo=timezone.utc)])
+@pytest.mark.parametrize(
+    "value", ["a\\b", float("nan"), Decimal("NaN"), [1], datetime(2024, 1, 1, tzinfo=timezone.utc)]
+)
 def test_a_value_without_a_safe_literal_is_refused(value):
     with pytest.raises(ValueError, match="no safe literal"):
         Dialect().literal(value)

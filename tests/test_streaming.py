@@ -59,7 +59,8 @@ def test_each_request_is_answered_once(request, database, deliver, open_table, c
     start().awaitTermination()
     deliver([(3, "A"), (1, "A")], [(4, "?"), (3, "A")])
     crash_and_restart(start)
-    expected = [(number, row[0]) for number, label in [(1, "A"), (3, "A"), (4, "?")] for row in ITEMS if row[1] == label]
+    answerable = [(1, "A"), (3, "A"), (4, "?")]
+    expected = [(number, row[0]) for number, label in answerable for row in ITEMS if row[1] == label]
     assert bag(open_table().read()) == bag(expected)
 
 
