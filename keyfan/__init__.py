@@ -44,6 +44,7 @@ from keyfan.sources.jdbc import JdbcSource
 from keyfan.streaming.batches import collect_batches, flush_batches
 from keyfan.streaming.catalog import maintain_key_catalog
 from keyfan.streaming.lookups import answer_requests, follow_changes
+from keyfan.streaming.polling import stream_scan
 
 __all__ = [
     "ConnectionSettings",
@@ -103,5 +104,6 @@ __all__ = [
     "source_from",
     "split_hot_keys",
     "stored_mark",
+    "stream_scan",
     "upsert_changed_rows",
 ]

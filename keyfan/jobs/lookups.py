@@ -76,6 +76,7 @@ def window_totals(spark: SparkSession, data_dir: str) -> DataFrame:
         FROM readings
         WHERE {IN_WINDOW}""",
         WINDOW_COLUMNS,
+        in_ranges=True,
     )
     source = open_source(spark, data_dir, readings=BY_METER)
     return keyfan.look_up(source, lookup, _requests(spark, data_dir), keep=["request_id"])
@@ -116,6 +117,7 @@ def latest_readings(spark: SparkSession, data_dir: str) -> DataFrame:
         ["group_a", "group_b", "to_at"],
         batch_size=10_000,
         arrays=True,
+        in_ranges=True,
     )
     source = open_source(spark, data_dir, readings=BY_CHANNEL)
     return keyfan.look_up(source, lookup, _requests(spark, data_dir), keep=["request_id"])
@@ -130,7 +132,8 @@ FROM lookup_requests q LEFT JOIN meters m ON m.meter_id = q.meter_id
 def enriched_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every request with the details of its meter, and whether that meter exists."""
     details = ["serial", "site_code", "model", "tariff"]
-    lookup = batched_lookup(f"SELECT {', '.join(details)} FROM meters WHERE meter_id = ?", ["meter_id"])
+    sql = f"SELECT {', '.join(details)} FROM meters WHERE meter_id = ?"
+    lookup = batched_lookup(sql, ["meter_id"], in_ranges=True)
     source = open_source(spark, data_dir, meters=BY_METER)
     enriched = keyfan.look_up(source, lookup, _requests(spark, data_dir), keep=["request_id", "meter_id"], how="left")
     return enriched.select("request_id", "meter_id", "found", *details)
@@ -148,8 +151,8 @@ def readings_of_active_sites(spark: SparkSession, data_dir: str) -> DataFrame:
     source = open_source(spark, data_dir, sites=UNINDEXED, meters=BY_SITE, readings=BY_METER)
     meters_of_site = batched_lookup("SELECT meter_id FROM meters WHERE site_code = ?", ["site_code"])
     readings_of_meter = batched_lookup("SELECT id, value, taken_at FROM readings WHERE meter_id = ?", ["meter_id"])
-    sites = keyfan.checkpoint(keyfan.query_scan(source, "SELECT site_code, district FROM sites WHERE active"))
-    meters = keyfan.checkpoint(keyfan.look_up(source, meters_of_site, sites, keep=sites.columns))
+    sites = keyfan.query_scan(source, "SELECT site_code, district FROM sites WHERE active")
+    meters = keyfan.look_up(source, meters_of_site, sites, keep=sites.columns)
     return keyfan.look_up(source, readings_of_meter, meters, keep=meters.columns)
 
 

@@ -1,6 +1,6 @@
-"""Streaming jobs. Each takes the files that have arrived, stops, and returns its stored result.
+"""Streaming jobs. Each takes what has arrived, stops, and returns its stored result.
 
-Run again with the same ``output``, a job carries on with the files that are new.
+Run again with the same ``output``, a job carries on with what is new.
 """
 
 from __future__ import annotations
@@ -12,7 +12,16 @@ import keyfan
 from keyfan import Scan
 from keyfan.jobs.lookups import IN_WINDOW, WINDOW_COLUMNS, batched_lookup
 from keyfan.jobs.sync import from_source, open_meter_extract
-from keyfan.jobs.tables import BY_GROUP, BY_METER, METERS_BY_ID, open_source, open_target, read_stream
+from keyfan.jobs.tables import (
+    BY_GROUP,
+    BY_METER,
+    METERS_BY_ID,
+    UNINDEXED,
+    open_source,
+    open_target,
+    output_folder,
+    read_stream,
+)
 
 REQUEST_SCHEMA = "request_id bigint, meter_id bigint, from_at timestamp_ntz, to_at timestamp_ntz"
 NOTICE_SCHEMA = "notice_id bigint, meter_id bigint, site_code string"
@@ -82,3 +91,13 @@ def readings_of_cataloged_channels(spark: SparkSession, data_dir: str, output: s
     scan = Scan("readings", ["group_a", "group_b"], select="id, group_a, group_b, value", batch_size=10, cut_by="id")
     source = open_source(spark, data_dir, readings=BY_GROUP)
     return keyfan.fetch_keys(source, scan, catalog_channels(spark, data_dir, output))
+
+
+def mirror_readings(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Append the readings that the database has stored since the last run to a plain Parquet folder."""
+    source = open_source(spark, data_dir, readings=UNINDEXED)
+    new_readings = keyfan.stream_scan(source, Scan("readings", ["id"]), mark_by="stored_at")
+    folder = output_folder(spark, output)
+    writer = new_readings.writeStream.option("checkpointLocation", f"{folder}/_stream").trigger(availableNow=True)
+    writer.start(folder, "parquet").awaitTermination()
+    return spark.read.schema(new_readings.schema).parquet(folder)

@@ -60,6 +60,10 @@ def type_of(source: Source, scan: Scan, expression: str) -> T.DataType:
     return _types_of(source, scan, [expression], scan.query(f"{expression} AS probed"))[0]
 
 
+def mark_schema(source: Source, scan: Scan, mark_by: str) -> T.StructType:
+    return T.StructType().add("mark", type_of(source, scan, mark_by))
+
+
 def without_dropped_keys(keys: DataFrame, scan: Scan) -> DataFrame:
     return keys.where(~has_null(scan.key_names)) if scan.null_keys == "drop" else keys
 

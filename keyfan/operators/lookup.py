@@ -38,7 +38,6 @@ def look_up(
     """Answer ``lookup`` for every row of ``inputs`` and emit all the rows that come back.
 
     A repeated input row repeats its output. To fetch each match once by equal keys, see :func:`fetch_keys`.
-    ``inputs`` is sampled before it is used, so :func:`checkpoint` one that is itself read from a database.
 
     :param keep: input columns to put in front of the answer's.
     :param how: with ``"left"``, an input without an answer gives one row of nulls, and a last column ``found`` tells

@@ -99,11 +99,9 @@ def range_scan(source: Source, scan: Scan, n_ranges: int | None = None) -> DataF
     This suits a key with nearly as many values as rows, such as a serial number, since no list of keys is ever
     transferred. Unlike Spark's ``partitionColumn`` it takes text, needs no bounds and isn't misled by gaps.
     """
-    if len(scan.keys) != 1:
-        raise ValueError(f"a read in ranges takes a single key, got {list(scan.keys)}")
+    key = scan.single_key
     n_ranges = source.parallelism if n_ranges is None else require_count("n_ranges", n_ranges)
     scan = RangeScan(**{**vars(scan.without_null_keys()), "schema": source.row_schema(scan)})
-    (key,) = scan.keys
     return source.fetch(scan, plan_ranges(source, scan.values_query(key), type_of(source, scan, key), n_ranges))
 
 

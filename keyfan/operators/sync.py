@@ -3,36 +3,29 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
-from dataclasses import replace
-from datetime import date, datetime
-from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructType
+from pyspark.sql.types import StringType
 
 from keyfan.arguments import require_text, require_texts, require_unused
 from keyfan.arrow import single_value
 from keyfan.cluster import checkpoint, stage
 from keyfan.functions.keys import column, join_on_keys
 from keyfan.operators.compare import diff_rows
-from keyfan.operators.discovery import Total, key_counts, type_of
+from keyfan.operators.discovery import Total, key_counts, mark_schema
 from keyfan.operators.export import RUN_NO
 from keyfan.operators.planning import batch_given_keys, fetch_given_batches
 from keyfan.operators.scan import keyed_scan, missing_keys
 from keyfan.plans.batches import BATCH_ID
+from keyfan.plans.marks import Mark, between_marks, mark_from_json, mark_to_json
 from keyfan.plans.scan import Scan
-from keyfan.plans.statement import column_name, operand
+from keyfan.plans.statement import column_name
 from keyfan.sinks.stored_table import StoredTable
 from keyfan.sources.base import Source
 
-Mark = datetime | date | Decimal | int
-
 _CHECKSUMS = "checksums"
 
-# How a mark of each type is read back from its text in the table's notes.
-_MARK_READERS = {"datetime": datetime.fromisoformat, "date": date.fromisoformat, "Decimal": Decimal, "int": int}
-
 
 def append_new_rows(source: Source, scan: Scan, target: StoredTable, mark_by: str, until: Mark | None = None) -> bool:
     """Append the rows that arrived since the last run, and tell whether there was a new interval to read.
@@ -45,22 +38,14 @@ def append_new_rows(source: Source, scan: Scan, target: StoredTable, mark_by: st
     :param until: this run's mark, by default the column's greatest value. Where transactions can commit out of order,
         give one that lags by the length of the longest.
     """
-    mark_column = operand(require_text("mark_by", mark_by))
+    require_text("mark_by", mark_by)
     if until is None:
-        schema = StructType().add("mark", type_of(source, scan, mark_by))
-        until = single_value(source.query(scan.query(f"MAX({mark_column}) AS mark"), schema))
-    note = _mark_as_note(until)
+        until = single_value(source.query(scan.query(f"MAX({mark_by}) AS mark"), mark_schema(source, scan, mark_by)))
+    note = mark_to_json(until)
     n_runs, since = target.notes.get("n_runs", 0), stored_mark(target)
     if n_runs and (until is None or (since is not None and until <= since)):
         return False
-    if until is None:
-        interval = scan.narrowed(f"{mark_column} IS NULL")
-    elif since is None:
-        also_nulls = "" if n_runs else f" OR {mark_column} IS NULL"
-        interval = scan.narrowed(f"{mark_column} <= ?{also_nulls}", until)
-    else:
-        interval = scan.narrowed(f"{mark_column} > ? AND {mark_column} <= ?", since, until)
-    rows = keyed_scan(source, interval)
+    rows = keyed_scan(source, between_marks(scan, mark_by, since, until, first_read=n_runs == 0))
     require_unused(rows.columns, RUN_NO)
     target.append(rows.withColumn(RUN_NO, F.lit(n_runs + 1)), notes={"n_runs": n_runs + 1, "mark": note})
     return True
@@ -68,16 +53,7 @@ def append_new_rows(source: Source, scan: Scan, target: StoredTable, mark_by: st
 
 def stored_mark(target: StoredTable) -> Mark | None:
     """The mark up to which :func:`append_new_rows` has filled ``target``."""
-    note = target.notes.get("mark")
-    return _MARK_READERS[note["type"]](note["value"]) if note else None
-
-
-def _mark_as_note(mark: Mark | None) -> dict[str, str] | None:
-    if mark is None:
-        return None
-    if type(mark).__name__ not in _MARK_READERS:
-        raise TypeError(f"a mark must be a timestamp, a date or an exact number, got {mark!r}")
-    return {"type": type(mark).__name__, "value": str(mark)}
+    return mark_from_json(target.notes.get("mark"))
 
 
 def upsert_changed_rows(

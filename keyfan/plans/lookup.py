@@ -24,6 +24,9 @@ class Lookup:
         run as a join. The default, a ``UNION ALL`` of copies of the query, works everywhere.
     :param arrays: bind that table as one array per column rather than as a ``VALUES`` list. The statement then stays
         short at any batch size. It needs ``UNNEST`` and a DB-API module that binds lists; JDBC ignores it.
+    :param in_ranges: give each task a range of the requests, so that equal ones are asked once and neighbours share
+        a statement. It costs a sampling pass over the input and suits answers of a few rows. By default the requests
+        are dealt out evenly, which also spreads the output of one that is frequent and has a large answer.
     :param schema: names and types of the answer's columns, by position. By default the source reports them.
     """
 
@@ -34,6 +37,7 @@ class Lookup:
     batch_size: int = 1
     lateral: bool = False
     arrays: bool = False
+    in_ranges: bool = False
     schema: SchemaLike | None = None
 
     def __post_init__(self) -> None:
@@ -78,6 +82,7 @@ class SetLookup:
     :param bind: the input columns to send.
     :param batch_size: the number of requests sent in one statement.
     :param arrays: see :class:`Lookup`.
+    :param in_ranges: see :class:`Lookup`.
     :param schema: names and types of the answer's columns, by position. By default the source reports them.
     """
 
@@ -86,6 +91,7 @@ class SetLookup:
     _: KW_ONLY
     batch_size: int = 1000
     arrays: bool = False
+    in_ranges: bool = False
     schema: SchemaLike | None = None
 
     def __post_init__(self) -> None:

@@ -78,6 +78,13 @@ class Scan:
         names = [column_name(key) for key in self.keys]
         return [name if name and names.count(name) == 1 else f"key_{place}" for place, name in enumerate(names)]
 
+    @property
+    def single_key(self) -> str:
+        """The key, for the reads that can't use several."""
+        if len(self.keys) != 1:
+            raise ValueError(f"this read takes a single key, got {list(self.keys)}")
+        return self.keys[0]
+
     @property
     def is_row_wise(self) -> bool:
         return self.row_wise or self.select.strip() == "*" or all(map(column_name, self.select.split(",")))

@@ -37,6 +37,7 @@ class Source(ABC):
     def __init__(self, spark: SparkSession, *, max_connections: int | None = None, fetch_size: int = 10_000):
         self.spark = spark
         self.fetch_size = require_count("fetch_size", fetch_size)
+        self.max_connections = max_connections
         self._task_limit = None if max_connections is None else _task_limit(spark, max_connections)
         self._turn = nullcontext() if max_connections is None else threading.RLock()
 

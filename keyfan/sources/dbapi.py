@@ -59,11 +59,11 @@ class DbApiSource(Source):
             raise ValueError(f"paramstyle must be one of {list(MARKERS)}, got {paramstyle!r}")
         if retry_wait < 0:
             raise ValueError(f"retry_wait must not be negative, got {retry_wait!r}")
-        self._open_session = partial(Session, partial(connect_after_pause, connect, retry_wait), paramstyle, fetch_size)
+        self.open_session = partial(Session, partial(connect_after_pause, connect, retry_wait), paramstyle, fetch_size)
         self._tasks = None if tasks is None else require_count("tasks", tasks)
 
     def infer_schema(self, statement: Statement) -> StructType:
-        with self._turn, self._open_session() as session:
+        with self._turn, self.open_session() as session:
             described = session.describe(statement)
         if described is None:
             raise TypeError("this DB-API module doesn't report Arrow types; declare schema and key_types")
@@ -71,13 +71,13 @@ class DbApiSource(Source):
 
     def query(self, statement: Statement, schema: StructType) -> DataFrame:
         single_batch = self.spark.range(1, numPartitions=1).select("id", F.col("id").alias("tag"))
-        task = BatchTask(self._open_session, lambda _: statement, arrow_schema(self.spark, schema), None)
+        task = BatchTask(self.open_session, lambda _: statement, arrow_schema(self.spark, schema), None)
         return self._run(single_batch, task, schema)
 
     def query_batches(self, batches: Batches, render: Render, schema: StructType, tag: str | None = None) -> DataFrame:
         wanted = self._tasks or max(self.parallelism, batches.n_batches // _MAX_BATCHES_PER_TASK)
         work = in_batch_order(_deal(batches.rows, min(wanted, batches.n_batches)), tag)
-        task = BatchTask(self._open_session, render, arrow_schema(self.spark, schema), tag)
+        task = BatchTask(self.open_session, render, arrow_schema(self.spark, schema), tag)
         if tag:
             require_unused(schema.names, tag)
             schema = StructType([*schema.fields, StructField(tag, LongType())])
@@ -91,9 +91,9 @@ class DbApiSource(Source):
 
         bound = {f"_bound_{place}": value for place, value in enumerate(columns(lookup.bind))}
         work = inputs.select(*(value.alias(name) for name, value in bound.items()), *columns(keep))
-        work = _group_requests(work, list(bound), self._tasks or self.parallelism)
+        work = _place_requests(work, list(bound), self._tasks or self.parallelism, lookup.in_ranges)
         schemas = arrow_schema(self.spark, answer), arrow_schema(self.spark, output)
-        return self._run(work, LookupTask(self._open_session, lookup, *schemas, outer), output)
+        return self._run(work, LookupTask(self.open_session, lookup, *schemas, outer), output)
 
     def _run(self, work: DataFrame, task: Callable, schema: StructType) -> DataFrame:
         ship_package(self.spark)
@@ -107,15 +107,14 @@ def _deal(rows: DataFrame, n_tasks: int) -> DataFrame:
     return rows.repartitionById(n_tasks, F.expr(f"CAST({BATCH_ID} % {n_tasks} AS INT)"))
 
 
-def _group_requests(rows: DataFrame, bound: Sequence[str], n_tasks: int) -> DataFrame:
-    """Give each task a sorted range of the requests, so that equal ones meet and neighbours share a statement.
-
-    The salt lets a hot request span as many tasks as its share of the rows calls for. It doesn't depend on the
-    order of the rows, so a task that is run again sends each row to the same place.
-    """
+def _place_requests(rows: DataFrame, bound: Sequence[str], n_tasks: int, in_ranges: bool) -> DataFrame:
+    """Share the requests among the tasks, and sort each task's so that equal ones come together."""
     if rows.isStreaming:
         return rows.repartition(n_tasks)
+    if not in_ranges:
+        return rows.repartition(n_tasks).sortWithinPartitions(*bound)
+    # The salt lets a hot request span several ranges. It doesn't depend on the order of the rows, so a task that
+    # is run again sends each row to the same place.
     plain = [field.name for field in rows.schema if isinstance(field.dataType, KEY_TYPES)]
-    salt = F.xxhash64(F.spark_partition_id(), *columns(plain))
-    ranged = rows.withColumn("_salt", salt).repartitionByRange(n_tasks, *bound, "_salt")
-    return ranged.drop("_salt").sortWithinPartitions(*bound)
+    salted = rows.withColumn("_salt", F.xxhash64(F.spark_partition_id(), *columns(plain)))
+    return salted.repartitionByRange(n_tasks, *bound, "_salt").drop("_salt").sortWithinPartitions(*bound)

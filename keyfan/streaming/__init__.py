@@ -1 +1 @@
-"""Structured Streaming jobs. Each keeps its checkpoint inside its target, and resumes from there when restarted."""
+"""A streaming source, and streaming jobs that keep their checkpoint inside their target and resume from there."""

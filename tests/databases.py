@@ -134,8 +134,12 @@ class Sqlite(Database):
             connection.execute("PRAGMA journal_mode = WAL")
             connection.execute(f"DROP TABLE IF EXISTS {table}")
             connection.execute(f"CREATE TABLE {table} ({schema.replace('string', 'text')})")
-            markers = ", ".join("?" * len(schema.split(",")))
-            connection.executemany(f"INSERT INTO {table} VALUES ({markers})", rows)
+        return self.insert(table, rows)
+
+    def insert(self, table, rows):
+        with closing(self.settings()()) as connection, connection:
+            for row in rows:
+                connection.execute(f"INSERT INTO {table} VALUES ({', '.join('?' * len(row))})", row)
         return self
 
     def settings(self):

@@ -64,6 +64,7 @@ JOBS_WITH_SQL = {
     streams.answer_reading_requests: streams.ANSWERED_REQUESTS_SQL,
     streams.catalog_channels: streams.CHANNEL_CATALOG_SQL,
     streams.follow_meter_changes: streams.FOLLOWED_METERS_SQL,
+    streams.mirror_readings: scans.ALL_READINGS_SQL,
     streams.readings_of_cataloged_channels: scans.READING_VALUES_SQL,
     sync.purge_deleted_meters: sync.SURVIVING_METERS_SQL,
     sync.refresh_changed_sites: sync.REFRESHED_SITES_SQL,

@@ -84,9 +84,15 @@ def test_a_hot_request_is_asked_once_per_task_and_its_answers_are_not_shuffled(s
     assert len(duck.log.statements()) == 3
 
 
-def test_equal_requests_meet_in_one_task_while_a_hot_one_is_spread(spark, duck):
+def test_the_large_answer_of_a_repeated_request_is_spread_over_the_tasks(spark, duck):
+    inputs = spark.range(4000, numPartitions=1).selectExpr("IF(id < 400, 70, 0) AS below")
+    answers = keyfan.look_up(duck.with_items().source(), Lookup("SELECT id FROM items WHERE id < ?", ["below"]), inputs)
+    assert task_sizes(answers) == [100 * len(ITEMS)] * 4
+
+
+def test_in_ranges_equal_requests_meet_in_one_task_while_a_hot_one_is_spread(spark, duck):
     inputs = spark.range(9000).selectExpr("id AS request", "IF(id % 3 = 0, 50, id % 40 + 21) AS wanted")
-    lookup = Lookup("SELECT label FROM items WHERE id = ?", ["wanted"])
+    lookup = Lookup("SELECT label FROM items WHERE id = ?", ["wanted"], in_ranges=True)
     sizes = task_sizes(keyfan.look_up(duck.with_items().source(tasks=9), lookup, inputs, keep=["request"]))
     assert sum(sizes) == 9000 and max(sizes) < 1500
     assert len(duck.log.statements()) < 40 + 9
@@ -94,7 +100,7 @@ def test_equal_requests_meet_in_one_task_while_a_hot_one_is_spread(spark, duck):
 
 def test_a_kept_column_can_be_of_any_type(spark, duck):
     inputs = spark.sql("SELECT 2 AS wanted, map('a', array(1)) AS extra")
-    lookup = Lookup("SELECT label FROM items WHERE id = ?", ["wanted"])
+    lookup = Lookup("SELECT label FROM items WHERE id = ?", ["wanted"], in_ranges=True)
     assert keyfan.look_up(duck.with_items().source(), lookup, inputs, keep=["extra"]).collect() == [({"a": [1]}, "A")]
 
 

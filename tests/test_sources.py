@@ -113,6 +113,15 @@ def test_keys_are_discovered_once_however_often_the_rows_are_used(duck):
     assert len(duck.log.statements()) - len(duck.log.fetches()) == 1
 
 
+def test_losing_an_executor_and_its_shuffle_files_does_not_change_the_keys(spark, duck):
+    rows = keyfan.keyed_scan(duck.with_items().source(), Scan("items", ["label"], batch_size=2))
+    assert bag(rows) == bag(ITEMS)
+    executor = spark._jvm.org.apache.spark.SparkEnv.get()
+    executor.mapOutputTracker().removeOutputsOnExecutor(executor.executorId())
+    duck.with_items([*ITEMS, (99, "!new key", 0, 0.0)])
+    assert bag(rows) == bag(ITEMS)
+
+
 def test_fetched_rows_are_not_broadcast_before_they_are_measured(spark, duck):
     source = duck.with_items().source()
     scanned = keyfan.keyed_scan(source, BY_LABEL)
