@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 import keyfan
 from keyfan import DbApiSource, Scan, Source
 from keyfan.cluster import in_parallel
-from keyfan.jobs.tables import BY_GROUP, BY_METER, BY_SERIAL, BY_SITE, BY_TIME, UNINDEXED, database, open_source
+from keyfan.jobs.tables import BY_GROUP, BY_METER, BY_SERIAL, BY_SITE, UNINDEXED, database, open_source
 
 METERS_OF_FOUR_SITES = Scan("meters", ["site_code"], batch_size=4)
 TYPED_KEY_COLUMNS = ("s", "n", "d", "f", "dt", "ts", "flag", "big", "dbl", "bin")
@@ -41,7 +41,7 @@ def measurement_records(spark: SparkSession, data_dir: str) -> DataFrame:
 
     scan = Scan("readings", ["group_a"], select="id, group_a, group_b, value")
     schema = "id bigint, group_a string, group_b int, value float"
-    return keyfan.extract(DbApiSource(spark, connect), scan, mapper=_measurement, schema=schema)
+    return keyfan.extract(DbApiSource(spark, connect), scan, mapper=_measurement, schema=schema, spread_by=["id"])
 
 
 def _measurement(row: tuple) -> tuple:
@@ -119,7 +119,7 @@ def readings_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """The readings split on a derived value: the month they were taken in, such as 202402."""
     month = "CAST(EXTRACT(YEAR FROM taken_at) * 100 + EXTRACT(MONTH FROM taken_at) AS INTEGER)"
     scan = Scan("readings", [month], select=f"id, group_a, value, taken_at, {month} AS month_key", row_wise=True)
-    return keyfan.keyed_scan(open_source(spark, data_dir, readings=BY_TIME), scan)
+    return keyfan.keyed_scan(open_source(spark, data_dir, readings=UNINDEXED), scan)
 
 
 EDGE_KEYS_WITH_BUCKET_SQL = "SELECT id, s, n, flag, CAST(id % 16 AS INTEGER) AS bucket FROM edge_keys"
@@ -165,7 +165,7 @@ def inspections_within_connection_limit(spark: SparkSession, data_dir: str, max_
 def readings_in_even_slices(spark: SparkSession, data_dir: str, slices: int | None = 32) -> DataFrame:
     """The readings dealt evenly to ``slices`` partitions, each with its slice. ``None`` leaves them as fetched."""
     source = open_source(spark, data_dir, readings=BY_GROUP)
-    rows = keyfan.keyed_scan(source, Scan("readings", ["group_a"], select="id, group_a, value"))
+    rows = keyfan.keyed_scan(source, Scan("readings", ["group_a"], select="id, group_a, value", cut_by="id"))
     spread = rows if slices is None else keyfan.redistribute(rows, slices)
     return spread.withColumn("slice", F.spark_partition_id())
 

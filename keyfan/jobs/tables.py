@@ -21,7 +21,6 @@ BY_GROUP = ("group_a",)
 BY_METER = ("meter_id",)
 BY_SERIAL = ("serial",)
 BY_SITE = ("site_code",)
-BY_TIME = ("taken_at",)
 UNINDEXED = ()
 
 # Splits that several jobs share. A site that is too large for one task is fetched in ranges of ids.

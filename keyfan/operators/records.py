@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections import namedtuple
-from collections.abc import Callable, Iterable, Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -71,12 +71,16 @@ def conform(frame: DataFrame, schema: SchemaLike) -> DataFrame:
         raise TypeError(f"can't conform {frame.schema.simpleString()}: {error.getMessage()}") from error
 
 
-def redistribute(frame: DataFrame, slices: int | None = None) -> DataFrame:
+def redistribute(frame: DataFrame, slices: int | None = None, by: Sequence[str] = ()) -> DataFrame:
     """Deal the rows evenly to ``slices`` partitions, so that a large key doesn't tie later work to one worker.
 
-    By default adaptive execution chooses the number of slices from the size of the data.
+    :param slices: by default adaptive execution chooses their number from the size of the data.
+    :param by: nearly unique columns, such as an id. Hashing them spares each task the sort that Spark needs to deal
+        rows out repeatably, but is only about even and keeps repeats together.
     """
-    return frame.hint("rebalance") if slices is None else frame.repartition(require_count("slices", slices))
+    if slices is None:
+        return frame.hint("rebalance", *columns(by))
+    return frame.repartition(require_count("slices", slices), *columns(by))
 
 
 class TypedRows(NamedTuple):

@@ -43,20 +43,27 @@ def keyed_scan(source: Source, scan: Scan) -> DataFrame:
 
 
 def extract(
-    source: Source, scan: Scan, *, mapper: Mapper | None = None, schema: SchemaLike | None = None, spread: bool = True
+    source: Source,
+    scan: Scan,
+    *,
+    mapper: Mapper | None = None,
+    schema: SchemaLike | None = None,
+    spread: bool = True,
+    spread_by: Sequence[str] = (),
 ) -> DataFrame:
     """A keyed scan whose rows are mapped to records of a declared type and spread over the cluster.
 
     :param mapper: see :func:`map_rows`. Without one, the fetched columns are matched to ``schema`` by name.
     :param spread: see :func:`redistribute`. It comes before the mapper, so that a hot key's rows are mapped by
         all workers. Switch it off if the next step shuffles anyway.
+    :param spread_by: nearly unique columns that make the spreading cheaper.
     """
     if mapper is not None:
         require_mapper(mapper, schema)
     declared = None if schema is None else as_schema(schema)
     rows = keyed_scan(source, scan)
     if spread:
-        rows = redistribute(rows)
+        rows = redistribute(rows, by=spread_by)
     if mapper is not None:
         return map_rows(rows, mapper, declared)
     return rows if declared is None else conform(rows, declared)

@@ -59,6 +59,7 @@ def _cut(source: Source, scan: Scan, batches: Batches, hot: Sequence[_HotBatch])
     """Add bounds and a range number to the keys. Those of a hot batch occur once for each of its ranges.
 
     The ranges get consecutive new batch ids, which deals them to different tasks. The hot batch's own id stays empty.
+    What is broadcast has one row per range, which :func:`_hot_batches` bounds whatever the size of the table.
     """
     keys = columns(scan.key_names)
     if not hot:

@@ -26,6 +26,8 @@ FOUND = "found"
 class Source(ABC):
     """A database as seen from a Spark session.
 
+    :param tasks: the number of tasks that share a read, by default the cluster's default parallelism. Set it under
+        dynamic allocation, where that default counts only the executors that are there already.
     :param max_connections: the most connections that reads through this object may hold at once, over the whole
         cluster. Such reads take turns and run at once into the shared folder, so the limit holds however often
         and in however many plans their results are used.
@@ -34,8 +36,16 @@ class Source(ABC):
 
     tiles_sql = TILES
 
-    def __init__(self, spark: SparkSession, *, max_connections: int | None = None, fetch_size: int = 10_000):
+    def __init__(
+        self,
+        spark: SparkSession,
+        *,
+        tasks: int | None = None,
+        max_connections: int | None = None,
+        fetch_size: int = 10_000,
+    ):
         self.spark = spark
+        self.tasks = None if tasks is None else require_count("tasks", tasks)
         self.fetch_size = require_count("fetch_size", fetch_size)
         self.max_connections = max_connections
         self._task_limit = None if max_connections is None else _task_limit(spark, max_connections)
@@ -44,7 +54,8 @@ class Source(ABC):
     @property
     def parallelism(self) -> int:
         """The number of statements that are expected to run at once."""
-        return self._task_limit or self.spark.sparkContext.defaultParallelism
+        given = [count for count in (self.tasks, self._task_limit) if count]
+        return min(given) if given else self.spark.sparkContext.defaultParallelism
 
     @abstractmethod
     def infer_schema(self, statement: Statement) -> StructType:

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, LongType, StructField, StructType
 
-from keyfan.arguments import require_count, require_unused
+from keyfan.arguments import require_unused
 from keyfan.arrow import arrow_schema, spark_schema
 from keyfan.cluster import ship_package, without_size_estimate
 from keyfan.functions.keys import KEY_TYPES, columns
@@ -32,8 +32,6 @@ class DbApiSource(Source):
         cursors should stream from the server; otherwise a fetch has to fit in a worker's memory.
     :param paramstyle: the module's DB-API parameter style. By default that of the settings, or else ``"qmark"``.
         Statements are always written with ``?``.
-    :param tasks: the number of tasks that share a read. The default is the cluster's default parallelism, or more
-        for a read with very many fetches.
     :param retry_wait: the seconds for which a task that Spark repeats waits before it connects, doubled each time.
 
     Types are inferred where cursors deliver Arrow, as those of DuckDB and ADBC do. With other modules, declare
@@ -51,7 +49,7 @@ class DbApiSource(Source):
         max_connections: int | None = None,
         fetch_size: int = 10_000,
     ):
-        super().__init__(spark, max_connections=max_connections, fetch_size=fetch_size)
+        super().__init__(spark, tasks=tasks, max_connections=max_connections, fetch_size=fetch_size)
         if not callable(connect):
             raise ValueError(f"connect must be a connection factory or ConnectionSettings, got {type(connect)}")
         paramstyle = paramstyle or getattr(connect, "paramstyle", "qmark")
@@ -60,7 +58,6 @@ class DbApiSource(Source):
         if retry_wait < 0:
             raise ValueError(f"retry_wait must not be negative, got {retry_wait!r}")
         self.open_session = partial(Session, partial(connect_after_pause, connect, retry_wait), paramstyle, fetch_size)
-        self._tasks = None if tasks is None else require_count("tasks", tasks)
 
     def infer_schema(self, statement: Statement) -> StructType:
         with self._turn, self.open_session() as session:
@@ -75,7 +72,7 @@ class DbApiSource(Source):
         return self._run(single_batch, task, schema)
 
     def query_batches(self, batches: Batches, render: Render, schema: StructType, tag: str | None = None) -> DataFrame:
-        wanted = self._tasks or max(self.parallelism, batches.n_batches // _MAX_BATCHES_PER_TASK)
+        wanted = self.tasks or max(self.parallelism, batches.n_batches // _MAX_BATCHES_PER_TASK)
         work = in_batch_order(_deal(batches.rows, min(wanted, batches.n_batches)), tag)
         task = BatchTask(self.open_session, render, arrow_schema(self.spark, schema), tag)
         if tag:
@@ -91,7 +88,7 @@ class DbApiSource(Source):
 
         bound = {f"_bound_{place}": value for place, value in enumerate(columns(lookup.bind))}
         work = inputs.select(*(value.alias(name) for name, value in bound.items()), *columns(keep))
-        work = _place_requests(work, list(bound), self._tasks or self.parallelism, lookup.in_ranges)
+        work = _place_requests(work, list(bound), self.parallelism, lookup.in_ranges)
         schemas = arrow_schema(self.spark, answer), arrow_schema(self.spark, output)
         return self._run(work, LookupTask(self.open_session, lookup, *schemas, outer), output)
 

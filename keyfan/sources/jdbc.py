@@ -63,10 +63,11 @@ class JdbcSource(Source):
         *,
         dialect: Dialect | None = None,
         keys_per_wave: int = 100_000,
+        tasks: int | None = None,
         max_connections: int | None = None,
         fetch_size: int = 10_000,
     ):
-        super().__init__(spark, max_connections=max_connections, fetch_size=fetch_size)
+        super().__init__(spark, tasks=tasks, max_connections=max_connections, fetch_size=fetch_size)
         if not require_text("url", url).startswith("jdbc:"):
             raise ValueError("url must start with jdbc:")
         self._url = url

@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import sys
 import uuid
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark import cloudpickle
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.datasource import DataSource, DataSourceStreamReader, InputPartition
 
 from keyfan.arguments import require_text
@@ -50,8 +52,12 @@ def stream_scan(source: DbApiSource, scan: Scan, mark_by: str, *, until: str | N
         mark_schema=arrow_schema(spark, mark_schema(source, scan, mark_by)),
         tile_schema=arrow_schema(spark, tile_schema(type_of(source, scan, key))),
     )
-    # Options can only be text, and a connection factory isn't. So each stream is registered as a format of its own.
-    format_name = f"keyfan_{uuid.uuid4().hex}"
+    return spark.readStream.format(_register(spark, reader)).schema(schema).load()
+
+
+def _register(spark: SparkSession, reader: DataSourceStreamReader) -> str:
+    """Make ``reader`` a format of its own, because options can only be text and a connection factory isn't."""
+    format_name, packed, import_path = f"keyfan_{uuid.uuid4().hex}", cloudpickle.dumps(reader), list(sys.path)
 
     class PolledTable(DataSource):
         @classmethod
@@ -59,11 +65,13 @@ def stream_scan(source: DbApiSource, scan: Scan, mark_by: str, *, until: str | N
             return format_name
 
         def streamReader(self, schema: object) -> DataSourceStreamReader:
-            return reader
+            # Spark calls this in another process on the same machine, and doesn't give it the shipped package.
+            sys.path.extend(entry for entry in import_path if entry not in sys.path)
+            return cloudpickle.loads(packed)
 
     ship_package(spark)
     spark.dataSource.register(PolledTable)
-    return spark.readStream.format(format_name).schema(schema).load()
+    return format_name
 
 
 @dataclass(frozen=True, kw_only=True)

@@ -64,6 +64,14 @@ def test_keys_in_just_one_of_many_partitions_are_numbered_from_zero(spark, kept)
     assert bag(batches.rows.groupBy("batch_id").count()) == bag(enumerate([3, 3, 1]))
 
 
+def test_ordered_key_batches_follow_the_order_across_partitions(duck):
+    ids = [None, *range(-150, 150)]
+    source = duck.load("ids", "id int", shuffled([(value,) for value in ids], 4)).source()
+    batches = keyfan.plan_batches(source, keyfan.Scan("ids", ["id"], batch_size=7), ordered=True)
+    assert len(task_sizes(batches.rows)) == 8
+    assert bag(batches.rows) == bag((value, place // 7) for place, value in enumerate(ids))
+
+
 def test_rows_are_numbered_within_their_keys_from_given_positions(spark):
     sizes = {"hot": 200, None: 9, "": 1}
     frame = spark.createDataFrame(shuffled([(key,) for key in Counter(sizes).elements()], 1), "key string")

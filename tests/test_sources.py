@@ -67,6 +67,11 @@ def test_the_connection_limit_spans_tables_that_are_exported_together(duck, tmp_
     assert max(duck.log.open_connections()) <= 2
 
 
+def test_reads_are_planned_for_the_given_tasks_within_the_connection_limit(derby):
+    assert derby.source(tasks=7, max_connections=3).parallelism == 3
+    assert len(task_sizes(keyfan.range_scan(derby.with_items().source(tasks=7), Scan("items", ["id"])))) == 7
+
+
 def test_speculative_tasks_count_towards_the_limit():
     speculating = SimpleNamespace(conf={"spark.speculation": "true"})
     assert DbApiSource(speculating, dict, max_connections=9).parallelism == 4
@@ -231,8 +236,11 @@ import keyfan
 from pyspark.sql import SparkSession
 spark = SparkSession.builder.master("local[2]").config("spark.ui.enabled", "false").getOrCreate()
 settings = keyfan.embedded_database(spark, {{"items": {str(duck.with_items().folder / "items.parquet")!r}}})
-print(keyfan.keyed_scan(keyfan.DbApiSource(spark, settings), keyfan.Scan("items", ["label"])).count())
+source, scan = keyfan.DbApiSource(spark, settings), keyfan.Scan("items", ["label"])
+writer = keyfan.stream_scan(source, scan, "id").writeStream.format("memory").queryName("streamed")
+writer.trigger(availableNow=True).start().awaitTermination()
+print(keyfan.keyed_scan(source, scan).count(), spark.table("streamed").count())
 """
     bare = {**os.environ, "PYTHONPATH": "", "SPARK_CONF_DIR": str(tmp_path)}
     run = subprocess.run([sys.executable, "-c", program], cwd=tmp_path, env=bare, capture_output=True, timeout=300)
-    assert run.stdout.split() == [str(len(ITEMS)).encode()], run.stderr
+    assert run.stdout.split() == [str(len(ITEMS)).encode()] * 2, run.stderr
