@@ -1,12 +1,13 @@
 """Read relational databases into Spark in parallel, split by the values of any keys."""
 
 from keyfan.cluster import checkpoint
+from keyfan.operators.ancestors import look_up_ancestors
 from keyfan.operators.batching import batch_keys, batch_rows
 from keyfan.operators.compare import diff_rows, diff_totals, reconcile
 from keyfan.operators.discovery import distinct_keys, key_counts
 from keyfan.operators.export import describe_tables, export_snapshot, export_tables, plan_export, resume_export
 from keyfan.operators.live import scan_live_table
-from keyfan.operators.lookup import look_up, look_up_ancestors
+from keyfan.operators.lookup import look_up
 from keyfan.operators.planning import plan_batches
 from keyfan.operators.profile import estimate_key_counts, find_hot_keys, profile_keys
 from keyfan.operators.records import conform, map_rows, parse_or_quarantine, redistribute

@@ -174,7 +174,7 @@ def meter_ancestors(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each requested meter, every meter that feeds it directly or indirectly, and how many hops away that is."""
     scan = Scan("meters", ["meter_id"], select="meter_id, parent_id, site_code", batch_size=1000)
     source = open_source(spark, data_dir, meters=BY_METER)
-    return keyfan.look_up_ancestors(source, scan, "parent_id", _requests(spark, data_dir)).select(
+    return keyfan.look_up_ancestors(source, scan, "parent_id", _requests(spark, data_dir), recurse_after=3).select(
         F.col("start_key").alias("meter_id"),
         F.col("meter_id").alias("ancestor_id"),
         "hops",

@@ -3,29 +3,13 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import replace
-from itertools import count
 from typing import Literal
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from keyfan.arguments import require_unused
-from keyfan.cluster import checkpoint
-from keyfan.functions.keys import column, columns
-from keyfan.operators.batching import batch_keys
-from keyfan.operators.scan import fetch_keys
 from keyfan.plans.lookup import AnyLookup
-from keyfan.plans.scan import Scan
 from keyfan.sources.base import Source
 
-START, HOPS = "start_key", "hops"
-
-_REQUESTED = "_requested"
-
-# The rows found so far are a union with one branch per level, which is folded when it has this many.
-_LEVELS_PER_UNION = 16
-
 
 def look_up(
     source: Source,
@@ -46,60 +30,3 @@ def look_up(
     if how not in ("inner", "left"):
         raise ValueError(f"how must be 'inner' or 'left', got {how!r}")
     return source.look_up(inputs, lookup, list(keep), outer=how == "left")
-
-
-def look_up_ancestors(source: Source, scan: Scan, parent: str, starts: DataFrame) -> DataFrame:
-    """Follow a self-referencing key from each of ``starts`` to the top, at any depth.
-
-    ``scan`` has the table's unique key as its only key and selects it as well as ``parent``. ``starts`` has a column
-    of the key's name. The result has ``start_key``, ``hops`` (1 for the parent) and the ancestor's own columns.
-    A chain ends where a parent is null, is missing, or is already on the chain.
-
-    The database is asked for each row once, however many chains lead through it. The chains are then put together
-    by Spark, in a number of steps that grows with the logarithm of their length.
-    """
-    if len(scan.keys) != 1:
-        raise ValueError("the scan must have the table's unique key as its only key")
-    (key,) = scan.key_names
-    requested = fetch_keys(source, replace(scan, null_keys="drop"), starts)
-    require_unused(requested.columns, START, HOPS)
-    requested = checkpoint(requested)
-    reachable = _fetch_reachable(source, scan, parent, requested)
-    links = reachable.select(column(key).alias(START), _REQUESTED, column(parent).alias("_node"), F.lit(1).alias(HOPS))
-    ancestors = _unfold_chains(links).join(reachable, F.col("_node") == column(key))
-    return ancestors.select(START, HOPS, *columns(requested.columns))
-
-
-def _fetch_reachable(source: Source, scan: Scan, parent: str, requested: DataFrame) -> DataFrame:
-    """Fetch parents level by level until none is new. A last column tells the requested rows from the others."""
-    (key,) = scan.key_names
-    known, newest = requested.withColumn(_REQUESTED, F.lit(True)), requested
-    for level in count(1):
-        parents = newest.select(column(parent).alias(key), F.lit(True).alias("_new")).dropna()
-        # Unlike an anti join, this removes repeated and known parents in a single shuffle.
-        mentions = parents.union(known.select(column(key), F.lit(False))).groupBy(column(key))
-        wanted = batch_keys(mentions.agg(F.every("_new").alias("_new")).where("_new").drop("_new"), scan.batch_size)
-        if wanted.n_rows == 0:
-            break
-        newest = checkpoint(source.fetch(scan, wanted))
-        known = known.union(newest.withColumn(_REQUESTED, F.lit(False)))
-        if level % _LEVELS_PER_UNION == 0:
-            known = checkpoint(known.hint("rebalance"))
-    return known
-
-
-def _unfold_chains(links: DataFrame) -> DataFrame:
-    """Pair each requested row with every node above it, by pointer doubling.
-
-    ``pairs`` holds the nodes up to ``stride`` hops above a requested row, and for any other row just the node at
-    ``stride`` hops. Keeping the fewest hops for each pair is what ends a chain that runs into a ring.
-    """
-    requested, hops, leads_away = F.col(_REQUESTED), F.col(HOPS), F.col(START) != F.col("_node")
-    pairs, stride = links.where(leads_away), 1
-    while not pairs.where(requested & (hops == stride)).isEmpty():
-        jumps = pairs.where(hops == stride).select(START, "_node").toDF("_node", "_above")
-        further = pairs.join(jumps, "_node").select(START, _REQUESTED, "_above", hops + stride)
-        nearest = pairs.union(further).groupBy(START, _REQUESTED, "_node").agg(F.min(HOPS).alias(HOPS))
-        stride *= 2
-        pairs = checkpoint(nearest.where(leads_away & (requested | (hops == stride))))
-    return pairs.where(requested).drop(_REQUESTED)

@@ -32,6 +32,9 @@ def keyed_scan(source: Source, scan: Scan) -> DataFrame:
 
     For a row-wise select list the result is the same bag of rows as the unsplit query gives, whatever the keys and
     the batch size. The keys are found and fixed now; the rows are fetched whenever the result is used.
+
+    If there are more keys than a JDBC source can plan for, a row-wise scan without ``cut_by`` is read in ranges of
+    its most varied key instead, so that the keys never have to be gathered.
     """
     if not isinstance(source, Source):
         raise ValueError(f"source must be a JdbcSource or a DbApiSource, got {type(source)}")
@@ -39,6 +42,10 @@ def keyed_scan(source: Source, scan: Scan) -> DataFrame:
     scan = replace(scan, schema=source.row_schema(scan))
     batches = plan_batches(source, scan)
     _log.info("split %s on %s into %d batches", scan.table, ", ".join(scan.keys), batches.n_batches)
+    if batches.n_rows > source.max_keys and scan.is_row_wise and not scan.cut_by:
+        variety = batches.rows.agg(*map(F.approx_count_distinct, columns(scan.key_names))).first()
+        by_one_key = scan.without_null_keys().split_on([scan.keys[variety.index(max(variety))]])
+        return range_scan(source, by_one_key, min(batches.n_batches, source.max_keys))
     return source.fetch(scan, batches)
 
 

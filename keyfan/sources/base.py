@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import threading
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Sequence
@@ -34,7 +35,9 @@ class Source(ABC):
     :param fetch_size: the number of rows asked for in one exchange with the database.
     """
 
-    tiles_sql = TILES
+    tiles_sql: str = TILES
+    # The most keys that a read can be planned for at once.
+    max_keys: float = math.inf
 
     def __init__(
         self,

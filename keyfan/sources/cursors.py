@@ -69,10 +69,11 @@ def connect_after_pause(connect: ConnectionFactory, retry_wait: float) -> Any:
 class Session:
     """One connection for the length of a ``with`` block. It is opened by the first statement, if there is one."""
 
-    def __init__(self, connect: ConnectionFactory, paramstyle: str, fetch_size: int):
+    def __init__(self, connect: ConnectionFactory, paramstyle: str, fetch_size: int, /, **cursor_options: Any):
         self._connect = connect
         self._marker = MARKERS[paramstyle]
         self._fetch_size = fetch_size
+        self._cursor_options = cursor_options
         self._connection = None
         self._cursor = None
 
@@ -106,7 +107,7 @@ class Session:
             self._connection = self._connect()
         # Each statement gets its own cursor, because one that streams from the server can't be used again.
         self._close_cursor()
-        self._cursor = self._connection.cursor()
+        self._cursor = self._connection.cursor(**self._cursor_options)
         if statement.params:
             self._cursor.execute(self._in_own_style(statement), statement.params)
         else:

@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from functools import partial
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,8 +29,9 @@ class DbApiSource(Source):
     """Reads through ``mapInArrow``. Keys stay in DataFrames, however many there are, and values are bound.
 
     :param connect: a picklable function that returns a connection, or :class:`ConnectionSettings`. Every task calls
-        it at most once and calls ``close()`` afterwards, which hands a pooled connection back to its pool. Its
-        cursors should stream from the server; otherwise a fetch has to fit in a worker's memory.
+        it at most once and calls ``close()`` afterwards, which hands a pooled connection back to its pool.
+    :param cursor_options: keyword arguments for ``connection.cursor()``. Some modules stream a result only if asked
+        to, psycopg for one with ``{"name": "fetch"}``. Otherwise a fetch has to fit in a worker's memory.
     :param paramstyle: the module's DB-API parameter style. By default that of the settings, or else ``"qmark"``.
         Statements are always written with ``?``.
     :param retry_wait: the seconds for which a task that Spark repeats waits before it connects, doubled each time.
@@ -43,6 +45,7 @@ class DbApiSource(Source):
         spark: SparkSession,
         connect: ConnectionFactory,
         *,
+        cursor_options: Mapping[str, Any] | None = None,
         paramstyle: str | None = None,
         tasks: int | None = None,
         retry_wait: float = 2.0,
@@ -57,7 +60,8 @@ class DbApiSource(Source):
             raise ValueError(f"paramstyle must be one of {list(MARKERS)}, got {paramstyle!r}")
         if retry_wait < 0:
             raise ValueError(f"retry_wait must not be negative, got {retry_wait!r}")
-        self.open_session = partial(Session, partial(connect_after_pause, connect, retry_wait), paramstyle, fetch_size)
+        patient_connect = partial(connect_after_pause, connect, retry_wait)
+        self.open_session = partial(Session, patient_connect, paramstyle, fetch_size, **(cursor_options or {}))
 
     def infer_schema(self, statement: Statement) -> StructType:
         with self._turn, self.open_session() as session:

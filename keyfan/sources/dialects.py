@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import math
 from dataclasses import dataclass
-from datetime import date, datetime
+from datetime import date, datetime, timezone
 from decimal import Decimal
 
 from keyfan.plans.statement import TILES, Statement, count_markers, fill_markers
@@ -30,8 +30,9 @@ class Dialect:
     """How one database writes each kind of literal. The defaults are standard SQL.
 
     ``backslash_text`` is for text that holds a backslash, which some databases read as an escape, depending on
-    their settings. It may use ``{plain}``, ``{doubled}`` or ``{hex}``. A format of ``None`` refuses such values.
-    ``tiles`` is for a database that has no ``NTILE``.
+    their settings. It may use ``{plain}``, ``{doubled}`` or ``{hex}``. ``instant`` is for a timestamp with a zone,
+    and is given the time in UTC. A format of ``None`` refuses such values. ``tiles`` is for a database that has no
+    ``NTILE``.
     """
 
     text: str = "'{}'"
@@ -39,6 +40,7 @@ class Dialect:
     binary: str | None = "X'{}'"
     date: str = "DATE '{}'"
     timestamp: str = "TIMESTAMP '{}'"
+    instant: str | None = None
     double: str = "{}"
     booleans: tuple[str, str] = ("FALSE", "TRUE")
     tiles: str = TILES
@@ -73,6 +75,9 @@ class Dialect:
                 return self.binary.format(value.hex())
             case datetime(tzinfo=None) if value >= _GREGORIAN_START:
                 return self.timestamp.format(value.isoformat(sep=" ", timespec="microseconds"))
+            case datetime() if value.tzinfo and self.instant:
+                in_utc = value.astimezone(timezone.utc).replace(tzinfo=None)
+                return self.instant.format(in_utc.isoformat(sep=" ", timespec="microseconds"))
             case date() if not isinstance(value, datetime):
                 return self.date.format(value.isoformat())
         raise ValueError(f"{value!r} has no safe literal in this dialect; give a Dialect or use a DbApiSource")
@@ -88,6 +93,7 @@ _DERBY_TILES = """
     FROM (SELECT cut, ROW_NUMBER() OVER () AS place FROM ({values} ORDER BY cut) sorted) placed"""
 
 # Literal formats by the subprotocol of the JDBC URL.
+_WITH_ZONE = "TIMESTAMP WITH TIME ZONE '{}+00:00'"
 _MYSQL = Dialect(backslash_text="_utf8mb4 X'{hex}'")
 DIALECTS = {
     "db2": Dialect(backslash_text="'{plain}'", binary="BX'{}'"),
@@ -95,12 +101,21 @@ DIALECTS = {
     "derby": Dialect(
         backslash_text="'{plain}'", binary=None, date="DATE('{}')", timestamp="TIMESTAMP('{}')", tiles=_DERBY_TILES
     ),
-    "h2": Dialect(backslash_text="'{plain}'"),
+    "h2": Dialect(backslash_text="'{plain}'", instant=_WITH_ZONE),
     "mariadb": _MYSQL,
     "mysql": _MYSQL,
-    "oracle": Dialect(backslash_text="'{plain}'", binary="HEXTORAW('{}')", double="{}D", booleans=("0", "1")),
+    "oracle": Dialect(
+        backslash_text="'{plain}'",
+        binary="HEXTORAW('{}')",
+        instant="TIMESTAMP '{} +00:00'",
+        double="{}D",
+        booleans=("0", "1"),
+    ),
     "postgresql": Dialect(
-        backslash_text="E'{doubled}'", binary="DECODE('{}', 'hex')", double="CAST('{}' AS DOUBLE PRECISION)"
+        backslash_text="E'{doubled}'",
+        binary="DECODE('{}', 'hex')",
+        instant=_WITH_ZONE,
+        double="CAST('{}' AS DOUBLE PRECISION)",
     ),
     "sqlite": Dialect(backslash_text="'{plain}'", date="'{}'", timestamp="'{}'"),
     "sqlserver": Dialect(
@@ -109,6 +124,7 @@ DIALECTS = {
         binary="0x{}",
         date="CAST('{}' AS DATE)",
         timestamp="CAST('{}' AS DATETIME2)",
+        instant="CAST('{} +00:00' AS DATETIMEOFFSET)",
         booleans=("0", "1"),
     ),
 }

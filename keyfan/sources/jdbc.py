@@ -5,7 +5,7 @@ from __future__ import annotations
 import math
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import replace
-from datetime import date, datetime
+from datetime import date, datetime, timezone
 from functools import reduce
 from itertools import chain, groupby, islice
 from operator import itemgetter
@@ -39,6 +39,7 @@ _EXAMPLES = {
     T.BooleanType: False,
     T.DateType: date(2000, 1, 1),
     T.TimestampNTZType: datetime(2000, 1, 1),
+    T.TimestampType: datetime(2000, 1, 1, tzinfo=timezone.utc),
 }
 
 
@@ -46,8 +47,9 @@ class JdbcSource(Source):
     """Reads with ``spark.read.jdbc``: rows stay in the JVM, and later filters and projections are pushed down.
 
     Spark wants the text of every JDBC fetch when the read is planned, so the keys have to be known to the planning
-    process. It holds about ``keys_per_wave`` of them at a time. A read with more runs in waves into the shared
-    folder. Where keys run into the many millions, use :func:`range_scan`, which needs none, or a :class:`DbApiSource`.
+    process, which holds at most about ``keys_per_wave`` of them. With more, :func:`keyed_scan` reads in ranges where
+    it can, and other reads run in waves into the shared folder. For millions of given keys or lookup requests, a
+    :class:`DbApiSource` is the better choice.
 
     :param url: the JDBC URL.
     :param properties: connection properties such as ``user`` and ``password``, and options of Spark's JDBC reader
@@ -73,7 +75,7 @@ class JdbcSource(Source):
         self._url = url
         self._properties = {"fetchsize": str(fetch_size), "preferTimestampNTZ": "true", **(properties or {})}
         self._dialect = dialect or dialect_of(url)
-        self._keys_per_wave = require_count("keys_per_wave", keys_per_wave)
+        self.max_keys = require_count("keys_per_wave", keys_per_wave)
         self.tiles_sql = self._dialect.tiles
 
     def infer_schema(self, statement: Statement) -> T.StructType:
@@ -110,7 +112,7 @@ class JdbcSource(Source):
             rows = rows.drop(*rows.columns[len(rows.columns) - len(hidden) :])
             return rows if scan.schema is None else _by_position(rows, self.row_schema(scan))
 
-        return self._read_in_waves(batches, None, read_wave, self._keys_per_wave)
+        return self._read_in_waves(batches, None, read_wave, self.max_keys)
 
     def look_up(self, inputs: DataFrame, lookup: AnyLookup, keep: Sequence[str], outer: bool) -> DataFrame:
         """Ask for each distinct request once, and join the answers back to the input."""
@@ -166,7 +168,7 @@ class JdbcSource(Source):
         self, batches: Batches, tag: str | None, read_wave: Callable[[list[Batch]], DataFrame], max_batches: int
     ) -> DataFrame:
         rows_per_batch = math.ceil(batches.n_rows / batches.n_batches) if batches.n_rows else 1
-        wave_size = max(1, min(max_batches, self._keys_per_wave // rows_per_batch))
+        wave_size = max(1, min(max_batches, self.max_keys // rows_per_batch))
         pending = self._each_batch(batches, tag)
         waves = iter(lambda: list(islice(pending, wave_size)), [])
         first = read_wave(next(waves, []))
@@ -181,13 +183,17 @@ class JdbcSource(Source):
 
     def _each_batch(self, batches: Batches, tag: str | None) -> Iterator[Batch]:
         """The batches one after another, of which about one wave's worth is in memory."""
-        if any(isinstance(field.dataType, T.TimestampType) for field in batches.rows.schema):
-            raise TypeError("a timestamp with a zone has no portable literal; split on its date or use a DbApiSource")
-        n_parts = math.ceil(batches.n_rows / self._keys_per_wave)
+        n_parts = math.ceil(batches.n_rows / self.max_keys)
         parts = batches.rows.repartition(n_parts, BATCH_ID) if n_parts > 1 else batches.rows.coalesce(1)
-        rows = in_batch_order(parts, tag).toLocalIterator()
-        for (_, value), members in groupby(rows, itemgetter(0, 1)):
-            yield value, [tuple(row[2:]) for row in members]
+        for (_, value), members in groupby(_local_rows(in_batch_order(parts, tag)), itemgetter(0, 1)):
+            yield value, [row[2:] for row in members]
+
+
+def _local_rows(frame: DataFrame) -> Iterator[tuple]:
+    """The rows, one partition at a time. An instant gets its zone back, which tells it from a wall-clock time."""
+    is_instant = [isinstance(field.dataType, T.TimestampType) for field in frame.schema]
+    for row in frame.toLocalIterator():
+        yield tuple(value.astimezone() if zoned and value else value for value, zoned in zip(row, is_instant))
 
 
 def _by_position(rows: DataFrame, schema: T.StructType) -> DataFrame:

@@ -117,13 +117,13 @@ def walk_up(parents, start):
     return [(start, hops, node, parents[node]) for hops, node in enumerate(chain)][1:]
 
 
-def assert_ancestors(database, parents, starts):
+def assert_ancestors(database, parents, starts, **options):
     schema = "node int, parent int"
     source = database.load("nodes", schema, list(parents.items())).source()
     scan = database.declare(Scan("nodes", ["node"], batch_size=5), schema)
     requested = database.spark.createDataFrame([(start,) for start in starts], "node int")
     expected = [row for start in set(starts) & set(parents) for row in walk_up(parents, start)]
-    assert bag(keyfan.look_up_ancestors(source, scan, "parent", requested)) == bag(expected)
+    assert bag(keyfan.look_up_ancestors(source, scan, "parent", requested, **options)) == bag(expected)
 
 
 def test_chains_end_at_roots_missing_parents_and_rings(any_database):
@@ -142,3 +142,14 @@ def test_only_requested_rows_and_their_ancestors_are_asked_for_and_each_once(duc
 
 def test_chains_have_no_depth_limit(duck):
     assert_ancestors(duck, {node: node - 1 for node in range(300)}, list(range(299, 0, -18)))
+
+
+@pytest.mark.parametrize("database, recurse_after", [("duck", 0), ("sqlite", 2)])
+def test_the_database_can_finish_long_chains_and_rings_in_one_step(request, database, recurse_after):
+    database, generator = request.getfixturevalue(database), random.Random(3)
+    tangle = {node: generator.choice([None, *range(45)]) for node in range(40)}
+    long_ring = {node: 100 + (node + 1) % 500 for node in range(100, 600)}
+    long_chain = {node: node - 1 for node in range(1000, 2000)}
+    starts = [*range(0, 40, 3), 100, 1500, 1999]
+    assert_ancestors(database, {**tangle, **long_ring, **long_chain}, starts, recurse_after=recurse_after)
+    assert len(database.log.statements()) < 15

@@ -1,6 +1,7 @@
 """Connections, retries and plans of each kind of source."""
 
 import os
+import sqlite3
 import subprocess
 import sys
 import time
@@ -12,11 +13,11 @@ import pyarrow as pa
 import pytest
 
 import keyfan
-from keyfan import ConnectionSettings, DbApiSource, JdbcSource, Lookup, Scan
+from keyfan import ConnectionSettings, DbApiSource, Dialect, JdbcSource, Lookup, Scan
 from keyfan.cluster import shared_folder
 from keyfan.plans.statement import Statement
 from keyfan.sources.cursors import Session
-from tests.databases import ITEMS, fail_on
+from tests.databases import ITEMS, TYPED_KEYS, fail_on
 from tests.results import bag, plan_of, task_sizes
 
 BY_LABEL = Scan("items", ["label"])
@@ -176,6 +177,15 @@ def test_markers_are_written_in_the_style_of_the_module(paramstyle, expected):
     assert sent == [(expected, (1, 2))]
 
 
+def test_cursors_are_opened_with_the_given_options(spark, sqlite):
+    class ShoutingCursor(sqlite3.Cursor):
+        def fetchmany(self, size):
+            return [(text.upper(),) for (text,) in super().fetchmany(size)]
+
+    source = DbApiSource(spark, sqlite.settings(), cursor_options={"factory": ShoutingCursor})
+    assert bag(keyfan.query_scan(source, "SELECT 'a'", schema="text string")) == bag([("A",)])
+
+
 def test_a_jdbc_scan_has_a_partition_per_fetch_and_pushes_later_filters_down(derby):
     rows = keyfan.keyed_scan(derby.with_items().source(), Scan("items", ["channel"], batch_size=2))
     assert len(task_sizes(rows)) == 2
@@ -186,9 +196,28 @@ def test_a_jdbc_scan_has_a_partition_per_fetch_and_pushes_later_filters_down(der
 
 
 @pytest.mark.parametrize("select_list", ["*", "id, label, channel, amount + 0 AS amount"])
-def test_jdbc_reads_any_number_of_keys_in_waves(derby, select_list):
+def test_jdbc_reads_any_number_of_keys(spark, derby, select_list):
     source = derby.with_items().source(keys_per_wave=20, max_connections=2)
-    assert bag(keyfan.keyed_scan(source, Scan("items", ["id"], select=select_list, batch_size=6))) == bag(ITEMS)
+    scan = Scan("items", ["id"], select=select_list, batch_size=6)
+    assert bag(keyfan.keyed_scan(source, scan)) == bag(keyfan.fetch_keys(source, scan, spark.range(99))) == bag(ITEMS)
+
+
+@pytest.mark.parametrize("null_keys", ["keep", "drop"])
+def test_jdbc_reads_too_many_keys_in_ranges_of_the_most_varied_one(derby, null_keys):
+    scan = Scan("items", ["channel", "id"], batch_size=10, null_keys=null_keys)
+    rows = keyfan.keyed_scan(derby.with_items().source(keys_per_wave=20), scan)
+    assert "JDBCRelation" in plan_of(rows)
+    assert max(task_sizes(rows)) <= 12
+    assert bag(rows) == bag(row for row in ITEMS if null_keys == "keep" or row[2] is not None)
+
+
+def test_instants_are_keys_over_jdbc_only_if_the_dialect_can_write_them(derby):
+    derby.load("typed", "id int, k timestamp_ntz", list(enumerate([*TYPED_KEYS["timestamp_ntz"], None])))
+    scan, as_instants = Scan("typed", ["k"], select="id"), {"preferTimestampNTZ": "false"}
+    source = derby.source(properties=as_instants, dialect=Dialect(instant="TIMESTAMP('{}')"))
+    assert bag(keyfan.keyed_scan(source, scan)) == bag((number,) for number in range(4))
+    with pytest.raises(ValueError, match="no safe literal"):
+        keyfan.keyed_scan(derby.source(properties=as_instants), scan)
 
 
 def test_jdbc_puts_the_prefix_first(derby):

@@ -14,6 +14,8 @@ from keyfan.plans.statement import Statement, column_name, count_markers, fill_m
 from keyfan.sources.dialects import TypedNull, dialect_of
 from tests.results import bag
 
+WITH_ZONE = "TIMESTAMP WITH TIME ZONE"
+
 members = st.sampled_from([None, "", "a", "A", "?", "'"])
 key_tuples = st.tuples(members, st.sampled_from([None, 0, 1, 2]), members)
 
@@ -136,6 +138,7 @@ def test_a_float_literal_has_all_its_digits(value):
     [
         ("postgresql", "a\\'", "E'a\\\\'''"),
         ("postgresql", b"\x00\xff", "DECODE('00ff', 'hex')"),
+        ("h2", datetime.fromisoformat("2024-01-01 01:00+02:00"), f"{WITH_ZONE} '2023-12-31 23:00:00.000000+00:00'"),
         ("mysql", "a\\'", "_utf8mb4 X'615c27'"),
         ("sqlserver", "区", "N'区'"),
         ("sqlserver", True, "1"),
