@@ -29,6 +29,9 @@ from keyfan.sources.base import Source
 
 RANGE_NO = "range_no"
 
+# So few counts are added up faster than they are shuffled.
+_MAX_KEYS_IN_ONE_TASK = 100_000
+
 
 class _HotBatch(NamedTuple):
     batch_id: int
@@ -91,7 +94,8 @@ def _hot_batches(batches: Batches, share: Fraction, min_rows: int) -> list[_HotB
 
     There are fewer than 1 / share of them, with fewer than 2 / share parts, so both can be collected and broadcast.
     """
-    sizes = batches.rows.groupBy(BATCH_ID).agg(F.count("*").alias("n_keys"), F.sum(N_ROWS).alias(N_ROWS))
+    counts = batches.rows.coalesce(1) if batches.n_rows <= _MAX_KEYS_IN_ONE_TASK else batches.rows
+    sizes = counts.groupBy(BATCH_ID).agg(F.count("*").alias("n_keys"), F.sum(N_ROWS).alias(N_ROWS))
     total, largest = sizes.agg(F.sum(N_ROWS), F.max(N_ROWS)).fillna(0).first()
     limit, size = max(math.ceil(total * share), min_rows), F.col(N_ROWS)
     if largest <= limit:

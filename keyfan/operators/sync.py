@@ -11,7 +11,7 @@ from pyspark.sql.types import StringType
 from keyfan.arguments import require_text, require_texts, require_unused
 from keyfan.arrow import single_value
 from keyfan.cluster import checkpoint, stage
-from keyfan.functions.keys import column, join_on_keys
+from keyfan.functions.keys import column
 from keyfan.operators.compare import diff_rows
 from keyfan.operators.discovery import Total, key_counts, mark_schema
 from keyfan.operators.export import RUN_NO
@@ -121,15 +121,14 @@ def refresh_by_checksum(
 
 
 def purge_deleted_rows(source: Source, scan: Scan, target: StoredTable) -> None:
-    """Rewrite the target without the rows whose key is gone from the database. Only keys are transferred.
+    """Remove the target's rows whose key is gone from the database. Only keys are transferred.
 
     The scan's keys are the primary key. Nothing is written before the database has answered for every key, and
     nothing at all if none is gone.
     """
-    stored = target.read()
-    gone = checkpoint(missing_keys(source, scan, stored))
+    gone = checkpoint(missing_keys(source, scan, target.read()))
     if not gone.isEmpty():
-        target.retain(join_on_keys(stored, gone, scan.key_names, "left_anti"))
+        target.remove_keys(gone)
 
 
 def _with_audit(rows: DataFrame, audit: Mapping[str, Column] | None) -> DataFrame:

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from keyfan import files
-from keyfan.arguments import require_text, require_texts
+from keyfan.arguments import require_text, require_texts, require_unused
 from keyfan.functions.keys import columns, folder_name, join_on_keys
 
 Notes = Mapping[str, Any]
@@ -105,9 +105,7 @@ class StoredTable:
         fresh = Version(self._version.number, rows.schema.toNullable().jsonValue(), folder_keys)
         self._commit(fresh, [Step(self._write(rows, folder_keys))], notes, attachments)
 
-    def append(
-        self, rows: DataFrame, *, notes: Notes | None = None, attachments: Attachments | None = None
-    ) -> None:
+    def append(self, rows: DataFrame, *, notes: Notes | None = None, attachments: Attachments | None = None) -> None:
         """Add rows, creating the table if need be."""
         if self.exists:
             self._commit(self._version, [*self._version.steps, Step(self._write_rows(rows))], notes, attachments)
@@ -120,22 +118,21 @@ class StoredTable:
         if self.exists:
             self._check_types(rows.select(*columns(keys)))
             folder = self._write_rows(rows)
-            self._change(Step(folder, keys), Step(folder))
+            self._change([Step(folder, keys), Step(folder)])
         else:
             self.replace(rows)
 
-    def replace_keys(self, keys: DataFrame, rows: DataFrame, *, attachments: Attachments | None = None) -> None:
-        """Remove the stored rows that match a row of ``keys``, null matching null, and add ``rows``."""
-        removal = Step(self._write(self._check_types(keys)), keys.columns)
-        self._change(removal, Step(self._write_rows(rows)), attachments)
+    def remove_keys(self, keys: DataFrame) -> None:
+        """Remove the stored rows that match a row of ``keys``, null matching null."""
+        self._change([self._removal(keys)])
 
-    def retain(self, rows: DataFrame) -> None:
-        """Make ``rows`` the whole content, keeping the table's layout, notes and attachments."""
-        self._commit(self._version, [Step(self._write_rows(rows))])
+    def replace_keys(self, keys: DataFrame, rows: DataFrame, *, attachments: Attachments | None = None) -> None:
+        """Like :meth:`remove_keys`, and add ``rows`` in the same commit."""
+        self._change([self._removal(keys), Step(self._write_rows(rows))], attachments)
 
     def compact(self) -> None:
         """Rewrite the table without its removed rows, after which a read is a plain scan of Parquet files."""
-        self.retain(self.read())
+        self._commit(self._version, [Step(self._write_rows(self.read()))])
 
     def data_folders(self) -> list[str]:
         """The folders of this version, for readers that know only Parquet."""
@@ -149,9 +146,12 @@ class StoredTable:
         names = files.list_names(self.spark, f"{self.path}/data")
         return [self._location(name) for name in names if name not in in_use]
 
-    def _change(self, removal: Step, addition: Step, attachments: Attachments | None = None) -> None:
+    def _removal(self, keys: DataFrame) -> Step:
+        return Step(self._write(self._check_types(keys)), keys.columns)
+
+    def _change(self, new_steps: Sequence[Step], attachments: Attachments | None = None) -> None:
         """A change costs what it holds, not what the table holds: the stored files stay, and reads skip rows."""
-        steps = [*self._version.steps, removal, addition]
+        steps = [*self._version.steps, *new_steps]
         removals = [place for place, step in enumerate(steps) if step.removes_by]
         if len(removals) > _MAX_REMOVALS:
             steps = [*steps[: removals[0]], *self._fold(steps[removals[0] :])]
@@ -165,7 +165,6 @@ class StoredTable:
 
     def _resolve(self, steps: Sequence[Step]) -> DataFrame:
         """The rows that were added and that no later step removed."""
-        schema = self.schema
         last_removal = -1
         added_after: dict[int, list[str]] = {last_removal: []}
         for place, step in enumerate(steps):
@@ -177,22 +176,25 @@ class StoredTable:
         rows = reduce(DataFrame.union, layers)
         for keys, removed in self._removed_keys(steps).items():
             rows = join_on_keys(rows, removed, keys, "left_anti", F.col("_removed_in") > F.col("_added_after"))
-        return rows.select(*columns(schema.names))
+        return rows.select(*columns(self.schema.names))
 
     def _removed_keys(self, steps: Sequence[Step]) -> dict[tuple[str, ...], DataFrame]:
         """For each list of key columns, the removed keys with the last step that removed them."""
         listed: dict[tuple[str, ...], list[DataFrame]] = {}
         for place, step in enumerate(steps):
             if step.removes_by:
-                keys = self._scan([step.folder]).select(*columns(step.removes_by), F.lit(place).alias("_removed_in"))
+                keys = self._scan([step.folder], step.removes_by).withColumn("_removed_in", F.lit(place))
                 listed.setdefault(tuple(step.removes_by), []).append(keys)
         return {
             keys: reduce(DataFrame.union, frames).groupBy(*columns(keys)).agg(F.max("_removed_in").alias("_removed_in"))
             for keys, frames in listed.items()
         }
 
-    def _scan(self, folders: Sequence[str]) -> DataFrame:
-        return self.spark.read.schema(self.schema).parquet(*map(self._location, folders), recursiveFileLookup=True)
+    def _scan(self, folders: Sequence[str], names: Sequence[str] = ()) -> DataFrame:
+        # Selecting the keys from the full schema would scale down the size by which Spark decides to broadcast them.
+        fields = {field.name.lower(): field for field in self.schema}
+        schema = StructType([fields[name.lower()] for name in names or fields])
+        return self.spark.read.schema(schema).parquet(*map(self._location, folders), recursiveFileLookup=True)
 
     def _check_types(self, frame: DataFrame) -> DataFrame:
         stored = {(field.name.lower(), field.dataType.simpleString()) for field in self.schema}
@@ -210,6 +212,7 @@ class StoredTable:
         # The keys stay in the files as well, because Spark can't read null and empty text back from folder names.
         writer = frame.write
         if folder_keys:
+            require_unused(frame.columns, _KEY_FOLDER)
             writer = frame.withColumn(_KEY_FOLDER, folder_name(folder_keys)).write.partitionBy(_KEY_FOLDER)
         writer.option("maxRecordsPerFile", _MAX_ROWS_PER_FILE).parquet(self._location(folder))
         return folder

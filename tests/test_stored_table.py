@@ -88,3 +88,19 @@ def test_a_long_history_of_changes_equals_the_same_changes_to_a_list(spark, open
     assert "Join" not in plan_of(table.read())
     assert bag(spark.read.parquet(*table.data_folders())) == bag(expected)
     assert not set(table.data_folders()) & set(table.obsolete_folders())
+
+
+def test_removed_keys_of_a_wide_table_are_broadcast_only_while_their_files_are_small(spark, open_table, configure):
+    configure("spark.sql.autoBroadcastJoinThreshold", "50k")
+    table = open_table()
+    table.replace(spark.range(3).select("id", *(F.lit("x").alias(f"text_{place}") for place in range(100))))
+    table.remove_keys(spark.range(1))
+    assert "Broadcast" in plan_of(table.read())
+    table.remove_keys(spark.range(2, 100_000))
+    assert "Broadcast" not in plan_of(table.read())
+    assert bag(table.read().select("id")) == bag([(1,)])
+
+
+def test_a_column_is_not_lost_to_the_name_of_the_key_folders(spark, open_table):
+    with pytest.raises(ValueError, match="twice"):
+        open_table().replace(spark.sql("SELECT 1 AS id, 'a' AS key_folder"), folder_keys=["id"])
