@@ -27,10 +27,10 @@ MIN_INDEXED_BYTES = 4 << 20
 # A table with up to this many files is sorted file by file, which needs no shuffle. A fetch then looks into each.
 _MAX_OVERLAPPING_FILES = 16
 
-# Spark supplies the parallelism, so a connection gets one thread. The optimizer rule that is switched off would
-# turn a lateral join into a null-safe one, which can't skip row groups. And a bound array is estimated at one row,
-# for which an as-of join would choose nested loops.
-_ENGINE_CONFIG = {"threads": 1, "disabled_optimizers": "deliminator"}
+# Spark supplies the parallelism, so a connection gets one thread and spills early. The optimizer rule that is
+# switched off would turn a lateral join into a null-safe one, which can't skip row groups.
+_ENGINE_CONFIG = {"threads": 1, "memory_limit": "1GB", "disabled_optimizers": "deliminator"}
+# A bound array is estimated at one row, for which an as-of join would choose nested loops.
 _SESSION_SQL = ["SET GLOBAL parquet_metadata_cache = true", "SET GLOBAL asof_loop_join_threshold = 0"]
 
 _sorted_copies: dict[tuple, str] = {}
