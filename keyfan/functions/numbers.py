@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 _BIGINT_BOUND = 2.0**63
 
 
-def quotient(dividend: Column, divisor: int) -> Column:
+def quotient(dividend: Column, divisor: Column | int) -> Column:
     """Whole-number division, without the detour through floating point that ``/`` takes."""
     return F.call_function("div", dividend, F.lit(divisor).cast("bigint"))
 
