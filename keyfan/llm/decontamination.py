@@ -10,24 +10,22 @@ from __future__ import annotations
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import reduce
 from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StructType
 
 from keyfan.arguments import require_count, require_share
 from keyfan.cluster import stage
 from keyfan.functions.keys import column
 from keyfan.functions.numbers import quotient
-from keyfan.llm.frames import document_key, spare_names, text_of
+from keyfan.llm.frames import spare_names, text_of
 from keyfan.llm.words import HashSet, Words, expand_ranges, mix, ngram_hashes, normalise, per_text, prefix_sums
 from keyfan.numbering import POSITION, number_by_weight
 
-_MATCH = "start int, end int, distance int, similarity double"
+_MATCHES = "array<struct<similarity: double, item_id: {item_id}, start: int, end: int, distance: int>>"
 
 # An item weighs this much besides its text when the benchmark is cut into batches, for its entries in the index.
 _BYTES_PER_ITEM = 500
@@ -55,7 +53,7 @@ class Benchmark:
     min_similarity: float = 0.8
     radius: int = 17
     index_blocks: int = 6
-    batch_bytes: int = 4 << 20
+    batch_bytes: int = 8 << 20
 
     def __post_init__(self):
         for name in ("shingle_words", "index_blocks", "batch_bytes"):
@@ -65,54 +63,45 @@ class Benchmark:
             raise ValueError("index_blocks must be at most 64, and radius from 0 to under four times as much")
 
 
-def flag_contamination(
-    docs: DataFrame, benchmark: Benchmark, *, id_column: str = "doc_id", text_column: str = "text"
-) -> DataFrame:
+def flag_contamination(docs: DataFrame, benchmark: Benchmark, *, text_column: str = "text") -> DataFrame:
     """Add ``contaminated`` and ``matches`` to every row, in place of input columns of those names.
 
     ``matches`` has the best window for each item that the text holds, the closest first: ``similarity``, ``item_id``,
     the ``start`` and exclusive ``end`` word, and the ``distance`` in bits. Of equally good windows the first counts.
 
     Every window of a text of any length is considered, and one that runs over the end is cut short. Null and empty
-    texts are clean. Null ids are ordinary values, repeated rows get the same answer, and no rows give no rows.
+    texts are clean. Only the text decides, so nulls elsewhere don't matter and repeated rows get the same answer. No
+    rows give no rows. The corpus is never shuffled.
     """
-    key, found = spare_names(docs, "key", "found")
-    match = F.struct("similarity", "item_id", "start", "end", "distance")
-    hits = _matches(docs, benchmark, id_column, text_column).groupBy(F.col("doc").alias(key))
-    hits = hits.agg(F.sort_array(F.collect_set(match), asc=False).alias(found))
-    rows = docs.withColumn(key, document_key(id_column, text_column)).join(hits, key, "left")
-    results = {"contaminated": F.col(found).isNotNull(), "matches": F.coalesce(found, F.array())}
-    return rows.withColumns(results).drop(key, found)
-
-
-def drop_contaminated(
-    docs: DataFrame, benchmark: Benchmark, *, id_column: str = "doc_id", text_column: str = "text"
-) -> DataFrame:
+    (found,) = spare_names(docs, "found")
+    rows = _with_matches(docs, found, benchmark, text_column)
+    return rows.withColumns({"contaminated": F.size(found) > 0, "matches": F.sort_array(found, asc=False)}).drop(found)
+
+
+def drop_contaminated(docs: DataFrame, benchmark: Benchmark, *, text_column: str = "text") -> DataFrame:
     """The rows, unchanged, that :func:`flag_contamination` finds clean."""
-    (key,) = spare_names(docs, "key")
-    hits = _matches(docs, benchmark, id_column, text_column).select(F.col("doc").alias(key)).distinct()
-    return docs.withColumn(key, document_key(id_column, text_column)).join(hits, key, "left_anti").drop(key)
+    (found,) = spare_names(docs, "found")
+    return _with_matches(docs, found, benchmark, text_column).where(F.size(found) == 0).drop(found)
 
 
-def _matches(docs: DataFrame, benchmark: Benchmark, id_column: str, text_column: str) -> DataFrame:
-    """A row for each document and item that match. Staged, so that Spark knows whether it is small."""
+def _with_matches(docs: DataFrame, name: str, benchmark: Benchmark, text_column: str) -> DataFrame:
+    """Search for one batch of items after another. Staging in between leaves a worker one index to hold."""
     item_text = F.make_valid_utf8(text_of(benchmark.text_column))
     items = benchmark.items.select(column(benchmark.id_column).alias("item_id"), item_text.alias("text")).distinct()
     size = F.octet_length("text").cast("bigint") + _BYTES_PER_ITEM
     numbered = number_by_weight(items, [F.col("item_id"), F.col("text")], size)
-    returns = ArrayType(StructType([items.schema["item_id"], *StructType.fromDDL(_MATCH)]).toNullable())
+    returns = _MATCHES.format(item_id=items.schema["item_id"].dataType.simpleString())
 
-    def search_for(batch: int) -> DataFrame:
+    def matches_of(batch: int) -> Column:
         table = numbered.rows.where(quotient(F.col(POSITION), benchmark.batch_bytes) == batch).toArrow()
         index = ItemIndex(table["item_id"].to_pylist(), table["text"].combine_chunks(), benchmark)
         shared = docs.sparkSession.sparkContext.broadcast(index)
-        found = per_text(docs, text_column, lambda texts: shared.value.search(texts), returns)
-        rows = docs.select(document_key(id_column, text_column).alias("doc"), F.inline_outer(found))
-        hits = stage(rows.where(F.col("similarity").isNotNull()))
-        shared.destroy()
-        return hits
+        return per_text(docs, text_column, lambda texts: shared.value.search(texts), returns)
 
-    return reduce(DataFrame.union, map(search_for, range(max(1, -(-numbered.total // benchmark.batch_bytes)))))
+    rows = docs.withColumn(name, matches_of(0))
+    for batch in range(1, -(-numbered.total // benchmark.batch_bytes)):
+        rows = stage(rows).withColumn(name, F.concat(name, matches_of(batch)))
+    return rows
 
 
 @dataclass(frozen=True)
