@@ -74,9 +74,10 @@ def remove_shared_blocks(
 
     key, cuts, kept = spare_names(docs, "key", "cuts", "kept")
     block = F.struct("start", "end", F.col("earlier.id").alias("shared_with"))
-    per_document = stage(blocks.groupBy(F.col("later").alias(key)).agg(F.sort_array(F.collect_list(block)).alias(cuts)))
+    per_document = blocks.groupBy(F.col("later").alias(key)).agg(F.sort_array(F.collect_list(block)).alias(cuts))
     lines = F.split(column(text_column), "\n")
-    joined = docs.withColumn(key, doc).join(per_document, key, "left")
+    # The cuts grow with the corpus, so they are never broadcast.
+    joined = docs.withColumn(key, doc).join(stage(per_document).hint("merge"), key, "left")
     joined = joined.withColumn(kept, F.when(F.col(cuts).isNotNull(), _lines_outside(lines, F.col(cuts))))
     results = {
         text_column: F.coalesce(F.array_join(kept, "\n"), column(text_column)),
