@@ -18,8 +18,6 @@ from keyfan.sources.base import Source
 
 # 2^16 registers give a standard error of 0.4%.
 _SKETCH_LOG_SIZE = 16
-# The lowest support that DataFrame.freqItems takes.
-_MIN_SUPPORT = 1e-4
 
 
 def profile_keys(source: Source, candidates: Sequence[Scan]) -> DataFrame:
@@ -72,14 +70,9 @@ def estimate_key_counts(rows: DataFrame, candidates: Sequence[Sequence[str]], ba
 def find_hot_keys(rows: DataFrame, keys: Sequence[str], min_share: float = 0.01) -> DataFrame:
     """The key tuples that hold at least ``min_share`` of the rows, with their ``n_rows`` and ``share``.
 
-    A frequent-items sketch names a bounded set of suspects that includes every such tuple. A second pass counts
-    just those. Neither memory nor shuffle grows with the number of distinct keys.
+    The rows are read once. Only each task's count per key is shuffled, and the total reuses that shuffle.
     """
-    require_texts("keys", keys)
-    if require_share("min_share", min_share) < _MIN_SUPPORT:
-        raise ValueError(f"min_share must be at least {_MIN_SUPPORT}")
-    hashed = rows.select(*columns(keys), tuple_hash(keys).alias("_hash"))
-    suspects = hashed.freqItems(["_hash"], min_share).first()[0]
-    total = rows.count()
-    counted = hashed.where(F.col("_hash").isin(suspects)).groupBy(*columns(keys)).agg(F.count("*").alias(N_ROWS))
-    return counted.withColumn("share", F.try_divide(N_ROWS, F.lit(total))).where(column("share") >= min_share)
+    require_share("min_share", min_share)
+    counted = rows.groupBy(*columns(require_texts("keys", keys))).agg(F.count("*").alias(N_ROWS))
+    share = F.try_divide(N_ROWS, counted.agg(F.sum(N_ROWS)).scalar())
+    return counted.withColumn("share", share).where(column("share") >= min_share)

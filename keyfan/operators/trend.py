@@ -7,40 +7,39 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from keyfan.functions.keys import columns
+from keyfan.cluster import stage
+from keyfan.functions.keys import columns, join_on_keys
 
 
-def fit_trends(rows: DataFrame, keys: Sequence[str], x: Column, y: Column) -> DataFrame:
-    """The least-squares line of ``y`` against ``x`` for each key, over the rows in which neither is null.
+def fit_trends(rows: DataFrame, keys: Sequence[str], x: Column, y: Column, *, x_unit: float = 1) -> DataFrame:
+    """The least-squares line of ``y`` against ``x / x_unit`` for each key, over the rows in which neither is null.
 
     The columns are the keys, ``n_rows``, ``slope``, ``intercept`` and ``rmse``; the last three are null for a key with
-    fewer than three distinct ``x``. Each task reduces its rows to a few moments per key and only those are shuffled,
-    so a key of any size is fitted in one pass.
+    fewer than three distinct ``x``. Give ``x`` in an exact type if its values lie close together and far from zero.
+
+    A first pass finds a rough line, and a second fits what that line leaves, with ``x`` counted from the key's least.
+    So no small figure is the difference of two large ones. Tasks reduce their rows to a few sums per key in both.
     """
-    points = rows.select(*columns(keys), x.cast("double").alias("_x"), y.cast("double").alias("_y"))
-    # A line through two points fits them perfectly and says nothing about its error.
-    determined = _has_three_values(F.col("_x"))
-    slope = F.regr_slope("_y", "_x")
-    mean_squared_residual = F.var_pop("_y") - slope * F.covar_pop("_y", "_x")
-    fit = {
-        "slope": slope,
-        "intercept": F.regr_intercept("_y", "_x"),
-        "rmse": F.sqrt(F.greatest(mean_squared_residual, F.lit(0.0))),
-    }
-    return (
-        points.where(F.col("_x").isNotNull() & F.col("_y").isNotNull())
-        .groupBy(*columns(keys))
-        .agg(F.count("*").alias("n_rows"), *(F.when(determined, value).alias(name) for name, value in fit.items()))
+    points = rows.select(*columns(keys), x.alias("_x"), y.cast("double").alias("_y"))
+    points = stage(points.where(F.col("_x").isNotNull() & F.col("_y").isNotNull()))
+    rough_slope = F.coalesce(F.regr_slope("_y", "_x"), F.lit(0.0))
+    rough = points.groupBy(*columns(keys)).agg(
+        F.min("_x").alias("_least"),
+        F.max("_x").alias("_greatest"),
+        rough_slope.alias("_slope"),
+        (F.avg("_y") - rough_slope * (F.avg(F.col("_x").cast("double")) - F.min("_x"))).alias("_level"),
     )
 
-
-def _has_three_values(value: Column) -> Column:
-    """An aggregate that tells whether a group has at least three distinct values.
-
-    A distinct count would shuffle the values, and a sketch would take the whole aggregation out of generated code.
-    Instead, two hashes give each value one of four pairs of bits at each of 64 places. Three different pairs at one
-    place prove three values, and the chance that three values show this at no place is below 1e-13.
-    """
-    first, second = ((bits, F.bitwise_not(bits)) for bits in (F.xxhash64(F.lit(seed), value) for seed in (1, 2)))
-    a, b, c, d = (F.bit_or(left.bitwiseAND(right)) for left in first for right in second)
-    return a.bitwiseAND(b).bitwiseAND(c.bitwiseOR(d)).bitwiseOR(c.bitwiseAND(d).bitwiseAND(a.bitwiseOR(b))) != 0
+    along = (F.col("_x") - F.col("_least")).cast("double")
+    residual = F.col("_y") - F.col("_level") - F.col("_slope") * along
+    correction = F.regr_slope(residual, along)
+    slope = F.first("_slope") + correction
+    fit = {
+        "slope": slope * x_unit,
+        "intercept": F.first("_level") + F.regr_intercept(residual, along) - slope * F.first("_least"),
+        "rmse": F.sqrt(F.greatest(F.var_pop(residual) - correction * F.covar_pop(residual, along), F.lit(0.0))),
+    }
+    # A line through two points fits them perfectly and says nothing about its error.
+    determined = F.bool_or((F.col("_x") > F.col("_least")) & (F.col("_x") < F.col("_greatest")))
+    fitted = join_on_keys(points, stage(rough), keys).groupBy(*columns(keys))
+    return fitted.agg(F.count("*").alias("n_rows"), *(F.when(determined, fit[name]).alias(name) for name in fit))

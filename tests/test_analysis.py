@@ -45,7 +45,7 @@ def test_trends_equal_a_direct_least_squares_fit(spark):
     rows += [("flat", float(number), 7.0) for number in range(3)] + [("flat", None, 1.0), ("blank", 1.0, None)]
     points = spark.createDataFrame(rows, "k string, x double, y double")
     trends = keyfan.fit_trends(points, ["k"], F.col("x"), F.col("y"))
-    assert plan_of(trends).count("Exchange") == 1
+    assert plan_of(trends).count("Exchange hashpartitioning") == 1
     slope, intercept = np.polyfit(x, y, 1)
     assert {row.k: row[1:] for row in trends.collect()} == {
         None: pytest.approx((500, slope, intercept, np.sqrt(np.mean((y - intercept - slope * x) ** 2)))),
@@ -91,6 +91,12 @@ def test_a_diff_names_each_kind_of_change(source_and_copy):
     ]
 
 
+def test_hot_keys_are_found_in_one_pass(spark):
+    hot = keyfan.find_hot_keys(spark.range(100).selectExpr("least(id, 60) AS k"), ["k"], 0.1)
+    assert bag(hot) == bag([(60, 40, 0.4)])
+    assert "ReusedExchange" in plan_of(hot)
+
+
 def test_totals_are_compared_without_fetching_a_row(any_database, source_and_copy):
     current, copy = source_and_copy
     schema = "id int, site string, size int"
