@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from keyfan import files
-from keyfan.arguments import require_text, require_texts, require_unused
+from keyfan.arguments import require_count, require_text, require_texts, require_unused
 from keyfan.functions.keys import columns, folder_name, join_on_keys
 
 Notes = Mapping[str, Any]
@@ -28,17 +28,20 @@ Attachments = Mapping[str, DataFrame]
 
 _KEY_FOLDER = "key_folder"
 _MAX_ROWS_PER_FILE = 5_000_000
-_MAX_REMOVALS = 16
 
 _log = logging.getLogger(__name__)
 
 
 @dataclass(frozen=True)
 class Step:
-    """A folder of rows to add or, if ``removes_by`` names columns, of keys whose earlier rows no longer count."""
+    """A folder of rows to add or, if ``removes_by`` names columns, of keys whose earlier rows no longer count.
+
+    ``merges`` says how often appended rows have been merged into a larger folder.
+    """
 
     folder: str
     removes_by: Sequence[str] = ()
+    merges: int = 0
 
 
 @dataclass(frozen=True)
@@ -55,12 +58,17 @@ class StoredTable:
     """A handle on the extract at ``path``. It sees the version that was newest when it was opened, and its own writes.
 
     A table has one writer at a time. A write through a handle that has fallen behind raises ``FileExistsError``.
+    On an object store, which has no atomic rename, that check can miss two commits at the very same moment.
 
     Writes take ``notes``, JSON values such as a high-water mark, and ``attachments``, DataFrames such as the plan of
     an export. Both are committed with the rows and are kept by later versions, until the table is replaced.
+
+    :param fold_after: so many removals, or appends of one generation, are folded into one step. That keeps versions and
+        plans short under a stream of writes. A higher number rewrites rows less often; it changes no result.
     """
 
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(self, spark: SparkSession, path: str, *, fold_after: int = 16):
+        self._fold_after = max(2, require_count("fold_after", fold_after))
         self.spark = spark
         self.path = require_text("path", path).rstrip("/")
         self._version = self._newest_version()
@@ -108,27 +116,39 @@ class StoredTable:
     def append(self, rows: DataFrame, *, notes: Notes | None = None, attachments: Attachments | None = None) -> None:
         """Add rows, creating the table if need be."""
         if self.exists:
-            self._commit(self._version, [*self._version.steps, Step(self._write_rows(rows))], notes, attachments)
+            steps = self._merge_appends([*self._version.steps, Step(self._write_rows(rows))])
+            self._commit(self._version, steps, notes, attachments)
         else:
             self.replace(rows, notes=notes, attachments=attachments)
 
-    def upsert(self, rows: DataFrame, keys: Sequence[str]) -> None:
+    def upsert(self, rows: DataFrame, keys: Sequence[str], *, notes: Notes | None = None) -> None:
         """Put ``rows`` in place of all stored rows that have one of their keys, creating the table if need be."""
         require_texts("keys", keys)
         if self.exists:
             self._check_types(rows.select(*columns(keys)))
             folder = self._write_rows(rows)
-            self._change([Step(folder, keys), Step(folder)])
+            self._change([Step(folder, keys), Step(folder)], notes)
         else:
-            self.replace(rows)
+            self.replace(rows, notes=notes)
 
     def remove_keys(self, keys: DataFrame) -> None:
         """Remove the stored rows that match a row of ``keys``, null matching null."""
         self._change([self._removal(keys)])
 
+    def purge_keys(self, keys: DataFrame) -> None:
+        """Like :meth:`remove_keys`, but the folders that hold such a row are rewritten without it."""
+        steps = self._version.steps
+        stored = self._scan([step.folder for step in steps if not step.removes_by], keys.columns)
+        hits = join_on_keys(stored.withColumn("_file", F.input_file_name()), keys, keys.columns, "left_semi")
+        holders = {row[0] for row in hits.select(F.regexp_extract("_file", r".*/data/(\w+)/", 1)).distinct().collect()}
+        their_rows = self._resolve([step for step in steps if step.removes_by or step.folder in holders])
+        rewritten = Step(self._write_rows(join_on_keys(their_rows, keys, keys.columns, "left_anti")))
+        untouched = [step for step in steps if step.removes_by or step.folder not in holders]
+        self._commit(self._version, [*untouched, rewritten])
+
     def replace_keys(self, keys: DataFrame, rows: DataFrame, *, attachments: Attachments | None = None) -> None:
         """Like :meth:`remove_keys`, and add ``rows`` in the same commit."""
-        self._change([self._removal(keys), Step(self._write_rows(rows))], attachments)
+        self._change([self._removal(keys), Step(self._write_rows(rows))], attachments=attachments)
 
     def compact(self) -> None:
         """Rewrite the table without its removed rows, after which a read is a plain scan of Parquet files."""
@@ -149,13 +169,23 @@ class StoredTable:
     def _removal(self, keys: DataFrame) -> Step:
         return Step(self._write(self._check_types(keys)), keys.columns)
 
-    def _change(self, new_steps: Sequence[Step], attachments: Attachments | None = None) -> None:
+    def _change(
+        self, new_steps: Sequence[Step], notes: Notes | None = None, attachments: Attachments | None = None
+    ) -> None:
         """A change costs what it holds, not what the table holds: the stored files stay, and reads skip rows."""
         steps = [*self._version.steps, *new_steps]
         removals = [place for place, step in enumerate(steps) if step.removes_by]
-        if len(removals) > _MAX_REMOVALS:
+        if len(removals) > self._fold_after:
             steps = [*steps[: removals[0]], *self._fold(steps[removals[0] :])]
-        self._commit(self._version, steps, attachments=attachments)
+        self._commit(self._version, steps, notes, attachments)
+
+    def _merge_appends(self, steps: Sequence[Step]) -> Sequence[Step]:
+        """Merge like a counter carries, so that n appends leave about log n steps and rewrite a row as often."""
+        older, newest = steps[: -self._fold_after], steps[-self._fold_after :]
+        generation = newest[-1].merges
+        if len(newest) < self._fold_after or any(step.removes_by or step.merges != generation for step in newest):
+            return steps
+        return self._merge_appends([*older, Step(self._write_rows(self._resolve(newest)), merges=generation + 1)])
 
     def _fold(self, steps: Sequence[Step]) -> list[Step]:
         """Fewer steps with the same effect."""

@@ -6,6 +6,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
+from keyfan import StoredTable
 from tests.databases import AWKWARD_LABELS
 from tests.results import bag, plan_of
 
@@ -104,3 +105,23 @@ def test_removed_keys_of_a_wide_table_are_broadcast_only_while_their_files_are_s
 def test_a_column_is_not_lost_to_the_name_of_the_key_folders(spark, open_table):
     with pytest.raises(ValueError, match="twice"):
         open_table().replace(spark.sql("SELECT 1 AS id, 'a' AS key_folder"), folder_keys=["id"])
+
+
+def test_many_appends_leave_few_folders(spark, tmp_path):
+    table = StoredTable(spark, str(tmp_path), fold_after=3)
+    for number in range(29):
+        table.append(spark.range(number, number + 1, numPartitions=1))
+        assert len(table.data_folders()) <= 6
+    assert len(table.data_folders()) == 3
+    assert bag(table.read()) == bag(spark.range(29))
+
+
+def test_a_purge_rewrites_only_the_folders_that_hold_a_removed_key(spark, open_table):
+    table = open_table()
+    table.append(spark.range(5))
+    table.append(spark.range(5, 10))
+    untouched, holder = table.data_folders()
+    table.purge_keys(spark.range(8, 20))
+    assert untouched in table.data_folders()
+    assert table.obsolete_folders() == [holder]
+    assert bag(spark.read.parquet(*table.data_folders())) == bag(spark.range(8))
