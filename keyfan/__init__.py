@@ -6,11 +6,12 @@ from keyfan.operators.batching import batch_keys, batch_rows
 from keyfan.operators.compare import diff_rows, diff_totals, reconcile
 from keyfan.operators.discovery import distinct_keys, key_counts
 from keyfan.operators.export import describe_tables, export_snapshot, export_tables, plan_export, resume_export
+from keyfan.operators.history import record_history
 from keyfan.operators.live import scan_live_table
 from keyfan.operators.lookup import look_up
 from keyfan.operators.planning import plan_batches
 from keyfan.operators.profile import estimate_key_counts, find_hot_keys, profile_keys
-from keyfan.operators.records import conform, map_rows, parse_or_quarantine, redistribute
+from keyfan.operators.records import BatchMapper, ColumnMapper, conform, map_rows, parse_or_quarantine, redistribute
 from keyfan.operators.scan import (
     count_check,
     extract,
@@ -21,17 +22,20 @@ from keyfan.operators.scan import (
     range_scan,
     sample_keys,
     sharded_scan,
+    split_hot_keys,
 )
-from keyfan.operators.skew import balance_keys, split_hot_keys
+from keyfan.operators.skew import balance_keys
 from keyfan.operators.sync import (
     append_new_rows,
     purge_deleted_rows,
     refresh_by_checksum,
     refresh_keys,
+    seed_checksums,
     stored_mark,
     upsert_changed_rows,
 )
 from keyfan.operators.trend import fit_trends
+from keyfan.plans.forms import QueryForms
 from keyfan.plans.lookup import Lookup, SetLookup
 from keyfan.plans.scan import Scan
 from keyfan.sinks.stored_table import StoredTable
@@ -45,14 +49,17 @@ from keyfan.sources.jdbc import JdbcSource
 from keyfan.streaming.batches import collect_batches, flush_batches
 from keyfan.streaming.catalog import maintain_key_catalog
 from keyfan.streaming.lookups import answer_requests, follow_changes
-from keyfan.streaming.polling import stream_scan
+from keyfan.streaming.polling import mirror_table, stream_scan
 
 __all__ = [
+    "BatchMapper",
+    "ColumnMapper",
     "ConnectionSettings",
     "DbApiSource",
     "Dialect",
     "JdbcSource",
     "Lookup",
+    "QueryForms",
     "Scan",
     "SetLookup",
     "Source",
@@ -86,6 +93,7 @@ __all__ = [
     "look_up_ancestors",
     "maintain_key_catalog",
     "map_rows",
+    "mirror_table",
     "missing_keys",
     "parse_or_quarantine",
     "plan_batches",
@@ -95,12 +103,14 @@ __all__ = [
     "query_scan",
     "range_scan",
     "reconcile",
+    "record_history",
     "redistribute",
     "refresh_by_checksum",
     "refresh_keys",
     "resume_export",
     "sample_keys",
     "scan_live_table",
+    "seed_checksums",
     "sharded_scan",
     "source_from",
     "split_hot_keys",

@@ -55,9 +55,14 @@ JOIN readings r ON r.meter_id = q.meter_id AND r.taken_at >= q.from_at AND r.tak
 
 def readings_in_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each request, its meter's readings from the start of its window up to but not including the end."""
-    lookup = batched_lookup(f"SELECT id, group_b, value, taken_at FROM readings WHERE {IN_WINDOW}", WINDOW_COLUMNS)
-    source = open_source(spark, data_dir, readings=BY_METER)
-    return keyfan.look_up(source, lookup, _requests(spark, data_dir), keep=["request_id"])
+    lookup = batched_lookup(
+        f"""
+        SELECT asked.request_id, found.*
+        FROM (SELECT id, group_b, value, taken_at FROM readings WHERE {IN_WINDOW}) found, (SELECT ? AS request_id) asked
+        """,
+        [*WINDOW_COLUMNS, "request_id"],
+    )
+    return keyfan.look_up(open_source(spark, data_dir, readings=BY_METER), lookup, _requests(spark, data_dir))
 
 
 WINDOW_TOTALS_SQL = """
@@ -76,7 +81,6 @@ def window_totals(spark: SparkSession, data_dir: str) -> DataFrame:
         FROM readings
         WHERE {IN_WINDOW}""",
         WINDOW_COLUMNS,
-        in_ranges=True,
     )
     source = open_source(spark, data_dir, readings=BY_METER)
     return keyfan.look_up(source, lookup, _requests(spark, data_dir), keep=["request_id"])
@@ -117,7 +121,6 @@ def latest_readings(spark: SparkSession, data_dir: str) -> DataFrame:
         ["group_a", "group_b", "to_at"],
         batch_size=10_000,
         arrays=True,
-        in_ranges=True,
     )
     source = open_source(spark, data_dir, readings=BY_CHANNEL)
     return keyfan.look_up(source, lookup, _requests(spark, data_dir), keep=["request_id"])
@@ -133,7 +136,7 @@ def enriched_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every request with the details of its meter, and whether that meter exists."""
     details = ["serial", "site_code", "model", "tariff"]
     sql = f"SELECT {', '.join(details)} FROM meters WHERE meter_id = ?"
-    lookup = batched_lookup(sql, ["meter_id"], in_ranges=True)
+    lookup = batched_lookup(sql, ["meter_id"])
     source = open_source(spark, data_dir, meters=BY_METER)
     enriched = keyfan.look_up(source, lookup, _requests(spark, data_dir), keep=["request_id", "meter_id"], how="left")
     return enriched.select("request_id", "meter_id", "found", *details)
@@ -151,8 +154,8 @@ def readings_of_active_sites(spark: SparkSession, data_dir: str) -> DataFrame:
     source = open_source(spark, data_dir, sites=UNINDEXED, meters=BY_SITE, readings=BY_METER)
     meters_of_site = batched_lookup("SELECT meter_id FROM meters WHERE site_code = ?", ["site_code"])
     readings_of_meter = batched_lookup("SELECT id, value, taken_at FROM readings WHERE meter_id = ?", ["meter_id"])
-    sites = keyfan.query_scan(source, "SELECT site_code, district FROM sites WHERE active")
-    meters = keyfan.look_up(source, meters_of_site, sites, keep=sites.columns)
+    sites = keyfan.checkpoint(keyfan.query_scan(source, "SELECT site_code, district FROM sites WHERE active"))
+    meters = keyfan.checkpoint(keyfan.look_up(source, meters_of_site, sites, keep=sites.columns))
     return keyfan.look_up(source, readings_of_meter, meters, keep=meters.columns)
 
 
@@ -174,7 +177,7 @@ def meter_ancestors(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each requested meter, every meter that feeds it directly or indirectly, and how many hops away that is."""
     scan = Scan("meters", ["meter_id"], select="meter_id, parent_id, site_code", batch_size=1000)
     source = open_source(spark, data_dir, meters=BY_METER)
-    return keyfan.look_up_ancestors(source, scan, "parent_id", _requests(spark, data_dir), recurse_after=3).select(
+    return keyfan.look_up_ancestors(source, scan, "parent_id", _requests(spark, data_dir)).select(
         F.col("start_key").alias("meter_id"),
         F.col("meter_id").alias("ancestor_id"),
         "hops",

@@ -7,14 +7,15 @@ from pyspark.sql import functions as F
 
 import keyfan
 from keyfan import Scan
-from keyfan.jobs.tables import BY_GROUP, UNINDEXED, open_source, read_files
+from keyfan.jobs.tables import BY_CHANNEL, UNINDEXED, open_source, read_files
 
 CHANNELS_IN_USE_SQL = "SELECT DISTINCT group_a, group_b FROM readings WHERE year(stored_at) >= 2024"
 
 
 def channels_in_use(spark: SparkSession, data_dir: str) -> DataFrame:
     """The pairs of site code and channel for which a reading was stored in 2024 or later."""
-    scan = Scan("readings", ["group_a", "group_b"], where="stored_at >= TIMESTAMP '2024-01-01 00:00:00'")
+    recent = "stored_at >= TIMESTAMP '2024-01-01 00:00:00'"
+    scan = Scan("readings", ["group_a", "group_b"], where=recent, many_keys=True)
     return keyfan.distinct_keys(open_source(spark, data_dir, readings=UNINDEXED), scan)
 
 
@@ -99,7 +100,7 @@ def hot_channels(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def site_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each fetch returned when sites with more than 2% of the readings were read in ranges of ids."""
-    source = open_source(spark, data_dir, readings=BY_GROUP)
+    source = open_source(spark, data_dir, readings=BY_CHANNEL)
     scan = Scan("readings", ["group_a"], select="group_a, id", cut_by="id")
     rows = keyfan.split_hot_keys(source, scan, max_share=0.02)
     return rows.groupBy("group_a", F.col("range_no").cast("int").alias("range_no")).agg(

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 import keyfan
 from keyfan import Scan
-from keyfan.jobs.tables import BY_GROUP, BY_METER, UNINDEXED, open_source
+from keyfan.jobs.tables import BY_CHANNEL, BY_METER, UNINDEXED, open_source
 
 PLACED_READINGS = Scan(
     "placed",
@@ -34,11 +34,14 @@ def labelled_readings(spark: SparkSession, data_dir: str, **scan_settings: objec
     """Readings that are negative or come from an active site, with their district and a ``site:channel`` label.
 
     This extract uses every option at once. ``scan_settings`` override any field of its :class:`Scan` at launch.
+    Another relation or select list may not bear having its keys cut, so it is cut only if the settings say so too.
     """
+    if scan_settings.keys() & {"table", "prefix", "select"}:
+        scan_settings = {"cut_by": None, "row_wise": False, **scan_settings}
     scan = replace(PLACED_READINGS, **scan_settings)
     label = F.concat("site_code", F.lit(":"), F.coalesce(F.col("channel").cast("string"), F.lit("none")))
     return keyfan.extract(
-        open_source(spark, data_dir, readings=BY_GROUP, sites=UNINDEXED),
+        open_source(spark, data_dir, readings=BY_CHANNEL, sites=UNINDEXED),
         scan,
         mapper={"label": label},
         schema="id bigint, site_code string, district string, channel int, value float, label string",
@@ -80,8 +83,8 @@ GROUP BY group_a, CAST(taken_at AS DATE)
 
 def daily_site_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Totals per site and day, computed by the database so that no reading has to leave it."""
-    scan = Scan(f"({DAILY_SITE_TOTALS_SQL}) totals", ["group_a"], batch_size=4)
-    return keyfan.keyed_scan(open_source(spark, data_dir, readings=BY_GROUP), scan)
+    scan = Scan(f"({DAILY_SITE_TOTALS_SQL}) totals", ["group_a"], batch_size=4, cut_by="taken_on")
+    return keyfan.keyed_scan(open_source(spark, data_dir, readings=BY_CHANNEL), scan)
 
 
 NEWEST_READINGS_SQL = """
@@ -101,8 +104,8 @@ def newest_readings(spark: SparkSession, data_dir: str) -> DataFrame:
             SELECT r.id, r.meter_id, r.group_a, r.value, r.taken_at
             FROM readings r JOIN latest l ON r.meter_id = l.meter_id AND r.taken_at = l.taken_at
         )"""
-    scan = Scan("newest", ["group_a"], prefix=prefix, batch_size=4)
-    return keyfan.keyed_scan(open_source(spark, data_dir, readings=BY_GROUP), scan)
+    scan = Scan("newest", ["group_a"], prefix=prefix, batch_size=4, cut_by="id")
+    return keyfan.keyed_scan(open_source(spark, data_dir, readings=BY_CHANNEL), scan)
 
 
 METER_HIERARCHY_SQL = """
@@ -151,7 +154,7 @@ def note_lengths(spark: SparkSession, data_dir: str) -> DataFrame:
         id AS reading_id, CAST(group_b AS BIGINT) + 1 AS group_b, CAST(taken_at AS DATE) AS taken_on,
         CAST(CHAR_LENGTH(note) AS INTEGER) AS note_length"""
     scan = Scan("readings", ["group_a", "group_b"], select=select, batch_size=25, cut_by="id", row_wise=True)
-    return keyfan.keyed_scan(open_source(spark, data_dir, readings=BY_GROUP), scan)
+    return keyfan.keyed_scan(open_source(spark, data_dir, readings=BY_CHANNEL), scan)
 
 
 UNUSUAL_READINGS_SQL = "SELECT id, group_a, group_b, value FROM readings WHERE group_b > 5 OR value < 0"
@@ -167,7 +170,7 @@ def unusual_readings(spark: SparkSession, data_dir: str) -> DataFrame:
         batch_size=2,
         cut_by="id",
     )
-    return keyfan.keyed_scan(open_source(spark, data_dir, readings=BY_GROUP), scan)
+    return keyfan.keyed_scan(open_source(spark, data_dir, readings=BY_CHANNEL), scan)
 
 
 SITE_TOTALS_SQL = """
@@ -183,7 +186,7 @@ def site_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     select = """
         MIN(group_a) AS group_a, COUNT(*) AS n_rows, COUNT(value) AS n_values, MIN(value) AS min_value,
         MAX(value) AS max_value, SUM(CAST(value AS DOUBLE PRECISION)) AS sum_value"""
-    source = open_source(spark, data_dir, readings=BY_GROUP)
+    source = open_source(spark, data_dir, readings=BY_CHANNEL)
     return keyfan.keyed_scan(source, Scan("readings", ["group_a"], select=select))
 
 
@@ -222,7 +225,7 @@ def ranked_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rank of each value within its site. A fetch holds one site, so its window needs no partitioning."""
     select = "id, group_a, value, RANK() OVER (ORDER BY value DESC) AS value_rank, COUNT(*) OVER () AS key_rows"
     scan = Scan("readings", ["group_a"], select=select, where="value IS NOT NULL")
-    return keyfan.keyed_scan(open_source(spark, data_dir, readings=BY_GROUP), scan)
+    return keyfan.keyed_scan(open_source(spark, data_dir, readings=BY_CHANNEL), scan)
 
 
 DISTINCT_READINGS_SQL = "SELECT DISTINCT id, group_a, group_b, value, meter_id, taken_at FROM readings"
@@ -232,4 +235,4 @@ def distinct_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The readings without repeats and without a shuffle: equal rows share a key and an id, and so a fetch."""
     select = "DISTINCT id, group_a, group_b, value, meter_id, taken_at"
     scan = Scan("readings", ["group_a"], select=select, batch_size=4, cut_by="id", row_wise=True)
-    return keyfan.keyed_scan(open_source(spark, data_dir, readings=BY_GROUP), scan)
+    return keyfan.keyed_scan(open_source(spark, data_dir, readings=BY_CHANNEL), scan)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 import keyfan
 from keyfan import Scan
 from keyfan.functions.numbers import cents, exact_sum
-from keyfan.jobs.tables import BY_GROUP, BY_SITE, METERS_BY_SITE, UNINDEXED, open_source, read_files
+from keyfan.jobs.tables import BY_CHANNEL, BY_SITE, METERS_BY_SITE, UNINDEXED, open_source, read_files
 
 _SECONDS_PER_DAY = 86_400
 
@@ -66,7 +66,9 @@ def monthly_site_charges(spark: SparkSession, data_dir: str) -> DataFrame:
 CHANNEL_TRENDS_SQL = """
 WITH points AS (
     SELECT group_a, group_b, value::DOUBLE AS y,
-           (epoch_us(taken_at) - epoch_us(TIMESTAMP '2023-01-01')) / 86400e6 AS x
+           min(epoch_us(taken_at)) OVER (PARTITION BY group_a, group_b) AS first_us,
+           (first_us - epoch_us(TIMESTAMP '2023-01-01')) / 86400e6 AS first_day,
+           (epoch_us(taken_at) - first_us) / 86400e6 AS x
     FROM readings
     WHERE value IS NOT NULL AND taken_at IS NOT NULL
 ), fitted AS (
@@ -76,7 +78,7 @@ WITH points AS (
 )
 SELECT group_a, group_b, count(*) AS n_rows,
        CASE WHEN count(DISTINCT x) >= 3 THEN any_value(slope) END AS slope,
-       CASE WHEN count(DISTINCT x) >= 3 THEN any_value(intercept) END AS intercept,
+       CASE WHEN count(DISTINCT x) >= 3 THEN any_value(fitted.intercept - fitted.slope * first_day) END AS intercept,
        CASE WHEN count(DISTINCT x) >= 3 THEN sqrt(avg((y - fitted.intercept - fitted.slope * x) ** 2)) END AS rmse
 FROM fitted
 GROUP BY group_a, group_b
@@ -93,6 +95,6 @@ def channel_trends(spark: SparkSession, data_dir: str) -> DataFrame:
         batch_size=10,
         cut_by="id",
     )
-    rows = keyfan.keyed_scan(open_source(spark, data_dir, readings=BY_GROUP), scan)
+    rows = keyfan.keyed_scan(open_source(spark, data_dir, readings=BY_CHANNEL), scan)
     seconds = (F.col("taken_at") - F.expr("TIMESTAMP_NTZ '2023-01-01 00:00:00'")).cast("decimal(20,6)")
-    return keyfan.fit_trends(rows, scan.key_names, x=seconds.cast("double") / _SECONDS_PER_DAY, y=F.col("value"))
+    return keyfan.fit_trends(rows, scan.key_names, x=seconds, y=F.col("value"), x_unit=_SECONDS_PER_DAY)

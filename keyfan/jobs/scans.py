@@ -2,16 +2,19 @@
 
 from __future__ import annotations
 
+from calendar import monthrange
 from collections.abc import Sequence
+from datetime import MAXYEAR, MINYEAR, datetime
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 import keyfan
-from keyfan import DbApiSource, Scan, Source
+from keyfan import ColumnMapper, DbApiSource, Scan, Source
 from keyfan.cluster import in_parallel
-from keyfan.jobs.tables import BY_GROUP, BY_METER, BY_SERIAL, BY_SITE, UNINDEXED, database, open_source
+from keyfan.jobs.tables import BY_CHANNEL, BY_METER, BY_SERIAL, BY_SITE, UNINDEXED, database, open_source
+from keyfan.plans.statement import Statement
 
 METERS_OF_FOUR_SITES = Scan("meters", ["site_code"], batch_size=4)
 TYPED_KEY_COLUMNS = ("s", "n", "d", "f", "dt", "ts", "flag", "big", "dbl", "bin")
@@ -21,7 +24,7 @@ ALL_READINGS_SQL = "SELECT * FROM readings"
 
 def readings_by_site(spark: SparkSession, data_dir: str) -> DataFrame:
     """All readings, with one fetch per site code: a text key, which a split by numeric range can't use."""
-    source = open_source(spark, data_dir, readings=BY_GROUP)
+    source = open_source(spark, data_dir, readings=BY_CHANNEL)
     return keyfan.keyed_scan(source, Scan("readings", ["group_a"]))
 
 
@@ -32,20 +35,14 @@ SELECT id, group_a, coalesce(group_b, 0) AS group_b, coalesce(value, 0::FLOAT) A
 
 def measurement_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Readings as records without null numbers, through the job's own connection factory and row mapper."""
-    open_connection = database(spark, data_dir, readings=BY_GROUP)
-
-    def connect():
-        connection = open_connection()
-        connection.execute("SET lock_configuration = true")
-        return connection
-
+    source = DbApiSource(spark, database(spark, data_dir, readings=BY_CHANNEL))
     scan = Scan("readings", ["group_a"], select="id, group_a, group_b, value")
     schema = "id bigint, group_a string, group_b int, value float"
-    return keyfan.extract(DbApiSource(spark, connect), scan, mapper=_measurement, schema=schema, spread_by=["id"])
+    return keyfan.extract(source, scan, mapper=ColumnMapper(_measurement), schema=schema, spread_by=["id"])
 
 
-def _measurement(row: tuple) -> tuple:
-    return row[0], row[1], 0 if row[2] is None else row[2], 0.0 if row[3] is None else row[3]
+def _measurement(number: Column, site: Column, channel: Column, value: Column) -> list[Column]:
+    return [number, site, F.coalesce(channel, F.lit(0)), F.coalesce(value, F.lit(0).cast("float"))]
 
 
 READING_COUNTS_SQL = """
@@ -57,7 +54,7 @@ FROM readings
 
 def check_reading_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether a read by site code delivers as many readings as the database says it has."""
-    source = open_source(spark, data_dir, readings=BY_GROUP)
+    source = open_source(spark, data_dir, readings=BY_CHANNEL)
     return keyfan.count_check(source, Scan("readings", ["group_a"], select="id", cut_by="id"))
 
 
@@ -66,7 +63,7 @@ READING_VALUES_SQL = "SELECT id, group_a, group_b, value FROM readings"
 
 def readings_by_channel(spark: SparkSession, data_dir: str) -> DataFrame:
     """The readings' values, with one fetch for each pair of site code and channel that occurs."""
-    source = open_source(spark, data_dir, readings=BY_GROUP)
+    source = open_source(spark, data_dir, readings=BY_CHANNEL)
     return keyfan.keyed_scan(source, Scan("readings", ["group_a", "group_b"], select="id, group_a, group_b, value"))
 
 
@@ -78,7 +75,7 @@ def assigned_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     scan = Scan(
         "readings", ["group_a", "group_b"], select="id, group_a, group_b, value", batch_size=5, null_keys="drop"
     )
-    return keyfan.keyed_scan(open_source(spark, data_dir, readings=BY_GROUP), scan)
+    return keyfan.keyed_scan(open_source(spark, data_dir, readings=BY_CHANNEL), scan)
 
 
 ALL_METERS_SQL = "SELECT * FROM meters"
@@ -118,10 +115,23 @@ SELECT id, group_a, value, taken_at, CAST(strftime(taken_at, '%Y%m') AS INTEGER)
 def readings_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """The readings split on a derived value: the month they were taken in, such as 202402."""
     month = "CAST(EXTRACT(YEAR FROM taken_at) * 100 + EXTRACT(MONTH FROM taken_at) AS INTEGER)"
-    scan = Scan("readings", [month], select=f"id, group_a, value, taken_at, {month} AS month_key", row_wise=True)
+    select = f"id, group_a, value, taken_at, {month} AS month_key"
+    scan = Scan("readings", [month], select=select, row_wise=True, implied=_times_of_month)
     return keyfan.keyed_scan(open_source(spark, data_dir, readings=UNINDEXED), scan)
 
 
+def _times_of_month(batch: Sequence[tuple]) -> Statement:
+    """A month as bounds on the stored column, by which the database can skip what the key expression hides from it."""
+    ((month_key,),) = batch
+    if month_key is None:
+        return Statement("taken_at IS NULL")
+    year, month = divmod(month_key, 100)
+    if not MINYEAR <= year <= MAXYEAR:
+        return Statement("taken_at IS NOT NULL")
+    last = datetime.max.replace(year, month, monthrange(year, month)[1])
+    return Statement("taken_at BETWEEN ? AND ?", (datetime(year, month, 1), last))
+
+
 EDGE_KEYS_WITH_BUCKET_SQL = "SELECT id, s, n, flag, CAST(id % 16 AS INTEGER) AS bucket FROM edge_keys"
 
 
@@ -146,7 +156,7 @@ def read_by_each_key(source: Source, key_columns: Sequence[str]) -> DataFrame:
     """The rows of one scan of ``edge_keys`` for each of ``key_columns``, tagged with that column's name."""
 
     def read(key: str) -> DataFrame:
-        rows = keyfan.keyed_scan(source, Scan("edge_keys", [key], batch_size=8))
+        rows = keyfan.keyed_scan(source, Scan("edge_keys", [key], batch_size=8, cut_by="id"))
         return rows.select(F.lit(key).alias("key_column"), "*")
 
     scans = reduce(DataFrame.union, in_parallel(source.spark, read, key_columns))
@@ -164,7 +174,7 @@ def inspections_within_connection_limit(spark: SparkSession, data_dir: str, max_
 
 def readings_in_even_slices(spark: SparkSession, data_dir: str, slices: int | None = 32) -> DataFrame:
     """The readings dealt evenly to ``slices`` partitions, each with its slice. ``None`` leaves them as fetched."""
-    source = open_source(spark, data_dir, readings=BY_GROUP)
+    source = open_source(spark, data_dir, readings=BY_CHANNEL)
     rows = keyfan.keyed_scan(source, Scan("readings", ["group_a"], select="id, group_a, value", cut_by="id"))
     spread = rows if slices is None else keyfan.redistribute(rows, slices)
     return spread.withColumn("slice", F.spark_partition_id())

@@ -1,15 +1,17 @@
-"""Reads of databases that are sharded, blind to case or busy. Files can't be any of these, so they take sources."""
+"""Reads of databases that are sharded, blind to case, busy or hard to talk to. Files aren't, so these take sources."""
 
 from __future__ import annotations
 
 from collections.abc import Mapping
 from dataclasses import replace
+from datetime import datetime
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 import keyfan
-from keyfan import Scan, Source
-from keyfan.jobs.tables import METERS_BY_ID
+from keyfan import Scan, Source, StoredTable
+from keyfan.jobs.tables import METERS_BY_ID, METERS_BY_SITE
 
 
 def readings_from_shards(shards: Mapping[str, Source]) -> DataFrame:
@@ -39,3 +41,22 @@ def meters_under_change(source: Source) -> DataFrame:
     scan = Scan("meters", ["site_code"], select=f"meters.*, {digest}", cut_by="meter_id", row_wise=True)
     census = replace(METERS_BY_ID, select=f"meter_id, {digest}", row_wise=True)
     return keyfan.scan_live_table(source, scan, census).drop("row_digest")
+
+
+def meter_history(source: Source, history: StoredTable, now: datetime) -> DataFrame:
+    """Add what the meters look like now to their history, and return it."""
+    keyfan.record_history(source, METERS_BY_SITE, history, ["meter_id"], now)
+    return history.read()
+
+
+def edge_keys_by_untyped_pair(source: Source) -> DataFrame:
+    """A read by a text and a 64-bit key whose types nobody declares, over connections that needn't report them."""
+    schema = "id bigint, s string, n int, dbl double"
+    scan = Scan("edge_keys", ["s", "big"], select="id, s, n, dbl", batch_size=25, schema=schema)
+    return keyfan.keyed_scan(source, scan)
+
+
+def edge_keys_by_text_and_bytes(source: Source) -> DataFrame:
+    """A read by keys that have no portable SQL literal: any text, and bytes."""
+    rows = keyfan.keyed_scan(source, Scan("edge_keys", ["s", "bin"], select="id, s, bin", batch_size=25))
+    return rows.select("id", "s", F.lower(F.hex("bin")).alias("bin_hex"))

@@ -12,16 +12,7 @@ import keyfan
 from keyfan import Scan
 from keyfan.jobs.lookups import IN_WINDOW, WINDOW_COLUMNS, batched_lookup
 from keyfan.jobs.sync import from_source, open_meter_extract
-from keyfan.jobs.tables import (
-    BY_GROUP,
-    BY_METER,
-    METERS_BY_ID,
-    UNINDEXED,
-    open_source,
-    open_target,
-    output_folder,
-    read_stream,
-)
+from keyfan.jobs.tables import BY_CHANNEL, BY_METER, METERS_BY_ID, open_source, open_target, read_stream
 
 REQUEST_SCHEMA = "request_id bigint, meter_id bigint, from_at timestamp_ntz, to_at timestamp_ntz"
 NOTICE_SCHEMA = "notice_id bigint, meter_id bigint, site_code string"
@@ -89,15 +80,13 @@ def catalog_channels(spark: SparkSession, data_dir: str, output: str | None = No
 def readings_of_cataloged_channels(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The readings' values, split on the keys in the catalog, which spares the database the search for them."""
     scan = Scan("readings", ["group_a", "group_b"], select="id, group_a, group_b, value", batch_size=10, cut_by="id")
-    source = open_source(spark, data_dir, readings=BY_GROUP)
+    source = open_source(spark, data_dir, readings=BY_CHANNEL)
     return keyfan.fetch_keys(source, scan, catalog_channels(spark, data_dir, output))
 
 
 def mirror_readings(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Append the readings that the database has stored since the last run to a plain Parquet folder."""
-    source = open_source(spark, data_dir, readings=UNINDEXED)
-    new_readings = keyfan.stream_scan(source, Scan("readings", ["id"]), mark_by="stored_at")
-    folder = output_folder(spark, output)
-    writer = new_readings.writeStream.option("checkpointLocation", f"{folder}/_stream").trigger(availableNow=True)
-    writer.start(folder, "parquet").awaitTermination()
-    return spark.read.schema(new_readings.schema).parquet(folder)
+    """Append the readings that the database has stored since the last run, each exactly once, and return the mirror."""
+    source, target = open_source(spark, data_dir, readings=BY_CHANNEL), open_target(spark, output)
+    scan = Scan("readings", ["group_a"], batch_size=4, cut_by="id")
+    keyfan.mirror_table(source, scan, "stored_at", target).awaitTermination()
+    return target.read().drop("run_no")

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from dataclasses import replace
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -76,15 +74,17 @@ def synchronise_meters(spark: SparkSession, data_dir: str, output: str | None =
     """Make the extract equal to the database, fetching only the meters whose checksum changed.
 
     Unlike the other refreshes, this finds the changes that have neither a new time stamp nor a notice. A new extract
-    takes its rows and first checksums from ``meters_copy``.
+    takes its rows and first checksums from the files of ``meters_copy``, so a row's digest is written in SQL that both
+    Spark and the database run.
     """
-    checksum = "SUM(HASH(CAST(meters AS VARCHAR)))"
-    source = open_source(spark, data_dir, meters=BY_METER, meters_copy=BY_METER)
-    target = open_target(spark, output)
+    copy, target = read_files(spark, data_dir, "meters_copy"), open_target(spark, output)
+    fields = ", ".join(f"COALESCE(MD5(CAST({name} AS STRING)), '-')" for name in copy.columns)
+    digest = f"LEFT(MD5(CONCAT({fields})), 15)"
     if not target.exists:
-        earlier = replace(METERS_BY_ID, table="meters_copy meters")
-        keyfan.refresh_by_checksum(source, earlier, target, checksum, audit={"origin": F.lit("copy")})
-    keyfan.refresh_by_checksum(source, METERS_BY_ID, target, checksum, audit=from_source())
+        in_spark = F.sum(F.conv(F.expr(digest), 16, 10).cast("decimal(28,0)"))
+        keyfan.seed_checksums(copy.withColumn("origin", F.lit("copy")), METERS_BY_ID, target, in_spark)
+    source, checksum = open_source(spark, data_dir, meters=BY_METER), f"SUM(CAST('0x' || {digest} AS BIGINT))"
+    keyfan.refresh_by_checksum(source, METERS_BY_ID, target, checksum, bucket_width=256, audit=from_source())
     return target.read()
 
 

@@ -15,9 +15,8 @@ from keyfan.sources.cursors import ConnectionFactory
 
 CONFIG_SETTING = "spark.keyfan.config"
 
-# The embedded database's indexes. A job names the one that it searches each table by.
+# The embedded database's indexes. A job names the one that it searches each table by, or by its first column.
 BY_CHANNEL = ("group_a", "group_b")
-BY_GROUP = ("group_a",)
 BY_METER = ("meter_id",)
 BY_SERIAL = ("serial",)
 BY_SITE = ("site_code",)

@@ -3,14 +3,14 @@
 from __future__ import annotations
 
 from dataclasses import replace
-from functools import partial
+from functools import partial, reduce
 from itertools import count
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from keyfan.arguments import require_unused
-from keyfan.cluster import checkpoint
+from keyfan.cluster import checkpoint, stage
 from keyfan.functions.keys import column, columns
 from keyfan.operators.batching import batch_keys
 from keyfan.operators.scan import fetch_keys
@@ -27,7 +27,7 @@ _LEVELS_PER_UNION = 16
 
 
 def look_up_ancestors(
-    source: Source, scan: Scan, parent: str, starts: DataFrame, *, recurse_after: int | None = None
+    source: Source, scan: Scan, parent: str, starts: DataFrame, *, recursive: bool = False
 ) -> DataFrame:
     """Follow a self-referencing key from each of ``starts`` to the top, at any depth.
 
@@ -38,45 +38,49 @@ def look_up_ancestors(
     Parents are looked up level by level, so the database is asked for each row once, however many chains lead
     through it. Spark then puts the chains together in a number of steps that grows with the logarithm of their length.
 
-    :param recurse_after: after so many levels, have the database follow the chains that are left with a recursive
-        query. A few very long chains then cost one step rather than one per level.
+    :param recursive: have the database follow the chains with a recursive query instead. Any depth then costs one
+        step, but a row that many chains lead through is sent many times.
     """
     if len(scan.keys) != 1:
         raise ValueError("the scan must have the table's unique key as its only key")
     (key,) = scan.key_names
     requested = fetch_keys(source, replace(scan, null_keys="drop"), starts)
     require_unused(requested.columns, START, HOPS)
-    reachable = _fetch_reachable(source, scan, parent, checkpoint(requested), recurse_after)
+    reachable = (_fetch_recursively if recursive else _fetch_by_level)(source, scan, parent, stage(requested))
     links = reachable.select(column(key).alias(START), _REQUESTED, column(parent).alias("_node"), F.lit(1).alias(HOPS))
     ancestors = _unfold_chains(links).join(reachable, F.col("_node") == column(key))
     return ancestors.select(START, HOPS, *columns(requested.columns))
 
 
-def _fetch_reachable(
-    source: Source, scan: Scan, parent: str, requested: DataFrame, recurse_after: int | None
-) -> DataFrame:
+def _fetch_by_level(source: Source, scan: Scan, parent: str, requested: DataFrame) -> DataFrame:
     """Fetch parents until none is new. A last column tells the requested rows from the others."""
     (key,) = scan.key_names
     known, newest = requested.withColumn(_REQUESTED, F.lit(True)), requested
     for level in count(1):
         wanted = batch_keys(_new_parents(known, newest, key, parent), scan.batch_size)
         if wanted.n_rows == 0:
-            return known
-        if recurse_after is not None and level > recurse_after:
             break
-        newest = checkpoint(source.fetch(scan, wanted))
+        newest = stage(source.fetch(scan, wanted))
         known = known.union(newest.withColumn(_REQUESTED, F.lit(False)))
         if level % _LEVELS_PER_UNION == 0:
-            known = checkpoint(known.hint("rebalance"))
+            known = stage(known)
+    return stage(known)
+
+
+def _fetch_recursively(source: Source, scan: Scan, parent: str, requested: DataFrame) -> DataFrame:
+    """The rows of :func:`_fetch_by_level`, from one recursive query for each batch of parents."""
+    (key,) = scan.key_names
+    known = requested.withColumn(_REQUESTED, F.lit(True))
+    wanted = batch_keys(_new_parents(known, requested, key, parent), scan.batch_size)
     above = source.query_batches(wanted, partial(_chains_query, scan, parent), source.row_schema(scan))
     rest = above.dropDuplicates([key]).join(known.select(column(key)), key, "left_anti")
-    return checkpoint(known.unionByName(rest.withColumn(_REQUESTED, F.lit(False))))
+    return stage(known.unionByName(rest.withColumn(_REQUESTED, F.lit(False))))
 
 
 def _new_parents(known: DataFrame, newest: DataFrame, key: str, parent: str) -> DataFrame:
-    """Unlike an anti join, this removes repeated and known parents in a single shuffle."""
+    """Unlike an anti join this lets Spark broadcast the newest rows, so that the known ones needn't be shuffled."""
     parents = newest.select(column(parent).alias(key), F.lit(True).alias("_new")).dropna()
-    mentions = parents.union(known.select(column(key), F.lit(False)))
+    mentions = parents.union(known.join(parents, key, "left_semi").select(column(key), F.lit(False)))
     return mentions.groupBy(column(key)).agg(F.every("_new").alias("_new")).where("_new").drop("_new")
 
 
@@ -93,14 +97,19 @@ def _unfold_chains(links: DataFrame) -> DataFrame:
     """Pair each requested row with every node above it, by pointer doubling.
 
     ``pairs`` holds the nodes up to ``stride`` hops above a requested row, and for any other row just the node at
-    ``stride`` hops. Keeping the fewest hops for each pair is what ends a chain that runs into a ring.
+    ``stride`` hops. Keeping the fewest hops for each pair is what ends a chain that runs into a ring. A chain that
+    has ended is set aside, so each step handles only those that go on.
     """
     requested, hops, leads_away = F.col(_REQUESTED), F.col(HOPS), F.col(START) != F.col("_node")
-    pairs, stride = links.where(leads_away), 1
-    while not pairs.where(requested & (hops == stride)).isEmpty():
+    pairs, stride, ended = links.where(leads_away), 1, []
+    while not ended or not pairs.where(requested).isEmpty():
         jumps = pairs.where(hops == stride).select(START, "_node").toDF("_node", "_above")
         further = pairs.join(jumps, "_node").select(START, _REQUESTED, "_above", hops + stride)
-        nearest = pairs.union(further).groupBy(START, _REQUESTED, "_node").agg(F.min(HOPS).alias(HOPS))
+        chains = pairs.union(further).where(leads_away).repartition(START)
+        nearest = chains.groupBy(START, _REQUESTED, "_node").agg(F.min(HOPS).alias(HOPS))
         stride *= 2
-        pairs = checkpoint(nearest.where(leads_away & (requested | (hops == stride))))
-    return pairs.where(requested).drop(_REQUESTED)
+        goes_on = F.max(HOPS).over(Window.partitionBy(START)) == stride
+        marked = checkpoint(nearest.where(requested | (hops == stride)).withColumn("_goes_on", goes_on))
+        ended.append(marked.where("NOT _goes_on"))
+        pairs = marked.where("_goes_on").drop("_goes_on")
+    return reduce(DataFrame.union, ended).select(START, "_node", HOPS)

@@ -10,7 +10,7 @@ from pyspark.sql import types as T
 
 from keyfan.arguments import require_unused
 from keyfan.functions.keys import KEY_TYPES, has_null
-from keyfan.operators.ranges import plan_ranges
+from keyfan.operators.ranges import plan_equal_widths, plan_ranges
 from keyfan.plans.batches import Batches
 from keyfan.plans.scan import Scan
 from keyfan.plans.statement import Statement, matching, within
@@ -32,7 +32,7 @@ _ROW_COUNT = Total(N_ROWS, "COUNT(*)", T.LongType())
 
 def key_schema(source: Source, scan: Scan) -> T.StructType:
     """The names and types of the scan's keys. Arrays, maps and other nested types are rejected."""
-    types = _types_of(source, scan, scan.keys, scan.key_query())
+    types = _types_of(source, scan, scan.keys)
     return T.StructType([T.StructField(name, data_type) for name, data_type in zip(scan.key_names, types)])
 
 
@@ -57,7 +57,7 @@ def count_batched_keys(source: Source, scan: Scan, batches: Batches) -> DataFram
 
 def type_of(source: Source, scan: Scan, expression: str) -> T.DataType:
     """The type of an expression over the scan's relation, from ``scan.key_types`` or else from the database."""
-    return _types_of(source, scan, [expression], scan.query(f"{expression} AS probed"))[0]
+    return _types_of(source, scan, [expression])[0]
 
 
 def mark_schema(source: Source, scan: Scan, mark_by: str) -> T.StructType:
@@ -84,19 +84,20 @@ def _discover(source: Source, scan: Scan, *totals: Total) -> DataFrame:
     def keys_in_range(rows: list[tuple]) -> Statement:
         return scan.key_query(*within(scan.keys[0], *rows[0]), totals=aggregates)
 
-    if scan.many_keys:
-        first_keys = scan.values_query(scan.keys[0]).wrapped("DISTINCT cut")
-        ranges = plan_ranges(source, first_keys, schema[0].dataType, source.parallelism, scan.cut_above)
-        if ranges.n_batches > 1:
-            return without_dropped_keys(source.query_batches(ranges, keys_in_range, schema), scan)
-    return without_dropped_keys(source.query(scan.key_query(totals=aggregates), schema), scan)
+    if not scan.many_keys:
+        return without_dropped_keys(source.query(scan.key_query(totals=aggregates), schema), scan)
+    first_type = schema[0].dataType
+    plan = plan_equal_widths if isinstance(first_type, T.IntegralType) else plan_ranges
+    ranges = plan(source, scan.values_query(scan.keys[0]), first_type, source.parallelism)
+    return without_dropped_keys(source.query_batches(ranges, keys_in_range, schema), scan)
 
 
-def _types_of(source: Source, scan: Scan, expressions: Sequence[str], query: Statement) -> list[T.DataType]:
+def _types_of(source: Source, scan: Scan, expressions: Sequence[str]) -> list[T.DataType]:
     if all(expression in scan.key_types for expression in expressions):
         types = [T.DataType.fromDDL(scan.key_types[expression]) for expression in expressions]
     else:
-        types = [field.dataType for field in source.infer_schema(query)]
+        probe = scan.query(", ".join(f"{expression} AS key_{place}" for place, expression in enumerate(expressions)))
+        types = [field.dataType for field in source.infer_schema(probe)]
     if len(types) != len(expressions):
         raise ValueError(f"each key must be a single expression, got {list(expressions)}")
     return [require_key_type(expression, data_type) for expression, data_type in zip(expressions, types)]

@@ -12,6 +12,7 @@ from keyfan.operators.compare import diff_rows
 from keyfan.operators.scan import fetch_keys, keyed_scan, range_scan
 from keyfan.plans.scan import Scan
 from keyfan.sources.base import Source
+from keyfan.sources.dbapi import require_binding
 
 
 def scan_live_table(source: Source, scan: Scan, census: Scan) -> DataFrame:
@@ -28,6 +29,7 @@ def scan_live_table(source: Source, scan: Scan, census: Scan) -> DataFrame:
     :param census: the same relation with the primary key as its keys. It selects that key and any columns that
         reveal a change, such as a version, the time of the last update or a digest of the row.
     """
+    require_binding(source, "repairing a scan")
     primary_key = census.key_names
     first_pass = stage(keyed_scan(source, scan))
     second_pass = range_scan(source, census.split_on(census.keys[:1]))

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 
 from keyfan.plans.lookup import AnyLookup
 from keyfan.sources.base import Source
+from keyfan.sources.dbapi import require_binding
 
 
 def look_up(
@@ -29,4 +30,4 @@ def look_up(
     """
     if how not in ("inner", "left"):
         raise ValueError(f"how must be 'inner' or 'left', got {how!r}")
-    return source.look_up(inputs, lookup, list(keep), outer=how == "left")
+    return require_binding(source, "a lookup").look_up(inputs, lookup, list(keep), outer=how == "left")

@@ -8,40 +8,53 @@ from keyfan.cluster import checkpoint
 from keyfan.functions.keys import columns
 from keyfan.operators.batching import batch_keys
 from keyfan.operators.discovery import (
+    N_ROWS,
     count_batched_keys,
     distinct_keys,
     key_counts,
+    key_schema,
     require_key_type,
     without_dropped_keys,
 )
-from keyfan.operators.skew import batch_counted_keys
+from keyfan.operators.skew import cut_overloaded
 from keyfan.plans.batches import Batches
 from keyfan.plans.scan import Scan
 from keyfan.sources.base import Source
+from keyfan.sources.dbapi import require_binding
+from keyfan.sources.jdbc import JdbcSource
 
 
 def plan_batches(source: Source, scan: Scan, *, ordered: bool = False, only: Column | None = None) -> Batches:
     """Find the keys now and put them into batches of ``scan.batch_size``, one for each later fetch.
 
     :param ordered: follow Spark's ascending order of the keys, nulls first, so that the same keys always give the
-        same batches.
+        same batches. Over JDBC they always follow the database's order.
     :param only: a condition on the keys for Spark to evaluate. Keys that don't meet it are left out.
     """
     if ordered and scan.cut_by:
         raise ValueError("ordered batches hold whole keys, so the scan can't have a cut_by")
+    batches = whole_key_batches(source, scan, ordered=ordered, only=only)
+    return cut_overloaded(source, scan, batches) if scan.cut_by else batches
+
+
+def whole_key_batches(source: Source, scan: Scan, *, ordered: bool = False, only: Column | None = None) -> Batches:
+    """The batches of :func:`plan_batches` before any is cut. With a ``cut_by`` they have their ``n_rows``."""
+    if only is not None:
+        require_binding(source, "choosing keys in Spark")
+    if isinstance(source, JdbcSource):
+        return source.plan_spans(scan, key_schema(source, scan), N_ROWS if scan.cut_by else None)
     keys = key_counts(source, scan) if scan.cut_by else distinct_keys(source, scan)
     if only is not None:
         keys = keys.where(only)
-    if scan.cut_by:
-        return batch_counted_keys(source, scan, keys)
     if ordered:
         # A sort samples its input first, which without the checkpoint would ask the database twice.
         keys = checkpoint(keys).orderBy(*columns(scan.key_names))
     return batch_keys(keys, scan.batch_size)
 
 
-def batch_given_keys(scan: Scan, keys: DataFrame) -> Batches:
+def batch_given_keys(source: Source, scan: Scan, keys: DataFrame) -> Batches:
     """Put the distinct key tuples of a DataFrame into batches, in place of those that discovery would find."""
+    require_binding(source, "reading given keys")
     wanted = keys.select(*columns(scan.key_names))
     for field in wanted.schema:
         require_key_type(field.name, field.dataType)
@@ -51,5 +64,5 @@ def batch_given_keys(scan: Scan, keys: DataFrame) -> Batches:
 def fetch_given_batches(source: Source, scan: Scan, batches: Batches) -> DataFrame:
     """Fetch batches of keys whose sizes are not known. If the scan cuts hot keys, the database counts them first."""
     if scan.cut_by:
-        batches = batch_counted_keys(source, scan, count_batched_keys(source, scan, batches))
+        batches = cut_overloaded(source, scan, batch_keys(count_batched_keys(source, scan, batches), scan.batch_size))
     return source.fetch(scan, batches)

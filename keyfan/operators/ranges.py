@@ -1,4 +1,4 @@
-"""Cut a column into even ranges at the database's own quantiles, so that any type it can sort will do.
+"""Cut a column into even ranges at the quantiles of a sample that the database draws, so any type it sorts will do.
 
 Only the cut points leave the database. Their number follows the number of tasks and not the size of the data, so they
 are collected, like the bounds of any range partitioning.
@@ -6,8 +6,7 @@ are collected, like the bounds of any range partitioning.
 
 from __future__ import annotations
 
-from collections.abc import Iterable
-from dataclasses import replace
+from collections.abc import Iterable, Sequence
 from itertools import pairwise
 from operator import itemgetter
 
@@ -15,49 +14,57 @@ from pyspark.sql.types import DataType, StructType
 
 from keyfan.arrow import local_frame, table_rows
 from keyfan.plans.batches import BATCH_ID, Batches
+from keyfan.plans.forms import QueryForms, in_form
 from keyfan.plans.statement import Statement
 from keyfan.sources.base import Source
 
 Range = tuple[object, object]
 """A lower bound and an upper bound that is not included. ``None`` is open."""
 
+# With so many sampled values for each, the sizes of ranges vary by under 2%.
+_SAMPLE_PER_RANGE = 3000
 
-def plan_ranges(source: Source, values: Statement, data_type: DataType, n_ranges: int, min_values: int = 1) -> Batches:
+
+def plan_ranges(source: Source, values: Statement, data_type: DataType, n_ranges: int) -> Batches:
     """One batch for each of up to ``n_ranges`` ranges that hold about equally many values of the column ``cut``."""
-    tiles = source.query(tile_query(source.tiles_sql, values, n_ranges), tile_schema(data_type))
-    ranges = ranges_between(table_rows(tiles.toArrow()), min_values)
-    rows = [(*bounds, batch_id) for batch_id, bounds in enumerate(ranges)]
-    return Batches(local_frame(source.spark, rows, range_schema(data_type).add(BATCH_ID, "long")), len(rows), len(rows))
+    tiles = source.query(tile_query(source.forms, values, n_ranges), tile_schema(data_type))
+    return _as_batches(source, ranges_between(table_rows(tiles.toArrow())), data_type)
+
+
+def plan_equal_widths(source: Source, values: Statement, data_type: DataType, n_ranges: int) -> Batches:
+    """Like :func:`plan_ranges` for whole numbers, from their least and greatest alone, which an index has at hand."""
+    ends = source.query(values.wrapped("MIN(cut) AS low, MAX(cut) AS high"), range_schema(data_type))
+    low, high = (end or 0 for end in ends.first())
+    cuts = {low + (high - low + 1) * part // n_ranges for part in range(n_ranges)} - {low}
+    return _as_batches(source, list(pairwise([None, *sorted(cuts), None])), data_type)
 
 
-def tile_query(tiles_sql: str, values: Statement, n_tiles: int) -> Statement:
-    """The query for the distinct values at which equal parts of ``values`` start, each with its rank and size.
+def tile_query(forms: QueryForms, values: Statement, n_tiles: int) -> Statement:
+    """The query for the distinct values at which equal parts of a sample of ``values`` start, each with its rank.
 
     The database does the ranking and the grouping, because for text its order and equality need not be Spark's.
     """
-    sql, params = tiles_sql.format(values=values.sql, n_tiles=n_tiles), values.params * tiles_sql.count("{values}")
-    tiled = replace(values, sql=sql, params=params)
-    starts = tiled.wrapped("tile, MIN(cut) AS cut, COUNT(*) AS n_values", "GROUP BY tile")
-    return starts.wrapped("MIN(tile) AS tile, cut, SUM(n_values) AS n_values", "GROUP BY cut")
+    tiled = in_form(forms.tiles, in_form(forms.sample, values, n=n_tiles * _SAMPLE_PER_RANGE), n=n_tiles)
+    return tiled.wrapped("tile, MIN(cut) AS cut", "GROUP BY tile").wrapped("MIN(tile) AS tile, cut", "GROUP BY cut")
 
 
 def tile_schema(data_type: DataType) -> StructType:
-    return StructType().add("tile", "long").add("cut", data_type).add("n_values", "long")
+    return StructType().add("tile", "long").add("cut", data_type)
 
 
 def range_schema(data_type: DataType) -> StructType:
     return StructType().add("_lower", data_type).add("_upper", data_type)
 
 
-def ranges_between(tiles: Iterable[tuple], min_values: int = 1) -> list[Range]:
-    """Turn the rows of a :func:`tile_query` into ranges, joining neighbours until they hold ``min_values``.
+def ranges_between(tiles: Iterable[Sequence]) -> list[Range]:
+    """Turn the rows of a :func:`tile_query` into ranges.
 
-    The first range is open below and the last above, so no value can fall outside, not even one that is added later.
+    The first is open below and the last above, so no value can fall outside, whether it was sampled or is added later.
     """
-    cuts, held = [], 0
-    for _, start, n_values in sorted(tiles, key=itemgetter(0)):
-        if held >= min_values:
-            cuts.append(start)
-            held = 0
-        held += n_values
-    return list(pairwise([None, *cuts, None]))
+    starts = [start for _, start in sorted(tiles, key=itemgetter(0))]
+    return list(pairwise([None, *starts[1:], None]))
+
+
+def _as_batches(source: Source, ranges: Sequence[Range], data_type: DataType) -> Batches:
+    rows = [(*bounds, batch_id) for batch_id, bounds in enumerate(ranges)]
+    return Batches(local_frame(source.spark, rows, range_schema(data_type).add(BATCH_ID, "long")), len(rows), len(rows))

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections import namedtuple
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from dataclasses import dataclass
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -18,17 +19,33 @@ from keyfan.functions.conversion import convert_fields
 from keyfan.functions.keys import column, columns
 from keyfan.functions.parsing import parse, trimmed_or_null
 
-Mapper = Callable[[tuple], tuple | dict] | Mapping[str, Column]
-
 BAD_COLUMNS = "bad_columns"
 
 
+@dataclass(frozen=True)
+class ColumnMapper:
+    """A function from the columns of a row, by position, to those of its record. It runs in the JVM."""
+
+    function: Callable[..., Sequence[Column]]
+
+
+@dataclass(frozen=True)
+class BatchMapper:
+    """A function from an Arrow batch of rows to the arrays of their records, by position."""
+
+    function: Callable[[pa.RecordBatch], Sequence[pa.Array]]
+
+
+Mapper = Mapping[str, Column] | ColumnMapper | BatchMapper | Callable[[tuple], tuple | dict]
+
+
 def map_rows(frame: DataFrame, mapper: Mapper, schema: SchemaLike) -> DataFrame:
     """Make one record of ``schema`` from each row.
 
-    ``mapper`` is either of:
+    ``mapper`` is one of these, the fastest first:
 
-    * a dict of Column expressions that add or replace columns. This stays in the JVM, so prefer it;
+    * a dict of Column expressions that add or replace columns, or a :class:`ColumnMapper`;
+    * a :class:`BatchMapper`, which is called once for thousands of rows;
     * a function that gets a named tuple, to read by position or by name, and returns a tuple or a dict. Nested
       records are tuples or dicts too, and arrays are lists. Rows travel to Python and back in Arrow batches.
     """
@@ -36,24 +53,35 @@ def map_rows(frame: DataFrame, mapper: Mapper, schema: SchemaLike) -> DataFrame:
     declared = as_schema(schema)
     if isinstance(mapper, Mapping):
         return conform(frame.withColumns(dict(mapper)), declared)
-    record_type = pa.struct(arrow_schema(frame.sparkSession, declared))
     names = frame.columns
+    by_position = frame.toDF(*(f"_{place}" for place in range(len(names))))
+    if isinstance(mapper, ColumnMapper):
+        mapped = by_position.select(*mapper.function(*columns(by_position.columns)))
+        return conform(mapped.toDF(*declared.names), declared)
+    layout = arrow_schema(frame.sparkSession, declared)
+
+    def map_whole(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            records = pa.record_batch(list(mapper.function(batch.rename_columns(names))), names=declared.names)
+            if records.num_rows != batch.num_rows:
+                raise ValueError("the mapper must return a record for every row")
+            yield records.cast(layout)
 
-    def map_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def map_each(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         row_type = namedtuple("Row", names, rename=True)
         for batch in batches:
-            records = pa.array([mapper(row_type(*row)) for row in python_rows(batch.columns)], record_type)
+            records = pa.array([mapper(row_type(*row)) for row in python_rows(batch.columns)], pa.struct(layout))
             if records.null_count:
                 raise ValueError("the mapper must return a record for every row, but returned None")
             yield pa.RecordBatch.from_struct_array(records)
 
     ship_package(frame.sparkSession)
-    return frame.toDF(*(f"_{place}" for place in range(len(names)))).mapInArrow(map_batches, declared)
+    return by_position.mapInArrow(map_whole if isinstance(mapper, BatchMapper) else map_each, declared)
 
 
 def require_mapper(mapper: Mapper, schema: SchemaLike | None) -> None:
-    if not callable(mapper) and not isinstance(mapper, Mapping):
-        raise ValueError(f"mapper must be a function or a dict of columns, got {type(mapper)}")
+    if not callable(mapper) and not isinstance(mapper, Mapping | ColumnMapper | BatchMapper):
+        raise ValueError(f"mapper must be a function, a dict of columns or a mapper object, got {type(mapper)}")
     if schema is None:
         raise ValueError("a mapper needs the schema of its records")
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 import logging
 from collections.abc import Mapping, Sequence
 from dataclasses import replace
+from fractions import Fraction
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -14,10 +15,10 @@ from keyfan.arguments import SchemaLike, as_schema, require_count, require_share
 from keyfan.cluster import in_parallel
 from keyfan.functions.keys import columns, join_on_keys, tuple_hash
 from keyfan.operators.discovery import type_of
-from keyfan.operators.planning import batch_given_keys, fetch_given_batches, plan_batches
+from keyfan.operators.planning import batch_given_keys, fetch_given_batches, plan_batches, whole_key_batches
 from keyfan.operators.ranges import plan_ranges
 from keyfan.operators.records import Mapper, conform, map_rows, redistribute, require_mapper
-from keyfan.operators.skew import RANGE_NO
+from keyfan.operators.skew import RANGE_NO, cut_to_share
 from keyfan.plans.scan import RangeScan, Scan
 from keyfan.plans.statement import Statement, count_markers, matching
 from keyfan.sources.base import Source
@@ -32,9 +33,6 @@ def keyed_scan(source: Source, scan: Scan) -> DataFrame:
 
     For a row-wise select list the result is the same bag of rows as the unsplit query gives, whatever the keys and
     the batch size. The keys are found and fixed now; the rows are fetched whenever the result is used.
-
-    If there are more keys than a JDBC source can plan for, a row-wise scan without ``cut_by`` is read in ranges of
-    its most varied key instead, so that the keys never have to be gathered.
     """
     if not isinstance(source, Source):
         raise ValueError(f"source must be a JdbcSource or a DbApiSource, got {type(source)}")
@@ -42,10 +40,6 @@ def keyed_scan(source: Source, scan: Scan) -> DataFrame:
     scan = replace(scan, schema=source.row_schema(scan))
     batches = plan_batches(source, scan)
     _log.info("split %s on %s into %d batches", scan.table, ", ".join(scan.keys), batches.n_batches)
-    if batches.n_rows > source.max_keys and scan.is_row_wise and not scan.cut_by:
-        variety = batches.rows.agg(*map(F.approx_count_distinct, columns(scan.key_names))).first()
-        by_one_key = scan.without_null_keys().split_on([scan.keys[variety.index(max(variety))]])
-        return range_scan(source, by_one_key, min(batches.n_batches, source.max_keys))
     return source.fetch(scan, batches)
 
 
@@ -76,13 +70,23 @@ def extract(
     return rows if declared is None else conform(rows, declared)
 
 
+def split_hot_keys(source: Source, scan: Scan, max_share: float = 0.02) -> DataFrame:
+    """A keyed scan in which no fetch returns much more than ``max_share`` of the rows.
+
+    A larger batch is fetched in ranges of ``scan.cut_by``. A last column ``range_no`` counts its ranges from 1.
+    """
+    require_text("the scan's cut_by", scan.cut_by)
+    share = Fraction(str(require_share("max_share", max_share)))
+    return source.fetch(scan, cut_to_share(source, scan, whole_key_batches(source, scan), share), RANGE_NO)
+
+
 def fetch_keys(source: Source, scan: Scan, keys: DataFrame) -> DataFrame:
     """Read only the rows whose key occurs in ``keys``, each of them once. There is no discovery.
 
     ``keys`` needs a column for each of ``scan.key_names``. Spark removes its repeats, so for a key that the database
     compares without regard to case or padding, give each value in one spelling.
     """
-    return fetch_given_batches(source, scan, batch_given_keys(scan, keys))
+    return fetch_given_batches(source, scan, batch_given_keys(source, scan, keys))
 
 
 def missing_keys(source: Source, scan: Scan, keys: DataFrame) -> DataFrame:
@@ -90,7 +94,7 @@ def missing_keys(source: Source, scan: Scan, keys: DataFrame) -> DataFrame:
 
     Spark compares what comes back with what was asked, so text must be spelled as the database stores it.
     """
-    batches = batch_given_keys(scan, keys)
+    batches = batch_given_keys(source, scan, keys)
     asked = batches.rows.select(*columns(scan.key_names))
     found = source.query_batches(batches, lambda tuples: scan.key_query(matching(scan.keys, tuples)), asked.schema)
     return join_on_keys(asked, found, scan.key_names, "left_anti")
@@ -158,12 +162,11 @@ def count_check(source: Source, scan: Scan) -> DataFrame:
     arrived = source.fetch(scan, batches).agg(F.count("*").alias("n_rows"))
     unsplit_count = scan.without_null_keys().query("COUNT(*) AS expected_rows")
     expected = source.query(unsplit_count, as_schema("expected_rows bigint"))
-    n_keys = batches.rows.where(F.col(RANGE_NO) == 1).count() if scan.cut_by else batches.n_rows
     return (
         arrived.unionByName(expected, allowMissingColumns=True)
         .agg(F.sum("n_rows").alias("n_rows"), F.sum("expected_rows").alias("expected_rows"))
         .select(
-            F.lit(n_keys).cast("bigint").alias("n_keys"),
+            F.lit(batches.n_rows).cast("bigint").alias("n_keys"),
             "n_rows",
             "expected_rows",
             (F.col("n_rows") == F.col("expected_rows")).alias("complete"),

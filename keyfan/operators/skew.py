@@ -9,53 +9,42 @@ from fractions import Fraction
 from itertools import count
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
 
-from keyfan.arguments import as_schema, require_count, require_share, require_text
+from keyfan.arguments import as_schema, require_count
 from keyfan.arrow import local_frame, table_rows
 from keyfan.cluster import checkpoint
 from keyfan.functions.keys import columns
-from keyfan.functions.numbers import batches_needed, quotient
+from keyfan.functions.numbers import quotient
 from keyfan.numbering import POSITION, number_by_weight
-from keyfan.operators.batching import batch_keys
-from keyfan.operators.discovery import N_ROWS, key_counts, type_of
+from keyfan.operators.discovery import N_ROWS, type_of
 from keyfan.operators.ranges import Range, range_schema, ranges_between, tile_query, tile_schema
 from keyfan.plans.batches import BATCH_ID, Batches
 from keyfan.plans.scan import Scan
-from keyfan.plans.statement import Statement, matching
+from keyfan.plans.statement import Statement
 from keyfan.sources.base import Source
 
 RANGE_NO = "range_no"
 
-# So few counts are added up faster than they are shuffled.
-_MAX_KEYS_IN_ONE_TASK = 100_000
-
 
 class _HotBatch(NamedTuple):
     batch_id: int
-    n_keys: int
     n_parts: int
 
 
-def split_hot_keys(source: Source, scan: Scan, max_share: float = 0.02) -> DataFrame:
-    """A keyed scan in which no fetch returns much more than ``max_share`` of the rows, however few they are.
+def cut_overloaded(source: Source, scan: Scan, counted: Batches) -> Batches:
+    """Cut each batch whose ``n_rows`` add up to over half of a task's share into ranges."""
+    n_tasks = source.parallelism
+    hot = _hot_batches(counted, Fraction(1, 2 * n_tasks))
+    # More ranges than tasks would only give some tasks two.
+    return _cut(source, scan, counted, [batch._replace(n_parts=min(batch.n_parts, n_tasks)) for batch in hot])
 
-    A larger batch is fetched in ranges of ``scan.cut_by``. A last column ``range_no`` counts its ranges from 1.
-    """
-    require_text("the scan's cut_by", scan.cut_by)
-    share = Fraction(str(require_share("max_share", max_share)))
-    batches = batch_keys(key_counts(source, scan), scan.batch_size)
-    return source.fetch(scan, _cut(source, scan, batches, _hot_batches(batches, share, min_rows=1)), RANGE_NO)
 
-
-def batch_counted_keys(source: Source, scan: Scan, counts: DataFrame) -> Batches:
-    """Batch the result of :func:`key_counts`, cutting each batch that holds over half of a task's share into ranges."""
-    batches, n_tasks = batch_keys(counts, scan.batch_size), source.parallelism
-    hot = _hot_batches(batches, Fraction(1, 2 * n_tasks), scan.cut_above)
-    # More ranges than tasks would only give some tasks two.
-    return _cut(source, scan, batches, [batch._replace(n_parts=min(batch.n_parts, n_tasks)) for batch in hot])
+def cut_to_share(source: Source, scan: Scan, counted: Batches, share: Fraction) -> Batches:
+    """Cut batches into as many ranges as it takes for none to hold more than ``share`` of the rows."""
+    return _cut(source, scan, counted, _hot_batches(counted, share))
 
 
 def _cut(source: Source, scan: Scan, batches: Batches, hot: Sequence[_HotBatch]) -> Batches:
@@ -64,7 +53,7 @@ def _cut(source: Source, scan: Scan, batches: Batches, hot: Sequence[_HotBatch])
     The ranges get consecutive new batch ids, which deals them to different tasks. The hot batch's own id stays empty.
     What is broadcast has one row per range, which :func:`_hot_batches` bounds whatever the size of the table.
     """
-    keys = columns(scan.key_names)
+    keys = _key_columns(batches)
     if not hot:
         whole = [F.lit(None).alias("_lower"), F.lit(None).alias("_upper"), F.lit(1).alias(RANGE_NO)]
         return replace(batches, rows=batches.rows.select(*keys, *whole, BATCH_ID))
@@ -85,40 +74,39 @@ def _cut(source: Source, scan: Scan, batches: Batches, hot: Sequence[_HotBatch])
         F.coalesce(RANGE_NO, F.lit(1)).alias(RANGE_NO),
         F.coalesce("_piece_id", BATCH_ID).alias(BATCH_ID),
     )
-    n_repeats = sum(batch.n_keys * (len(ranges[batch]) - 1) for batch in hot)
-    return Batches(rows, batches.n_rows + n_repeats, next(new_ids))
+    return Batches(rows, batches.n_rows, next(new_ids))
+
+
+def _key_columns(counted: Batches) -> list[Column]:
+    return columns([name for name in counted.rows.columns if name not in (N_ROWS, BATCH_ID)])
 
 
-def _hot_batches(batches: Batches, share: Fraction, min_rows: int) -> list[_HotBatch]:
+def _hot_batches(batches: Batches, share: Fraction) -> list[_HotBatch]:
     """The batches with more than ``share`` of the rows.
 
     There are fewer than 1 / share of them, with fewer than 2 / share parts, so both can be collected and broadcast.
     """
-    counts = batches.rows.coalesce(1) if batches.n_rows <= _MAX_KEYS_IN_ONE_TASK else batches.rows
-    sizes = counts.groupBy(BATCH_ID).agg(F.count("*").alias("n_keys"), F.sum(N_ROWS).alias(N_ROWS))
-    total, largest = sizes.agg(F.sum(N_ROWS), F.max(N_ROWS)).fillna(0).first()
-    limit, size = max(math.ceil(total * share), min_rows), F.col(N_ROWS)
-    if largest <= limit:
-        return []
-    hot = sizes.where(size > limit).select(BATCH_ID, "n_keys", batches_needed(size, limit))
-    return sorted(_HotBatch(*row) for row in hot.collect())
+    sizes = batches.rows.rollup(BATCH_ID).agg(F.sum(N_ROWS).alias(N_ROWS))
+    largest = dict(sizes.orderBy(F.desc(N_ROWS), BATCH_ID).limit(math.ceil(1 / share) + 1).collect())
+    limit = math.ceil((largest.pop(None, 0) or 0) * share)
+    return sorted(_HotBatch(batch_id, -(-size // limit)) for batch_id, size in largest.items() if size > limit)
 
 
 def _ranges_of(
     source: Source, scan: Scan, batches: Batches, hot: Sequence[_HotBatch], cut_type: DataType
 ) -> dict[_HotBatch, list[Range]]:
-    """Have the database find the quantiles of all hot batches, in parallel."""
-    tiles_sql = source.tiles_sql
+    """Have the database sample the quantiles of all hot batches, in parallel."""
+    forms, key_condition = source.forms, source.key_condition(scan, batches)
 
     def tiles_of_batch(rows: list[tuple]) -> Statement:
-        values = scan.values_query(scan.cut_by, matching(scan.keys, [row[:-1] for row in rows]))
-        return tile_query(tiles_sql, values, n_tiles=rows[0][-1])
+        values = scan.values_query(scan.cut_by, key_condition([row[:-1] for row in rows]))
+        return tile_query(forms, values, n_tiles=rows[0][-1])
 
     places = [(batch.batch_id, batch.n_parts, place) for place, batch in enumerate(hot)]
     wanted = local_frame(source.spark, places, as_schema(f"{BATCH_ID} long, _n_parts long, _place long"))
     work = batches.rows.join(F.broadcast(wanted), BATCH_ID)
-    work = work.select(*columns(scan.key_names), "_n_parts", F.col("_place").alias(BATCH_ID))
-    queries = Batches(work, sum(batch.n_keys for batch in hot), len(hot))
+    work = work.select(*_key_columns(batches), "_n_parts", F.col("_place").alias(BATCH_ID))
+    queries = Batches(work, len(hot), len(hot))
     answers = source.query_batches(queries, tiles_of_batch, tile_schema(cut_type), tag=BATCH_ID)
 
     tiles = {batch: [] for batch in hot}

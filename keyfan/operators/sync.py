@@ -3,52 +3,63 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
-from keyfan.arguments import require_text, require_texts, require_unused
+from keyfan.arguments import require_count, require_text, require_texts, require_unused
 from keyfan.arrow import single_value
 from keyfan.cluster import checkpoint, stage
-from keyfan.functions.keys import column
+from keyfan.functions.keys import column, columns, join_on_keys
 from keyfan.operators.compare import diff_rows
-from keyfan.operators.discovery import Total, key_counts, mark_schema
+from keyfan.operators.discovery import N_ROWS, Total, key_counts, mark_schema
 from keyfan.operators.export import RUN_NO
 from keyfan.operators.planning import batch_given_keys, fetch_given_batches
 from keyfan.operators.scan import keyed_scan, missing_keys
 from keyfan.plans.batches import BATCH_ID
 from keyfan.plans.marks import Mark, between_marks, mark_from_json, mark_to_json
 from keyfan.plans.scan import Scan
-from keyfan.plans.statement import column_name
+from keyfan.plans.statement import Statement, column_name, matching, operand
 from keyfan.sinks.stored_table import StoredTable
 from keyfan.sources.base import Source
+from keyfan.sources.dbapi import require_binding
 
-_CHECKSUMS = "checksums"
+_CHECKSUM, _CHECKSUMS = "checksum", "checksums"
 
 
 def append_new_rows(source: Source, scan: Scan, target: StoredTable, mark_by: str, until: Mark | None = None) -> bool:
-    """Append the rows that arrived since the last run, and tell whether there was a new interval to read.
+    """Append the rows that arrived since the last run, and tell whether anything was committed.
 
     A run takes the rows whose ``mark_by`` lies after the stored mark and at or before ``until``; the first also takes
     those in which it is null. Rows get a column ``run_no``. The mark is committed with them, so a run that failed or
     is repeated adds nothing twice.
 
-    :param mark_by: a column that grows as rows are inserted, such as an insertion time or a sequence number.
-    :param until: this run's mark, by default the column's greatest value. Where transactions can commit out of order,
-        give one that lags by the length of the longest.
+    :param mark_by: a column that never falls as rows are inserted, such as an insertion time or a sequence number.
+    :param until: a mark up to which the table is complete. Where transactions can commit out of order, give one that
+        lags by the length of the longest. The default is the column's greatest value, and rows may still arrive at that
+        or with a null. So the next run reads those again and adds what the target lacks, which needs the column stored.
     """
     require_text("mark_by", mark_by)
+    notes = {"mark_is_open": until is None}
     if until is None:
+        if (column_name(mark_by) or "").lower() not in map(str.lower, source.row_schema(scan).names):
+            raise ValueError(f"without until, mark_by must be a selected column, got {mark_by!r}")
         until = single_value(source.query(scan.query(f"MAX({mark_by}) AS mark"), mark_schema(source, scan, mark_by)))
-    note = mark_to_json(until)
     n_runs, since = target.notes.get("n_runs", 0), stored_mark(target)
-    if n_runs and (until is None or (since is not None and until <= since)):
-        return False
-    rows = keyed_scan(source, between_marks(scan, mark_by, since, until, first_read=n_runs == 0))
-    require_unused(rows.columns, RUN_NO)
-    target.append(rows.withColumn(RUN_NO, F.lit(n_runs + 1)), notes={"n_runs": n_runs + 1, "mark": note})
-    return True
+    parts = []
+    if target.notes.get("mark_is_open") and not (late := _late_rows(source, scan, target, mark_by)).isEmpty():
+        parts.append(late)
+    advances = n_runs == 0 or (until is not None and (since is None or until > since))
+    notes = {**notes, "mark": mark_to_json(until)} if advances else {}
+    if advances:
+        parts.append(keyed_scan(source, between_marks(scan, mark_by, since, until, first_read=n_runs == 0)))
+    if parts:
+        rows = reduce(DataFrame.union, parts)
+        require_unused(rows.columns, RUN_NO)
+        target.append(rows.withColumn(RUN_NO, F.lit(n_runs + 1)), notes={**notes, "n_runs": n_runs + 1})
+    return bool(parts)
 
 
 def stored_mark(target: StoredTable) -> Mark | None:
@@ -92,27 +103,41 @@ def refresh_keys(
 
     :param audit: further columns of the target, with their values for fetched rows.
     """
-    batches = batch_given_keys(scan, changed)
+    batches = batch_given_keys(source, scan, changed)
     if batches.n_rows:
         rows = _with_audit(fetch_given_batches(source, scan, batches), audit)
         target.replace_keys(batches.rows.drop(BATCH_ID), rows)
 
 
 def refresh_by_checksum(
-    source: Source, scan: Scan, target: StoredTable, checksum: str, *, audit: Mapping[str, Column] | None = None
+    source: Source,
+    scan: Scan,
+    target: StoredTable,
+    checksum: str,
+    *,
+    bucket_width: int | None = None,
+    audit: Mapping[str, Column] | None = None,
 ) -> None:
     """Make the target equal to the table, fetching only the keys whose checksum differs from the last run's.
 
     This needs neither change times nor notices, and it sees deletions. The database reads the whole table, but only
-    a count and a checksum per key leave it. The checksums are committed with the rows. The first run fetches all.
+    counts and checksums leave it. The checksums are committed with the rows. A first run fetches all, unless the target
+    was begun with :func:`seed_checksums`.
 
     :param checksum: an aggregate that changes when a key's rows do, such as the sum of a hash of each row.
+    :param bucket_width: for a whole-number key and a checksum that is a sum of whole numbers: compare buckets of so many
+        key values first, and ask for the checksums of keys only in the buckets that differ.
     :param audit: further columns of the target, with their values for fetched rows.
     """
+    require_binding(source, "reading changed keys")
+    total, previous = Total(_CHECKSUM, require_text("checksum", checksum), StringType()), target.attachment(_CHECKSUMS)
     # Taking the checksums before the rows means that a change in between is fetched again next time.
-    current = stage(key_counts(source, scan, Total("checksum", require_text("checksum", checksum), StringType())))
-    previous = target.attachment(_CHECKSUMS)
-    batches = batch_given_keys(scan, current if previous is None else diff_rows(current, previous, scan.key_names))
+    if previous is None or bucket_width is None:
+        current = stage(key_counts(source, scan, total))
+    else:
+        current = stage(_checksums_by_bucket(source, scan, total, previous, require_count("bucket_width", bucket_width)))
+    changed = current if previous is None else diff_rows(current, previous, scan.key_names)
+    batches = batch_given_keys(source, scan, changed)
     rows = _with_audit(fetch_given_batches(source, scan, batches), audit)
     if previous is None:
         target.replace(rows, attachments={_CHECKSUMS: current})
@@ -120,15 +145,54 @@ def refresh_by_checksum(
         target.replace_keys(batches.rows.drop(BATCH_ID), rows, attachments={_CHECKSUMS: current})
 
 
+def seed_checksums(rows: DataFrame, scan: Scan, target: StoredTable, checksum: Column) -> None:
+    """Begin a target for :func:`refresh_by_checksum` from an earlier extract, without asking the database.
+
+    ``checksum`` is that function's aggregate as Spark computes it. Where the two disagree, a key is fetched again.
+    """
+    figures = [F.count("*").alias(N_ROWS), checksum.cast("string").alias(_CHECKSUM)]
+    target.replace(rows, attachments={_CHECKSUMS: rows.groupBy(*columns(scan.key_names)).agg(*figures)})
+
+
 def purge_deleted_rows(source: Source, scan: Scan, target: StoredTable) -> None:
     """Remove the target's rows whose key is gone from the database. Only keys are transferred.
 
     The scan's keys are the primary key. Nothing is written before the database has answered for every key, and
-    nothing at all if none is gone.
+    nothing at all if none is gone. Afterwards no file of the current version holds a purged row.
     """
     gone = checkpoint(missing_keys(source, scan, target.read()))
     if not gone.isEmpty():
-        target.remove_keys(gone)
+        target.purge_keys(gone)
+
+
+def _late_rows(source: Source, scan: Scan, target: StoredTable, mark_by: str) -> DataFrame:
+    """The rows at the stored mark, or without a mark, that the database has more often than the target."""
+    mark, stored = stored_mark(target), target.read().drop(RUN_NO)
+    value = column(column_name(mark_by))
+    if mark is None:
+        edge, at_edge = scan.narrowed(f"{mark_by} IS NULL"), value.isNull()
+    else:
+        edge = scan.narrowed(f"{mark_by} = ? OR {mark_by} IS NULL", mark)
+        # By way of text, because Spark would take a wall-clock time for an instant in the local zone.
+        at_edge = value.isNull() | (value == F.lit(str(mark)).cast(stored.select(value).schema[0].dataType))
+    return stage(keyed_scan(source, edge).exceptAll(stored.where(at_edge)))
+
+
+def _checksums_by_bucket(source: Source, scan: Scan, total: Total, previous: DataFrame, width: int) -> DataFrame:
+    """The current checksum of every key: from the database in the buckets that changed, and as before in the others."""
+    key, stored_key = operand(scan.single_key), column(scan.key_names[0])
+    by_bucket = scan.split_on([f"{key} - {key} % {width}"], scan.batch_size)
+    (bucket,) = by_bucket.key_names
+    known = previous.withColumn(bucket, stored_key - stored_key % width)
+    sums = [F.sum(N_ROWS).alias(N_ROWS), F.sum(F.col(_CHECKSUM).cast("decimal(38,0)")).cast("string").alias(_CHECKSUM)]
+    differences = diff_rows(key_counts(source, by_bucket, total), known.groupBy(bucket).agg(*sums), [bucket])
+    stale = batch_given_keys(source, by_bucket, differences)
+
+    def checksums_of(buckets: list[tuple]) -> Statement:
+        return scan.key_query(matching(by_bucket.keys, buckets), totals=["COUNT(*)", total.sql])
+
+    unchanged = join_on_keys(known, stale.rows, [bucket], "left_anti").drop(bucket)
+    return unchanged.union(source.query_batches(stale, checksums_of, previous.schema))
 
 
 def _with_audit(rows: DataFrame, audit: Mapping[str, Column] | None) -> DataFrame:

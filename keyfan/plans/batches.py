@@ -13,7 +13,10 @@ BATCH_ID = "batch_id"
 
 @dataclass(frozen=True)
 class Batches:
-    """``rows`` is fixed, so a retried task sees the same batches. Its ``batch_id`` spans ``n_batches`` numbers."""
+    """``n_rows`` rows or keys in batches, whose ``batch_id`` spans ``n_batches`` numbers.
+
+    ``rows`` is fixed, so a retried task sees the same batches.
+    """
 
     rows: DataFrame
     n_rows: int

@@ -23,10 +23,12 @@ class Lookup:
     :param lateral: send a batch as a table joined ``LATERAL`` to the query, which the database plans once and can
         run as a join. The default, a ``UNION ALL`` of copies of the query, works everywhere.
     :param arrays: bind that table as one array per column rather than as a ``VALUES`` list. The statement then stays
-        short at any batch size. It needs ``UNNEST`` and a DB-API module that binds lists; JDBC ignores it.
-    :param in_ranges: give each task a range of the requests, so that equal ones are asked once and neighbours share
-        a statement. It costs a sampling pass over the input and suits answers of a few rows. By default the requests
-        are dealt out evenly, which also spreads the output of one that is frequent and has a large answer.
+        short at any batch size. It needs ``UNNEST`` and a DB-API module that binds lists.
+    :param bind_types: the SQL types of that table's columns, which give it types even if all its values are null. By
+        default they follow the input's.
+    :param in_ranges: give each task a range of the requests, so that its statements touch a narrow part of the table.
+        A frequent request spans as many tasks as its share. This samples the input first, so stage one that is costly
+        to compute. Otherwise the requests are dealt out evenly, which is better if a few have huge answers.
     :param schema: names and types of the answer's columns, by position. By default the source reports them.
     """
 
@@ -37,7 +39,8 @@ class Lookup:
     batch_size: int = 1
     lateral: bool = False
     arrays: bool = False
-    in_ranges: bool = False
+    bind_types: Sequence[str] = ()
+    in_ranges: bool = True
     schema: SchemaLike | None = None
 
     def __post_init__(self) -> None:
@@ -58,17 +61,13 @@ class Lookup:
         return Statement(" UNION ALL ".join(branches), _all_values(requests), self.prefix)
 
     def _lateral_query(self, requests: Sequence[Request]) -> Statement:
-        # A column of nothing but nulls would have no type in the table, so its marker stays in the query.
-        places = range(len(self.bind))
-        listed = [place for place in places if any(values[place] is not None for _, values in requests)]
-        rows = [(number, tuple(values[place] for place in listed)) for number, values in requests]
-        table = _as_arrays(rows) if self.arrays else _as_values(rows)
-        names = "".join(f", bound_{place}" for place in listed)
-        query = fill_markers(self.sql, (f"request.bound_{place}" if place in listed else "?" for place in places))
+        table = _request_table(requests, self.bind_types, self.arrays)
+        names = [f"bound_{place}" for place in range(len(self.bind))]
+        query = fill_markers(self.sql, (f"request.{name}" for name in names))
         return Statement(
-            f"SELECT request.request_no, answer.* FROM ({table.sql}) request (request_no{names}), "
+            f"SELECT request.request_no, answer.* FROM ({table.sql}) request (request_no, {', '.join(names)}), "
             f"LATERAL ({query}) answer",
-            table.params + (None,) * (len(places) - len(listed)),
+            table.params,
             self.prefix,
         )
 
@@ -82,6 +81,7 @@ class SetLookup:
     :param bind: the input columns to send.
     :param batch_size: the number of requests sent in one statement.
     :param arrays: see :class:`Lookup`.
+    :param bind_types: see :class:`Lookup`.
     :param in_ranges: see :class:`Lookup`.
     :param schema: names and types of the answer's columns, by position. By default the source reports them.
     """
@@ -91,7 +91,8 @@ class SetLookup:
     _: KW_ONLY
     batch_size: int = 1000
     arrays: bool = False
-    in_ranges: bool = False
+    bind_types: Sequence[str] = ()
+    in_ranges: bool = True
     schema: SchemaLike | None = None
 
     def __post_init__(self) -> None:
@@ -103,21 +104,19 @@ class SetLookup:
 
     def query(self, requests: Sequence[Request]) -> Statement:
         """One query for some requests. Each answer row starts with the number of its request."""
-        table = _as_arrays(requests) if self.arrays else _as_values(requests)
+        table = _request_table(requests, self.bind_types, self.arrays)
         return Statement(self.sql, table.params, f"WITH request (request_no, {', '.join(self.bind)}) AS ({table.sql})")
 
 
 AnyLookup = Lookup | SetLookup
 
 
-def _as_values(requests: Sequence[Request]) -> Statement:
-    rows = ", ".join(f"({number}{', ?' * len(values)})" for number, values in requests)
-    return Statement(f"VALUES {rows}", _all_values(requests))
-
-
-def _as_arrays(requests: Sequence[Request]) -> Statement:
-    arrays = tuple(map(list, zip(*((number, *values) for number, values in requests))))
-    return Statement(f"SELECT {', '.join(['UNNEST(?)'] * len(arrays))}", arrays)
+def _request_table(requests: Sequence[Request], types: Sequence[str], as_arrays: bool) -> Statement:
+    if as_arrays:
+        arrays = tuple(map(list, zip(*((number, *values) for number, values in requests))))
+        return Statement("SELECT " + ", ".join(f"UNNEST(CAST(? AS {kind}[]))" for kind in ["BIGINT", *types]), arrays)
+    markers = ", ".join(f"CAST(? AS {kind})" for kind in types)
+    return Statement("VALUES " + ", ".join(f"({number}, {markers})" for number, _ in requests), _all_values(requests))
 
 
 def _all_values(requests: Sequence[Request]) -> tuple:

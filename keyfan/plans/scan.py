@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import KW_ONLY, dataclass, field, replace
 from typing import Literal
 
@@ -30,11 +30,12 @@ class Scan:
         where keys run into the millions, with the most varied key first.
     :param cut_by: a column or expression with many values, such as an id. A batch that would overload its task is
         then fetched in ranges of it, in parallel. The select list must be row-wise.
-    :param cut_above: the number of rows up to which a batch, or the list of keys, is read faster than it is cut.
+    :param implied: gives, for a batch of key tuples, a condition that all their rows meet anyway. It is added to the
+        fetch, so that the database can use an index or skip partitions although the key is an expression.
     :param row_wise: a promise that the result doesn't depend on which rows share a fetch, as when ``select`` maps
         each row to one row. It lets a JDBC source plan all fetches as one relation. Plain columns need no promise.
     :param schema: names and types of the result's columns, by position. By default the source reports them.
-    :param key_types: Spark types by key expression, for a source that can't report types.
+    :param key_types: Spark types by key expression, in place of those that would be inferred.
     """
 
     table: str
@@ -48,7 +49,7 @@ class Scan:
     null_keys: Literal["keep", "drop"] = "keep"
     many_keys: bool = False
     cut_by: str | None = None
-    cut_above: int = 100_000
+    implied: Callable[[Sequence[tuple]], Statement] | None = None
     row_wise: bool = False
     schema: SchemaLike | None = None
     key_types: Mapping[str, str] = field(default_factory=dict)
@@ -58,7 +59,6 @@ class Scan:
         require_texts("keys", self.keys)
         require_text("select", self.select)
         require_count("batch_size", self.batch_size)
-        require_count("cut_above", self.cut_above)
         for name in ("where", "prefix", "cut_by"):
             if getattr(self, name) is not None:
                 require_text(name, getattr(self, name))
@@ -96,13 +96,15 @@ class Scan:
 
     def without_null_keys(self) -> Scan:
         """The same scan with the option ``null_keys`` spelled out as a filter."""
-        if self.null_keys == "keep":
-            return self
-        return self.narrowed(" AND ".join(f"{operand(key)} IS NOT NULL" for key in self.keys))
+        return self if self.null_keys == "keep" else self.narrowed(self.keys_present().sql)
+
+    def keys_present(self) -> Statement:
+        return Statement(" AND ".join(f"{operand(key)} IS NOT NULL" for key in self.keys))
 
     def split_on(self, keys: Sequence[str], batch_size: int = 1) -> Scan:
         """The same rows, split on other keys."""
-        return replace(self, keys=keys, batch_size=batch_size, null_keys="keep", many_keys=False, cut_by=None)
+        plain = {"null_keys": "keep", "many_keys": False, "cut_by": None, "implied": None}
+        return replace(self, keys=keys, batch_size=batch_size, **plain)
 
     def filter_and(self, *conditions: Statement) -> Statement | None:
         """The scan's filter together with ``conditions``, or ``None`` if there is nothing to test."""
@@ -126,7 +128,10 @@ class Scan:
         In a batch that was cut, every tuple is followed by the same lower and upper bound of ``cut_by``.
         """
         width = len(self.keys)
-        conditions = [matching(self.keys, [row[:width] for row in batch])]
+        tuples = [row[:width] for row in batch]
+        conditions = [matching(self.keys, tuples)]
+        if self.implied:
+            conditions.append(self.implied(tuples))
         if bounds := batch[0][width : width + 2]:
             conditions += within(self.cut_by, *bounds)
         return all_of(conditions)

@@ -14,9 +14,6 @@ _COLUMN = re.compile(rf"\s*(?:{_NAME}\.)*({_NAME})\s*")
 # The longest IN list that every common database accepts.
 _MAX_IN_LIST = 1000
 
-# Puts the column ``cut`` of a query into equal parts in ascending order, and numbers the parts.
-TILES = "SELECT cut, NTILE({n_tiles:d}) OVER (ORDER BY cut) AS tile FROM ({values}) listed"
-
 
 @dataclass(frozen=True)
 class Statement:
@@ -95,6 +92,22 @@ def matching(keys: Sequence[str], tuples: Sequence[tuple]) -> Statement:
     )
 
 
+def between(keys: Sequence[str], first: tuple, last: tuple) -> Statement:
+    """The condition that ``keys`` lie from the tuple ``first`` to the tuple ``last``, member by member, nulls first."""
+    if first == last:
+        return matching(keys, [first])
+    key, low, high = operand(keys[0]), first[0], last[0]
+    if low == high:
+        return all_of([_one_of(keys[0], [low]), between(keys[1:], first[1:], last[1:])])
+    if low is None:
+        conditions = [Statement(f"{key} <= ? OR {key} IS NULL", (high,))]
+    else:
+        conditions = [Statement(f"{key} >= ? AND {key} <= ?", (low, high))]
+    if len(keys) > 1:
+        conditions += [_at_or_beyond(keys, ">", first), _at_or_beyond(keys, "<", last)]
+    return all_of(conditions)
+
+
 def within(expression: str, lower: object, upper: object) -> list[Statement]:
     """The conditions that ``lower <= expression < upper``.
 
@@ -108,6 +121,16 @@ def within(expression: str, lower: object, upper: object) -> list[Statement]:
     return conditions
 
 
+def _at_or_beyond(keys: Sequence[str], side: str, bound: tuple) -> Statement:
+    key, tie = operand(keys[0]), _one_of(keys[0], bound[:1])
+    choices = [all_of([tie, _at_or_beyond(keys[1:], side, bound[1:])]) if len(keys) > 1 else tie]
+    if bound[0] is not None:
+        choices.append(Statement(f"{key} > ?" if side == ">" else f"{key} < ? OR {key} IS NULL", bound[:1]))
+    elif side == ">":
+        choices.append(Statement(f"{key} IS NOT NULL"))
+    return any_of(choices)
+
+
 def _one_of(key: str, values: Sequence) -> Statement:
     present = tuple(value for value in values if value is not None)
     choices = []

@@ -2,10 +2,9 @@
 
 from __future__ import annotations
 
-import math
 import threading
 from abc import ABC, abstractmethod
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 from contextlib import nullcontext
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,15 +13,13 @@ from pyspark.sql.types import StructType
 from keyfan.arguments import SchemaLike, as_schema, require_count
 from keyfan.cluster import stage
 from keyfan.plans.batches import Batches
-from keyfan.plans.lookup import AnyLookup
+from keyfan.plans.forms import QueryForms
 from keyfan.plans.scan import Scan
-from keyfan.plans.statement import TILES, Statement
+from keyfan.plans.statement import Statement
 
 Render = Callable[[list[tuple]], Statement]
 """Makes the statement for one batch from the values of its rows. It must be picklable."""
 
-FOUND = "found"
-
 
 class Source(ABC):
     """A database as seen from a Spark session.
@@ -35,9 +32,7 @@ class Source(ABC):
     :param fetch_size: the number of rows asked for in one exchange with the database.
     """
 
-    tiles_sql: str = TILES
-    # The most keys that a read can be planned for at once.
-    max_keys: float = math.inf
+    forms: QueryForms
 
     def __init__(
         self,
@@ -76,11 +71,8 @@ class Source(ABC):
         """
 
     @abstractmethod
-    def look_up(self, inputs: DataFrame, lookup: AnyLookup, keep: Sequence[str], outer: bool) -> DataFrame:
-        """Pair the ``keep`` columns of each input row with each row of its answer.
-
-        If ``outer``, inputs without an answer stay as well, and a last column ``found`` tells the two apart.
-        """
+    def key_condition(self, scan: Scan, batches: Batches) -> Render:
+        """Makes the condition on the scan's keys from the rows of one of ``batches``."""
 
     def schema_of(self, statement: Statement, declared: SchemaLike | None = None) -> StructType:
         return self.infer_schema(statement) if declared is None else as_schema(declared)
@@ -88,12 +80,6 @@ class Source(ABC):
     def row_schema(self, scan: Scan) -> StructType:
         return self.schema_of(scan.query(scan.select), scan.schema)
 
-    def answer_schema(self, lookup: AnyLookup, nulls: tuple) -> StructType:
-        """The columns of a lookup's answer. The database is shown a request whose values are ``nulls``."""
-        if lookup.schema is not None:
-            return as_schema(lookup.schema)
-        return self.infer_schema(lookup.query([(0, nulls)]))[1:]
-
     def fetch(self, scan: Scan, batches: Batches, tag: str | None = None) -> DataFrame:
         """Read the rows of each batch of key tuples."""
         return self.query_batches(batches, scan.fetch_query, self.row_schema(scan), tag)

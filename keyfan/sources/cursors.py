@@ -15,13 +15,16 @@ import pyarrow as pa
 from pyspark import TaskContext
 
 from keyfan.arguments import require_text
-from keyfan.plans.statement import Statement, fill_markers
+from keyfan.plans.forms import QueryForms, in_form
+from keyfan.plans.statement import Statement, column_name, fill_markers
 
 ConnectionFactory = Callable[[], Any]
 
 # How each DB-API parameter style writes a positional marker; ``{}`` stands for its place, from 1.
 MARKERS = {"qmark": "?", "format": "%s", "pyformat": "%s", "numeric": ":{}", "named": ":{}"}
 
+_PROBED_ROWS = 100
+
 
 @dataclass(frozen=True)
 class ConnectionSettings:
@@ -87,11 +90,27 @@ class Session:
             if self._connection is not None:
                 self._connection.close()
 
-    def describe(self, statement: Statement) -> pa.Schema | None:
+    def reported_schema(self, statement: Statement) -> pa.Schema | None:
         """The columns of a query, or ``None`` if the module doesn't report Arrow types."""
         reader = self._arrow_reader(self._execute(statement.wrapped("*", "WHERE 1 = 0")))
         return None if reader is None else reader.schema
 
+    def describe(self, statement: Statement, forms: QueryForms) -> pa.Schema:
+        """The columns of a query: as they are reported, or else with types that are inferred from the first values."""
+        if (reported := self.reported_schema(statement)) is not None:
+            return reported
+
+        def first_rows(query: Statement) -> list[tuple]:
+            return self._execute(in_form(forms.first_rows, query, n=_PROBED_ROWS)).fetchmany(_PROBED_ROWS)
+
+        names, rows, fields = [entry[0] for entry in self._cursor.description], first_rows(statement), []
+        for place, name in enumerate(names):
+            filled = [row for row in rows if row[place] is not None]
+            if not filled and len(rows) == _PROBED_ROWS:
+                filled = first_rows(statement.wrapped("*", f"WHERE {_identifier(name)} IS NOT NULL"))
+            fields.append((name, _inferred_type([row[place] for row in filled])))
+        return pa.schema(fields)
+
     def read(self, statement: Statement, schema: pa.Schema) -> Iterator[pa.RecordBatch]:
         """The result in batches of bounded size, converted to ``schema`` by position."""
         cursor = self._execute(statement)
@@ -136,6 +155,18 @@ class Session:
         return None
 
 
+def _identifier(name: str) -> str:
+    return name if column_name(name) == name.lower() else '"' + name.replace('"', '""') + '"'
+
+
+def _inferred_type(values: Sequence) -> pa.DataType:
+    """The widest type of the values' kind, or text if there are none. A later value that doesn't fit fails the read."""
+    found = pa.array(values).type
+    if pa.types.is_decimal(found):
+        return pa.decimal128(38, found.scale)
+    return pa.string() if pa.types.is_null(found) else found
+
+
 def _as_batch(columns: Sequence, schema: pa.Schema) -> pa.RecordBatch:
     if len(columns) != len(schema):
         raise ValueError(f"the query returns {len(columns)} columns, but the schema names {schema.names}")

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
+from dataclasses import replace
 from functools import partial
 from typing import Any
 
@@ -10,17 +11,32 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, LongType, StructField, StructType
 
-from keyfan.arguments import require_unused
+from keyfan.arguments import as_schema, require_unused
 from keyfan.arrow import arrow_schema, spark_schema
 from keyfan.cluster import ship_package, without_size_estimate
 from keyfan.functions.keys import KEY_TYPES, columns
 from keyfan.plans.batches import BATCH_ID, Batches, in_batch_order
+from keyfan.plans.forms import QueryForms
 from keyfan.plans.lookup import AnyLookup
-from keyfan.plans.statement import Statement
-from keyfan.sources.base import FOUND, Render, Source
+from keyfan.plans.scan import Scan
+from keyfan.plans.statement import Statement, matching
+from keyfan.sources.base import Render, Source
 from keyfan.sources.cursors import MARKERS, ConnectionFactory, Session, connect_after_pause
 from keyfan.sources.tasks import BatchTask, LookupTask
 
+FOUND = "found"
+
+# SQL's names for the Spark types that it calls differently.
+_SQL_TYPES = {
+    "binary": "BYTEA",
+    "double": "DOUBLE PRECISION",
+    "float": "REAL",
+    "string": "VARCHAR",
+    "timestamp": "TIMESTAMP WITH TIME ZONE",
+    "timestamp_ntz": "TIMESTAMP",
+    "tinyint": "SMALLINT",
+}
+
 # Beyond this a read gets more tasks instead of longer ones, which limits what a lost executor takes with it.
 _MAX_BATCHES_PER_TASK = 256
 
@@ -35,9 +51,10 @@ class DbApiSource(Source):
     :param paramstyle: the module's DB-API parameter style. By default that of the settings, or else ``"qmark"``.
         Statements are always written with ``?``.
     :param retry_wait: the seconds for which a task that Spark repeats waits before it connects, doubled each time.
+    :param forms: how the database spells the queries that planning needs.
 
-    Types are inferred where cursors deliver Arrow, as those of DuckDB and ADBC do. With other modules, declare
-    ``schema`` and ``key_types``.
+    Cursors that deliver Arrow, as those of DuckDB and ADBC do, report their types. With other modules each column's type
+    is inferred from its first values, unless ``schema`` or ``key_types`` declares it. Their lookups need a schema.
     """
 
     def __init__(
@@ -47,6 +64,7 @@ class DbApiSource(Source):
         *,
         cursor_options: Mapping[str, Any] | None = None,
         paramstyle: str | None = None,
+        forms: QueryForms = QueryForms(),
         tasks: int | None = None,
         retry_wait: float = 2.0,
         max_connections: int | None = None,
@@ -60,15 +78,16 @@ class DbApiSource(Source):
             raise ValueError(f"paramstyle must be one of {list(MARKERS)}, got {paramstyle!r}")
         if retry_wait < 0:
             raise ValueError(f"retry_wait must not be negative, got {retry_wait!r}")
+        self.forms = forms
         patient_connect = partial(connect_after_pause, connect, retry_wait)
         self.open_session = partial(Session, patient_connect, paramstyle, fetch_size, **(cursor_options or {}))
 
     def infer_schema(self, statement: Statement) -> StructType:
         with self._turn, self.open_session() as session:
-            described = session.describe(statement)
-        if described is None:
-            raise TypeError("this DB-API module doesn't report Arrow types; declare schema and key_types")
-        return spark_schema(described)
+            return spark_schema(session.describe(statement, self.forms))
+
+    def key_condition(self, scan: Scan, batches: Batches) -> Render:
+        return partial(matching, scan.keys)
 
     def query(self, statement: Statement, schema: StructType) -> DataFrame:
         single_batch = self.spark.range(1, numPartitions=1).select("id", F.col("id").alias("tag"))
@@ -85,7 +104,13 @@ class DbApiSource(Source):
         return self._run(work, task, schema)
 
     def look_up(self, inputs: DataFrame, lookup: AnyLookup, keep: Sequence[str], outer: bool) -> DataFrame:
-        answer = self.answer_schema(lookup, (None,) * len(lookup.bind))
+        """Pair the ``keep`` columns of each input row with each row of its answer.
+
+        If ``outer``, inputs without an answer stay as well, and a last column ``found`` tells the two apart.
+        """
+        input_types = [_SQL_TYPES.get(kind, kind.upper()) for _, kind in inputs.select(*columns(lookup.bind)).dtypes]
+        lookup = replace(lookup, bind_types=lookup.bind_types or input_types)
+        answer = self._answer_schema(lookup) if lookup.schema is None else as_schema(lookup.schema)
         added = [*answer.toNullable().fields, StructField(FOUND, BooleanType())] if outer else answer.fields
         require_unused(keep, *(field.name for field in added))
         output = StructType([*inputs.select(*columns(keep)).schema.fields, *added])
@@ -96,11 +121,26 @@ class DbApiSource(Source):
         schemas = arrow_schema(self.spark, answer), arrow_schema(self.spark, output)
         return self._run(work, LookupTask(self.open_session, lookup, *schemas, outer), output)
 
+    def _answer_schema(self, lookup: AnyLookup) -> StructType:
+        """The database is shown a request of nulls. That has no answer from which types could be inferred."""
+        with self._turn, self.open_session() as session:
+            reported = session.reported_schema(lookup.query([(0, (None,) * len(lookup.bind))]))
+        if reported is None:
+            raise TypeError("this DB-API module doesn't report Arrow types; declare the lookup's schema")
+        return spark_schema(reported)[1:]
+
     def _run(self, work: DataFrame, task: Callable, schema: StructType) -> DataFrame:
         ship_package(self.spark)
         return self._within_limit(without_size_estimate(work).mapInArrow(task, schema))
 
 
+def require_binding(source: Source, purpose: str) -> DbApiSource:
+    """Refuse a source that would have to pass a DataFrame's values through the planning process."""
+    if not isinstance(source, DbApiSource):
+        raise ValueError(f"{purpose} needs a DbApiSource, because Spark's JDBC reader can't bind values on executors")
+    return source
+
+
 def _deal(rows: DataFrame, n_tasks: int) -> DataFrame:
     """Give the batches to the tasks in turn. A hash would leave some tasks idle and give others several."""
     if n_tasks <= 1:
@@ -114,8 +154,8 @@ def _place_requests(rows: DataFrame, bound: Sequence[str], n_tasks: int, in_rang
         return rows.repartition(n_tasks)
     if not in_ranges:
         return rows.repartition(n_tasks).sortWithinPartitions(*bound)
-    # The salt lets a hot request span several ranges. It doesn't depend on the order of the rows, so a task that
-    # is run again sends each row to the same place.
+    # A serial number lets a hot request span several ranges. It is given after a local sort, so a task that is run
+    # again sends the same rows to the same ranges.
     plain = [field.name for field in rows.schema if isinstance(field.dataType, KEY_TYPES)]
-    salted = rows.withColumn("_salt", F.xxhash64(F.spark_partition_id(), *columns(plain)))
+    salted = rows.sortWithinPartitions(*columns(plain)).withColumn("_salt", F.monotonically_increasing_id())
     return salted.repartitionByRange(n_tasks, *bound, "_salt").drop("_salt").sortWithinPartitions(*bound)

@@ -2,27 +2,39 @@
 
 Spark's JDBC reader takes statements as text and can't bind parameters. Key values are data, so they are written
 here in a form that the database reads back exactly and that can't end the literal early. A value that has no such
-form is refused.
+form is never written.
 """
 
 from __future__ import annotations
 
 import math
-from dataclasses import dataclass
+from collections.abc import Callable
+from dataclasses import dataclass, replace
 from datetime import date, datetime, timezone
 from decimal import Decimal
 
-from keyfan.plans.statement import TILES, Statement, count_markers, fill_markers
+from keyfan.plans.forms import QueryForms
+from keyfan.plans.statement import Statement, count_markers, fill_markers
 
-# JDBC counts earlier days by the Julian calendar and Spark doesn't, so an earlier timestamp key arrives shifted.
-_GREGORIAN_START = datetime(1582, 10, 15)
+# JDBC's calendar lacks the ten days before 15 October 1582, and delivers them as the ten days from then on.
+_FIRST_SURE_DAY = date(1582, 10, 25)
+
+# For the literals on which databases disagree: the values concerned, an example, and the formats in use.
+_CANDIDATES = {
+    "backslash_text": (str, r"a\\n", ["'{plain}'", "'{doubled}'"]),
+    "binary": (bytes | bytearray, b"\x00\xff", ["X'{}'", "BX'{}'", "0x{}", "DECODE('{}', 'hex')", "HEXTORAW('{}')"]),
+}
+
+
+class NoLiteral(ValueError):
+    """A value that can't be written safely and exactly in a dialect."""
 
 
 @dataclass(frozen=True)
-class TypedNull:
-    """A null of the type of ``example``. Some databases take no bare ``NULL`` in a comparison."""
+class Subquery:
+    """Stands in for a value that has no literal, and has the database find it."""
 
-    example: object
+    sql: str
 
 
 @dataclass(frozen=True)
@@ -31,19 +43,18 @@ class Dialect:
 
     ``backslash_text`` is for text that holds a backslash, which some databases read as an escape, depending on
     their settings. It may use ``{plain}``, ``{doubled}`` or ``{hex}``. ``instant`` is for a timestamp with a zone,
-    and is given the time in UTC. A format of ``None`` refuses such values. ``tiles`` is for a database that has no
-    ``NTILE``.
+    and is given the time in UTC. A format of ``None`` refuses such values.
     """
 
     text: str = "'{}'"
     backslash_text: str | None = None
-    binary: str | None = "X'{}'"
+    binary: str | None = None
     date: str = "DATE '{}'"
     timestamp: str = "TIMESTAMP '{}'"
     instant: str | None = None
     double: str = "{}"
     booleans: tuple[str, str] = ("FALSE", "TRUE")
-    tiles: str = TILES
+    forms: QueryForms = QueryForms()
 
     def inline(self, statement: Statement) -> Statement:
         """The statement with a literal in place of each marker."""
@@ -53,12 +64,23 @@ class Dialect:
         sql = fill_markers(statement.sql, literals[in_prefix:])
         return Statement(sql, prefix=fill_markers(prefix, literals[:in_prefix]))
 
+    def learn(self, value: object, echo: Callable[[str], object]) -> Dialect:
+        """This dialect with a format for text or bytes like ``value``, if the database takes any of the known ones.
+
+        ``echo`` has the database evaluate a literal. Only a harmless example is tried, never ``value`` itself.
+        """
+        for name, (kinds, example, formats) in _CANDIDATES.items():
+            if isinstance(value, kinds):
+                trials = (replace(self, **{name: candidate}) for candidate in formats)
+                return next((trial for trial in trials if echo(trial.literal(example)) == example), self)
+        return self
+
     def literal(self, value: object) -> str:
         match value:
             case None:
                 return "NULL"
-            case TypedNull(example):
-                return f"NULLIF({self.literal(example)}, {self.literal(example)})"
+            case Subquery(sql):
+                return f"({sql})"
             case bool():
                 return self.booleans[value]
             case int() | Decimal() if Decimal(value).is_finite():
@@ -73,14 +95,14 @@ class Dialect:
                 return self.backslash_text.format(plain=plain, doubled=doubled, hex=value.encode().hex())
             case bytes() | bytearray() if self.binary:
                 return self.binary.format(value.hex())
-            case datetime(tzinfo=None) if value >= _GREGORIAN_START:
+            case datetime(tzinfo=None) if value.date() >= _FIRST_SURE_DAY:
                 return self.timestamp.format(value.isoformat(sep=" ", timespec="microseconds"))
             case datetime() if value.tzinfo and self.instant:
                 in_utc = value.astimezone(timezone.utc).replace(tzinfo=None)
                 return self.instant.format(in_utc.isoformat(sep=" ", timespec="microseconds"))
-            case date() if not isinstance(value, datetime):
+            case date() if not isinstance(value, datetime) and value >= _FIRST_SURE_DAY:
                 return self.date.format(value.isoformat())
-        raise ValueError(f"{value!r} has no safe literal in this dialect; give a Dialect or use a DbApiSource")
+        raise NoLiteral(f"{value!r} has no safe literal in this dialect; give a Dialect or use a DbApiSource")
 
 
 def _signed(number: str) -> str:
@@ -88,20 +110,32 @@ def _signed(number: str) -> str:
     return f"({number})" if number.startswith("-") else number
 
 
-_DERBY_TILES = """
-    SELECT cut, (place - 1) * {n_tiles:d} / (SELECT COUNT(*) FROM ({values}) counted) AS tile
-    FROM (SELECT cut, ROW_NUMBER() OVER () AS place FROM ({values} ORDER BY cut) sorted) placed"""
+def _sampling_by(random: str, limit: str = "FETCH FIRST {n:d} ROWS ONLY") -> QueryForms:
+    return QueryForms(sample=f"SELECT cut FROM ({{query}}) listed ORDER BY {random} {limit}")
+
+
+# Derby has no NTILE, and its ROW_NUMBER takes no order. It also holds that X'61' < X'6100' < X'6120' = X'61'.
+_DERBY_FORMS = replace(
+    _sampling_by("RANDOM()"),
+    tiles="""
+        SELECT cut, (place - 1) * {n:d} / (SELECT COUNT(*) FROM ({query}) counted) AS tile
+        FROM (
+            SELECT cut, ROW_NUMBER() OVER () AS place FROM (SELECT cut FROM ({query}) drawn ORDER BY cut) sorted
+        ) placed""",
+    numbered="""
+        SELECT sorted.*, ROW_NUMBER() OVER () AS place FROM (SELECT * FROM ({query}) listed ORDER BY {order}) sorted""",
+    binary_tiebreak="LENGTH({key})",
+)
 
 # Literal formats by the subprotocol of the JDBC URL.
 _WITH_ZONE = "TIMESTAMP WITH TIME ZONE '{}+00:00'"
-_MYSQL = Dialect(backslash_text="_utf8mb4 X'{hex}'")
+_MYSQL = Dialect(backslash_text="_utf8mb4 X'{hex}'", binary="X'{}'", forms=_sampling_by("RAND()", "LIMIT {n:d}"))
 DIALECTS = {
-    "db2": Dialect(backslash_text="'{plain}'", binary="BX'{}'"),
-    # Derby pads binary values under = but not always under IN, so a binary key would lose rows.
+    "db2": Dialect(backslash_text="'{plain}'", binary="BX'{}'", forms=_sampling_by("RAND()")),
     "derby": Dialect(
-        backslash_text="'{plain}'", binary=None, date="DATE('{}')", timestamp="TIMESTAMP('{}')", tiles=_DERBY_TILES
+        backslash_text="'{plain}'", binary="X'{}'", date="DATE('{}')", timestamp="TIMESTAMP('{}')", forms=_DERBY_FORMS
     ),
-    "h2": Dialect(backslash_text="'{plain}'", instant=_WITH_ZONE),
+    "h2": Dialect(backslash_text="'{plain}'", binary="X'{}'", instant=_WITH_ZONE),
     "mariadb": _MYSQL,
     "mysql": _MYSQL,
     "oracle": Dialect(
@@ -110,6 +144,7 @@ DIALECTS = {
         instant="TIMESTAMP '{} +00:00'",
         double="{}D",
         booleans=("0", "1"),
+        forms=_sampling_by("DBMS_RANDOM.VALUE"),
     ),
     "postgresql": Dialect(
         backslash_text="E'{doubled}'",
@@ -117,7 +152,7 @@ DIALECTS = {
         instant=_WITH_ZONE,
         double="CAST('{}' AS DOUBLE PRECISION)",
     ),
-    "sqlite": Dialect(backslash_text="'{plain}'", date="'{}'", timestamp="'{}'"),
+    "sqlite": Dialect(backslash_text="'{plain}'", binary="X'{}'", date="'{}'", timestamp="'{}'"),
     "sqlserver": Dialect(
         text="N'{}'",
         backslash_text="N'{plain}'",
@@ -126,6 +161,7 @@ DIALECTS = {
         timestamp="CAST('{}' AS DATETIME2)",
         instant="CAST('{} +00:00' AS DATETIMEOFFSET)",
         booleans=("0", "1"),
+        forms=_sampling_by("NEWID()", "OFFSET 0 ROWS FETCH FIRST {n:d} ROWS ONLY"),
     ),
 }
 

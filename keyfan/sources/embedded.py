@@ -22,11 +22,6 @@ from keyfan.cluster import new_folder, shared_folder
 from keyfan.functions.keys import tuple_hash
 from keyfan.sources.cursors import ConnectionSettings
 
-# A table below this size is searched faster than it is sorted.
-MIN_INDEXED_BYTES = 4 << 20
-# A table with up to this many files is sorted file by file, which needs no shuffle. A fetch then looks into each.
-_MAX_OVERLAPPING_FILES = 16
-
 # Spark supplies the parallelism, so a connection gets one thread and spills early. The optimizer rule that is
 # switched off would turn a lateral join into a null-safe one, which can't skip row groups.
 _ENGINE_CONFIG = {"threads": 1, "memory_limit": "1GB", "disabled_optimizers": "deliminator"}
@@ -55,7 +50,6 @@ def embedded_database(
     spark: SparkSession,
     tables: Mapping[str, str],
     indexes: Mapping[str, Sequence[str]] | None = None,
-    min_indexed_bytes: int = MIN_INDEXED_BYTES,
 ) -> EmbeddedDatabase:
     """A connection factory for a database with the given tables.
 
@@ -67,7 +61,7 @@ def embedded_database(
     locations = dict(tables)
     for name, order in (indexes or {}).items():
         if order:
-            locations[name] = _sorted_copy(spark, tables[name], tuple(order), min_indexed_bytes)
+            locations[name] = _sorted_copy(spark, tables[name], tuple(order))
     return EmbeddedDatabase({name: str(mounted_path(location) or location) for name, location in locations.items()})
 
 
@@ -95,10 +89,8 @@ def _open_table(connection: Any, location: str) -> Any:
     return connection.from_arrow(dataset(path, filesystem=storage, partitioning="hive" if partitioned else None))
 
 
-def _sorted_copy(spark: SparkSession, location: str, order: tuple[str, ...], min_bytes: int) -> str:
+def _sorted_copy(spark: SparkSession, location: str, order: tuple[str, ...]) -> str:
     parts = _parts(location)
-    if sum(part.size for part in parts) < min_bytes:
-        return location
     identity = (shared_folder(spark), frozenset((part.path, part.size, part.mtime_ns) for part in parts), order)
     if identity not in _sorted_copies or not _parts(_sorted_copies[identity]):
         path = mounted_path(location)
@@ -110,8 +102,7 @@ def _write_sorted(spark: SparkSession, location: str, order: Sequence[str]) -> s
     rows, keys = spark.read.parquet(location), [*map(F.expr, order)]
     # A fetch checks the statistics of every row group and reads at least one, so the two are kept in balance.
     rows_per_group = max(4096, 4 * math.isqrt(rows.count()))
-    if (n_files := rows.rdd.getNumPartitions()) > _MAX_OVERLAPPING_FILES:
-        rows = rows.repartitionByRange(n_files, *keys, tuple_hash(rows.columns))
+    rows = rows.repartitionByRange(max(1, rows.rdd.getNumPartitions()), *keys, tuple_hash(rows.columns))
     # In such small row groups a dictionary pays off only for the sorted columns.
     layout = {
         "parquet.block.row.count.limit": rows_per_group,

@@ -2,59 +2,49 @@
 
 from __future__ import annotations
 
-import math
-from collections.abc import Callable, Iterator, Mapping, Sequence
+import threading
+from collections.abc import Mapping, Sequence
+from contextlib import suppress
 from dataclasses import replace
-from datetime import date, datetime, timezone
-from functools import reduce
-from itertools import chain, groupby, islice
-from operator import itemgetter
+from functools import partial, reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from keyfan.arguments import require_count, require_text, require_unused
-from keyfan.cluster import checkpoint, new_folder
+from keyfan.arguments import require_text, require_unused
+from keyfan.arrow import local_frame
 from keyfan.functions.conversion import convert
-from keyfan.functions.keys import columns, join_on_keys
-from keyfan.numbering import POSITION, number_as_stored
-from keyfan.plans.batches import BATCH_ID, Batches, in_batch_order
-from keyfan.plans.lookup import AnyLookup
-from keyfan.plans.scan import Scan
-from keyfan.plans.statement import Statement
-from keyfan.sources.base import FOUND, Render, Source
-from keyfan.sources.dialects import Dialect, TypedNull, dialect_of
-
-Batch = tuple[int, list[tuple]]
-"""A batch's tag and the values of its rows."""
-
-# Each separate statement is a branch of a union, and Catalyst slows down on very wide ones.
-_STATEMENTS_PER_WAVE = 256
-
-# A value of each type, from which a null of that type is derived.
-_EXAMPLES = {
-    T.StringType: "a",
-    T.BinaryType: b"a",
-    T.BooleanType: False,
-    T.DateType: date(2000, 1, 1),
-    T.TimestampNTZType: datetime(2000, 1, 1),
-    T.TimestampType: datetime(2000, 1, 1, tzinfo=timezone.utc),
-}
+from keyfan.functions.keys import columns, quoted
+from keyfan.plans.batches import BATCH_ID, Batches
+from keyfan.plans.forms import in_form
+from keyfan.plans.scan import RangeScan, Scan
+from keyfan.plans.statement import Statement, all_of, between, within
+from keyfan.sources.base import Render, Source
+from keyfan.sources.dialects import Dialect, NoLiteral, Subquery, dialect_of
+
+# The days from 1 March of the Julian year 0 to 1 January 1970, and those of a Julian century.
+_JULIAN_EPOCH_DAYS, _JULIAN_CENTURY_DAYS = 719_470, 36_525
 
 
 class JdbcSource(Source):
     """Reads with ``spark.read.jdbc``: rows stay in the JVM, and later filters and projections are pushed down.
 
-    Spark wants the text of every JDBC fetch when the read is planned, so the keys have to be known to the planning
-    process, which holds at most about ``keys_per_wave`` of them. With more, :func:`keyed_scan` reads in ranges where
-    it can, and other reads run in waves into the shared folder. For millions of given keys or lookup requests, a
-    :class:`DbApiSource` is the better choice.
+    Spark wants the text of every JDBC fetch when the read is planned. So the database puts its keys in order, and a
+    fetch asks for the span from the first key of its batch to the last. The planning process holds one row per fetch,
+    however many keys there are. Lookups, given keys and samples of keys have no such form and are refused: they need a
+    :class:`DbApiSource`, which binds values on the executors.
 
     :param url: the JDBC URL.
     :param properties: connection properties such as ``user`` and ``password``, and options of Spark's JDBC reader
         such as ``sessionInitStatement`` or ``connectionProvider``.
-    :param dialect: how the database writes literals. By default it is chosen by the URL.
+    :param dialect: how the database writes literals. By default it is chosen by the URL, and formats for bytes and
+        backslashes that it lacks are found by trying. A key that has no literal even then is named by its place in the
+        order. That is slow, since the fetch lists the keys again, and they must not change during the read.
+    :param old_timestamps: undo the shift that Spark's reader gives to times before October 1582. Without such times,
+        switch it off to have later filters on timestamp columns pushed down too.
     """
 
     def __init__(
@@ -64,7 +54,7 @@ class JdbcSource(Source):
         properties: Mapping[str, str] | None = None,
         *,
         dialect: Dialect | None = None,
-        keys_per_wave: int = 100_000,
+        old_timestamps: bool = True,
         tasks: int | None = None,
         max_connections: int | None = None,
         fetch_size: int = 10_000,
@@ -75,67 +65,127 @@ class JdbcSource(Source):
         self._url = url
         self._properties = {"fetchsize": str(fetch_size), "preferTimestampNTZ": "true", **(properties or {})}
         self._dialect = dialect or dialect_of(url)
-        self.max_keys = require_count("keys_per_wave", keys_per_wave)
-        self.tiles_sql = self._dialect.tiles
+        self._tried_types: set[type] = set()
+        self._learning = threading.RLock()
+        self._old_timestamps = old_timestamps
+        self.forms = self._dialect.forms
 
     def infer_schema(self, statement: Statement) -> T.StructType:
         return T.StructType([T.StructField(field.name, field.dataType) for field in self._read(statement).schema])
 
     def query(self, statement: Statement, schema: T.StructType) -> DataFrame:
-        return self._within_limit(_by_position(self._read(statement), schema))
+        return self._within_limit(self._deliver(self._read(statement), schema))
+
+    def plan_spans(self, scan: Scan, keys: T.StructType, count_as: str | None = None) -> Batches:
+        """Batch the keys in the database's order, nulls first.
+
+        A batch is one row: its first key tuple, its last, the places of the two, and its rows if they are counted.
+        """
+        types = []
+        for key in keys:
+            types += [key.dataType, T.LongType()] if self._needs_tiebreak(key.dataType) else [key.dataType]
+        scan = self._totally_ordered(scan, types)
+        members = [f"key_{member}" for member in range(len(types))]
+        counts = [count_as] if count_as else []
+        layout = T.StructType([*map(T.StructField, [*members, *counts, "place"], [*types, *[T.LongType()] * 2])])
+        numbered = self.query(self._numbered_keys(scan, ["COUNT(*)"] * len(counts)), layout)
+        ends = [f"{end}_by({member}, place) AS {end}_{member}" for end in ("min", "max") for member in members]
+        figures = ["min(place) AS min_place", "max(place) AS max_place", *(f"sum({name}) AS {name}" for name in counts)]
+        # The keys come from one query. Saying so spares the grouping a shuffle.
+        batches = numbered.coalesce(1).groupBy(F.expr(f"(place - 1) DIV {scan.batch_size} AS {BATCH_ID}"))
+        spans = batches.agg(*map(F.expr, ends + figures))
+        rows = _local_rows(spans)
+        n_keys = max((row["max_place"] for row in rows), default=0)
+        return Batches(local_frame(self.spark, [tuple(row.values()) for row in rows], spans.schema), n_keys, len(rows))
+
+    def key_condition(self, scan: Scan, batches: Batches) -> Render:
+        scan = self._totally_ordered(scan, _value_types(batches))
+        return partial(self._batch_condition, scan, scan)
 
     def query_batches(
         self, batches: Batches, render: Render, schema: T.StructType, tag: str | None = None
     ) -> DataFrame:
+        """Each query is a relation of its own, which suits up to some hundreds of them."""
         require_unused(schema.names, *filter(None, [tag]))
 
         def tagged(rows: DataFrame, value: int | None) -> DataFrame:
             return rows.withColumn(tag, F.lit(value).cast("bigint")) if tag else rows
 
-        def read_wave(wave: list[Batch]) -> DataFrame:
-            results = [tagged(_by_position(self._read(render(rows)), schema), value) for value, rows in wave]
-            return reduce(DataFrame.union, results) if results else tagged(self.spark.createDataFrame([], schema), None)
-
-        return self._read_in_waves(batches, tag, read_wave, _STATEMENTS_PER_WAVE)
+        planned = _planned(batches, tag)
+        results = [tagged(self._deliver(self._read(render([row])), schema), value) for value, row in planned]
+        if not results:
+            return tagged(local_frame(self.spark, [], schema), None)
+        return self._within_limit(reduce(DataFrame.union, results))
 
     def fetch(self, scan: Scan, batches: Batches, tag: str | None = None) -> DataFrame:
         """Plan all fetches as the partitions of one relation, wherever the select list allows that."""
+        schema = self.row_schema(scan)
         if tag or not scan.is_row_wise:
-            return super().fetch(scan, batches, tag)
+            condition = self.key_condition(scan, batches)
+            return self.query_batches(batches, lambda batch: scan.query(scan.select, condition(batch)), schema, tag)
+        scan = self._totally_ordered(scan, _value_types(batches))
         outer, hidden = (scan, []) if scan.select.strip() == "*" else self._as_derived_table(scan)
-
-        def predicate(batch: list[tuple]) -> str:
-            return self._dialect.inline(outer.filter_and(outer.batch_condition(batch))).sql
-
-        def read_wave(wave: list[Batch]) -> DataFrame:
-            rows = self._load(outer.table, scan.prefix, [predicate(batch) for _, batch in wave])
-            rows = rows.drop(*rows.columns[len(rows.columns) - len(hidden) :])
-            return rows if scan.schema is None else _by_position(rows, self.row_schema(scan))
-
-        return self._read_in_waves(batches, None, read_wave, self.max_keys)
-
-    def look_up(self, inputs: DataFrame, lookup: AnyLookup, keep: Sequence[str], outer: bool) -> DataFrame:
-        """Ask for each distinct request once, and join the answers back to the input."""
-        lookup = replace(lookup, arrays=False)
-        bound = [f"_bound_{place}" for place in range(len(lookup.bind))]
-        work = inputs.select(*(value.alias(name) for value, name in zip(columns(lookup.bind), bound)), *columns(keep))
-        nulls = tuple(TypedNull(_EXAMPLES.get(type(work.schema[name].dataType), 0)) for name in bound)
-        answer = self.answer_schema(lookup, nulls)
-        added = [*answer.names, FOUND] if outer else answer.names
-        require_unused(keep, *added)
-
-        def render(rows: list[tuple]) -> Statement:
-            return lookup.query(
-                [(row[-1], tuple(null if value is None else value for value, null in zip(row, nulls))) for row in rows]
-            )
-
-        work = checkpoint(work)
-        requests = number_as_stored(work.select(*bound).distinct()).in_batches(lookup.batch_size, keep_position=True)
-        answers = self.query_batches(requests, render, T.StructType([T.StructField("_request", T.LongType()), *answer]))
-        answered = requests.rows.select(*bound, F.col(POSITION).alias("_request")).join(answers, "_request")
-        joined = join_on_keys(work, answered, bound, "left" if outer else "inner")
-        found = [F.col("_request").isNotNull().alias(FOUND)] if outer else []
-        return joined.select(*columns([*keep, *answer.names]), *found)
+        conditions = (self._batch_condition(scan, outer, [row]) for _, row in _planned(batches, tag))
+        predicates = [self._dialect.inline(outer.filter_and(condition)).sql for condition in conditions]
+        rows = self._load(outer.table, scan.prefix, predicates)
+        return self._within_limit(self._deliver(rows.drop(*rows.columns[-len(hidden) :]) if hidden else rows, schema))
+
+    def _needs_tiebreak(self, data_type: T.DataType) -> bool:
+        return isinstance(data_type, T.BinaryType) and self.forms.binary_tiebreak is not None
+
+    def _totally_ordered(self, scan: Scan, span_types: Sequence[T.DataType]) -> Scan:
+        """The scan with a tiebreak after each key that needs one. The types are those of a span, tiebreaks included."""
+        keys: list[str] = []
+        for key in scan.keys:
+            tied = self._needs_tiebreak(span_types[len(keys)])
+            keys += [key, self.forms.binary_tiebreak.format(key=key)] if tied else [key]
+        if isinstance(scan, RangeScan) and len(keys) > 1:
+            raise TypeError("this database can't read in ranges of a binary key; use keyed_scan")
+        return replace(scan, keys=keys)
+
+    def _batch_condition(self, scan: Scan, outer: Scan, batch: list[tuple]) -> Statement:
+        """What the rows of a batch satisfy, by the names that ``outer`` has for the keys of ``scan``."""
+        if isinstance(scan, RangeScan):
+            return outer.batch_condition(batch)
+        (span,), width = batch, len(scan.keys)
+        first_place, last_place, *cut = span[2 * width :]
+        first = self._writable(scan, span[:width], first_place)
+        conditions = [between(outer.keys, first, self._writable(scan, span[width : 2 * width], last_place))]
+        if scan.null_keys == "drop":
+            conditions.append(outer.keys_present())
+        return all_of([*conditions, *(within(outer.cut_by, *cut[:2]) if cut else [])])
+
+    def _writable(self, scan: Scan, key_tuple: tuple, place: int) -> tuple:
+        """The key tuple at ``place``, with a subquery for each member that has no literal."""
+
+        def writable(member: int, value: object) -> object:
+            if self._can_write(scan, value):
+                return value
+            by_place = self._numbered_keys(scan).wrapped(f"key_{member}", f"WHERE place = {place:d}")
+            return Subquery(self._dialect.inline(by_place).sql)
+
+        return tuple(writable(member, value) for member, value in enumerate(key_tuple))
+
+    def _can_write(self, scan: Scan, value: object) -> bool:
+        with suppress(NoLiteral):
+            return bool(self._dialect.literal(value))
+        with self._learning:
+            if type(value) in self._tried_types:
+                return False
+            self._tried_types.add(type(value))
+            self._dialect = self._dialect.learn(value, partial(self._echo, scan))
+            return self._can_write(scan, value)
+
+    def _echo(self, scan: Scan, literal: str) -> object:
+        """What the database makes of a literal, or ``None`` if it rejects it."""
+        one_row = scan.query("COUNT(*) AS n", Statement("1 = 0"))
+        with suppress(Py4JJavaError, PySparkException), self._turn:
+            return self._read(one_row.wrapped(f"{literal} AS echoed")).first()[0]
+        return None
+
+    def _numbered_keys(self, scan: Scan, totals: Sequence[str] = ()) -> Statement:
+        order = ", ".join(f"CASE WHEN key_{at} IS NULL THEN 0 ELSE 1 END, key_{at}" for at in range(len(scan.keys)))
+        return in_form(self.forms.numbered, scan.without_null_keys().key_query(totals=totals), order=order)
 
     def _as_derived_table(self, scan: Scan) -> tuple[Scan, list[str]]:
         """A scan of all columns of a subquery that holds the select list, and the columns that this adds at the end.
@@ -159,41 +209,40 @@ class JdbcSource(Source):
         if prefix:
             reader = reader.option("prepareQuery", f"{prefix}\n")
         with self._turn:
-            rows = reader.jdbc(self._url, table, predicates=predicates)
-        if any(isinstance(field.dataType, T.TimestampNTZType) for field in rows.schema):
+            return reader.jdbc(self._url, table, predicates=predicates)
+
+    def _deliver(self, rows: DataFrame, schema: T.StructType) -> DataFrame:
+        """The rows in ``schema``, with wall-clock times as the database holds them."""
+        if wall_clock := [name for name, kind in rows.dtypes if kind == "timestamp_ntz"]:
             _require_utc(self.spark)
-        return rows
+            if self._old_timestamps:
+                rows = rows.withColumns({name: _unshifted(quoted(name)) for name in wall_clock})
+        return _by_position(rows, schema)
 
-    def _read_in_waves(
-        self, batches: Batches, tag: str | None, read_wave: Callable[[list[Batch]], DataFrame], max_batches: int
-    ) -> DataFrame:
-        rows_per_batch = math.ceil(batches.n_rows / batches.n_batches) if batches.n_rows else 1
-        wave_size = max(1, min(max_batches, self.max_keys // rows_per_batch))
-        pending = self._each_batch(batches, tag)
-        waves = iter(lambda: list(islice(pending, wave_size)), [])
-        first = read_wave(next(waves, []))
-        if (second := next(waves, None)) is None:
-            return self._within_limit(first)
-        folders = []
-        for rows in chain([first], map(read_wave, chain([second], waves))):
-            folders.append(new_folder(self.spark, "wave"))
-            with self._turn:
-                rows.coalesce(self._task_limit or self.parallelism).write.parquet(folders[-1])
-        return self.spark.read.schema(first.schema).parquet(*folders)
-
-    def _each_batch(self, batches: Batches, tag: str | None) -> Iterator[Batch]:
-        """The batches one after another, of which about one wave's worth is in memory."""
-        n_parts = math.ceil(batches.n_rows / self.max_keys)
-        parts = batches.rows.repartition(n_parts, BATCH_ID) if n_parts > 1 else batches.rows.coalesce(1)
-        for (_, value), members in groupby(_local_rows(in_batch_order(parts, tag)), itemgetter(0, 1)):
-            yield value, [row[2:] for row in members]
-
-
-def _local_rows(frame: DataFrame) -> Iterator[tuple]:
-    """The rows, one partition at a time. An instant gets its zone back, which tells it from a wall-clock time."""
-    is_instant = [isinstance(field.dataType, T.TimestampType) for field in frame.schema]
-    for row in frame.toLocalIterator():
-        yield tuple(value.astimezone() if zoned and value else value for value, zoned in zip(row, is_instant))
+
+def _planned(batches: Batches, tag: str | None) -> list[tuple[int, tuple]]:
+    """The tag and the values of each batch's one row."""
+    rows = _local_rows(batches.rows.limit(batches.n_batches + 1))
+    if len({row[BATCH_ID] for row in rows}) < len(rows):
+        raise ValueError("a JdbcSource takes only the batches that were planned for it, which have one row each")
+    return [(row[tag or BATCH_ID], tuple(value for name, value in row.items() if name != BATCH_ID)) for row in rows]
+
+
+def _value_types(batches: Batches) -> list[T.DataType]:
+    return [field.dataType for field in batches.rows.schema if field.name != BATCH_ID]
+
+
+def _local_rows(frame: DataFrame) -> list[dict]:
+    """Collect rows. An instant gets its zone back, which tells it from a wall-clock time."""
+    instants = [name for name, kind in frame.dtypes if kind == "timestamp"]
+    return [row.asDict() | {name: row[name].astimezone() for name in instants if row[name]} for row in frame.collect()]
+
+
+def _unshifted(time: str) -> Column:
+    """JDBC reads an old date as Julian and Spark shows that day as Gregorian. They part by three days in 400 years."""
+    century = f"((unix_date(CAST({time} AS DATE)) + {_JULIAN_EPOCH_DAYS}) DIV {_JULIAN_CENTURY_DAYS})"
+    shift = f"make_dt_interval(CAST({century} - {century} DIV 4 - 2 AS INT))"
+    return F.expr(f"IF({time} < TIMESTAMP_NTZ '1582-10-15', {time} - {shift}, {time})")
 
 
 def _by_position(rows: DataFrame, schema: T.StructType) -> DataFrame:
@@ -201,6 +250,8 @@ def _by_position(rows: DataFrame, schema: T.StructType) -> DataFrame:
         raise ValueError(f"the query returns {len(rows.columns)} columns, but the schema names {schema.names}")
     if rows.schema.simpleString() == schema.simpleString():
         return rows
+    if [field.dataType for field in rows.schema] == [field.dataType for field in schema]:
+        return rows.toDF(*schema.names)
     return rows.select(
         *(
             convert(value, found.dataType, wanted.dataType, wanted.name).alias(wanted.name)
@@ -211,7 +262,7 @@ def _by_position(rows: DataFrame, schema: T.StructType) -> DataFrame:
 
 def _require_utc(spark: SparkSession) -> None:
     """JDBC hands over a wall-clock time as an instant in the JVM's zone. Elsewhere than in UTC that shifts it."""
-    zones = spark._jvm.java.util.TimeZone
+    zones = getattr(spark._jvm, "java.util.TimeZone")
     if not zones.getDefault().hasSameRules(zones.getTimeZone("UTC")):
         raise RuntimeError(
             "timestamps without a zone need -Duser.timezone=UTC in the Java options of all Spark processes; "

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from keyfan.arguments import require_texts
+from keyfan.cluster import checkpoint
 from keyfan.functions.keys import columns
 from keyfan.operators.lookup import look_up
 from keyfan.operators.sync import refresh_keys
@@ -37,7 +38,9 @@ def answer_requests(
 
     def answer(arrived: DataFrame, micro_batch: int) -> None:
         if micro_batch > target.notes["micro_batch"]:
-            target.append(look_up(source, lookup, arrived, keep=identity), notes={"micro_batch": micro_batch})
+            # A lookup samples its input first, and the rows must pass through the stream's state only once.
+            answers = look_up(source, lookup, checkpoint(arrived), keep=identity)
+            target.append(answers, notes={"micro_batch": micro_batch})
         else:
             # The answers were stored just before a stop. The rows still have to pass through the stream's state.
             arrived.write.format("noop").mode("append").save()

@@ -1,4 +1,4 @@
-"""A growing database table as a Structured Streaming source."""
+"""Follow a growing database table with Structured Streaming."""
 
 from __future__ import annotations
 
@@ -11,17 +11,36 @@ import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.datasource import DataSource, DataSourceStreamReader, InputPartition
+from pyspark.sql.streaming import StreamingQuery
 
 from keyfan.arguments import require_text
 from keyfan.arrow import arrow_schema, python_rows
 from keyfan.cluster import ship_package
 from keyfan.operators.discovery import mark_schema, type_of
 from keyfan.operators.ranges import ranges_between, tile_query, tile_schema
+from keyfan.operators.sync import append_new_rows
+from keyfan.plans.forms import QueryForms
 from keyfan.plans.marks import between_marks, mark_from_json, mark_to_json
 from keyfan.plans.scan import Scan
-from keyfan.plans.statement import TILES, Statement, within
+from keyfan.plans.statement import Statement, within
+from keyfan.sinks.stored_table import StoredTable
+from keyfan.sources.base import Source
 from keyfan.sources.cursors import Session
 from keyfan.sources.dbapi import DbApiSource
+from keyfan.streaming.runner import Trigger, start
+
+
+def mirror_table(
+    source: Source, scan: Scan, mark_by: str, target: StoredTable, *, trigger: Trigger | None = None
+) -> StreamingQuery:
+    """Keep ``target`` equal to a table that only grows, by a run of :func:`append_new_rows` in every micro-batch.
+
+    Each row arrives exactly once, also one that is added later with the newest mark or with none. Telling those from
+    the rows that came before takes the stored rows, which is why this owns its sink and :func:`stream_scan` can't.
+    """
+    ticks = source.spark.readStream.format("rate-micro-batch").option("rowsPerBatch", 1).load()
+    writer = ticks.writeStream.foreachBatch(lambda *_: append_new_rows(source, scan, target, mark_by))
+    return start(source.spark, writer, target.path, trigger)
 
 
 def stream_scan(source: DbApiSource, scan: Scan, mark_by: str, *, until: str | None = None) -> DataFrame:
@@ -30,13 +49,14 @@ def stream_scan(source: DbApiSource, scan: Scan, mark_by: str, *, until: str | N
     A micro-batch is read in parallel, in even ranges of the scan's one key. The mark is the stream's offset, so a
     query with a checkpoint resumes where it stopped, and a file sink gets each row once.
 
-    :param mark_by: a column that grows as rows are inserted, such as an insertion time or a sequence number.
+    :param mark_by: a column in which every new row exceeds all marks so far, such as a sequence number. For one that
+        new rows can tie on or leave null, such as an insertion time, use :func:`mirror_table`.
     :param until: an aggregate that gives each micro-batch its mark, by default ``MAX(mark_by)``. Where transactions
         can commit out of order, give one that lags by the length of the longest. If it ever falls below rows
         that were already read, those are read again.
     """
     if not isinstance(source, DbApiSource) or source.max_connections is not None:
-        raise ValueError("a stream needs a DbApiSource without max_connections; append_new_rows takes any source")
+        raise ValueError("a stream needs a DbApiSource without max_connections; mirror_table takes any source")
     if not scan.is_row_wise:
         raise ValueError("a stream divides rows between fetches, so the select list must be row-wise")
     require_text("mark_by", mark_by)
@@ -44,6 +64,7 @@ def stream_scan(source: DbApiSource, scan: Scan, mark_by: str, *, until: str | N
     schema = source.row_schema(scan)
     reader = _MarkReader(
         open_session=source.open_session,
+        forms=source.forms,
         scan=scan.without_null_keys(),
         mark_by=mark_by,
         until=f"MAX({mark_by})" if until is None else require_text("until", until),
@@ -79,6 +100,7 @@ class _MarkReader(DataSourceStreamReader):
     """Offsets are empty before the first read, and afterwards hold the mark, which is null for a table without one."""
 
     open_session: Callable[[], Session]
+    forms: QueryForms
     scan: Scan
     mark_by: str
     until: str
@@ -97,7 +119,7 @@ class _MarkReader(DataSourceStreamReader):
     def partitions(self, start: dict, end: dict) -> list[InputPartition]:
         since, until = (mark_from_json(offset.get("mark")) for offset in (start, end))
         new = between_marks(self.scan, self.mark_by, since, until, first_read=not start)
-        tiles = self._ask(tile_query(TILES, new.values_query(new.single_key), self.n_ranges), self.tile_schema)
+        tiles = self._ask(tile_query(self.forms, new.values_query(new.single_key), self.n_ranges), self.tile_schema)
         fetches = (new.query(new.select, *within(new.single_key, *bounds)) for bounds in ranges_between(tiles))
         return [*map(InputPartition, fetches)]
 

@@ -43,6 +43,12 @@ def any_database(request, spark, tmp_path):
     return request.param(spark, tmp_path)
 
 
+@pytest.fixture(params=[DuckDb, Sqlite])
+def binding_database(request, spark, tmp_path):
+    """The databases whose connections bind values on the executors, as lookups and given keys need."""
+    return request.param(spark, tmp_path)
+
+
 @pytest.fixture
 def duck(spark, tmp_path):
     return DuckDb(spark, tmp_path)

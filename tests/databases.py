@@ -64,9 +64,11 @@ class Recorder:
                 if before_statement:
                     before_statement(sql, params)
                 cursor.execute(sql, params)
+                wrapper.description = cursor.description
 
             passed_on = [name for name in ("to_arrow_reader", "fetchmany", "close") if hasattr(cursor, name)]
-            return SimpleNamespace(execute=execute, **{name: getattr(cursor, name) for name in passed_on})
+            wrapper = SimpleNamespace(execute=execute, **{name: getattr(cursor, name) for name in passed_on})
+            return wrapper
 
         def connect_and_note():
             connection = connect()
@@ -115,7 +117,7 @@ class Database:
         return DbApiSource(self.spark, connect, retry_wait=retry_wait, **options)
 
     def declare(self, description, schema=ITEM_SCHEMA, **key_types):
-        """Add the types that this database can't report to a scan or a lookup."""
+        """Add the types that this database doesn't report to a scan or a lookup."""
         return description
 
 

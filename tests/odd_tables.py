@@ -17,6 +17,7 @@ SCHEMAS = {
     "sites": "site_code string, site_name string, district string, shard string, active boolean",
     "meters": METER_SCHEMA,
     "meters_copy": METER_SCHEMA,
+    "meter_versions": f"version_id bigint, {METER_SCHEMA}, valid_from timestamp_ntz, deleted boolean",
     "edge_keys": """
         id bigint, s string, n int, d decimal(12,2), f float, dt date, ts timestamp_ntz, flag boolean, big bigint,
         dbl double, bin binary""",
@@ -97,4 +98,10 @@ def odd_rows():
         "lookup_requests": with_repeats(draw(range(80), METERS, SITES, CHANNELS, TIMES, TIMES, TIMES[1:])),
         "change_notices": with_repeats(draw(range(14), [*IDS, 404], SITES, ["update", "delete"], TIMES[1:], TIMES[1:])),
         "orders": draw(range(90), prices, SITES),
+        "meter_versions": [
+            (number, *meter, datetime(2024, month, day), deleted)
+            for number, meter, month, day, deleted in draw(
+                range(90), meters + draw(IDS, *meter_columns), [9, 10, 11, 12], [1, 15], [False, False, True]
+            )
+        ],
     }

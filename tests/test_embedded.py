@@ -20,7 +20,7 @@ def table_file(spark, tmp_path):
 
 
 def indexed(spark, path, order):
-    return keyfan.embedded_database(spark, {"items": str(path)}, {"items": [order]}, min_indexed_bytes=0)
+    return keyfan.embedded_database(spark, {"items": str(path)}, {"items": [order]})
 
 
 def read_items(spark, database):

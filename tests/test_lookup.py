@@ -27,15 +27,15 @@ def requests(spark):
 
 
 @pytest.mark.parametrize("batch_size", [1, 3])
-def test_each_input_row_gets_its_whole_answer(any_database, requests, batch_size):
-    lookup = any_database.declare(Lookup(BY_CHANNEL, ["wanted", "below"], batch_size=batch_size), ANSWER_SCHEMA)
-    answers = keyfan.look_up(any_database.with_items().source(), lookup, requests)
+def test_each_input_row_gets_its_whole_answer(binding_database, requests, batch_size):
+    lookup = binding_database.declare(Lookup(BY_CHANNEL, ["wanted", "below"], batch_size=batch_size), ANSWER_SCHEMA)
+    answers = keyfan.look_up(binding_database.with_items().source(), lookup, requests)
     assert bag(answers) == bag(answer for request in REQUESTS for answer in answers_to(request))
 
 
-def test_a_left_lookup_keeps_inputs_without_an_answer(any_database, requests):
-    lookup = any_database.declare(Lookup(BY_CHANNEL, ["wanted", "below"], batch_size=4), ANSWER_SCHEMA)
-    source = any_database.with_items().source()
+def test_a_left_lookup_keeps_inputs_without_an_answer(binding_database, requests):
+    lookup = binding_database.declare(Lookup(BY_CHANNEL, ["wanted", "below"], batch_size=4), ANSWER_SCHEMA)
+    source = binding_database.with_items().source()
     answers = keyfan.look_up(source, lookup, requests, keep=["request", "wanted"], how="left")
     found = [(*request[:2], *answer, True) for request in REQUESTS for answer in answers_to(request)]
     missing = [(*request[:2], None, None, False) for request in REQUESTS if not answers_to(request)]
@@ -68,9 +68,9 @@ def test_aggregates_and_limits_apply_to_each_request_of_a_batch(duck, requests,
     assert bag(counts) == bag((request[0], min(4, len(answers_to(request)))) for request in REQUESTS)
 
 
-def test_no_input_gives_no_rows_and_the_full_schema(any_database, requests):
-    lookup = any_database.declare(Lookup(BY_CHANNEL, ["wanted", "below"]), ANSWER_SCHEMA)
-    answers = keyfan.look_up(any_database.with_items().source(), lookup, requests.limit(0), keep=["request"])
+def test_no_input_gives_no_rows_and_the_full_schema(binding_database, requests):
+    lookup = binding_database.declare(Lookup(BY_CHANNEL, ["wanted", "below"]), ANSWER_SCHEMA)
+    answers = keyfan.look_up(binding_database.with_items().source(), lookup, requests.limit(0), keep=["request"])
     assert answers.schema.simpleString().lower() == "struct<request:int,id:bigint,label:string>"
     assert answers.isEmpty()
 
@@ -84,23 +84,44 @@ def test_a_hot_request_is_asked_once_per_task_and_its_answers_are_not_shuffled(s
     assert len(duck.log.statements()) == 3
 
 
-def test_the_large_answer_of_a_repeated_request_is_spread_over_the_tasks(spark, duck):
+def test_the_large_answer_of_a_repeated_request_can_be_spread_over_all_tasks(spark, duck):
     inputs = spark.range(4000, numPartitions=1).selectExpr("IF(id < 400, 70, 0) AS below")
-    answers = keyfan.look_up(duck.with_items().source(), Lookup("SELECT id FROM items WHERE id < ?", ["below"]), inputs)
+    lookup = Lookup("SELECT id FROM items WHERE id < ?", ["below"], in_ranges=False)
+    answers = keyfan.look_up(duck.with_items().source(), lookup, inputs)
     assert task_sizes(answers) == [100 * len(ITEMS)] * 4
 
 
 def test_in_ranges_equal_requests_meet_in_one_task_while_a_hot_one_is_spread(spark, duck):
     inputs = spark.range(9000).selectExpr("id AS request", "IF(id % 3 = 0, 50, id % 40 + 21) AS wanted")
-    lookup = Lookup("SELECT label FROM items WHERE id = ?", ["wanted"], in_ranges=True)
+    lookup = Lookup("SELECT label FROM items WHERE id = ?", ["wanted"])
     sizes = task_sizes(keyfan.look_up(duck.with_items().source(tasks=9), lookup, inputs, keep=["request"]))
     assert sum(sizes) == 9000 and max(sizes) < 1500
     assert len(duck.log.statements()) < 40 + 9
 
 
+def test_each_task_asks_for_a_narrow_range_of_keys(spark, duck):
+    lookup = Lookup("SELECT label FROM items WHERE id = ?", ["wanted"], batch_size=1000, lateral=True, arrays=True)
+    keyfan.look_up(duck.with_items().source(), lookup, spark.range(400).selectExpr("id * 7 % 400 AS wanted")).collect()
+    asked = [wanted for _, (_, wanted) in duck.log.statements()]
+    assert len(asked) == 4
+    assert all(max(wanted) - min(wanted) == len(wanted) - 1 for wanted in asked)
+
+
+@pytest.mark.parametrize("arrays", [True, False])
+def test_nulls_do_not_alter_the_statement(duck, requests, arrays):
+    lookup = Lookup(BY_CHANNEL, ["wanted", "below"], lateral=True, arrays=arrays)
+    keyfan.look_up(duck.with_items().source(), lookup, requests).collect()
+    assert len({sql for sql, _ in duck.log.statements()}) == 1
+
+
+def test_a_lookup_through_a_module_without_arrow_needs_its_schema(sqlite, requests):
+    with pytest.raises(TypeError, match="declare the lookup's schema"):
+        keyfan.look_up(sqlite.with_items().source(), Lookup(BY_CHANNEL, ["wanted", "below"]), requests)
+
+
 def test_a_kept_column_can_be_of_any_type(spark, duck):
     inputs = spark.sql("SELECT 2 AS wanted, map('a', array(1)) AS extra")
-    lookup = Lookup("SELECT label FROM items WHERE id = ?", ["wanted"], in_ranges=True)
+    lookup = Lookup("SELECT label FROM items WHERE id = ?", ["wanted"])
     assert keyfan.look_up(duck.with_items().source(), lookup, inputs, keep=["extra"]).collect() == [({"a": [1]}, "A")]
 
 
@@ -126,9 +147,9 @@ def assert_ancestors(database, parents, starts, **options):
     assert bag(keyfan.look_up_ancestors(source, scan, "parent", requested, **options)) == bag(expected)
 
 
-def test_chains_end_at_roots_missing_parents_and_rings(any_database):
+def test_chains_end_at_roots_missing_parents_and_rings(binding_database):
     parents = {1: None, 2: 1, 3: 2, 4: 99, 5: 5, 6: 7, 7: 8, 8: 6, 9: 6, 10: 5, 11: 1}
-    assert_ancestors(any_database, parents, [3, 3, 4, 5, 7, 9, 10, 42, None])
+    assert_ancestors(binding_database, parents, [3, 3, 4, 5, 7, 9, 10, 42, None])
 
 
 def test_only_requested_rows_and_their_ancestors_are_asked_for_and_each_once(duck):
@@ -144,12 +165,12 @@ def test_chains_have_no_depth_limit(duck):
     assert_ancestors(duck, {node: node - 1 for node in range(300)}, list(range(299, 0, -18)))
 
 
-@pytest.mark.parametrize("database, recurse_after", [("duck", 0), ("sqlite", 2)])
-def test_the_database_can_finish_long_chains_and_rings_in_one_step(request, database, recurse_after):
+@pytest.mark.parametrize("database", ["duck", "sqlite"])
+def test_the_database_can_finish_long_chains_and_rings_in_one_step(request, database):
     database, generator = request.getfixturevalue(database), random.Random(3)
     tangle = {node: generator.choice([None, *range(45)]) for node in range(40)}
     long_ring = {node: 100 + (node + 1) % 500 for node in range(100, 600)}
     long_chain = {node: node - 1 for node in range(1000, 2000)}
     starts = [*range(0, 40, 3), 100, 1500, 1999]
-    assert_ancestors(database, {**tangle, **long_ring, **long_chain}, starts, recurse_after=recurse_after)
+    assert_ancestors(database, {**tangle, **long_ring, **long_chain}, starts, recursive=True)
     assert len(database.log.statements()) < 15

@@ -1,5 +1,7 @@
 """A table that grows between and during the runs of a stream."""
 
+from datetime import datetime
+
 import pytest
 from pyspark.errors import StreamingQueryException
 
@@ -49,6 +51,16 @@ def test_a_running_stream_follows_a_table_that_starts_empty_and_can_lag(spark, s
     assert bag(spark.table("followed")) == bag(row for row in ITEMS if row[0] <= 64)
 
 
+def test_a_mirror_also_gets_the_rows_that_arrive_later_at_the_same_mark_or_without_one(duck, open_table):
+    time, later = datetime(2024, 3, 10, 2, 30), datetime(2024, 3, 10, 2, 31)
+    rows = []
+    for arrived in ([(1, time)], [(2, time), (3, None), (4, later), (1, time)], [(4, later), (3, None)], []):
+        rows += arrived
+        source = duck.load("events", "id int, stored timestamp_ntz", rows).source()
+        keyfan.mirror_table(source, Scan("events", ["id"]), "stored", open_table()).awaitTermination()
+        assert bag(open_table().read().drop("run_no")) == bag(rows)
+
+
 def test_a_stream_refuses_what_it_can_not_honour(duck, derby):
     for source, scan in [
         (derby.source(), BY_LABEL),

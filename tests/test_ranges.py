@@ -6,7 +6,6 @@ import pytest
 
 import keyfan
 from keyfan import Scan
-from keyfan.plans.batches import Batches
 from tests.databases import ITEMS, TYPED_KEYS
 from tests.results import bag, task_sizes
 
@@ -14,24 +13,32 @@ from tests.results import bag, task_sizes
 @pytest.mark.parametrize("keys, ordered", [(["id", "channel"], True), (["channel", "id"], False)])
 def test_discovery_in_ranges_finds_each_key_once(any_database, keys, ordered):
     source = any_database.with_items().source()
-    scan = any_database.declare(Scan("items", keys, batch_size=8, many_keys=True, cut_above=1))
+    scan = any_database.declare(Scan("items", keys, batch_size=8, many_keys=True))
     assert len(task_sizes(keyfan.distinct_keys(source, scan))) >= 3
     batches = keyfan.plan_batches(source, scan, ordered=ordered)
-    assert bag(batches.rows.groupBy("batch_id").count()) == bag(enumerate([8] * 8 + [6]))
+    keys_per_fetch = source.fetch(scan, batches, tag="batch_id").distinct().groupBy("batch_id").count()
+    assert bag(keys_per_fetch) == bag(enumerate([8] * 8 + [6]))
     assert bag(source.fetch(scan, batches)) == bag(ITEMS)
 
 
-@pytest.mark.parametrize("cut_above, n_queries", [(1, 4), (30, 2), (70, 1)])
-def test_fewer_keys_are_found_by_fewer_queries(duck, cut_above, n_queries):
-    counts = keyfan.key_counts(duck.with_items().source(), Scan("items", ["id"], many_keys=True, cut_above=cut_above))
+def test_whole_number_keys_are_found_in_parallel_and_nothing_is_sorted(duck):
+    counts = keyfan.key_counts(duck.with_items().source(), Scan("items", ["id"], many_keys=True))
     assert bag(counts) == bag(Counter(row[0] for row in ITEMS).items())
-    assert sum(" AS key_" in sql for sql, _ in duck.log.statements()) == n_queries
+    assert [" AS key_" in sql for sql, _ in duck.log.statements()] == [False] + [True] * 4
+    assert not any("ORDER BY" in sql or "DISTINCT" in sql for sql, _ in duck.log.statements())
+
+
+def test_a_sample_cuts_a_large_skewed_key_evenly(duck):
+    scan = Scan("(SELECT range * range AS id, 'hot' AS label FROM range(400000)) squares", ["label"], cut_by="id")
+    sizes = dict(keyfan.split_hot_keys(duck.source(), scan, 0.25).groupBy("range_no").count().collect())
+    assert sizes == pytest.approx(dict.fromkeys([1, 2, 3, 4], 100_000), rel=0.1)
+    assert sum(sizes.values()) == 400_000
 
 
 def test_ranges_follow_the_collation_of_the_database(sqlite):
     rows = list(enumerate(["a", "A", "B", "b", "c", "C", "D", "d", "_", None] * 3))
     source = sqlite.load("words", "id int, word string COLLATE NOCASE", rows).source()
-    scan = sqlite.declare(Scan("words", ["word"], many_keys=True, cut_above=1), "id int, word string")
+    scan = sqlite.declare(Scan("words", ["word"], many_keys=True), "id int, word string")
     assert keyfan.distinct_keys(source, scan).count() == 6
     assert bag(keyfan.keyed_scan(source, scan)) == bag(keyfan.range_scan(source, scan, 7)) == bag(rows)
 
@@ -99,7 +106,7 @@ def test_rows_without_a_value_to_cut_by_are_fetched_once(duck):
 def test_a_scan_that_cuts_gives_no_task_a_whole_hot_key(spark, duck, given_keys):
     rows = [(number, None if number % 5 else f"key {number % 100}", 0, 0.0) for number in range(50_000)]
     source = duck.with_items(rows).source()
-    scan = Scan("items", ["label"], batch_size=3, cut_by="id", cut_above=10_000)
+    scan = Scan("items", ["label"], batch_size=3, cut_by="id")
     if given_keys:
         keys = spark.createDataFrame([*{row[1:2] for row in rows}, ("absent",)], "label string")
         fetched = keyfan.fetch_keys(source, scan, keys)
@@ -113,33 +120,32 @@ def test_a_scan_that_cuts_gives_no_task_a_whole_hot_key(spark, duck, given_keys)
 def test_keys_that_overload_a_task_only_together_are_cut_together(any_database):
     rows = [(number, f"{number % 10 if number < 400 else number:03d}", 0, 0.0) for number in range(500)]
     source = any_database.with_items(rows).source()
-    scan = any_database.declare(Scan("items", ["label"], batch_size=10, cut_by="id", cut_above=1))
+    scan = any_database.declare(Scan("items", ["label"], batch_size=10, cut_by="id"))
     batches = keyfan.plan_batches(source, scan)
     fetched = source.fetch(scan, batches)
     assert bag(fetched) == bag(rows)
     assert max(task_sizes(fetched)) <= 130
-    assert batches.rows.count() == batches.n_rows
+    assert batches.n_rows == 110
 
 
-@pytest.mark.parametrize("cut_above", [1, 1000])
-def test_keys_are_left_whole_when_none_is_hot(any_database, cut_above):
+def test_keys_are_left_whole_when_none_is_hot(any_database):
     source = any_database.with_items().source()
-    scan = any_database.declare(Scan("items", ["label", "id"], batch_size=4, cut_by="id", cut_above=cut_above))
+    scan = any_database.declare(Scan("items", ["label", "id"], batch_size=4, cut_by="id"))
     batches = keyfan.plan_batches(source, scan)
     assert (batches.n_rows, batches.n_batches) == (70, 18)
     assert bag(source.fetch(scan, batches)) == bag(ITEMS)
 
 
-def test_ranges_apply_to_a_column_that_is_not_selected(spark, any_database):
-    ranges = [(0, None, 4.0, 0), (0, 4.0, 9.0, 1), (0, 9.0, None, 2)]
-    batches = Batches(spark.createDataFrame(ranges, "channel int, lower double, upper double, batch_id bigint"), 3, 3)
+def test_ranges_apply_to_a_column_that_is_not_selected(any_database):
+    source = any_database.with_items().source()
     scan = any_database.declare(Scan("items", ["channel"], select="id", cut_by="amount"), "id bigint")
-    assert bag(any_database.with_items().source().fetch(scan, batches)) == bag(row[:1] for row in ITEMS if row[2] == 0)
+    batches = keyfan.plan_batches(source, scan)
+    assert not batches.rows.where("range_no > 1").isEmpty()
+    assert bag(source.fetch(scan, batches)) == bag(row[:1] for row in ITEMS)
 
 
-@pytest.mark.parametrize("cut_above", [1, 1000])
-def test_an_export_that_cuts_hot_keys_can_be_continued(duck, open_table, cut_above):
-    source, scan = duck.with_items().source(), Scan("items", ["channel"], cut_by="id", cut_above=cut_above)
+def test_an_export_that_cuts_hot_keys_can_be_continued(duck, open_table):
+    source, scan = duck.with_items().source(), Scan("items", ["channel"], cut_by="id")
     last = keyfan.plan_export(source, scan, open_table()).n_batches - 1
     assert not keyfan.resume_export(source, scan, open_table(), max_batches=last).complete
     assert keyfan.resume_export(source, scan, open_table()).complete

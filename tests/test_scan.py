@@ -152,17 +152,17 @@ def test_key_counts(any_database):
     assert bag(counts) == bag(Counter(row[2] for row in ITEMS).items())
 
 
-def test_given_keys_are_fetched_once_without_discovery(spark, any_database):
+def test_given_keys_are_fetched_once_without_discovery(spark, binding_database):
     keys = spark.createDataFrame([(1,), (1,), (None,), (99,)], "channel int")
-    scan = any_database.declare(Scan("items", ["channel"]))
-    rows = keyfan.fetch_keys(any_database.with_items().source(), scan, keys)
+    scan = binding_database.declare(Scan("items", ["channel"]))
+    rows = keyfan.fetch_keys(binding_database.with_items().source(), scan, keys)
     assert bag(rows) == bag(row for row in ITEMS if row[2] in (1, None))
 
 
-def test_missing_keys_are_those_without_a_row_that_passes_the_filter(spark, any_database):
+def test_missing_keys_are_those_without_a_row_that_passes_the_filter(spark, binding_database):
     keys = spark.createDataFrame([(1,), (0,), (0,), (None,), (99,)], "channel int")
-    scan = any_database.declare(Scan("items", ["channel"], where="id IN (1, 3)"))
-    assert bag(keyfan.missing_keys(any_database.with_items().source(), scan, keys)) == bag([(0,), (99,)])
+    scan = binding_database.declare(Scan("items", ["channel"], where="id IN (1, 3)"))
+    assert bag(keyfan.missing_keys(binding_database.with_items().source(), scan, keys)) == bag([(0,), (99,)])
 
 
 def test_an_unsplit_query(any_database):
@@ -228,3 +228,10 @@ def test_an_extract_checks_its_arguments_before_connecting(duck, options):
     with pytest.raises(ValueError):
         keyfan.extract(duck.with_items().source(), Scan("items", ["label"]), **options)
     assert duck.log.events() == []
+
+
+def test_twenty_rows_through_a_plain_connection_factory_and_a_mapper_without_key_types(sqlite):
+    rows = [(number + 1, "abcd"[number % 4], number % 3, (number + 1) / 4) for number in range(20)]
+    schema = "id int, label string, channel int, amount float"
+    records = keyfan.extract(sqlite.with_items(rows).source(), Scan("items", ["label"]), mapper=tuple, schema=schema)
+    assert bag(records) == bag(rows)

@@ -5,6 +5,7 @@ import sqlite3
 import subprocess
 import sys
 import time
+from dataclasses import replace
 from datetime import date, datetime
 from pathlib import Path
 from types import SimpleNamespace
@@ -17,6 +18,7 @@ from keyfan import ConnectionSettings, DbApiSource, Dialect, JdbcSource, Lookup,
 from keyfan.cluster import shared_folder
 from keyfan.plans.statement import Statement
 from keyfan.sources.cursors import Session
+from keyfan.sources.dialects import dialect_of
 from tests.databases import ITEMS, TYPED_KEYS, fail_on
 from tests.results import bag, plan_of, task_sizes
 
@@ -143,9 +145,11 @@ def test_results_and_batches_may_span_arrow_batches(sqlite, configure):
     assert len(sqlite.log.fetches()) == 7
 
 
-def test_a_module_without_arrow_needs_declared_types(sqlite):
-    with pytest.raises(TypeError, match="declare schema"):
-        keyfan.keyed_scan(sqlite.with_items().source(), BY_LABEL)
+def test_types_are_inferred_for_a_module_without_arrow_even_after_many_nulls(sqlite):
+    rows = [*[(None, None, 0, 0.5)] * 150, (2**53, None, 1, 1.0), (2**53 + 1, None, 1, 1.0)]
+    fetched = keyfan.keyed_scan(sqlite.with_items(rows).source(), Scan("items", ["label", "id"]))
+    assert fetched.schema.simpleString() == "struct<id:bigint,label:string,channel:bigint,amount:double>"
+    assert bag(fetched) == bag(rows)
 
 
 def test_stored_text_and_numbers_are_converted_to_the_declared_types(sqlite):
@@ -195,29 +199,41 @@ def test_a_jdbc_scan_has_a_partition_per_fetch_and_pushes_later_filters_down(der
     assert bag(later) == bag(row[:1] for row in ITEMS if (row[3] or 0) > 16)
 
 
-@pytest.mark.parametrize("select_list", ["*", "id, label, channel, amount + 0 AS amount"])
-def test_jdbc_reads_any_number_of_keys(spark, derby, select_list):
-    source = derby.with_items().source(keys_per_wave=20, max_connections=2)
-    scan = Scan("items", ["id"], select=select_list, batch_size=6)
-    assert bag(keyfan.keyed_scan(source, scan)) == bag(keyfan.fetch_keys(source, scan, spark.range(99))) == bag(ITEMS)
-
-
+@pytest.mark.parametrize("n_keys", [70, 3000])
 @pytest.mark.parametrize("null_keys", ["keep", "drop"])
-def test_jdbc_reads_too_many_keys_in_ranges_of_the_most_varied_one(derby, null_keys):
-    scan = Scan("items", ["channel", "id"], batch_size=10, null_keys=null_keys)
-    rows = keyfan.keyed_scan(derby.with_items().source(keys_per_wave=20), scan)
-    assert "JDBCRelation" in plan_of(rows)
-    assert max(task_sizes(rows)) <= 12
-    assert bag(rows) == bag(row for row in ITEMS if null_keys == "keep" or row[2] is not None)
-
-
-def test_instants_are_keys_over_jdbc_only_if_the_dialect_can_write_them(derby):
+def test_a_jdbc_scan_is_one_lazy_relation_with_full_batches_however_many_keys_there_are(derby, n_keys, null_keys):
+    pairs = "(SELECT a.channel, a.id * 70 + b.id AS id FROM items a, items b) pairs"
+    scan = Scan(pairs, ["channel", "id"], where="id >= ?", params=[4900 - n_keys], batch_size=10, null_keys=null_keys)
+    source = derby.with_items(ITEMS[:70]).source()
+    expected = [(row[2], row[0] * 70 + other) for row in ITEMS[:70] for other in range(70)][-n_keys:]
+    expected = [row for row in expected if null_keys == "keep" or row[0] is not None]
+    batches = keyfan.plan_batches(source, scan)
+    rows = source.fetch(scan, batches)
+    assert batches.rows.count() == len(expected) / 10
+    assert plan_of(rows).count("JDBCRelation") == 1
+    fetched = rows.selectExpr("*", "spark_partition_id()").collect()
+    assert bag(row[:2] for row in fetched) == bag(expected)
+    assert set(bag(row[2:] for row in fetched).values()) == {10}
+
+
+def test_jdbc_refuses_what_would_pass_values_through_the_planning_process(spark, derby):
+    source, scan = derby.with_items().source(), Scan("items", ["id"])
+    for read in [
+        lambda: keyfan.look_up(source, Lookup("SELECT label FROM items WHERE id = ?", ["id"]), spark.range(1)),
+        lambda: keyfan.fetch_keys(source, scan, spark.range(1)),
+        lambda: keyfan.missing_keys(source, scan, spark.range(1)),
+        lambda: keyfan.sample_keys(source, scan, 0.5),
+    ]:
+        with pytest.raises(ValueError, match="needs a DbApiSource"):
+            read()
+
+
+@pytest.mark.parametrize("instant", ["TIMESTAMP('{}')", None])
+def test_instants_are_keys_over_jdbc_whether_or_not_the_dialect_can_write_them(derby, instant):
     derby.load("typed", "id int, k timestamp_ntz", list(enumerate([*TYPED_KEYS["timestamp_ntz"], None])))
-    scan, as_instants = Scan("typed", ["k"], select="id"), {"preferTimestampNTZ": "false"}
-    source = derby.source(properties=as_instants, dialect=Dialect(instant="TIMESTAMP('{}')"))
-    assert bag(keyfan.keyed_scan(source, scan)) == bag((number,) for number in range(4))
-    with pytest.raises(ValueError, match="no safe literal"):
-        keyfan.keyed_scan(derby.source(properties=as_instants), scan)
+    dialect = replace(dialect_of(derby.url), instant=instant)
+    source = derby.source(properties={"preferTimestampNTZ": "false"}, dialect=dialect)
+    assert bag(keyfan.keyed_scan(source, Scan("typed", ["k"], select="id"))) == bag((number,) for number in range(4))
 
 
 def test_jdbc_puts_the_prefix_first(derby):
@@ -227,16 +243,18 @@ def test_jdbc_puts_the_prefix_first(derby):
         keyfan.keyed_scan(source, Scan("named", ["channel"], prefix="WITH named AS (SELECT * FROM items)"))
 
 
-def test_binary_keys_are_refused_where_the_database_would_lose_rows(derby):
-    source = derby.load("typed", "k binary", [(b"a",), (b"a ",), (b"a\x00",)]).source()
-    with pytest.raises(ValueError, match="no safe literal"):
-        keyfan.keyed_scan(source, Scan("typed", ["k"], batch_size=3))
+@pytest.mark.parametrize("batch_size", [1, 2, 7])
+def test_bytes_and_backslashes_are_keys_although_the_dialect_does_not_know_them(derby, batch_size):
+    rows = [(text, raw) for text in ["\\", "a\\'", "a", None] for raw in [b"", b"\x00", b"a", b"a ", b"a\x00", None]]
+    source = derby.load("typed", "s string, k binary", rows).source(dialect=Dialect(forms=dialect_of(derby.url).forms))
+    assert bag(keyfan.keyed_scan(source, Scan("typed", ["s", "k"], batch_size=batch_size))) == bag(rows)
 
 
-def test_timestamp_keys_that_jdbc_delivers_shifted_are_refused(derby):
-    source = derby.load("typed", "k timestamp_ntz", [(datetime(1582, 10, 4),)]).source()
-    with pytest.raises(ValueError, match="no safe literal"):
-        keyfan.keyed_scan(source, Scan("typed", ["k"]))
+def test_old_timestamps_arrive_unchanged_over_jdbc_and_can_be_keys(derby):
+    days = [(1, 1, 1), (100, 2, 28), (100, 3, 1), (1500, 1, 1), (1500, 3, 1), (1582, 10, 4), (1582, 10, 15)]
+    rows = [(datetime(*day, 23, 59, 59, 999999),) for day in days]
+    source = derby.load("typed", "k timestamp_ntz", rows).source()
+    assert bag(keyfan.keyed_scan(source, Scan("typed", ["k"], batch_size=2))) == bag(rows)
 
 
 def test_jdbc_refuses_to_shift_wall_clock_times(spark, derby):
@@ -258,9 +276,10 @@ def test_a_cluster_must_name_its_shared_folder():
 
 
 def test_workers_need_no_installation_and_a_local_session_no_settings(duck, tmp_path):
+    root = Path(keyfan.__file__).resolve().parent.parent
     program = f"""
 import sys
-sys.path.insert(0, {str(Path(keyfan.__file__).parent.parent)!r})
+sys.path.insert(0, {str(root)!r})
 import keyfan
 from pyspark.sql import SparkSession
 spark = SparkSession.builder.master("local[2]").config("spark.ui.enabled", "false").getOrCreate()
@@ -270,6 +289,7 @@ writer = keyfan.stream_scan(source, scan, "id").writeStream.format("memory").que
 writer.trigger(availableNow=True).start().awaitTermination()
 print(keyfan.keyed_scan(source, scan).count(), spark.table("streamed").count())
 """
-    bare = {**os.environ, "PYTHONPATH": "", "SPARK_CONF_DIR": str(tmp_path)}
+    others = [entry for entry in os.environ.get("PYTHONPATH", "").split(os.pathsep) if Path(entry).resolve() != root]
+    bare = {**os.environ, "PYTHONPATH": os.pathsep.join(others), "SPARK_CONF_DIR": str(tmp_path)}
     run = subprocess.run([sys.executable, "-c", program], cwd=tmp_path, env=bare, capture_output=True, timeout=300)
     assert run.stdout.split() == [str(len(ITEMS)).encode()] * 2, run.stderr

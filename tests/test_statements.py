@@ -10,8 +10,8 @@ from hypothesis import given
 from hypothesis import strategies as st
 
 from keyfan import Dialect, Lookup, Scan, SetLookup
-from keyfan.plans.statement import Statement, column_name, count_markers, fill_markers, matching
-from keyfan.sources.dialects import TypedNull, dialect_of
+from keyfan.plans.statement import Statement, between, column_name, count_markers, fill_markers, matching
+from keyfan.sources.dialects import dialect_of
 from tests.results import bag
 
 WITH_ZONE = "TIMESTAMP WITH TIME ZONE"
@@ -33,6 +33,16 @@ def test_a_fetch_matches_whole_tuples_with_null_equal_to_null(rows, wanted):
     assert bag(fetched) == bag(row for row in rows if row in wanted)
 
 
+@given(st.lists(key_tuples, max_size=40), key_tuples, key_tuples)
+def test_a_span_holds_the_tuples_from_its_first_to_its_last_with_nulls_first(rows, one, other):
+    def order(row):
+        return [(value is not None, value) for value in row]
+
+    first, last = sorted([one, other], key=order)
+    fetched = select([*rows, one, other], Scan("t", ["a"]).query("*", between(["a", "b", "c"], first, last)))
+    assert bag(fetched) == bag(row for row in [*rows, one, other] if order(first) <= order(row) <= order(last))
+
+
 def test_a_large_batch_of_tuples_stays_within_the_limit_on_expression_depth():
     rows = [(number, number, number) for number in range(1500)]
     assert bag(select(rows, Scan("t", ["a", "b", "c"]).fetch_query(rows))) == bag(rows)
@@ -90,7 +100,6 @@ def test_only_plain_columns_are_taken_to_be_row_wise(select_list, row_wise):
         {"select": None},
         {"batch_size": 0},
         {"batch_size": 1.5},
-        {"cut_above": 0},
         {"null_keys": "skip"},
         {"where": "a = ?"},
         {"params": [1]},
@@ -145,7 +154,7 @@ def test_a_float_literal_has_all_its_digits(value):
         ("oracle", date(2024, 2, 29), "DATE '2024-02-29'"),
         ("db2", datetime(2024, 1, 1), "TIMESTAMP '2024-01-01 00:00:00.000000'"),
         ("unknown", Decimal("-1E-8"), "(-0.00000001)"),
-        ("derby", TypedNull(0), "NULLIF(0, 0)"),
+        ("derby", b"\x00", "X'00'"),
     ],
 )
 def test_literals_by_dialect(product, value, literal):
@@ -160,6 +169,14 @@ def test_a_value_without_a_safe_literal_is_refused(value):
         Dialect().literal(value)
 
 
+def test_a_dialect_learns_the_format_that_the_database_reads_back():
+    def unescaping(literal):
+        return literal.strip("'").replace("\\\\", "\\")
+
+    assert Dialect().learn("\\", unescaping).literal("\\'") == "'\\\\'''"
+    assert Dialect().learn(b"", lambda _: None) == Dialect()
+
+
 def test_values_in_a_prefix_are_inlined_first():
     inlined = Dialect().inline(Statement("SELECT a, ? FROM p", (1, 2), "WITH p (a) AS (VALUES (?))"))
     assert select([], inlined) == [(1, 2)]

@@ -47,10 +47,10 @@ def crash_and_restart(request, monkeypatch):
     return run
 
 
-@pytest.mark.parametrize("database", ["duck", "derby"])
+@pytest.mark.parametrize("database", ["duck", "sqlite"])
 def test_each_request_is_answered_once(request, database, deliver, open_table, crash_and_restart):
     source = request.getfixturevalue(database).with_items().source()
-    lookup = Lookup("SELECT id AS item FROM items WHERE label = ?", ["label"])
+    lookup = Lookup("SELECT id AS item FROM items WHERE label = ?", ["label"], schema="item bigint")
 
     def start():
         return keyfan.answer_requests(source, lookup, deliver(), ["id"], open_table())
