@@ -160,7 +160,7 @@ class ItemIndex:
         blocks = [[1 << bit for bit in range(first, 64, count)] for first in range(count)]
         self._masks = np.array([sum(bits) for bits in blocks], np.uint64)
         near = range(self._radius // count + 1)
-        flips = [(block, sum(flip)) for block, bits in enumerate(blocks) for n in near for flip in combinations(bits, n)]
+        flips = [(at, sum(flip)) for at, bits in enumerate(blocks) for n in near for flip in combinations(bits, n)]
         block_numbers, flipped = np.array(flips, np.uint64).T
         keys = (self._block_keys(self._prints, self._lengths)[:, block_numbers] ^ flipped).ravel()
         order = np.argsort(keys, kind="stable")

@@ -49,11 +49,11 @@ def apply_host_rules(
     """Measure every whole text, and reject the hosts whose documents break the rules too often.
 
     A host's failure rate is shrunk towards a beta prior fitted to all hosts. So a few bad pages don't condemn a small
-    host, while a large one is judged by its own record. ``host`` is a column name or an expression: see :func:`host_of`.
+    host, while a large one is judged by its own record. ``host`` is a name, or a column such as :func:`host_of`.
 
     Returns every row with the columns ``carry``, by default all, and these, which replace columns of their names:
 
-    - ``n_words``, ``word_chars``, ``n_symbols``, ``n_lines`` (with a word) and ``n_dup_lines`` (equal to an earlier one)
+    - ``n_words``, ``word_chars``, ``n_symbols``, ``n_lines`` (with a word) and ``n_dup_lines`` (seen before)
     - ``n_repeat_words``: the words inside five-word windows that occur twice or more
     - ``base_failed``: too short or too repetitive; ``rule_failed``: that, or over one of the other limits
     - ``host_docs``, the shrunk ``host_failure_rate``, and ``kept``: neither ``base_failed`` nor of a rejected host

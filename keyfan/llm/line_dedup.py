@@ -52,9 +52,9 @@ def remove_shared_blocks(
     words, or a whole text that has fewer. Blocks under ``min_block_words`` words may be chance, and stay. Lines are
     compared without the white space at their ends. Blank lines don't break a block, and go only from inside one.
 
-    Returns every row with its text cut, ``n_removed_lines``, and ``removed_blocks``: the ``start`` and exclusive ``end``
-    line of each block and the id it is ``shared_with``. These two replace input columns of their names; all others are
-    kept. The first holder of a line always keeps it, and repeats within one text are not looked for.
+    Returns every row with its text cut, ``n_removed_lines``, and ``removed_blocks``: the ``start`` and exclusive
+    ``end`` line of each block and the id it is ``shared_with``. These two replace input columns of their names; all
+    others are kept. The first holder of a line always keeps it, and repeats within one text are not looked for.
 
     Null, empty and blank texts stay as they are, and a full copy becomes empty. Texts of any length are aligned whole.
     Null ids come last, and equal ids are ordered by a hash of their texts. Rows that repeat id and text are one

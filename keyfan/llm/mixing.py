@@ -182,8 +182,9 @@ def _pieces(runs: Column, epoch: int, position: Column, size: Column) -> Column:
     """The parts of the runs that fall on a document at ``position`` of the stream, counted from its first token."""
 
     def clip(run: Column) -> Column:
-        start, end = F.greatest(run["start"] - position, F.lit(0)), F.least(run["end"] - position, size)
-        return F.struct(run["shard"].alias("shard"), F.lit(epoch).alias("epoch"), start.alias("start"), end.alias("end"))
+        start = F.greatest(run["start"] - position, F.lit(0)).alias("start")
+        end = F.least(run["end"] - position, size).alias("end")
+        return F.struct(run["shard"].alias("shard"), F.lit(epoch).alias("epoch"), start, end)
 
     touched = F.filter(runs, lambda run: F.greatest(run["start"], position) < F.least(run["end"], position + size))
     return F.transform(touched, clip)

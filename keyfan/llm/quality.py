@@ -1,6 +1,6 @@
 """A quality classifier on averaged subword embeddings (Joulin, Grave, Bojanowski and Mikolov, 2017).
 
-Each word of a text brings three hashed vectors: its own, the mean of its character n-grams, and that of the bigram which
+Each word of a text brings three hashed vectors: its own, the mean of its character n-grams, and that of the bigram
 it ends. Their average over the text feeds a softmax layer. Case and punctuation are kept, since junk shows in them.
 """
 

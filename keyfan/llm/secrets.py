@@ -91,7 +91,8 @@ def scan_history(
         ledger.append(_scan(texts.dropDuplicates(["blob", "place"]), rules))
 
     reported = join_salted(paths, _findings(ledger.read(), rules).toDF(blob, found), blob)
-    return reported.withColumns({"blob": F.col(blob), "findings": F.coalesce(found, F.array())}).drop(blob, place, found)
+    results = {"blob": F.col(blob), "findings": F.coalesce(found, F.array())}
+    return reported.withColumns(results).drop(blob, place, found)
 
 
 def _unseen(paths: DataFrame, entries: DataFrame, rules: Sequence[SecretRule]) -> DataFrame:
@@ -144,4 +145,5 @@ def _findings(entries: DataFrame, rules: Sequence[SecretRule]) -> DataFrame:
         kind = F.element_at(kinds, span["rank"])
         return F.struct(kind.alias("kind"), span["start"].alias("start"), span["end"].alias("end"))
 
-    return current.groupBy("blob").agg(F.transform(F.sort_array(F.collect_list(F.struct("start", "rank", "end"))), name))
+    in_order = F.sort_array(F.collect_list(F.struct("start", "rank", "end")))
+    return current.groupBy("blob").agg(F.transform(in_order, name))

@@ -107,7 +107,7 @@ def length_quantiles(histogram: DataFrame, shares: Sequence[float]) -> DataFrame
 
 
 def truncation_report(histogram: DataFrame, limits: Sequence[int]) -> DataFrame:
-    """For each ``context_limit``: the ``docs_cut`` by it, the ``tokens_lost`` and the ``truncated_tokens`` that stay."""
+    """For each ``context_limit``: the ``docs_cut`` by it, the ``tokens_lost`` and the ``truncated_tokens`` left."""
     if not limits or min(limits) < 0:
         raise ValueError(f"give at least one limit, none negative, got {limits!r}")
     limit = F.col("context_limit")

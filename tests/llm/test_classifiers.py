@@ -99,7 +99,8 @@ def test_an_unseen_spelling_is_caught_in_the_last_window_of_a_long_text(toxicity
 
 def test_odd_rows_and_extra_columns_score_as_each_text_does_alone(spark, quality_model, toxicity_model):
     docs = with_extras(frame(spark, odd_rows()), "score")
-    quality, toxicity = llm.score_quality(docs, quality_model).collect(), llm.score_toxicity(docs, toxicity_model).collect()
+    quality = llm.score_quality(docs, quality_model).collect()
+    toxicity = llm.score_toxicity(docs, toxicity_model).collect()
     assert [row[:3] for row in quality] == [row[:3] for row in toxicity] == odd_rows()
     alone = [pa.array([text or ""]) for _, text, _ in odd_rows()]
     assert [row.score for row in quality] == pytest.approx([quality_model.predict(text)[0] for text in alone])

@@ -18,8 +18,8 @@ def fingerprint(found):
 
 
 def plain_similarity(left, right):
-    bags = [Counter(zip(*(side[step:] for step in range(5)))) for side in (left, right)]
-    shared, union = (sum(len("".join(key)) * n for key, n in bag.items()) for bag in (bags[0] & bags[1], bags[0] | bags[1]))
+    a, b = [Counter(zip(*(side[step:] for step in range(5)))) for side in (left, right)]
+    shared, union = (sum(len("".join(key)) * n for key, n in bag.items()) for bag in (a & b, a | b))
     return shared / union
 
 

@@ -50,7 +50,8 @@ def test_the_prior_is_recovered_from_simulated_hosts(spark):
     draw = random.Random(2)
     rates = [(draw.randint(1, 40), draw.betavariate(2, 8)) for _ in range(4000)]
     hosts = [(docs, sum(draw.random() < rate for _ in range(docs))) for docs, rate in rates]
-    assert fit_beta_prior(spark.createDataFrame(hosts, "docs long, failures long")) == pytest.approx((0.2, 10), rel=0.15)
+    prior = fit_beta_prior(spark.createDataFrame(hosts, "docs long, failures long"))
+    assert prior == pytest.approx((0.2, 10), rel=0.15)
 
 
 def test_hosts_of_urls(spark):

@@ -89,7 +89,8 @@ def test_secret_digests(spark, folder, texts):
 
 
 @pytest.mark.parametrize(
-    ("job", "label", "folds", "held_out_fold"), [(jobs.quality_scores, "quality", 4, 2), (jobs.toxicity_scores, "toxic", 5, 0)]
+    ("job", "label", "folds", "held_out_fold"),
+    [(jobs.quality_scores, "quality", 4, 2), (jobs.toxicity_scores, "toxic", 5, 0)],
 )
 def test_held_out_accuracy(spark, data_root, job, label, folds, held_out_fold):
     folder = str(data_root / "sf0.01")

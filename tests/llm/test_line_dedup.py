@@ -72,7 +72,7 @@ def test_odd_rows_and_extra_columns(spark):
     from_long_text = "\n".join(rows[3][1].split("\n")[-3:])
     docs = with_extras(frame(spark, [*rows, (9, from_long_text), (None, prose(8, 40))]), "n_removed_lines")
     result = remove_shared_blocks(docs).collect()
-    assert Counter((row.doc_id, row.text) for row in result) == Counter([*(row[:2] for row in rows), (9, ""), (None, "")])
+    assert Counter(row[:2] for row in result) == Counter([*(row[:2] for row in rows), (9, ""), (None, "")])
     assert sum(row.n_removed_lines for row in result) == 4
     assert_extras_kept(result)
 

@@ -24,7 +24,8 @@ def test_seats_are_those_of_handing_them_out_one_by_one(parties, house):
 
 
 def test_a_huge_house_costs_no_more():
-    assert list(sainte_lague([53, 24, 23], [10**12] * 3, [7, 10**11])) == [[3, 2, 2], [53 * 10**9, 24 * 10**9, 23 * 10**9]]
+    houses = sainte_lague([53, 24, 23], [10**12] * 3, [7, 10**11])
+    assert list(houses) == [[3, 2, 2], [53 * 10**9, 24 * 10**9, 23 * 10**9]]
 
 
 def test_the_excess_is_shared_again_until_no_cap_is_exceeded():

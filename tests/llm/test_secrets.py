@@ -31,7 +31,8 @@ def test_findings_equal_brute_force(spark, open_table):
     parts = ["token", "API_key", "Secret'", ": ", "=", '"', "AKIA", "EXAMPLE0", "0123456789ab", "😀", "\n", "x"]
     texts = ["".join(draw.choices(parts, k=60)) for _ in range(300)]
     texts += ["token: token: madeupvalue", "toKen=madeupvalue", "é passwd=madeup " * 20_000]
-    result = dict(scan_history(frame(spark, enumerate(texts)), open_table(), BASE_RULES)["doc_id", "findings"].collect())
+    scanned = scan_history(frame(spark, enumerate(texts)), open_table(), BASE_RULES)
+    result = dict(scanned.select("doc_id", "findings").collect())
     assert result == dict(enumerate(map(plain_findings, texts)))
     assert {span.kind for spans in result.values() for span in spans} == {"assign", "access", "hex"}
 
@@ -73,7 +74,8 @@ def test_only_unseen_blobs_and_changed_rules_are_scanned(spark, open_table):
 def test_odd_rows_and_extra_columns(spark, open_table):
     rows = [*odd_rows(), *[(None, "token=madeup", None)] * 2]
     result = scan_history(with_extras(frame(spark, rows), "blob", "findings"), open_table()).collect()
-    assert Counter((row.doc_id, *row.findings) for row in result) == Counter((a, *plain_findings(b)) for a, b, _ in rows)
+    expected = Counter((doc_id, *plain_findings(text)) for doc_id, text, _ in rows)
+    assert Counter((row.doc_id, *row.findings) for row in result) == expected
     assert_extras_kept(result)
 
 

@@ -20,7 +20,7 @@ def assert_even_and_gapless(rows, shards):
 
 def test_rows_stand_in_the_order_of_their_fractional_ranks(spark, configure):
     rows = in_order(interleave_into_shards(frame(spark, ROWS), 7))
-    places = sorted((Fraction(2 * rank + 1, size), source or "") for source, size in SIZES.items() for rank in range(size))
+    places = sorted((Fraction(2 * rank + 1, n), source or "") for source, n in SIZES.items() for rank in range(n))
     assert [row.source or "" for row in rows] == [source for _, source in places]
     assert sorted(row[:3] for row in rows) == ROWS
     assert_even_and_gapless(rows, 7)

@@ -10,7 +10,8 @@ import tokenizers
 from keyfan.llm import Tokenizer, length_histogram, length_quantiles, truncation_report
 from tests.llm.corpus import frame, odd_rows, prose, with_extras
 
-ONE_TOKEN_PER_BYTE = Tokenizer(".tiktoken", b"".join(b"%s %d\n" % (base64.b64encode(bytes([n])), n) for n in range(256)))
+BYTE_RANKS = b"".join(b"%s %d\n" % (base64.b64encode(bytes([n])), n) for n in range(256))
+ONE_TOKEN_PER_BYTE = Tokenizer(".tiktoken", BYTE_RANKS)
 TEXTS = ["", "It's  a\n\n test 123 <|endoftext|> é😀  ", prose(1, 200), "a" + " \n" * 30_000 + " b"]
 
 
