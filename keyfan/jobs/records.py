@@ -86,7 +86,8 @@ FROM meters
 
 def billing_meters(spark: SparkSession, data_dir: str) -> DataFrame:
     """The meters in the layout that billing declares, with columns reordered, widened, narrowed, dropped and added."""
-    rows = keyfan.keyed_scan(open_source(spark, data_dir, meters=BY_SITE), METERS_BY_SITE)
+    scan = replace(METERS_BY_SITE, select="meter_id, site_code, parent_id, tariff, installed_on, updated_at")
+    rows = keyfan.keyed_scan(open_source(spark, data_dir, meters=BY_SITE), scan)
     return keyfan.conform(rows, BILLING_METER)
 
 

@@ -125,8 +125,8 @@ def refresh_by_checksum(
     was begun with :func:`seed_checksums`.
 
     :param checksum: an aggregate that changes when a key's rows do, such as the sum of a hash of each row.
-    :param bucket_width: for a whole-number key and a checksum that is a sum of whole numbers: compare buckets of so many
-        key values first, and ask for the checksums of keys only in the buckets that differ.
+    :param bucket_width: for a whole-number key and a checksum that is a sum of whole numbers: compare buckets of so
+        many key values first, and ask for the checksums of keys only in the buckets that differ.
     :param audit: further columns of the target, with their values for fetched rows.
     """
     require_binding(source, "reading changed keys")
@@ -135,7 +135,8 @@ def refresh_by_checksum(
     if previous is None or bucket_width is None:
         current = stage(key_counts(source, scan, total))
     else:
-        current = stage(_checksums_by_bucket(source, scan, total, previous, require_count("bucket_width", bucket_width)))
+        require_count("bucket_width", bucket_width)
+        current = stage(_checksums_by_bucket(source, scan, total, previous, bucket_width))
     changed = current if previous is None else diff_rows(current, previous, scan.key_names)
     batches = batch_given_keys(source, scan, changed)
     rows = _with_audit(fetch_given_batches(source, scan, batches), audit)

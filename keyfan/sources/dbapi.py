@@ -53,7 +53,7 @@ class DbApiSource(Source):
     :param retry_wait: the seconds for which a task that Spark repeats waits before it connects, doubled each time.
     :param forms: how the database spells the queries that planning needs.
 
-    Cursors that deliver Arrow, as those of DuckDB and ADBC do, report their types. With other modules each column's type
+    Cursors that deliver Arrow, as those of DuckDB and ADBC do, report their types. With other modules a column's type
     is inferred from its first values, unless ``schema`` or ``key_types`` declares it. Their lookups need a schema.
     """
 

@@ -58,7 +58,8 @@ def test_a_job_fetches_its_keys_in_batches_of_the_stated_size(spark, folder, log
 
 def test_every_fetch_of_a_month_is_bounded_in_time(spark, folder, log):
     scans.readings_by_month(spark, folder).collect()
-    assert (202402, datetime(2024, 2, 1), datetime(2024, 2, 29, 23, 59, 59, 999999)) in [row[1] for row in log.fetches()]
+    february = (202402, datetime(2024, 2, 1), datetime(2024, 2, 29, 23, 59, 59, 999999))
+    assert february in [values for _, values in log.fetches()]
     assert all("taken_at BETWEEN" in sql or "taken_at IS NULL" in sql for sql, _ in log.fetches())
 
 
@@ -110,6 +111,7 @@ def test_trends_of_points_that_lie_close_together(spark, tmp_path):
 
     steep = series("steep", datetime(2024, 12, 1), timedelta(seconds=7), [0.0, 2500.0, 5000.25, 7500.0, 10000.0])
     far = series("far", datetime(9000, 1, 1), timedelta(microseconds=1), [1.0, 2.0, 3.0])
-    far_line, steep_line = sorted(reports.channel_trends(spark, write_tables(tmp_path, {"readings": steep + far})).collect())
+    folder = write_tables(tmp_path, {"readings": steep + far})
+    far_line, steep_line = sorted(reports.channel_trends(spark, folder).collect())
     assert (steep_line.slope, steep_line.rmse) == pytest.approx((2500 / 7 * 86_400, 0.1), rel=1e-9)
     assert (far_line.slope, far_line.rmse) == pytest.approx((86_400e6, 0), abs=1e-6, rel=1e-9)
