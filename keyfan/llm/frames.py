@@ -50,6 +50,15 @@ def document_key(id_column: str, text_column: str) -> Column:
     return F.struct(doc_id.isNull().alias("unnamed"), doc_id.alias("id"), content.alias("content"))
 
 
+def with_join_key(frame: DataFrame, name: str, key: Column, other: DataFrame) -> DataFrame:
+    """Add ``key`` as ``name``, in the very type that the column has in ``other``.
+
+    Parquet makes the fields of a struct nullable. A join would cast a fresh struct to match, and Spark doesn't see that
+    rows partitioned by a key are partitioned by its cast too. It would shuffle them again for a grouping on that key.
+    """
+    return frame.withColumn(name, key.cast(other.schema[name].dataType))
+
+
 def row_hash(frame: DataFrame, names: Sequence[str] | None = None, seed: int = 0) -> Column:
     """A seeded 64-bit hash of some columns or of all. Types that Spark refuses to hash go in as text."""
     types = dict(frame.dtypes if names is None else frame.select(*map(column, names)).dtypes)

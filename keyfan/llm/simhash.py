@@ -20,7 +20,7 @@ from xxhash import xxh64_intdigest
 from keyfan.arguments import require_count
 from keyfan.cluster import ship_package, stage
 from keyfan.llm.components import connected_components
-from keyfan.llm.frames import document_key, join_salted, spare_names
+from keyfan.llm.frames import document_key, join_salted, spare_names, with_join_key
 from keyfan.llm.words import as_bytes, per_text
 
 _HASH_SEED = 42
@@ -56,9 +56,10 @@ def drop_near_duplicates(
     Among rows with that id a hash of the text decides, and among rows that repeat id and text any one stays.
     """
     (key,) = spare_names(docs, "key")
-    keepers = _keepers(_classes(_fingerprints(docs, shingle_words, id_column, text_column), radius))
-    distinct = docs.withColumn(key, document_key(id_column, text_column)).dropDuplicates([key])
-    return distinct.join(keepers.select(F.col("first").alias(key)), key, "left_semi").drop(key)
+    classes = _classes(_fingerprints(docs, shingle_words, id_column, text_column), radius)
+    keepers = _keepers(classes).select(F.col("first").alias(key))
+    keyed = with_join_key(docs, key, document_key(id_column, text_column), keepers)
+    return keyed.dropDuplicates([key]).join(keepers, key, "left_semi").drop(key)
 
 
 def link_fingerprints(fingerprints: DataFrame, radius: int, max_bucket: int = 1024) -> DataFrame:
