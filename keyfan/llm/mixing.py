@@ -129,12 +129,13 @@ def in_name_order(sources: Mapping[Hashable, object] | Sequence[Hashable]) -> li
 def _with_selection(
     docs: DataFrame, name: str, mixture: Mixture, size: Column | None, id_column: str, text_column: str, source: str
 ) -> DataFrame:
-    tokens, draw, in_source, owner, plan = spare_names(docs, "tokens", "draw", "in_source", "owner", "plan")
+    tokens, draw, tie, in_source, owner, plan = spare_names(docs, "tokens", "draw", "tie", "in_source", "owner", "plan")
     size = word_count(text_of(text_column)) if size is None else F.greatest(size.cast("bigint"), F.lit(0))
-    rows = docs.withColumns({tokens: size, draw: row_hash(docs, [id_column, text_column], mixture.seed)})
+    order = {draw: row_hash(docs, [id_column, text_column], mixture.seed), tie: row_hash(docs)}
+    rows = docs.withColumns({tokens: size, **order})
     cell, size = cell_of(column(source), hash_bucket(docs, F.col(draw))), F.col(tokens)
     offsets = cell_offsets(rows, cell, size)
-    rows = with_running_total(rows, in_source, offsets, cell, [F.col(draw), row_hash(docs)], size)
+    rows = with_running_total(rows, in_source, offsets, cell, [F.col(draw), F.col(tie)], size)
     plans = F.broadcast(_source_plans(offsets, mixture).toDF(owner, plan))
     rows = rows.join(plans, column(source).eqNullSafe(F.col(owner)), "left")
 
@@ -144,7 +145,7 @@ def _with_selection(
     taken = F.aggregate(pieces, F.lit(0).cast("bigint"), lambda total, piece: total + piece["end"] - piece["start"])
     fields = {"size": size, "source_size": epoch_length, "target": F.col(plan)["target"], "taken": taken}
     selection = F.struct(*(value.alias(field) for field, value in fields.items()), pieces.alias("pieces"))
-    return rows.withColumn(name, selection).drop(tokens, draw, in_source, owner, plan)
+    return rows.withColumn(name, selection).drop(tokens, draw, tie, in_source, owner, plan)
 
 
 def _source_plans(offsets: DataFrame, mixture: Mixture) -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from keyfan.cluster import stage
-from keyfan.llm.frames import shuffle_width, spare_names
+from keyfan.llm.frames import shuffle_width, spare_names, with_join_key
 
 _BUCKETS_PER_TASK = 8
 
@@ -47,10 +47,11 @@ def with_running_total(
     """Add the struct ``name``: the weight ``before`` the row in its group, and the group's ``total``.
 
     The cell's bucket must rise with ``order``. The join and the window share their key, so the rows are shuffled once.
+    ``order`` and ``weight`` are evaluated after that shuffle, so whatever they need of a text must be a column by now.
     """
     (key,) = spare_names(frame, "cell")
     starts = offsets.select(F.col("cell").alias(key), F.struct("before", "total").alias(name))
     earlier = Window.partitionBy(key).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
     before = F.col(name)["before"] + F.coalesce(F.sum(weight).over(earlier), F.lit(0))
-    placed = frame.withColumn(key, cell).join(starts, key, "left")
+    placed = with_join_key(frame, key, cell, starts).join(starts, key, "left")
     return placed.withColumn(name, F.struct(before.alias("before"), F.col(name)["total"].alias("total"))).drop(key)

@@ -41,13 +41,13 @@ def interleave_into_shards(
     are empty, and no rows give no rows. ``shard`` and ``slot`` replace input columns of those names.
     """
     require_count("shards", shards)
-    draw, in_source, half_rank, overall = spare_names(docs, "draw", "in_source", "half_rank", "overall")
+    draw, tie, in_source, half_rank, overall = spare_names(docs, "draw", "tie", "in_source", "half_rank", "overall")
     source, one = column(source_column), F.lit(1)
 
-    rows = docs.withColumn(draw, row_hash(docs, shuffle_by, seed))
+    rows = docs.withColumns({draw: row_hash(docs, shuffle_by, seed), tie: row_hash(docs, seed=seed)})
     cell = cell_of(source, hash_bucket(docs, F.col(draw)))
     offsets = cell_offsets(rows, cell, one)
-    rows = with_running_total(rows, in_source, offsets, cell, [F.col(draw), row_hash(docs, seed=seed)], one)
+    rows = with_running_total(rows, in_source, offsets, cell, [F.col(draw), F.col(tie)], one)
 
     # Copies of a row draw alike and so are neighbours. The stride moves them apart.
     size = F.col(in_source)["total"]
@@ -62,7 +62,7 @@ def interleave_into_shards(
     position, total = F.col(overall)["before"], F.col(overall)["total"]
     shard = quotient(position * shards, total)
     slot = position - quotient(shard * total + (shards - 1), shards)
-    return rows.withColumns({"shard": shard.cast("int"), "slot": slot}).drop(draw, in_source, half_rank, overall)
+    return rows.withColumns({"shard": shard.cast("int"), "slot": slot}).drop(draw, tie, in_source, half_rank, overall)
 
 
 def write_shards(sharded: DataFrame, folder: str) -> None:
