@@ -20,7 +20,7 @@ from xxhash import xxh64_intdigest
 from keyfan.arguments import require_count
 from keyfan.cluster import ship_package, stage
 from keyfan.llm.components import connected_components
-from keyfan.llm.frames import document_key, join_salted, spare_names, with_join_key
+from keyfan.llm.frames import document_key, join_salted, salt_of, spare_names, with_join_key
 from keyfan.llm.words import as_bytes, per_text
 
 _HASH_SEED = 42
@@ -124,12 +124,18 @@ def _keepers(classes: DataFrame) -> DataFrame:
 
 
 def _shared_buckets(members: DataFrame, masks: list[int], radius: int) -> DataFrame:
-    """Put each member in the buckets that refine its mask, and keep those with a ``count`` of two or more."""
+    """Put each member in the buckets that refine its mask, and keep those with a ``count`` of two or more.
+
+    The count is joined back by bucket and salt, so that a crowded bucket is never gathered in one task.
+    """
     finer = {mask: F.lit(covering_masks(radius, mask)).cast("array<bigint>") for mask in masks}
     refinements = F.map_from_arrays(F.lit(list(finer)).cast("array<bigint>"), F.array(*finer.values()))
     entries = members.select("fingerprint", F.explode(refinements[F.col("mask")]).alias("mask"))
     entries = entries.withColumn("masked", F.col("fingerprint").bitwiseAND(F.col("mask")))
-    return entries.join(entries.groupBy(*_BUCKET).count().where(F.col("count") > 1), _BUCKET)
+    entries = entries.withColumn("salt", salt_of(entries, F.col("fingerprint")))
+    census = entries.groupBy(*_BUCKET).agg(F.count("*").alias("count"), F.collect_set("salt").alias("salts"))
+    shared = census.where(F.col("count") > 1).select(*_BUCKET, "count", F.explode("salts").alias("salt"))
+    return entries.join(shared, [*_BUCKET, "salt"]).drop("salt")
 
 
 def _link_buckets(batches: Iterator[pa.RecordBatch], radius: int) -> Iterator[pa.RecordBatch]:
