@@ -11,9 +11,10 @@ from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from keyfan.arguments import require_count
+from keyfan.llm.model_files import load_arrays, save_arrays
 from keyfan.llm.training import LABELS, Sample
 from keyfan.llm.words import Words, ngram_hashes, per_text
 
@@ -28,10 +29,20 @@ _DENSE_RATE = 0.02
 
 @dataclass(frozen=True)
 class QualityModel:
+    """A vector for each hash bucket, and the weights and bias of the softmax layer."""
+
     embeddings: np.ndarray
     output: np.ndarray
     bias: np.ndarray
 
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> QualityModel:
+        return cls(**load_arrays(spark, path, "quality"))
+
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Write a new file, so that later runs can score by the very same model."""
+        save_arrays(spark, path, "quality", {"embeddings": self.embeddings, "output": self.output, "bias": self.bias})
+
     def predict(self, texts: pa.Array) -> np.ndarray:
         """The probability of label 1 for each text."""
         words = Words.of(texts)

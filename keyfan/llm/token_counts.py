@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from keyfan.cluster import stage
 from keyfan.functions.numbers import quotient
+from keyfan.llm.model_files import read_bounded
 from keyfan.llm.running import cell_of, cell_offsets, with_running_total
 from keyfan.llm.words import per_text
 
@@ -44,10 +45,7 @@ class Tokenizer:
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> Tokenizer:
         """Read the file from any storage that Spark reaches. Its size is checked, because it will be broadcast."""
-        files = spark.read.format("binaryFile").load(path).where(F.col("length") <= _MAX_TOKENIZER_BYTES)
-        if (row := files.select("content").first()) is None:
-            raise ValueError(f"{path} is empty or larger than {_MAX_TOKENIZER_BYTES} bytes")
-        return cls(PurePath(path).suffix, bytes(row.content))
+        return cls(PurePath(path).suffix, read_bounded(spark, path, _MAX_TOKENIZER_BYTES))
 
     @cached_property
     def count(self) -> Callable[[str], int]:

@@ -7,14 +7,16 @@ learns from the window that it finds worst in each text.
 
 from __future__ import annotations
 
+import json
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from keyfan.arguments import require_count
+from keyfan.llm.model_files import load_arrays, save_arrays
 from keyfan.llm.recurrent import Adam, Pass, Weights, initial_weights, sigmoid
 from keyfan.llm.training import LABELS, Sample
 from keyfan.llm.words import HashSet, Words, expand_ranges, normalise, per_text, prefix_sums
@@ -58,10 +60,23 @@ class ToxicitySettings:
 
 @dataclass(frozen=True)
 class ToxicityModel:
+    """The words and character n-grams that have an embedding, and the weights of the network."""
+
     settings: ToxicitySettings
     features: HashSet
     weights: Weights
 
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> ToxicityModel:
+        arrays = load_arrays(spark, path, "toxicity")
+        settings, features = json.loads(arrays.pop("settings").item()), arrays.pop("features")
+        return cls(ToxicitySettings(**settings), HashSet(features), arrays)
+
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Write a new file, so that later runs can score by the very same model."""
+        settings = np.array(json.dumps(asdict(self.settings)))
+        save_arrays(spark, path, "toxicity", {"settings": settings, "features": self.features.hashes, **self.weights})
+
     def predict(self, texts: pa.Array) -> pa.StructArray:
         """For each text the ``score`` of its worst window, that window's first word, and the number of windows."""
         windows = _Windows(Words.of(normalise(texts)), self.features, self.settings)

@@ -125,3 +125,21 @@ def test_without_labels_every_score_is_one_half_and_no_rows_give_no_rows(spark):
     for fit, score in [(llm.fit_quality_model, llm.score_quality), (llm.fit_toxicity_model, llm.score_toxicity)]:
         assert score(frame(spark, [(1, "some text")]), fit(nothing)).first().score == 0.5
         assert score(frame(spark, []), fit(nothing)).collect() == []
+
+
+def test_saved_models_score_as_before(spark, tmp_path, quality_model, toxicity_model):
+    texts = pa.array([junk(1), insulting(2), prose(3, 50), ""])
+    quality_file, toxicity_file = str(tmp_path / "quality.npz"), str(tmp_path / "toxicity.npz")
+    quality_model.save(spark, quality_file)
+    toxicity_model.save(spark, toxicity_file)
+    assert np.array_equal(llm.QualityModel.load(spark, quality_file).predict(texts), quality_model.predict(texts))
+    assert llm.ToxicityModel.load(spark, toxicity_file).predict(texts) == toxicity_model.predict(texts)
+
+
+def test_a_model_file_is_neither_replaced_nor_taken_for_another_kind(spark, tmp_path, toxicity_model):
+    path = str(tmp_path / "model.npz")
+    toxicity_model.save(spark, path)
+    with pytest.raises(FileExistsError):
+        toxicity_model.save(spark, path)
+    with pytest.raises(ValueError, match="no quality model"):
+        llm.QualityModel.load(spark, path)
