@@ -34,11 +34,11 @@ def cell_of(group: Column, bucket: Column) -> Column:
 
 
 def cell_offsets(frame: DataFrame, cell: Column, weight: Column) -> DataFrame:
-    """For each ``cell``, the weight ``before`` it in its group and the group's ``total``. Staged."""
+    """For each ``cell`` its ``size``, the weight ``before`` it in its group and the group's ``total``. Staged."""
     sizes = frame.select(cell.alias("cell"), weight.alias("size")).groupBy("cell").agg(F.sum("size").alias("size"))
     group = Window.partitionBy("cell.group")
     before = F.sum("size").over(group.orderBy("cell.bucket")) - F.col("size")
-    return stage(sizes.select("cell", before.alias("before"), F.sum("size").over(group).alias("total")))
+    return stage(sizes.select("cell", "size", before.alias("before"), F.sum("size").over(group).alias("total")))
 
 
 def with_running_total(

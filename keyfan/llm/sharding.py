@@ -4,18 +4,20 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from keyfan.arguments import require_count
 from keyfan.cluster import stage
 from keyfan.functions.keys import column
 from keyfan.functions.numbers import quotient
-from keyfan.llm.frames import row_hash, spare_names
+from keyfan.llm.frames import row_hash, shuffle_width, spare_names
 from keyfan.llm.running import bucket_bits, cell_of, cell_offsets, hash_bucket, with_running_total
 
 # A prime above any number of rows, so that stepping by it visits every rank of a source once.
 _STRIDE = 2**61 - 1
+# The seats of a cell are listed in runs of this length, which bounds the arrays however large the cell is.
+_SEATS_PER_RUN = 1 << 16
 
 
 def interleave_into_shards(
@@ -34,35 +36,25 @@ def interleave_into_shards(
 
     The shuffle is a seeded hash of the columns ``shuffle_by``, by default of all. Naming an id spares the counting pass
     the texts. Only rows that agree in all those columns need to meet in one task; a source of any size is spread over
-    all tasks. The result doesn't depend on how the input is ordered or partitioned.
+    all tasks. The rows cross the network once: which seat each rank gets follows from the counts alone. The result
+    doesn't depend on how the input is ordered or partitioned.
 
     A null source is a source of its own, and sources that tie at a fraction go by name, null first. Other values,
     null or very long, are carried as they are. Repeated rows get a slot each. With fewer rows than shards some shards
     are empty, and no rows give no rows. ``shard`` and ``slot`` replace input columns of those names.
     """
     require_count("shards", shards)
-    draw, tie, in_source, half_rank, overall = spare_names(docs, "draw", "tie", "in_source", "half_rank", "overall")
-    source, one = column(source_column), F.lit(1)
-
+    cell, draw, tie, turn, seat = spare_names(docs, "cell", "draw", "tie", "turn", "seat")
     rows = docs.withColumns({draw: row_hash(docs, shuffle_by, seed), tie: row_hash(docs, seed=seed)})
-    cell = cell_of(source, hash_bucket(docs, F.col(draw)))
-    offsets = cell_offsets(rows, cell, one)
-    rows = with_running_total(rows, in_source, offsets, cell, [F.col(draw), F.col(tie)], one)
+    rows = rows.withColumn(cell, cell_of(column(source_column), hash_bucket(docs, F.col(draw))))
+    seats = _seats(cell_offsets(rows, F.col(cell), F.lit(1)), shards).toDF(cell, turn, seat)
 
-    # Copies of a row draw alike and so are neighbours. The stride moves them apart.
-    size = F.col(in_source)["total"]
-    rank = (F.col(in_source)["before"].cast("decimal(16,0)") * _STRIDE % size).cast("bigint")
-    rows = rows.withColumn(half_rank, 2 * rank + 1)
-
-    slices = 2 ** bucket_bits(docs)
-    cell = cell_of(F.lit(0), quotient(F.col(half_rank) * slices, 2 * size))
-    order = [F.col(half_rank) / size, source]
-    rows = with_running_total(rows, overall, _slice_offsets(offsets, slices), cell, order, one)
-
-    position, total = F.col(overall)["before"], F.col(overall)["total"]
-    shard = quotient(position * shards, total)
-    slot = position - quotient(shard * total + (shards - 1), shards)
-    return rows.withColumns({"shard": shard.cast("int"), "slot": slot}).drop(draw, tie, in_source, half_rank, overall)
+    # Seats travel to the cell in which their rows are ranked. A join on cell and turn would move the rows again.
+    both = rows.unionByName(seats, allowMissingColumns=True)
+    earlier = Window.partitionBy(cell).orderBy(F.asc_nulls_last(draw), tie).rowsBetween(Window.unboundedPreceding, -1)
+    both = both.withColumn(turn, F.coalesce(turn, F.count("*").over(earlier)))
+    seated = both.withColumn(seat, F.max(seat).over(Window.partitionBy(turn, cell))).where(F.col(draw).isNotNull())
+    return seated.withColumns({name: F.col(seat)[name] for name in ("shard", "slot")}).drop(cell, draw, tie, turn, seat)
 
 
 def write_shards(sharded: DataFrame, folder: str) -> None:
@@ -70,6 +62,28 @@ def write_shards(sharded: DataFrame, folder: str) -> None:
     sharded.sortWithinPartitions("shard", "slot").write.partitionBy("shard").parquet(folder)
 
 
+def _seats(offsets: DataFrame, shards: int) -> DataFrame:
+    """The shard and slot, as ``seat``, of the row that has a given ``turn`` in the shuffled order of its ``cell``."""
+    runs = offsets.withColumn("first", F.explode(F.sequence(F.lit(0), F.col("size") - 1, F.lit(_SEATS_PER_RUN))))
+    turns = F.explode(F.sequence("first", F.least(F.col("first") + _SEATS_PER_RUN, F.col("size")) - 1))
+    seats = runs.repartition(shuffle_width(offsets), "cell", "first").withColumn("turn", turns)
+
+    # Copies of a row draw alike and so are neighbours. The stride moves them apart.
+    size = F.col("total")
+    rank = ((F.col("before") + F.col("turn")).cast("decimal(16,0)") * _STRIDE % size).cast("bigint")
+    seats = seats.select("cell", "turn", "total", (2 * rank + 1).alias("half_rank"))
+
+    slices = 2 ** bucket_bits(offsets)
+    part = cell_of(F.lit(0), quotient(F.col("half_rank") * slices, 2 * size))
+    order = [F.col("half_rank") / size, F.col("cell.group")]
+    seats = with_running_total(seats, "overall", _slice_offsets(offsets, slices), part, order, F.lit(1))
+
+    position, total = F.col("overall.before"), F.col("overall.total")
+    shard = quotient(position * shards, total)
+    slot = position - quotient(shard * total + (shards - 1), shards)
+    return seats.select("cell", "turn", F.struct(shard.cast("int").alias("shard"), slot.alias("slot")).alias("seat"))
+
+
 def _slice_offsets(source_offsets: DataFrame, slices: int) -> DataFrame:
     """The rows before each equal slice of the fractions. The sources' sizes decide that, so no row is read for it."""
     sizes = source_offsets.select("cell.group", "total").distinct().groupBy("total").count()

@@ -38,9 +38,9 @@ def test_selecting_blocks_alone_moves_no_text(docs):
     assert text_shuffles(llm.select_blocks(docs, llm.Mixture({"a": 2, "b": 1})).drop("text")) == 0
 
 
-def test_sharding_moves_the_texts_twice(docs):
+def test_sharding_moves_the_texts_once(docs):
     sharded = llm.interleave_into_shards(docs, 4)
-    assert text_shuffles(sharded) == 2
+    assert text_shuffles(sharded) == 1
     assert text_shuffles(sharded.drop("text")) == 0
 
 

@@ -1,6 +1,8 @@
 from collections import Counter
 from fractions import Fraction
 
+from pyspark.sql import functions as F
+
 from keyfan.llm import interleave_into_shards, write_shards
 from tests.llm.corpus import assert_extras_kept, frame, odd_rows, with_extras
 
@@ -34,6 +36,12 @@ def test_rows_stand_in_the_order_of_their_fractional_ranks(spark, configure):
     assert in_order(interleave_into_shards(frame(spark, ROWS), 7, seed=1)) != rows
 
 
+def test_a_row_with_very_many_copies_gets_a_slot_for_each(spark):
+    docs = spark.range(70_003).selectExpr("greatest(id - 70000, 0) AS doc_id", "'hot' AS source")
+    slots = interleave_into_shards(docs, 2).groupBy("shard").agg(F.count("*"), F.count_distinct("slot"), F.max("slot"))
+    assert sorted(slots.collect()) == [(0, 35_002, 35_002, 35_001), (1, 35_001, 35_001, 35_000)]
+
+
 def test_the_copies_of_a_row_are_moved_apart(spark):
     rows = interleave_into_shards(frame(spark, ROWS[50:750] * 2), 7).collect()
     assert len({(row.doc_id, row.shard) for row in rows}) > 1300
