@@ -19,10 +19,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from keyfan.arguments import require_count
+from keyfan.cluster import stage
 from keyfan.functions.keys import column
 from keyfan.functions.numbers import quotient
 from keyfan.llm.apportionment import capped_shares, sainte_lague
-from keyfan.llm.frames import row_hash, spare_names, text_of, word_count
+from keyfan.llm.frames import WORD, row_hash, spare_names, text_of, word_count
 from keyfan.llm.running import cell_of, cell_offsets, hash_bucket, with_running_total
 
 # The plan is worked out in one process and broadcast, so its sources times its shards are checked against this.
@@ -97,7 +98,7 @@ def select_blocks(
     null last. No rows give no rows.
     """
     (mix,) = spare_names(docs, "mix")
-    rows = _with_selection(docs, mix, mixture, size, id_column, text_column, source_column)
+    rows = _Selection(docs, mixture, size, id_column, text_column, source_column).describe(docs, mix)
     return rows.withColumns({name: F.col(mix)[name] for name in rows.schema[mix].dataType.names}).drop(mix)
 
 
@@ -112,13 +113,27 @@ def mix_documents(
 ) -> DataFrame:
     """The mix of :func:`select_blocks` in whole, unchanged rows, each as often as it is taken.
 
-    A document that the edge of the selection cuts counts if at least half of it lies inside.
+    A document that the edge of the selection cuts counts if at least half of it lies inside. Only the buckets of the
+    seeded order that hold such an edge, at most three per source, are shuffled. All other rows are decided where they
+    are read.
     """
-    mix, copy = spare_names(docs, "mix", "copy")
-    rows = _with_selection(docs, mix, mixture, size, id_column, text_column, source_column)
+    selection = _Selection(docs, mixture, size, id_column, text_column, source_column)
+    owner, edges, mix, copies = spare_names(docs, "owner", "edges", "mix", "copies")
+    rows = docs.join(F.broadcast(selection.edges().toDF(owner, edges)), selection.source.eqNullSafe(F.col(owner)))
+    at_edge = F.array_contains(F.col(edges)["bucket"], selection.bucket)
+
+    def add_passes(total: Column, edge: Column) -> Column:
+        return total + edge["sign"] * (edge["epoch"] + (selection.bucket < edge["bucket"]).cast("int"))
+
+    has_tokens = text_of(text_column).rlike(WORD) if size is None else selection.size > 0
+    clear = rows.where(~at_edge & has_tokens).withColumn(copies, F.aggregate(edges, F.lit(0), add_passes))
+
+    close = selection.describe(rows.where(at_edge).drop(owner, edges), mix)
     tokens = F.greatest(F.col(mix)["size"], F.lit(1))
-    copies = quotient(2 * F.col(mix)["taken"] + tokens, 2 * tokens).cast("int")
-    return rows.withColumn(copy, F.explode(F.array_repeat(F.lit(0), copies))).drop(mix, copy)
+    close = close.withColumn(copies, quotient(2 * F.col(mix)["taken"] + tokens, 2 * tokens).cast("int"))
+
+    counted = clear.drop(owner, edges).union(close.drop(mix))
+    return counted.withColumn(copies, F.explode(F.array_repeat(F.lit(0), F.col(copies)))).drop(copies)
 
 
 def in_name_order(sources: Mapping[Hashable, object] | Sequence[Hashable]) -> list[Hashable]:
@@ -126,26 +141,51 @@ def in_name_order(sources: Mapping[Hashable, object] | Sequence[Hashable]) -> li
     return sorted(sources, key=lambda source: (source is None, source))
 
 
-def _with_selection(
-    docs: DataFrame, name: str, mixture: Mixture, size: Column | None, id_column: str, text_column: str, source: str
-) -> DataFrame:
-    tokens, draw, tie, in_source, owner, plan = spare_names(docs, "tokens", "draw", "tie", "in_source", "owner", "plan")
-    size = word_count(text_of(text_column)) if size is None else F.greatest(size.cast("bigint"), F.lit(0))
-    order = {draw: row_hash(docs, [id_column, text_column], mixture.seed), tie: row_hash(docs)}
-    rows = docs.withColumns({tokens: size, **order})
-    cell, size = cell_of(column(source), hash_bucket(docs, F.col(draw))), F.col(tokens)
-    offsets = cell_offsets(rows, cell, size)
-    rows = with_running_total(rows, in_source, offsets, cell, [F.col(draw), F.col(tie)], size)
-    plans = F.broadcast(_source_plans(offsets, mixture).toDF(owner, plan))
-    rows = rows.join(plans, column(source).eqNullSafe(F.col(owner)), "left")
-
-    position, epoch_length = F.col(in_source)["before"], F.col(plan)["source_size"]
-    epochs = range(mixture.max_epochs)
-    pieces = F.concat(*(_pieces(F.col(plan)["runs"], epoch, position + epoch * epoch_length, size) for epoch in epochs))
-    taken = F.aggregate(pieces, F.lit(0).cast("bigint"), lambda total, piece: total + piece["end"] - piece["start"])
-    fields = {"size": size, "source_size": epoch_length, "target": F.col(plan)["target"], "taken": taken}
-    selection = F.struct(*(value.alias(field) for field, value in fields.items()), pieces.alias("pieces"))
-    return rows.withColumn(name, selection).drop(tokens, draw, tie, in_source, owner, plan)
+class _Selection:
+    """Where each bucket of a corpus lies in its source's token stream, and which runs of that stream the mix takes."""
+
+    def __init__(
+        self, docs: DataFrame, mixture: Mixture, size: Column | None, id_column: str, text_column: str, source: str
+    ):
+        self.size = word_count(text_of(text_column)) if size is None else F.greatest(size.cast("bigint"), F.lit(0))
+        self._draw, self._epochs = row_hash(docs, [id_column, text_column], mixture.seed), range(mixture.max_epochs)
+        self.source, self.bucket = column(source), hash_bucket(docs, self._draw)
+        self._offsets = cell_offsets(docs, cell_of(self.source, self.bucket), self.size)
+        self._plans = _source_plans(self._offsets, mixture)
+
+    def describe(self, docs: DataFrame, name: str) -> DataFrame:
+        """Add the struct ``name``, which says what is taken of each row. ``docs`` must consist of whole buckets."""
+        tokens, draw, tie, place, owner, plan = spare_names(docs, "tokens", "draw", "tie", "place", "owner", "plan")
+        rows = docs.withColumns({tokens: self.size, draw: self._draw, tie: row_hash(docs)})
+        cell, size = cell_of(self.source, hash_bucket(docs, F.col(draw))), F.col(tokens)
+        rows = with_running_total(rows, place, self._offsets, cell, [F.col(draw), F.col(tie)], size)
+        rows = rows.join(F.broadcast(self._plans.toDF(owner, plan)), self.source.eqNullSafe(F.col(owner)), "left")
+
+        position, epoch_length, runs = F.col(place)["before"], F.col(plan)["source_size"], F.col(plan)["runs"]
+        pieces = F.concat(*(_pieces(runs, epoch, position + epoch * epoch_length, size) for epoch in self._epochs))
+        taken = F.aggregate(pieces, F.lit(0).cast("bigint"), lambda total, piece: total + piece["end"] - piece["start"])
+        fields = {"size": size, "source_size": epoch_length, "target": F.col(plan)["target"], "taken": taken}
+        selection = F.struct(*(value.alias(field) for field, value in fields.items()), pieces.alias("pieces"))
+        return rows.withColumn(name, selection).drop(tokens, draw, tie, place, owner, plan)
+
+    def edges(self) -> DataFrame:
+        """For each source that gives tokens, the ``epoch`` and ``bucket`` in which its selection stops or resumes.
+
+        A stop has the ``sign`` 1 and a resumption -1. So the signed number of times that the stream has passed a bucket
+        at each edge adds up to the times that it is taken. There are no more rows than plans, whose number is checked.
+        """
+
+        def signed(positions: Column, sign: int) -> Column:
+            return F.transform(positions, lambda at: F.struct(at.alias("at"), F.lit(sign).alias("sign")))
+
+        starts, ends = F.array_remove(F.col("plan.runs.start"), 0), F.col("plan.runs.end")
+        turns = F.concat(signed(F.array_except(ends, starts), 1), signed(F.array_except(starts, ends), -1))
+        edges = self._plans.select("group", F.inline(turns))
+        into_cell = F.try_mod("at", "total") - F.col("before")
+        holds_edge = F.col("cell.group").eqNullSafe(F.col("group")) & into_cell.between(0, F.col("size") - 1)
+        edge = F.struct("sign", quotient(F.col("at"), F.col("total")).cast("int").alias("epoch"), "cell.bucket")
+        located = self._offsets.join(F.broadcast(edges), holds_edge)
+        return stage(located.groupBy("group").agg(F.collect_list(edge).alias("edges")))
 
 
 def _source_plans(offsets: DataFrame, mixture: Mixture) -> DataFrame:

@@ -1,9 +1,11 @@
 from collections import Counter
+from dataclasses import replace
 from fractions import Fraction
 
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from keyfan.llm import Mixture, apportion, mix_documents, select_blocks
 from keyfan.llm.apportionment import capped_shares, sainte_lague
@@ -69,6 +71,27 @@ def test_whole_documents_come_near_the_targets(spark):
     assert taken == pytest.approx({"hot": 2176, "small": 1632, None: 1088}, abs=16)
 
 
+@pytest.mark.parametrize(
+    ("budget", "block_tokens", "size"), [(0.2, 7, None), (1.7, 1, None), (9, 11, None), (1.3, 5, "doc_id % 5 - 1")]
+)
+def test_whole_documents_are_those_of_which_the_blocks_take_half(spark, budget, block_tokens, size):
+    docs, size = frame(spark, ROWS + [ROWS[3]] * 300), size and F.expr(size)
+    mixture = replace(MIXTURE, budget=budget, block_tokens=block_tokens, max_epochs=3)
+    expected = Counter()
+    for row in select_blocks(docs, mixture, size=size).where("size > 0").collect():
+        expected[row[:3]] += int(Fraction(row.taken, row.size) + Fraction(1, 2))
+    assert Counter(map(tuple, mix_documents(docs, mixture, size=size).collect())) == expected
+
+
+def test_whole_documents_keep_odd_rows_and_extra_columns(spark):
+    docs = with_extras(frame(spark, odd_rows()), "_edges", "group", "size")
+    mixed = mix_documents(docs, Mixture({"a": 1, "b": 1, None: 1, "": 1}, budget=5))
+    rows = mixed.collect()
+    assert mixed.columns == docs.columns
+    assert Counter(row[:3] for row in rows) == Counter(2 * [r for r in odd_rows() if words(r[1]) and r[2] != "ä"])
+    assert_extras_kept(rows)
+
+
 def test_odd_rows_and_extra_columns(spark):
     mixture = Mixture({"a": 1, "b": 1, None: 1, "": 1}, budget=5)
     rows = select_blocks(with_extras(frame(spark, odd_rows()), "size", "TAKEN"), mixture).collect()
@@ -84,3 +107,4 @@ def test_a_plan_too_large_to_broadcast_is_refused(spark):
 
 def test_no_rows(spark):
     assert select_blocks(frame(spark, []), MIXTURE).collect() == []
+    assert mix_documents(frame(spark, []), MIXTURE).collect() == []
