@@ -17,6 +17,7 @@ OPERATORS = {
     "near duplicates": llm.drop_near_duplicates,
     "hosts": llm.apply_host_rules,
     "mixing": lambda docs: llm.select_blocks(docs, llm.Mixture({"a": 1, "b": 1}, budget=1.2, shards=4)),
+    "whole documents": lambda docs: llm.mix_documents(docs, llm.Mixture({"a": 1, "b": 1}, budget=1.2, shards=4)),
     "sharding": lambda docs: llm.interleave_into_shards(docs, 4),
     "secrets": lambda docs: llm.scan_history(docs, new_ledger(docs.sparkSession)),
 }
