@@ -1,17 +1,17 @@
 """Delete the blocks of lines that a document shares with an earlier one, by pairwise alignment.
 
 1. Each document becomes an outline of line hashes. Only outlines take part in the search.
-2. A rare line pairs each of its holders with the first one. A common line, such as a licence notice, shows no overlap
-   by itself. But a passage does, however many documents hold it, so the hash of a whole passage pairs them likewise.
-   Either way there is one pair per holder, never one for any two of them.
-3. Each pair is aligned by patience diff, and the common blocks are cut from the later document.
+2. A rare line pairs each of its holders with the first one. So does a passage, a run of lines just long enough to be
+   cut, however many documents hold it. Either way there is one pair per holder, never one for any two of them.
+3. Each pair is aligned by patience diff, and the common blocks are cut from the later document. An alignment uses a
+   line only once, so the further occurrences of their common passages are cut as well.
 """
 
 from __future__ import annotations
 
-from bisect import bisect_left
-from collections.abc import Iterator
-from functools import partial
+from bisect import bisect_left, bisect_right
+from collections.abc import Iterator, Sequence
+from functools import cached_property, partial
 from itertools import accumulate
 
 import pyarrow as pa
@@ -41,16 +41,16 @@ def remove_shared_blocks(
     docs: DataFrame,
     *,
     rare_holders: int = 32,
-    passage_words: int = 25,
     min_block_words: int = 8,
     id_column: str = "doc_id",
     text_column: str = "text",
 ) -> DataFrame:
     """Cut from each text the blocks of lines that align with a document of a lesser id.
 
-    A line is rare if at most ``rare_holders`` documents hold it. A passage is a run of lines with ``passage_words``
-    words, or a whole text that has fewer. Blocks under ``min_block_words`` words may be chance, and stay. Lines are
-    compared without the white space at their ends. Blank lines don't break a block, and go only from inside one.
+    A line goes if it lies in a run of lines with at least ``min_block_words`` words that such a document holds too,
+    however many do. Shorter blocks may be chance, and stay. Lines are compared without the white space at their ends.
+    Blank lines don't break a block, and go only from inside one. A line is rare if at most ``rare_holders`` documents
+    hold it. That can name a further source of a block, but never changes which words go.
 
     Returns every row with its text cut, ``n_removed_lines``, and ``removed_blocks``: the ``start`` and exclusive
     ``end`` line of each block and the id it is ``shared_with``. These two replace input columns of their names; all
@@ -61,11 +61,10 @@ def remove_shared_blocks(
     document and get the same result. No rows give no rows.
     """
     require_count("rare_holders", rare_holders)
-    require_count("passage_words", passage_words)
     require_count("min_block_words", min_block_words)
 
     def outline_each(texts: pa.Array) -> list[dict]:
-        return [_outline(text, passage_words) for text in as_bytes(texts)]
+        return [_outline(text, min_block_words) for text in as_bytes(texts)]
 
     doc = document_key(id_column, text_column)
     outlines = docs.select(doc.alias("doc"), per_text(docs, text_column, outline_each, _OUTLINE).alias("outline"))
@@ -87,13 +86,11 @@ def remove_shared_blocks(
     return joined.withColumns(results).drop(key, cuts, kept)
 
 
-def _outline(text: bytes, passage_words: int) -> dict:
+def _outline(text: bytes, min_words: int) -> dict:
     filled = {number: line for number, line in enumerate(map(bytes.strip, text.split(b"\n"))) if line}
     lines = list(filled.values())
     words_before = list(accumulate((len(line.split()) for line in lines), initial=0))
-    needed = min(passage_words, words_before[-1])
-    runs = ((start, bisect_left(words_before, words_before[start] + needed)) for start in range(len(lines)))
-    passages = {_hash(b"\n".join(lines[start:end]), _PAIRING_SEED) for start, end in runs if end <= len(lines)}
+    passages = {_hash(b"\n".join(lines[start:end]), _PAIRING_SEED) for start, end in _passages(words_before, min_words)}
     hashes = [_hash(line, _ALIGNING_SEED) for line in lines]
     return {
         "lines": {"hashes": hashes, "numbers": list(filled), "words_before": words_before},
@@ -102,6 +99,14 @@ def _outline(text: bytes, passage_words: int) -> dict:
     }
 
 
+def _passages(words_before: Sequence[int], min_words: int) -> set[tuple[int, int]]:
+    """The shortest run of ``min_words`` words from each line on, and up to each line. They cover any longer block."""
+    edges = list(enumerate(words_before))
+    onward = {(start, bisect_left(words_before, words + min_words)) for start, words in edges}
+    backward = {(bisect_right(words_before, words - min_words) - 1, end) for end, words in edges}
+    return {(start, end) for start, end in onward | backward if start >= 0 and end < len(edges)}
+
+
 def _hash(content: bytes, seed: int) -> int:
     return xxh3_64_intdigest(content, seed) - 2**63
 
@@ -150,18 +155,49 @@ def _align(batches: Iterator[pa.RecordBatch], schema: pa.Schema, min_words: int)
         blocks = []
         for row in map(pa.StructScalar.as_py, batch.to_struct_array()):
             if row["short"] is None:
-                long_outline, long_lines = row["lines"], Lines(row["lines"]["hashes"])
+                long = _Outline(**row["lines"], min_words=min_words)
                 continue
             later, earlier = ("long", "short") if row["short_is_earlier"] else ("short", "long")
-            outline = long_outline if later == "long" else row["lines"]
-            for in_short, in_long, length in common_blocks(Lines(row["lines"]["hashes"]), long_lines):
-                first = in_long if later == "long" else in_short
-                if outline["words_before"][first + length] - outline["words_before"][first] >= min_words:
-                    start, end = outline["numbers"][first], outline["numbers"][first + length - 1] + 1
-                    blocks.append({"later": row[later], "earlier": row[earlier], "start": start, "end": end})
+            short = _Outline(**row["lines"], min_words=min_words)
+            for start, end in _shared_blocks(short, long, long if later == "long" else short):
+                blocks.append({"later": row[later], "earlier": row[earlier], "start": start, "end": end})
         yield pa.RecordBatch.from_pylist(blocks, schema)
 
 
+class _Outline(Lines):
+    """The hashes of a text's filled lines, with their line numbers and the words before each."""
+
+    def __init__(self, hashes: list[int], numbers: list[int], words_before: list[int], min_words: int):
+        super().__init__(hashes)
+        self.numbers, self.words_before, self.min_words = numbers, words_before, min_words
+        self.has_repeats = len(self._places) < len(hashes)
+
+    @cached_property
+    def passages(self) -> dict[tuple[int, ...], list[tuple[int, int]]]:
+        """All the places of each passage."""
+        places: dict[tuple[int, ...], list[tuple[int, int]]] = {}
+        for start, end in _passages(self.words_before, self.min_words):
+            places.setdefault(tuple(self.lines[start:end]), []).append((start, end))
+        return places
+
+
+def _shared_blocks(short: _Outline, long: _Outline, later: _Outline) -> list[tuple[int, int]]:
+    """The start and end line of the blocks to cut from ``later``, which is one of the two."""
+    spans = []
+    for in_short, in_long, length in common_blocks(short, long):
+        start = in_long if later is long else in_short
+        if later.words_before[start + length] - later.words_before[start] >= later.min_words:
+            spans.append((start, start + length))
+    if short.has_repeats or long.has_repeats:
+        covered = {place for span in spans for place in range(*span)}
+        common = (passage for passage in short.passages if passage in long.passages)
+        for span in sorted(span for passage in common for span in later.passages[passage]):
+            if not covered.issuperset(range(*span)):
+                covered.update(range(*span))
+                spans.append(span)
+    return [(later.numbers[start], later.numbers[end - 1] + 1) for start, end in spans]
+
+
 def _lines_outside(lines: Column, blocks: Column) -> Column:
     removed = F.flatten(F.transform(blocks, lambda block: F.sequence(block["start"], block["end"] - 1)))
 

@@ -38,7 +38,7 @@ def by_id(result):
 def test_no_long_line_is_left_in_two_documents_and_none_is_lost(spark, folder, texts):
     rows = jobs.deduplicated_lines(spark, folder).collect()
     holders = Counter(line for row in rows for line in set(row.text.split("\n")) if line)
-    assert all(count == 1 for line, count in holders.items() if len(words(line)) >= 25)
+    assert all(count == 1 for line, count in holders.items() if len(words(line)) >= 8)
     assert set(holders) == {line for text in texts.values() for line in text.split("\n") if line}
 
 

@@ -1,6 +1,8 @@
+import random
 from collections import Counter
 from itertools import combinations, pairwise
 
+import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
@@ -57,16 +59,38 @@ def test_common_blocks_go_from_the_later_document(spark):
     assert rows[7].removed_blocks == [(6, 7, 2), (7, 8, 1)]
 
 
-def test_passages_and_copies_go_however_common_they_are_but_a_common_line_pairs_nothing(spark):
+def test_lines_passages_and_copies_go_however_common_they_are(spark):
     notices = [(n, text(100 + n, 1)) for n in range(40)]
     passages = [(n, text(100 + n, 2, 3, 4, 300 + n)) for n in range(40, 80)]
     copies = [(n, text(5)) for n in range(80, 120)]
     result = remove_shared_blocks(frame(spark, notices + passages + copies), rare_holders=4)
-    expected = dict([*notices, passages[0], copies[0]])
+    expected = dict([notices[0], passages[0], copies[0]]) | {n: text(100 + n) for n in range(1, 40)}
     expected |= {n: text(100 + n, 300 + n) for n in range(41, 80)} | dict.fromkeys(range(81, 120), "")
     assert dict(result.select("doc_id", "text").collect()) == expected
 
 
+@pytest.mark.parametrize("holders", [30, 3000])
+def test_a_line_of_ten_words_stays_in_its_first_holder_alone(spark, holders):
+    texts = {n: text(10_000 + n, 1, 20_000 + n) for n in range(holders)}
+    result = remove_shared_blocks(frame(spark, texts.items()))
+    cut = {n: text(10_000 + n, 20_000 + n) for n in range(1, holders)}
+    assert dict(result.select("doc_id", "text").collect()) == texts | cut
+
+
+@pytest.mark.parametrize("rare_holders", [1, 32])
+def test_the_cuts_equal_those_of_trying_every_run_of_lines(spark, rare_holders):
+    draw, pool = random.Random(1), [prose(n, length) for n, length in enumerate([1, 1, 2, 3, 3, 4, 5, 7, 8, 12] * 2)]
+    documents = [draw.choices(pool, k=draw.randint(1, 14)) for _ in range(300)]
+    expected, seen = {}, set()
+    for doc_id, lines in enumerate(documents):
+        runs = {span: tuple(lines[slice(*span)]) for span in combinations(range(len(lines) + 1), 2)}
+        cut = {place for span, run in runs.items() if run in seen for place in range(*span)}
+        expected[doc_id] = text(*(line for place, line in enumerate(lines) if place not in cut))
+        seen |= {run for run in runs.values() if len(text(*run).split()) >= 8}
+    docs = frame(spark, [(doc_id, text(*lines)) for doc_id, lines in enumerate(documents)])
+    assert dict(remove_shared_blocks(docs, rare_holders=rare_holders).select("doc_id", "text").collect()) == expected
+
+
 def test_odd_rows_and_extra_columns(spark):
     rows = odd_rows()
     from_long_text = "\n".join(rows[3][1].split("\n")[-3:])
