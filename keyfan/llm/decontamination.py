@@ -3,6 +3,9 @@
 A window as long as an item is a candidate if their fingerprints differ in at most ``radius`` bits. Multi-index hashing
 (Norouzi, Punjani and Fleet, 2012) finds all of those: the 64 bits are dealt into m blocks, and in one of them the two
 differ in at most radius // m bits. The exact weighted similarity of their shingles then decides.
+
+An edited item can lie beyond any radius. So the items that a text doesn't hold unchanged are also looked up by their
+shingles, and every window that shares enough of them is verified. No match is left to chance.
 """
 
 from __future__ import annotations
@@ -22,7 +25,17 @@ from keyfan.cluster import stage
 from keyfan.functions.keys import column
 from keyfan.functions.numbers import quotient
 from keyfan.llm.frames import spare_names, text_of
-from keyfan.llm.words import HashSet, Words, expand_ranges, mix, ngram_hashes, normalise, per_text, prefix_sums
+from keyfan.llm.words import (
+    HashSet,
+    Words,
+    distinct,
+    expand_ranges,
+    mix,
+    ngram_hashes,
+    normalise,
+    per_text,
+    prefix_sums,
+)
 from keyfan.numbering import POSITION, number_by_weight
 
 _MATCHES = "array<struct<similarity: double, item_id: {item_id}, start: int, end: int, distance: int>>"
@@ -40,7 +53,7 @@ class Benchmark:
 
     Words are runs of letters and digits, in lower case. A shingle weighs its characters times its occurrences, so that
     long, rare words count for more. Similarity is the weight that two sides share over the weight of their union.
-    At the default radius a window of similarity 0.8 is a candidate 99 times in 100, and a closer one more often still.
+    Similarity alone decides: ``radius`` and ``index_blocks`` shape the search and change no result.
 
     A benchmark of any size is searched in batches of ``batch_bytes`` and one item more, with a pass over the corpus for
     each. Null items, and those with fewer words than a shingle, match nothing.
@@ -132,6 +145,9 @@ class Shingles:
         votes = prefix_sums(signs * self.weights[:, None]).astype(np.int32)
         return np.packbits(votes[ends] > votes[starts], axis=1).view(np.uint64).ravel()
 
+    def fingerprint(self) -> np.uint64:
+        return self.fingerprints([0], [len(self)])[0]
+
     def bag(self) -> Counter:
         weights: Counter = Counter()
         for shingle, weight in zip(self.hashes.tolist(), self.weights.tolist()):
@@ -140,7 +156,7 @@ class Shingles:
 
 
 class ItemIndex:
-    """A batch of benchmark items, indexed by their length and by each block of their fingerprints."""
+    """A batch of benchmark items, indexed by their length and each block of their fingerprints, and by shingle."""
 
     def __init__(self, ids: list, texts: pa.Array, benchmark: Benchmark):
         self._shingle_words, self._radius = benchmark.shingle_words, benchmark.radius
@@ -151,9 +167,16 @@ class ItemIndex:
         self._items = [shingles[starts[item] : ends[item]] for item in usable]
         self._lengths = (ends - starts)[usable]
         self._window_lengths = np.unique(self._lengths)
-        self._least_shared = self._min_similarity * min((item.weights.sum() for item in self._items), default=np.inf)
-        self._known = HashSet(shingles.hashes[expand_ranges(starts, ends - starts)[1]])
-        self._prints = np.array([item.fingerprints([0], [len(item)])[0] for item in self._items], np.uint64)
+        self._weights = np.array([item.weights.sum() for item in self._items], np.int64)
+        self._least_shared = self._min_similarity * min(self._weights, default=np.inf)
+        self._prints = np.array([item.fingerprint() for item in self._items], np.uint64)
+
+        holders, places = expand_ranges(starts[usable], self._lengths)
+        self._known = HashSet(shingles.hashes[places])
+        _, numbers = self._known.find(shingles.hashes[places])
+        by_shingle = np.argsort(numbers)
+        self._holders, self._held_weights = holders[by_shingle].astype(np.int32), shingles.weights[places[by_shingle]]
+        self._holders_before = prefix_sums(np.bincount(numbers))
 
         # Each item is entered under every value of a block that is near enough to its own, so a search is one probe.
         count = benchmark.index_blocks
@@ -192,18 +215,37 @@ class ItemIndex:
         return (prints[:, None] & self._masks) ^ mix(mix(lengths.astype(np.uint64))[:, None] + self._masks)
 
     def _best_windows(self, text: Shingles, known: np.ndarray) -> list[dict]:
-        best: dict[int, dict] = {}
+        best: dict[int, tuple[float, int]] = {}
+        possible = False
         for starts, lengths in self._possible_windows(text, known):
+            possible = True
             ends = np.minimum(starts + lengths, len(text))
             prints = text[starts[0] : ends.max()].fingerprints(starts - starts[0], ends - starts[0])
-            for window, item, distance in self.near_items(prints, lengths):
-                so_far = best[item]["similarity"] if item in best else 0
+            for window, item, _ in self.near_items(prints, lengths):
+                so_far = best[item][0] if item in best else 0
                 start, end = int(starts[window]), int(ends[window])
                 similarity = weighted_similarity(text[start:end], self._items[item]) if so_far < 1 else 0
                 if similarity >= self._min_similarity and similarity > so_far:
-                    span = {"start": start, "end": end + self._shingle_words - 1}
-                    best[item] = {"item_id": self._ids[item], **span, "distance": distance, "similarity": similarity}
-        return list(best.values())
+                    best[item] = similarity, start
+        for item in self._possible_items(text) if possible else []:
+            so_far = best[item][0] if item in best else 0
+            if so_far < 1 and (closest := _closest_window(text, self._items[item], max(so_far, self._min_similarity))):
+                best[item] = closest
+        return [self._match(text, item, *best[item]) for item in sorted(best)]
+
+    def _match(self, text: Shingles, item: int, similarity: float, start: int) -> dict:
+        window = text[start : start + self._lengths[item]]
+        span = {"start": start, "end": start + len(window) + self._shingle_words - 1}
+        distance = int(window.fingerprint() ^ self._prints[item]).bit_count()
+        return {"item_id": self._ids[item], **span, "distance": distance, "similarity": similarity}
+
+    def _possible_items(self, text: Shingles) -> list[int]:
+        """The items of whose weight the whole text holds enough for a match."""
+        numbers = distinct(self._known.find(text.hashes)[1])
+        firsts = self._holders_before[numbers]
+        _, entries = expand_ranges(firsts, self._holders_before[numbers + 1] - firsts)
+        held = np.bincount(self._holders[entries], self._held_weights[entries], len(self._items))
+        return np.flatnonzero(held >= self._min_similarity * self._weights - _ROUNDING).tolist()
 
     def _possible_windows(self, text: Shingles, known: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """The starts and lengths of the windows that could pass verification, a stretch of the text at a time.
@@ -223,6 +265,26 @@ class ItemIndex:
                 yield starts[rows, 0], self._window_lengths[sizes]
 
 
+def _closest_window(text: Shingles, item: Shingles, at_least: float) -> tuple[float, int] | None:
+    """The similarity and start of the first of the windows most like ``item``, if they reach ``at_least``.
+
+    A window shares at most the weight of its shingles that occur in the item. Windows are verified in the order of that
+    bound, until none of the rest can win.
+    """
+    starts = np.arange(len(text))
+    ends = np.minimum(starts + len(item), len(text))
+    weights, held = prefix_sums(text.weights), prefix_sums(text.weights * np.isin(text.hashes, item.hashes))
+    shared = np.minimum(held[ends] - held[starts], item.weights.sum())
+    bounds = shared / (weights[ends] - weights[starts] + item.weights.sum() - shared)
+    hopeful = np.flatnonzero(bounds >= at_least)
+    best = (at_least, -len(text))
+    for start in hopeful[np.argsort(-bounds[hopeful], kind="stable")].tolist():
+        if (bounds[start], -start) < best:
+            break
+        best = max(best, (weighted_similarity(text[start : ends[start]], item), -start))
+    return (best[0], -best[1]) if -best[1] < len(text) else None
+
+
 def weighted_similarity(left: Shingles, right: Shingles) -> float:
     shared = (left.bag() & right.bag()).total()
     return shared / (int(left.weights.sum() + right.weights.sum()) - shared)

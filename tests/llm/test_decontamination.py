@@ -23,14 +23,15 @@ def plain_similarity(left, right):
     return shared / union
 
 
-def plain_matches(text, radius):
-    """Try every window against every item."""
+def plain_matches(text):
+    """Try every window against every item, by similarity alone."""
     found = words(text)
     for item_id, item in enumerate(map(words, ITEMS)):
         windows = [(start, found[start : start + len(item)]) for start in range(len(found) - 4)]
         similar = [(plain_similarity(window, item), -start, window) for start, window in windows]
         for similarity, start, window in sorted(similar, reverse=True):
-            if similarity >= 0.8 and (distance := (fingerprint(window) ^ fingerprint(item)).bit_count()) <= radius:
+            if similarity >= 0.8:
+                distance = (fingerprint(window) ^ fingerprint(item)).bit_count()
                 yield item_id, -start, -start + len(window), distance, pytest.approx(similarity)
                 break
 
@@ -50,11 +51,21 @@ def test_matches_equal_brute_force(radius):
         texts.append(" ".join([prose(n, draw.choice([0, 250])), *passage, prose(100 + n, draw.choice([0, 9]))]))
     found = ItemIndex(list(range(len(ITEMS))), pa.array(ITEMS), Benchmark(None, radius=radius)).search(pa.array(texts))
     assert [[tuple(match.values()) for match in matches] for matches in found] == [
-        list(plain_matches(text, radius)) for text in texts
+        list(plain_matches(text)) for text in texts
     ]
     assert any(match["similarity"] < 1 for matches in found for match in matches)
 
 
+def test_items_cut_off_near_the_threshold_are_found_beyond_the_radius():
+    items = [prose(10_000 + n, 30) for n in range(3000)]
+    texts = [" ".join(words(item)[:25]) for item in items]
+    found = ItemIndex(list(range(len(items))), pa.array(items), Benchmark(None)).search(pa.array(texts))
+    similar = [n for n, item in enumerate(items) if plain_similarity(words(texts[n]), words(item)) >= 0.8]
+    assert sum(map(len, found)) == len(similar)
+    assert [found[n][0]["item_id"] for n in similar] == similar
+    assert any(found[n][0]["distance"] > Benchmark.radius for n in similar)
+
+
 @pytest.mark.parametrize("distance", [0, 11, 17, 18])
 def test_the_index_finds_every_fingerprint_within_the_radius(distance):
     draw, index = random.Random(distance), ItemIndex([0], pa.array(ITEMS[2:3]), Benchmark(None, radius=17))
