@@ -12,11 +12,12 @@ from __future__ import annotations
 
 from collections import Counter
 from collections.abc import Iterator
-from dataclasses import dataclass
-from itertools import combinations
+from dataclasses import dataclass, replace
+from itertools import chain, combinations
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -45,6 +46,8 @@ _BYTES_PER_ITEM = 500
 # The windows that start within so many shingles are fingerprinted together.
 _STRETCH = 256
 _ROUNDING = 1e-6
+# The scripts that are written without spaces between words.
+_UNSPACED = r"[\p{Han}\p{Hiragana}\p{Katakana}\p{Thai}\p{Lao}\p{Khmer}\p{Myanmar}\p{Tibetan}]"
 
 
 @dataclass(frozen=True)
@@ -53,10 +56,12 @@ class Benchmark:
 
     Words are runs of letters and digits, in lower case. A shingle weighs its characters times its occurrences, so that
     long, rare words count for more. Similarity is the weight that two sides share over the weight of their union.
+    In scripts without spaces, such as Chinese, Japanese and Thai, every character counts as a word.
     Similarity alone decides: ``radius`` and ``index_blocks`` shape the search and change no result.
 
     A benchmark of any size is searched in batches of ``batch_bytes`` and one item more, with a pass over the corpus for
-    each. Null items, and those with fewer words than a shingle, match nothing.
+    each. An item with fewer words than a shingle is one shingle of its own length, so it matches wherever its words
+    stand in a row, however common they are. Null items, and those without a word, match nothing.
     """
 
     items: DataFrame
@@ -117,6 +122,10 @@ def _with_matches(docs: DataFrame, name: str, benchmark: Benchmark, text_column:
     return rows
 
 
+def _words(texts: pa.Array) -> Words:
+    return Words.of(pc.replace_substring_regex(normalise(texts), _UNSPACED, r" \0 "))
+
+
 @dataclass(frozen=True)
 class Shingles:
     """A run of shingles, as their hashes and weights."""
@@ -127,7 +136,10 @@ class Shingles:
     @classmethod
     def of_texts(cls, texts: pa.Array, size: int) -> tuple[Shingles, np.ndarray, np.ndarray]:
         """The shingles of some texts laid end to end, and where those within each text start and end."""
-        words = Words.of(normalise(texts))
+        return cls.of_words(_words(texts), size)
+
+    @classmethod
+    def of_words(cls, words: Words, size: int) -> tuple[Shingles, np.ndarray, np.ndarray]:
         characters = prefix_sums(np.fromiter(map(len, words.vocabulary), np.int64)[words.ids])
         shingles = cls(ngram_hashes(words.hashes[words.ids], size), characters[size:] - characters[:-size])
         starts = np.minimum(words.bounds[:-1], len(shingles))
@@ -161,7 +173,14 @@ class ItemIndex:
     def __init__(self, ids: list, texts: pa.Array, benchmark: Benchmark):
         self._shingle_words, self._radius = benchmark.shingle_words, benchmark.radius
         self._min_similarity = benchmark.min_similarity
-        shingles, starts, ends = Shingles.of_texts(texts, self._shingle_words)
+        words = _words(texts)
+        self._shorter: list[ItemIndex] = []
+        for size in range(1, self._shingle_words):
+            if len(short := np.flatnonzero(words.counts == size)):
+                settings = replace(benchmark, shingle_words=size)
+                self._shorter.append(ItemIndex([ids[item] for item in short], texts.take(short), settings))
+
+        shingles, starts, ends = Shingles.of_words(words, self._shingle_words)
         usable = np.flatnonzero(ends > starts)
         self._ids = [ids[item] for item in usable]
         self._items = [shingles[starts[item] : ends[item]] for item in usable]
@@ -191,7 +210,12 @@ class ItemIndex:
 
     def search(self, texts: pa.Array) -> list[list[dict]]:
         """The matches in each text."""
-        shingles, starts, ends = Shingles.of_texts(texts, self._shingle_words)
+        words = _words(texts)
+        by_index = [index._search_words(words) for index in (self, *self._shorter)]
+        return [list(chain(*matches)) for matches in zip(*by_index)]
+
+    def _search_words(self, words: Words) -> list[list[dict]]:
+        shingles, starts, ends = Shingles.of_words(words, self._shingle_words)
         known = np.zeros(len(shingles), np.int64)
         places, _ = self._known.find(shingles.hashes)
         known[places] = shingles.weights[places]

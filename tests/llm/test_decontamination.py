@@ -79,10 +79,27 @@ def test_items_are_found_in_any_case_and_punctuation_and_in_any_batch(spark):
     texts = [f"{prose(1, 50)}\n{shouted} {prose(2, 9)} {ITEMS[5]}", prose(3, 200), ITEMS[4][:200], "two words"]
     items = benchmark(spark, [*ITEMS, None, "two words"], batch_bytes=2500)
     result = {row.doc_id: row for row in flag_contamination(frame(spark, enumerate(texts)), items).collect()}
-    assert [result[n].contaminated for n in range(4)] == [True, False, False, False]
+    assert [result[n].contaminated for n in range(4)] == [True, False, False, True]
+    assert result[3].matches == [(1.0, 7, 0, 2, 0)]
     assert result[0].matches == [(1.0, 5, 89, 209, 0), (1.0, 2, 50, 80, 0)]
 
 
+def test_short_items_and_those_without_spaces_are_found(spark):
+    # The items and texts are made up for the test.
+    items = benchmark(spark, ["quokka", "name the four moons", "今天天气很好", "แมว", "", "?!", ITEMS[1]])
+    texts = {
+        "A Quokka, then: name the FOUR moons!": [(1, 3, 7), (0, 1, 2)],
+        "他说今天天气很好啊": [(2, 2, 8)],
+        "ฉันรักแมวมาก": [(3, 6, 9)],
+        f"{ITEMS[1]} quokka": [(6, 0, 12), (0, 12, 13)],
+        "quokkas name the four": [],
+        "moons 今天天气不好?!": [],
+        "": [],
+    }
+    rows = flag_contamination(frame(spark, enumerate(texts)), items).collect()
+    assert {row.text: [match[1:4] for match in row.matches] for row in rows} == texts
+
+
 def test_odd_rows_and_extra_columns(spark):
     docs = with_extras(frame(spark, odd_rows()), "matches")
     items = benchmark(spark, [prose(2499, 30), prose(7, 20), prose(9, 20), prose(10, 20)])
