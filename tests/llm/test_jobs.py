@@ -88,6 +88,19 @@ def test_secret_digests(spark, folder, texts):
         assert rows[doc_id].n_assign == listed.count("assign")
 
 
+def test_an_assignment_is_reported_from_its_name_on(spark, tmp_path):
+    # The credentials are made up for this test.
+    spans = {
+        "😀 PassWord: 'madeup'": "assign:2:19",
+        f'token = "{"0a" * 12}"': "assign:0:33,hex:9:33",
+        f"api_key=AKIA{'EXAMPLE0' * 2} secret=madeup": "assign:0:28,access:8:28,assign:29:42",
+        "password = short": "",
+    }
+    frame(spark, enumerate(spans)).write.parquet(str(tmp_path / "documents.parquet"))
+    rows = jobs.secret_findings(spark, str(tmp_path)).orderBy("doc_id").select("spans", "base_sha256").collect()
+    assert rows == [(listed, hashlib.sha256(listed.encode()).hexdigest()) for listed in spans.values()]
+
+
 @pytest.mark.parametrize(
     ("job", "label", "folds", "held_out_fold"),
     [(jobs.quality_scores, "quality", 4, 2), (jobs.toxicity_scores, "toxic", 5, 0)],

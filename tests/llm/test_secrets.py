@@ -18,7 +18,7 @@ PLAIN_RULES = [
 
 def plain_findings(text):
     spans = [
-        (kind, *match.span(group))
+        (kind, *match.span())
         for kind, pattern, group, length in PLAIN_RULES
         for match in re.finditer(pattern, text or "")
         if len(match[group]) >= length
@@ -71,6 +71,14 @@ def test_only_unseen_blobs_and_changed_rules_are_scanned(spark, open_table):
     assert pairs_scanned() == 3 * 4
 
 
+def test_a_ledger_keeps_the_spans_of_values_and_of_whole_matches_apart(spark, open_table):
+    # The credential is made up for this test.
+    versions = frame(spark, [(1, "token=madeup")])
+    value_only = replace(BASE_RULES[0], whole_match=False)
+    assert scan_history(versions, open_table(), [value_only]).first().findings == [("assign", 6, 12)]
+    assert scan_history(versions, open_table(), BASE_RULES).first().findings == [("assign", 0, 12)]
+
+
 def test_odd_rows_and_extra_columns(spark, open_table):
     rows = [*odd_rows(), *[(None, "token=madeup", None)] * 2]
     result = scan_history(with_extras(frame(spark, rows), "blob", "findings"), open_table()).collect()
