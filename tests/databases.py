@@ -58,16 +58,25 @@ class Recorder:
         def note(*event):
             (folder / f"{time.time_ns()}-{uuid.uuid4().hex}").write_bytes(pickle.dumps(event))
 
+        def announce(sql, params):
+            note("statement", sql, tuple(params))
+            if before_statement:
+                before_statement(sql, params)
+
         def watched(cursor):
             def execute(sql, params=()):
-                note("statement", sql, tuple(params))
-                if before_statement:
-                    before_statement(sql, params)
+                announce(sql, params)
                 cursor.execute(sql, params)
                 wrapper.description = cursor.description
 
+            def relation(sql, params=()):
+                announce(sql, params)
+                return cursor.sql(sql, params=params)
+
             passed_on = [name for name in ("to_arrow_reader", "fetchmany", "close") if hasattr(cursor, name)]
             wrapper = SimpleNamespace(execute=execute, **{name: getattr(cursor, name) for name in passed_on})
+            if hasattr(cursor, "sql"):
+                wrapper.sql = relation
             return wrapper
 
         def connect_and_note():

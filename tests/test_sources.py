@@ -145,6 +145,33 @@ def test_results_and_batches_may_span_arrow_batches(sqlite, configure):
     assert len(sqlite.log.fetches()) == 7
 
 
+@pytest.mark.parametrize("size, params", [("10000000", ()), ("?", (10_000_000,))])
+def test_the_first_rows_arrive_before_the_database_has_produced_the_rest(duck, size, params):
+    produced = []
+
+    def counted(values):
+        produced.append(len(values))
+        return values
+
+    connection = duck.settings()()
+    connection.create_function("counted", counted, ["BIGINT"], "BIGINT", type="arrow")
+    statement = Statement(f"SELECT counted(n) FROM range({size}) numbers (n)", params)
+    with Session(lambda: connection, "qmark", 1000) as session:
+        batches = session.read(statement, pa.schema([("n", pa.int64())]))
+        assert next(batches).num_rows == 1000
+        assert sum(produced) < 3_000_000
+        assert sum(batch.num_rows for batch in batches) == 10_000_000 - 1000
+
+
+def test_an_error_after_the_first_rows_fails_the_read(duck):
+    sql = "SELECT CASE WHEN n < ? THEN n ELSE error('the database went away') END FROM range(10000000) numbers (n)"
+    with Session(duck.settings(), "qmark", 1000) as session:
+        batches = session.read(Statement(sql, (9_000_000,)), pa.schema([("n", pa.int64())]))
+        assert next(batches).num_rows == 1000
+        with pytest.raises(Exception, match="went away"):
+            list(batches)
+
+
 def test_types_are_inferred_for_a_module_without_arrow_even_after_many_nulls(sqlite):
     rows = [*[(None, None, 0, 0.5)] * 150, (2**53, None, 1, 1.0), (2**53 + 1, None, 1, 1.0)]
     fetched = keyfan.keyed_scan(sqlite.with_items(rows).source(), Scan("items", ["label", "id"]))
